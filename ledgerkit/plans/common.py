@@ -56,3 +56,49 @@ def small_table_rows(df: DataFrame, max_rows: int = MAX_LAYOUT_ROWS) -> list:
     return rows
 
 
+
+
+# Reference SQL (DuckDB) shared by the jobs' reference queries. Tables are
+# views named after the source extracts.
+
+# Calendar months: whole years spanning the valid date keys.
+CALENDAR_MONTHS_SQL = """
+cal_bounds AS (
+  SELECT make_date(year(min(d)), 1, 1) AS s, make_date(year(max(d)), 12, 31) AS e
+  FROM (SELECT CAST(try_strptime(time_sk, '%Y%m%d') AS DATE) AS d FROM ledger_postings
+        UNION ALL
+        SELECT CAST(try_strptime(CAST(time_sk AS VARCHAR), '%Y%m%d') AS DATE) FROM budget_lines)),
+cal_months AS (
+  SELECT CAST(g.generate_series AS DATE) AS m
+  FROM cal_bounds, generate_series(CAST(cal_bounds.s AS TIMESTAMP), CAST(cal_bounds.e AS TIMESTAMP),
+                                   INTERVAL 1 MONTH) AS g)"""
+
+# Postings with every attribute the segment, investment and result rules read.
+ATTRIBUTED_POSTINGS_SQL = """
+ap AS (
+  SELECT CAST(l.actual AS DECIMAL(18,2)) AS amount,
+         CAST(l.posting_ts AS DATE) AS posting_date,
+         CAST(date_trunc('month', CAST(l.posting_ts AS DATE)) AS DATE) AS month,
+         a.account_no, a.account2_no, a.rr_lev1_name, a.bas_mgmt AS a_mgmt, a.bas_mgmt_ext AS a_ext,
+         a.bas_2998 AS a_2998, a.bas_au AS a_au, r.row_index, r.pnl_descr,
+         cc.code AS cc_code, cc.label AS cc_label, cc.adm_op_id AS cc_adm, cc.bas_mgmt AS cc_mgmt,
+         cc.bas_mgmt_ext AS cc_ext,
+         f.code AS f_code, f.code2 AS f_code2, f.bas_mgmt AS f_mgmt, f.bas_mgmt_ext AS f_ext, f.bas_2998 AS f_2998,
+         f.bas_au AS f_au, f.bas_ops AS f_ops,
+         pr.bas_mgmt AS pr_mgmt, pr.bas_mgmt_ext AS pr_ext,
+         TRY_CAST(trim(cp.code) AS BIGINT) AS cp_no, cp.bas_mgmt_ext AS cp_ext, cp.bas_2998 AS cp_2998,
+         vt.code AS vt_code, act.code AS act_code, fn.code AS fn_code
+  FROM ledger_postings l
+  LEFT JOIN accounts a ON a.account_sk = l.account_sk
+  LEFT JOIN (SELECT * FROM pnl_rows QUALIFY row_number() OVER (PARTITION BY lower(pnl_descr) ORDER BY row_index) = 1) r
+    ON lower(r.pnl_descr) = lower(a.pnl_group)
+  LEFT JOIN dim_members cc ON cc.dimension = 'cost_centre' AND cc.member_sk = l.cost_centre_sk
+  LEFT JOIN dim_members f ON f.dimension = 'followup'
+    AND f.member_sk = CASE WHEN l.followup_sk = round(l.followup_sk) THEN TRY_CAST(l.followup_sk AS BIGINT) END
+  LEFT JOIN dim_members pr ON pr.dimension = 'project' AND pr.member_sk = l.project_sk
+  LEFT JOIN dim_members cp ON cp.dimension = 'counterparty' AND cp.member_sk = l.counterparty_sk
+  LEFT JOIN dim_members vt ON vt.dimension = 'voucher_type' AND vt.member_sk = l.voucher_type_sk
+  LEFT JOIN dim_members act ON act.dimension = 'activity' AND act.member_sk = l.activity_sk
+  LEFT JOIN dim_members fn ON fn.dimension = 'function'
+    AND fn.member_sk = CASE WHEN l.function_sk = round(l.function_sk) THEN TRY_CAST(l.function_sk AS BIGINT) END
+  WHERE l.posting_ts IS NOT NULL)"""

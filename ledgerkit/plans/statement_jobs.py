@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import statements as ST
 from ledgerkit.operators.dimensions import Dimensions
-from ledgerkit.plans.common import attributed_postings, read_postings, small_table_rows
+from ledgerkit.plans.common import ATTRIBUTED_POSTINGS_SQL, attributed_postings, read_postings, small_table_rows
 from ledgerkit.sources.readers import read_table
 
 _INVESTMENT_LINES = {line.name: line for line in ST.INVESTMENT_LINES}
@@ -151,3 +151,100 @@ def count_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.count_values(accounts, ["rr_lev1_id", "rr_lev2_id", "rr_lev3_id"], ["account_type"],
                           total_name="accounts").select("account_type", "accounts", "rr_lev1_id", "rr_lev2_id",
                                                         "rr_lev3_id")
+
+
+# Reference SQL (DuckDB).
+_REGULAR_SQL = "coalesce(lower(vt_code), '') NOT IN ('am', 'at', 'ye', 'yem')"
+_ABORTIVE_SQL = "coalesce(account_no, 0) IN (4921, 6399, 7998) AND coalesce(lower(f_code), '') = '907'"
+_INVESTMENT_TERMS_SQL = f"""
+terms AS (
+  SELECT month,
+    SUM(CASE WHEN {_REGULAR_SQL} THEN amount END) AS B,
+    SUM(CASE WHEN coalesce(lower(act_code), '') = '4410' THEN amount END) AS P,
+    SUM(CASE WHEN {_ABORTIVE_SQL} THEN amount END) AS F,
+    SUM(CASE WHEN coalesce(lower(act_code), '') IN ('1110', '1115') THEN amount END) AS L,
+    SUM(CASE WHEN coalesce(lower(act_code), '') = '7120' AND {_REGULAR_SQL} THEN amount END) AS S,
+    SUM(CASE WHEN coalesce(lower(act_code), '') = '7510' THEN amount END) AS V
+  FROM ap GROUP BY month)"""
+_RESULT_TERMS_SQL = f"""
+terms AS (
+  SELECT month,
+    SUM(CASE WHEN coalesce(lower(rr_lev1_name), '') = lower('Utgifter/kostnader för personal')
+             AND coalesce(lower(fn_code), '') = 'nyp' THEN amount END) AS R1,
+    SUM(CASE WHEN coalesce(account_no, 0) = 3871 THEN amount END) AS R2,
+    SUM(CASE WHEN coalesce(lower(rr_lev1_name), '') = lower('Övriga externa rörelseutgifter/kostnader')
+             THEN amount END) AS R3,
+    SUM(CASE WHEN {_ABORTIVE_SQL} THEN amount END) AS R4
+  FROM ap GROUP BY month)"""
+
+
+def _blank_sum_sql(terms: list[tuple[str, int]]) -> str:
+    present = " OR ".join(f"{t} IS NOT NULL" for t, _ in terms)
+    total = " ".join(f"{'+' if s > 0 else '-'} coalesce({t}, 0)" for t, s in terms)
+    return f"CASE WHEN {present} THEN 0 {total} END"
+
+
+def _line_sql(line) -> str:
+    value = _blank_sum_sql(list(line.terms))
+    if line.never_blank:
+        value = f"coalesce({value}, 0)"
+    return f"CAST({value} AS DECIMAL(28,2))"
+
+
+def _statement_sql(terms_sql: str, lines) -> str:
+    parts = "\nUNION ALL\n".join(
+        f"SELECT month, {ln.line_no} AS line_no, '{ln.name}' AS line, {_line_sql(ln)} AS value, "
+        f"{'1' if ln.is_total else 'CAST(NULL AS INTEGER)'} AS is_total FROM terms" for ln in lines)
+    return f"WITH {ATTRIBUTED_POSTINGS_SQL}, {terms_sql}\nSELECT * FROM ({parts}) WHERE value IS NOT NULL"
+
+
+def _line_only_sql(terms_sql: str, line) -> str:
+    return (f"WITH {ATTRIBUTED_POSTINGS_SQL}, {terms_sql}\n"
+            f"SELECT month, value FROM (SELECT month, {_line_sql(line)} AS value FROM terms) WHERE value IS NOT NULL")
+
+
+INVESTMENT_STATEMENT_SQL = _statement_sql(_INVESTMENT_TERMS_SQL, ST.INVESTMENT_LINES)
+RESULT_ITEMS_STATEMENT_SQL = _statement_sql(_RESULT_TERMS_SQL, ST.RESULT_LINES)
+INVESTMENT_LINE_SQL = {ln.name: _line_only_sql(_INVESTMENT_TERMS_SQL, ln) for ln in ST.INVESTMENT_LINES}
+RESULT_LINE_SQL = {ln.name: _line_only_sql(_RESULT_TERMS_SQL, ln) for ln in ST.RESULT_LINES}
+
+PNL_STATEMENT_SQL = f"""
+WITH {ATTRIBUTED_POSTINGS_SQL},
+detail AS (SELECT year(posting_date) AS year, row_index, SUM(amount) AS amount
+           FROM ap WHERE row_index IS NOT NULL GROUP BY 1, 2),
+years AS (SELECT DISTINCT year FROM detail),
+layout AS (SELECT row_index, pnl_descr, is_subtotal FROM pnl_rows WHERE row_index IS NOT NULL)
+SELECT y.year, l.row_index, l.pnl_descr, l.is_subtotal,
+  CAST(CASE WHEN l.is_subtotal = 1 THEN
+         (SELECT SUM(d.amount) FROM detail d JOIN layout dl ON dl.row_index = d.row_index AND dl.is_subtotal <> 1
+          WHERE d.year = y.year AND d.row_index < l.row_index)
+       ELSE (SELECT SUM(d.amount) FROM detail d WHERE d.year = y.year AND d.row_index = l.row_index) END
+       AS DECIMAL(28,2)) AS value
+FROM years y, layout l
+"""
+
+ACCOUNT_HIERARCHY_ROLLUP_SQL = """
+WITH p AS (SELECT year(CAST(l.posting_ts AS DATE)) AS year, a.rr_lev1_name, a.rr_lev2_name, a.rr_lev3_name,
+                  CAST(l.actual AS DECIMAL(18,2)) AS amount
+           FROM ledger_postings l LEFT JOIN accounts a ON a.account_sk = l.account_sk
+           WHERE l.posting_ts IS NOT NULL)
+SELECT year, CAST(3 - (grouping(rr_lev1_name) + grouping(rr_lev2_name) + grouping(rr_lev3_name)) AS INTEGER) AS level,
+       rr_lev1_name, rr_lev2_name, rr_lev3_name, CAST(SUM(amount) AS DECIMAL(28,2)) AS value
+FROM p GROUP BY GROUPING SETS ((year), (year, rr_lev1_name), (year, rr_lev1_name, rr_lev2_name),
+                               (year, rr_lev1_name, rr_lev2_name, rr_lev3_name))
+"""
+
+ACTIVITY_ROLLUP_SQL = """
+WITH p AS (SELECT year(CAST(l.posting_ts AS DATE)) AS year, d.parent_code AS main_activity, d.code AS activity,
+                  CAST(l.actual AS DECIMAL(18,2)) AS amount
+           FROM ledger_postings l LEFT JOIN dim_members d ON d.dimension = 'activity' AND d.member_sk = l.activity_sk
+           WHERE l.posting_ts IS NOT NULL)
+SELECT year, CAST(2 - grouping(activity) AS INTEGER) AS level, main_activity, activity,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS value
+FROM p GROUP BY GROUPING SETS ((year, main_activity), (year, main_activity, activity))
+"""
+
+COUNT_VALUES_SQL = """
+SELECT account_type, count(*) AS accounts, count(rr_lev1_id), count(rr_lev2_id), count(rr_lev3_id)
+FROM accounts GROUP BY account_type
+"""

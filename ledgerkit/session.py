@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def get_session(master: str | None = None, app_name: str = "ledgerkit",
-                shuffle_partitions: int | None = None) -> SparkSession:
+                shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with adaptive execution and UTC session time.
 
     On a cluster the master, memory and checkpoint folder come from the
@@ -26,4 +26,6 @@ def get_session(master: str | None = None, app_name: str = "ledgerkit",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
