@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import joins as J
 from ledgerkit.operators.periods import monthly_totals, period_report
-from ledgerkit.plans.common import DEFAULT_AS_OF, calendar_months_of, read_postings
+from ledgerkit.plans.common import CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, calendar_months_of, read_postings
 from ledgerkit.sources.readers import read_table
 
 
@@ -100,3 +100,101 @@ def drill_across_floor_area(spark: SparkSession, base_dir: str) -> DataFrame:
     p = read_postings(spark, base_dir, keys=["cost_centre_sk"])
     areas = read_table(spark, base_dir, "floor_areas").select("cost_centre_sk", "time_sk", "area_sqm")
     return J.drill_across_floor_area(p, areas).select("cost_centre_sk", "month", "actual", "area_sqm")
+
+
+# Reference SQL (DuckDB): each item as a date-range join from a group x month
+# grid to the postings, independent of the bridge the jobs use.
+_ACCOUNT_GRID_SQL = f"""
+{CALENDAR_MONTHS_SQL},
+p AS (SELECT coalesce(account_sk, -1) AS k, account_sk, CAST(actual AS DECIMAL(18,2)) AS amount,
+             CAST(posting_ts AS DATE) AS d
+      FROM ledger_postings WHERE posting_ts IS NOT NULL AND actual IS NOT NULL),
+grid AS (SELECT g.k, g.account_sk, m.m FROM (SELECT DISTINCT k, account_sk FROM p) g, cal_months m)"""
+
+
+def _range_sum_sql(lo: str, hi: str, name: str) -> str:
+    return (f"{name} AS (SELECT g.k, g.m, SUM(p.amount) AS v FROM grid g JOIN p ON p.k = g.k "
+            f"AND p.d BETWEEN {lo} AND {hi} GROUP BY 1, 2)")
+
+
+_CUR = _range_sum_sql("g.m", "last_day(g.m)", "cur")
+_PREV_MONTH = _range_sum_sql("g.m - INTERVAL 1 MONTH", "g.m - INTERVAL 1 DAY", "pm")
+_PREV_YEAR = _range_sum_sql("g.m - INTERVAL 12 MONTH", "last_day(g.m - INTERVAL 12 MONTH)", "py")
+_YTD = _range_sum_sql("make_date(year(g.m), 1, 1)", "last_day(g.m)", "ytd")
+_PYTD = _range_sum_sql("make_date(year(g.m) - 1, 1, 1)", "last_day(g.m - INTERVAL 12 MONTH)", "pytd")
+_WIN = _range_sum_sql("g.m - INTERVAL 11 MONTH", "last_day(g.m)", "win")
+
+
+def _item_sql(ctes: list[str], value: str, as_of: str = "DATE '2026-10-15'") -> str:
+    joins = " ".join(f"LEFT JOIN {c.split(' AS ')[0]} USING (k, m)" for c in ctes)
+    return (f"WITH {_ACCOUNT_GRID_SQL}, {', '.join(ctes)}\n"
+            f"SELECT * FROM (SELECT account_sk, m AS month, {value} AS value FROM grid {joins}) "
+            f"WHERE value IS NOT NULL")
+
+
+ACCOUNT_ITEM_SQL = {
+    "period_value": _item_sql([_CUR], "CAST(cur.v AS DECIMAL(28,2))"),
+    "month_to_date": _item_sql([_CUR], "CAST(CASE WHEN last_day(m) <= DATE '2026-10-15' THEN cur.v END AS DECIMAL(28,2))"),
+    "year_to_date": _item_sql([_YTD], "CAST(ytd.v AS DECIMAL(28,2))"),
+    "previous_month": _item_sql([_PREV_MONTH], "CAST(pm.v AS DECIMAL(28,2))"),
+    "previous_year": _item_sql([_PREV_YEAR], "CAST(py.v AS DECIMAL(28,2))"),
+    "yoy_difference": _item_sql([_CUR, _PREV_YEAR],
+                                "CAST(CASE WHEN cur.v > 0 AND py.v > 0 THEN cur.v - py.v END AS DECIMAL(28,2))"),
+    "yoy_percent": _item_sql([_CUR, _PREV_YEAR],
+                             "CASE WHEN cur.v > 0 AND py.v > 0 THEN CAST(cur.v - py.v AS DOUBLE) / CAST(py.v AS DOUBLE) END"),
+    "previous_year_to_date": _item_sql([_PYTD], "CAST(pytd.v AS DECIMAL(28,2))"),
+    "ytd_yoy_percent": _item_sql([_YTD, _PYTD],
+                                 "CASE WHEN ytd.v <> 0 THEN CAST(ytd.v - coalesce(pytd.v, 0) AS DOUBLE) / "
+                                 "CAST(ytd.v AS DOUBLE) END"),
+    "ltm_total": _item_sql([_WIN], "CAST(CASE WHEN m - INTERVAL 11 MONTH <= DATE '2026-09-30' THEN win.v END "
+                                   "AS DECIMAL(28,2))"),
+}
+ACCOUNT_ITEM_SQL["rolling_12_daily_average"] = f"""
+WITH {_ACCOUNT_GRID_SQL},
+daily AS (SELECT k, account_sk, d, SUM(amount) AS v FROM p GROUP BY 1, 2, 3)
+SELECT g.account_sk, g.m AS month, CAST(SUM(daily.v) AS DOUBLE) / COUNT(daily.v) AS value
+FROM grid g JOIN daily ON daily.k = g.k AND daily.d BETWEEN g.m - INTERVAL 11 MONTH AND last_day(g.m)
+WHERE g.m - INTERVAL 11 MONTH <= DATE '2026-09-30'
+GROUP BY 1, 2
+"""
+ACCOUNT_ITEM_SQL["ltm_average"] = f"""
+WITH {_ACCOUNT_GRID_SQL},
+monthly AS (SELECT k, account_sk, CAST(date_trunc('month', d) AS DATE) AS mm, SUM(amount) AS v FROM p GROUP BY 1, 2, 3)
+SELECT g.account_sk, g.m AS month, CAST(SUM(monthly.v) AS DOUBLE) / COUNT(monthly.v) AS value
+FROM grid g JOIN monthly ON monthly.k = g.k AND monthly.mm BETWEEN g.m - INTERVAL 11 MONTH AND g.m
+WHERE g.m - INTERVAL 11 MONTH <= DATE '2026-09-30'
+GROUP BY 1, 2
+"""
+
+AVERAGE_OVER_COST_CENTRES_SQL = """
+WITH per_cc AS (SELECT CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month, cost_centre_sk,
+                       SUM(CAST(actual AS DECIMAL(18,2))) AS v
+                FROM ledger_postings WHERE posting_ts IS NOT NULL GROUP BY 1, 2)
+SELECT month, count(v) AS members, avg(CAST(v AS DOUBLE)) AS value FROM per_cc GROUP BY month
+"""
+
+ACTUAL_VS_BUDGET_MONTHLY_SQL = """
+WITH a AS (SELECT cost_centre_sk, CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month,
+                  SUM(CAST(actual AS DECIMAL(18,2))) AS actual
+           FROM ledger_postings WHERE posting_ts IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT cost_centre_sk, CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month,
+             SUM(CAST(budget_t0 AS DECIMAL(18,2))) AS budget
+      FROM budget_lines WHERE posting_ts IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(a.cost_centre_sk, b.cost_centre_sk) AS cost_centre_sk, coalesce(a.month, b.month) AS month,
+       CAST(a.actual AS DECIMAL(28,2)) AS actual, CAST(b.budget AS DECIMAL(28,2)) AS budget,
+       CAST(a.actual - b.budget AS DECIMAL(29,2)) AS diff
+FROM a FULL OUTER JOIN b ON a.cost_centre_sk IS NOT DISTINCT FROM b.cost_centre_sk AND a.month = b.month
+"""
+
+DRILL_ACROSS_FLOOR_AREA_SQL = """
+WITH a AS (SELECT cost_centre_sk, CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month,
+                  SUM(CAST(actual AS DECIMAL(18,2))) AS actual
+           FROM ledger_postings WHERE posting_ts IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT cost_centre_sk,
+             CAST(date_trunc('month', CAST(try_strptime(CAST(time_sk AS VARCHAR), '%Y%m%d') AS DATE)) AS DATE) AS month,
+             SUM(area_sqm) AS area_sqm
+      FROM floor_areas WHERE try_strptime(CAST(time_sk AS VARCHAR), '%Y%m%d') IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(a.cost_centre_sk, f.cost_centre_sk) AS cost_centre_sk, coalesce(a.month, f.month) AS month,
+       CAST(a.actual AS DECIMAL(28,2)) AS actual, f.area_sqm
+FROM a FULL OUTER JOIN f ON a.cost_centre_sk IS NOT DISTINCT FROM f.cost_centre_sk AND a.month = f.month
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerkit.plans import segment_jobs, statement_jobs
+from ledgerkit.plans import period_jobs, segment_jobs, statement_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -25,6 +25,10 @@ CASES = {
                                  statement_jobs.ACCOUNT_HIERARCHY_ROLLUP_SQL),
     "activity_rollup": (statement_jobs.activity_rollup, statement_jobs.ACTIVITY_ROLLUP_SQL),
     "count_values": (statement_jobs.count_values, statement_jobs.COUNT_VALUES_SQL),
+    **{name: (getattr(period_jobs, name), sql) for name, sql in period_jobs.ACCOUNT_ITEM_SQL.items()},
+    "average_over_cost_centres": (period_jobs.average_over_cost_centres, period_jobs.AVERAGE_OVER_COST_CENTRES_SQL),
+    "actual_vs_budget_monthly": (period_jobs.actual_vs_budget_monthly, period_jobs.ACTUAL_VS_BUDGET_MONTHLY_SQL),
+    "drill_across_floor_area": (period_jobs.drill_across_floor_area, period_jobs.DRILL_ACROSS_FLOOR_AREA_SQL),
 }
 
 
