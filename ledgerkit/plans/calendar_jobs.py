@@ -42,3 +42,67 @@ def month_spine(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_
 def sort_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month and weekday labels of the calendar with their sort positions."""
     return C.calendar_labels(calendar_dates_of(spark, base_dir)).select("kind", "label", "position")
+
+
+# Reference SQL (DuckDB).
+_DATES_SQL = """
+bounds AS (
+  SELECT make_date(year(min(d)), 1, 1) AS s, make_date(year(max(d)), 12, 31) AS e
+  FROM (SELECT CAST(try_strptime(time_sk, '%Y%m%d') AS DATE) AS d FROM ledger_postings
+        UNION ALL SELECT CAST(try_strptime(CAST(time_sk AS VARCHAR), '%Y%m%d') AS DATE) FROM budget_lines)),
+dates AS (SELECT CAST(g.generate_series AS DATE) AS date
+          FROM bounds, generate_series(CAST(bounds.s AS TIMESTAMP), CAST(bounds.e AS TIMESTAMP), INTERVAL 1 DAY) AS g)"""
+
+CLOSED_MONTH_LABELS_SQL = f"""
+WITH {_DATES_SQL},
+as_ofs AS (SELECT DATE '2026-10-10' AS as_of, DATE '2026-08-31' AS last_closed
+           UNION ALL SELECT DATE '2026-10-11', DATE '2026-09-30')
+SELECT a.as_of, d.date, a.last_closed AS last_closed_date,
+       CASE WHEN d.date <= a.last_closed THEN 'Stängd månad' ELSE 'Framtida månad' END AS label
+FROM as_ofs a, dates d
+"""
+
+PERIOD_BOUNDS_SQL = f"""
+WITH {_DATES_SQL},
+tagged AS (
+  SELECT 'week' AS grain, date - CAST(isodow(date) - 1 AS INTEGER) AS period, date FROM dates
+  UNION ALL SELECT 'month', CAST(date_trunc('month', date) AS DATE), date FROM dates
+  UNION ALL SELECT 'quarter', CAST(date_trunc('quarter', date) AS DATE), date FROM dates
+  UNION ALL SELECT 'tertial', make_date(year(date), CAST((month(date) - 1) // 4 * 4 + 1 AS INTEGER), 1), date FROM dates
+  UNION ALL SELECT 'year', CAST(date_trunc('year', date) AS DATE), date FROM dates)
+SELECT grain, min(date) AS period_key, min(date) AS period_start, max(date) AS period_end
+FROM tagged GROUP BY grain, period
+"""
+
+MONTH_SPINE_SQL = """
+SELECT CAST(g.generate_series AS DATE) AS month_start
+FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2026-10-01', INTERVAL 1 MONTH) AS g
+"""
+
+SORT_BY_COLUMN_SQL = f"""
+WITH {_DATES_SQL}
+SELECT DISTINCT 'month' AS kind,
+  ['januari', 'februari', 'mars', 'april', 'maj', 'juni', 'juli', 'augusti', 'september', 'oktober', 'november',
+   'december'][month(date)] AS label, CAST(month(date) AS INTEGER) AS position FROM dates
+UNION
+SELECT DISTINCT 'weekday', ['måndag', 'tisdag', 'onsdag', 'torsdag', 'fredag', 'lördag', 'söndag'][isodow(date)],
+  CAST(isodow(date) AS INTEGER) FROM dates
+"""
+
+BUILD_CALENDAR_SQL = f"""
+WITH {_DATES_SQL}
+SELECT date, strftime(date, '%Y%m%d') AS time_sk, CAST(day(date) AS INTEGER) AS day,
+  CAST(isodow(date) AS INTEGER) AS weekday_no, CAST(weekofyear(date) AS INTEGER) AS iso_week,
+  CAST(month(date) AS INTEGER) AS month_no, CAST(quarter(date) AS INTEGER) AS quarter,
+  CAST((month(date) - 1) // 4 + 1 AS INTEGER) AS tertial, CAST(year(date) AS INTEGER) AS year,
+  CAST(date_trunc('month', date) AS DATE) AS month_start,
+  make_date(year(date), CAST((month(date) - 1) // 4 * 4 + 1 AS INTEGER), 1) AS tertial_start,
+  CAST(day(date) = 1 AS INTEGER) AS is_first_day, CAST(date = last_day(date) AS INTEGER) AS is_last_day,
+  CASE WHEN date > DATE '2026-10-15' THEN 'Framtida datum' ELSE 'Passerat datum' END AS is_future,
+  CAST(date - DATE '2026-10-15' AS INTEGER) AS rel_day,
+  CAST((year(date) * 12 + month(date)) - (2026 * 12 + 10) AS INTEGER) AS rel_month,
+  CAST((year(date) * 4 + quarter(date)) - (2026 * 4 + 4) AS INTEGER) AS rel_quarter,
+  CAST(year(date) - 2026 AS INTEGER) AS rel_year,
+  CASE WHEN date <= DATE '2026-09-30' THEN 'Stängd månad' ELSE 'Framtida månad' END AS closed_month
+FROM dates
+"""

@@ -117,3 +117,141 @@ def ledger_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(total(read_table(spark, base_dir, "accounts"), "accounts"))
             .unionByName(total(dims.members(members, "project"), "projects"))
             .unionByName(total(dims.members(members, "customer"), "customers")))
+
+
+# Reference SQL (DuckDB).
+def _key_sql(col: str, double: bool = False) -> str:
+    if double:
+        return f"CASE WHEN {col} = round({col}) THEN TRY_CAST({col} AS BIGINT) END"
+    return f"CAST({col} AS BIGINT)"
+
+
+def _ledger_select_sql(source: str, typ: str, present: dict[str, str]) -> str:
+    cols = []
+    for name, dtype in L.LEDGER_TYPES.items():
+        if name == "typ":
+            cols.append(f"'{typ}' AS typ")
+        elif name in present:
+            cols.append(f"{present[name]} AS {name}")
+        else:
+            sql_type = {"string": "VARCHAR", "date": "DATE", "bigint": "BIGINT"}.get(dtype, "DECIMAL(18,2)")
+            cols.append(f"CAST(NULL AS {sql_type}) AS {name}")
+    return f"SELECT {', '.join(cols)} FROM {source}"
+
+
+_KEYS = list(L.DIMENSION_KEYS)
+_ACTUAL_COLS = {
+    "posting_date": "CAST(posting_ts AS DATE)", "time_sk": "time_sk", "posting_period": "posting_period",
+    "voucher_no": "voucher_no",
+    **{k: _key_sql(k, k in ("company_sk", "followup_sk", "function_sk")) for k in _KEYS},
+    **{a: f"TRY_CAST({a} AS DECIMAL(18,2))" for a in ("actual", "amount_t0", "amount_t1", "amount_t2",
+                                                      "amount_proj_orig", "amount_proj_run", "match_dw",
+                                                      "match_dw_ubw", "amount_orig")},
+    "voucher_text": "voucher_text", "web_url": "web_url", "code_part_lg": "code_part_lg",
+    "followup_code": "followup_code",
+}
+_BUDGET_COLS = {
+    "posting_date": "CAST(posting_ts AS DATE)", "time_sk": "CAST(time_sk AS VARCHAR)",
+    **{k: _key_sql(k) for k in _KEYS},
+    **{a: f"TRY_CAST({a} AS DECIMAL(18,2))" for a in ("budget_t0", "budget_t1", "budget_t2")},
+    "voucher_text": "voucher_text", "code_part_lg": "code_part_lg",
+}
+_OPENING_COLS = {
+    "posting_date": "CAST(posting_ts AS DATE)", "time_sk": "CAST(time_sk AS VARCHAR)",
+    **{k: _key_sql(k) for k in ("account_sk", "cost_centre_sk", "company_sk", "project_sk", "counterparty_sk",
+                                "followup_sk")},
+    "opening_balance": "TRY_CAST(opening_balance AS DECIMAL(18,2))", "voucher_text": "voucher_text",
+}
+_ORDER_COLS = {
+    "posting_date": "CAST(registered_ts AS DATE)", "time_sk": "time_sk",
+    **{k: _key_sql(k) for k in ("cost_centre_sk", "account_sk", "project_sk")},
+    "order_amount": "TRY_CAST(order_amount AS DECIMAL(18,2))", "voucher_text": "case_no",
+}
+
+REFRESH_LEDGER_SQL = "\nUNION ALL\n".join([
+    _ledger_select_sql("ledger_postings", L.ACTUAL, _ACTUAL_COLS),
+    _ledger_select_sql("budget_lines", L.BUDGET, _BUDGET_COLS),
+    _ledger_select_sql("opening_balances", L.OPENING_BALANCE, _OPENING_COLS),
+    _ledger_select_sql("order_cases", L.ORDER_LIST, _ORDER_COLS),
+])
+
+STAGE_BUDGET_SQL = (
+    "SELECT 'Budget' AS typ, time_sk, CAST(posting_ts AS DATE) AS posting_date, "
+    + ", ".join(f"{k}" for k in _KEYS)
+    + ", TRY_CAST(budget_t0 AS DECIMAL(18,2)) AS budget_t0, TRY_CAST(budget_t1 AS DECIMAL(18,2)) AS budget_t1, "
+      "TRY_CAST(budget_t2 AS DECIMAL(18,2)) AS budget_t2, version, voucher_text, code_part_lg FROM budget_lines")
+
+LEDGER_AMOUNT_TOTALS_SQL = f"""
+WITH l AS ({_ledger_select_sql("ledger_postings", L.ACTUAL, _ACTUAL_COLS)}
+           UNION ALL {_ledger_select_sql("budget_lines", L.BUDGET, _BUDGET_COLS)}
+           UNION ALL {_ledger_select_sql("opening_balances", L.OPENING_BALANCE, _OPENING_COLS)})
+SELECT typ, CAST(year(posting_date) AS INTEGER) AS year,
+  CAST(SUM(actual) AS DECIMAL(28,2)), CAST(SUM(amount_t0) AS DECIMAL(28,2)), CAST(SUM(budget_t0) AS DECIMAL(28,2)),
+  CAST(SUM(budget_t1) AS DECIMAL(28,2)), CAST(SUM(budget_t2) AS DECIMAL(28,2)),
+  CAST(SUM(opening_balance) AS DECIMAL(28,2)), count(*) AS row_count
+FROM l GROUP BY 1, 2
+"""
+
+LOAD_ERROR_REPORT_SQL = """
+SELECT 'ledger_postings' AS table_name, 'time_sk' AS column_name, count(time_sk) AS values_checked,
+       count_if(time_sk IS NOT NULL AND try_strptime(time_sk, '%Y%m%d') IS NULL) AS values_failed FROM ledger_postings
+UNION ALL SELECT 'ledger_postings', 'company_sk', count(company_sk),
+       count_if(company_sk IS NOT NULL AND (company_sk <> round(company_sk) OR TRY_CAST(company_sk AS BIGINT) IS NULL))
+  FROM ledger_postings
+UNION ALL SELECT 'ledger_postings', 'followup_sk', count(followup_sk),
+       count_if(followup_sk IS NOT NULL AND (followup_sk <> round(followup_sk) OR TRY_CAST(followup_sk AS BIGINT) IS NULL))
+  FROM ledger_postings
+UNION ALL SELECT 'ledger_postings', 'function_sk', count(function_sk),
+       count_if(function_sk IS NOT NULL AND (function_sk <> round(function_sk) OR TRY_CAST(function_sk AS BIGINT) IS NULL))
+  FROM ledger_postings
+UNION ALL SELECT 'order_cases', 'time_sk', count(time_sk),
+       count_if(time_sk IS NOT NULL AND try_strptime(time_sk, '%Y%m%d') IS NULL) FROM order_cases
+UNION ALL SELECT 'budget_lines', 'time_sk', count(time_sk),
+       count_if(time_sk IS NOT NULL AND try_strptime(CAST(time_sk AS VARCHAR), '%Y%m%d') IS NULL) FROM budget_lines
+UNION ALL SELECT 'opening_balances', 'time_sk', count(time_sk),
+       count_if(time_sk IS NOT NULL AND try_strptime(CAST(time_sk AS VARCHAR), '%Y%m%d') IS NULL) FROM opening_balances
+UNION ALL SELECT 'dim_members', 'code', count(code),
+       count_if(code IS NOT NULL AND TRY_CAST(trim(code) AS BIGINT) IS NULL) FROM dim_members
+  WHERE dimension = 'counterparty'
+"""
+
+LOAD_FRESHNESS_SQL = "SELECT max(created_ts) AS latest_import, count(*) AS rows_loaded FROM ledger_postings"
+
+LOAD_COUNTERPARTIES_SQL = """
+SELECT member_sk AS counterparty_sk, TRY_CAST(trim(code) AS BIGINT) AS counterparty_no, name AS counterparty_name,
+       label AS counterparty_label, elimination_level, bas_mgmt, bas_mgmt_ext, bas_2998, bas_au, bas_ops
+FROM dim_members WHERE dimension = 'counterparty'
+"""
+
+LOAD_CURRENT_PROPERTIES_SQL = "SELECT * FROM properties WHERE current_row = 1"
+
+LOAD_CUSTOMERS_SQL = """
+SELECT member_sk AS customer_sk, code AS customer_no, name AS customer_name, label AS customer_label, created_ts,
+       modified_ts
+FROM dim_members WHERE dimension = 'customer' AND (code IS NULL OR code <> '')
+"""
+
+ACCOUNT_PNL_MAPPING_SQL = """
+SELECT a.account_sk, a.account_no, a.pnl_group, r.pnl_descr, r.row_index, r.is_subtotal
+FROM accounts a LEFT JOIN pnl_rows r ON lower(r.pnl_descr) = lower(a.pnl_group)
+"""
+
+RECONCILE_SOURCE_AMOUNTS_SQL = """
+WITH p AS (SELECT CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month,
+                  CAST(actual AS DECIMAL(18,2)) AS a, CAST(match_dw AS DECIMAL(18,2)) AS m1,
+                  CAST(match_dw_ubw AS DECIMAL(18,2)) AS m2
+           FROM ledger_postings WHERE posting_ts IS NOT NULL),
+s AS (SELECT month, SUM(a) AS a, SUM(m1) AS m1, SUM(m2) AS m2,
+             count_if(m1 IS NULL OR m1 IS DISTINCT FROM a) AS unmatched FROM p GROUP BY month)
+SELECT month, CAST(a AS DECIMAL(28,2)), CAST(m1 AS DECIMAL(28,2)), CAST(m2 AS DECIMAL(28,2)),
+       CAST(a - m1 AS DECIMAL(29,2)), CAST(a - m2 AS DECIMAL(29,2)), unmatched
+FROM s
+"""
+
+LEDGER_ROW_COUNTS_SQL = """
+SELECT 'ledger' AS measure, CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month, count(*) AS row_count
+FROM ledger_postings GROUP BY 2
+UNION ALL SELECT 'accounts', NULL, count(*) FROM accounts HAVING count(*) > 0
+UNION ALL SELECT 'projects', NULL, count(*) FROM dim_members WHERE dimension = 'project' HAVING count(*) > 0
+UNION ALL SELECT 'customers', NULL, count(*) FROM dim_members WHERE dimension = 'customer' HAVING count(*) > 0
+"""

@@ -48,3 +48,45 @@ def orders_for_ledger(spark: SparkSession, base_dir: str, account_class: tuple[i
     p = read_postings(spark, base_dir, keys=["account_sk"], extra=["voucher_text"])
     selected = p.join(accounts, "account_sk", "left_semi")
     return J.orders_for_ledger(read_table(spark, base_dir, "order_cases"), selected)
+
+
+# Reference SQL (DuckDB).
+STAR_JOIN_LEDGER_SQL = """
+SELECT l.voucher_no, l.seq_no, CAST(l.actual AS DECIMAL(18,2)) AS actual, a.account_no, a.account_name,
+       cc.code, pr.code, act.code, vt.code, cp.code
+FROM ledger_postings l
+LEFT JOIN accounts a ON a.account_sk = l.account_sk
+LEFT JOIN dim_members cc ON cc.dimension = 'cost_centre' AND cc.member_sk = l.cost_centre_sk
+LEFT JOIN dim_members pr ON pr.dimension = 'project' AND pr.member_sk = l.project_sk
+LEFT JOIN dim_members act ON act.dimension = 'activity' AND act.member_sk = l.activity_sk
+LEFT JOIN dim_members vt ON vt.dimension = 'voucher_type' AND vt.member_sk = l.voucher_type_sk
+LEFT JOIN dim_members cp ON cp.dimension = 'counterparty' AND cp.member_sk = l.counterparty_sk
+"""
+
+COST_BY_PROPERTY_SQL = """
+WITH p AS (SELECT l.cost_centre_sk, year(CAST(l.posting_ts AS DATE)) AS year, CAST(l.actual AS DECIMAL(18,2)) AS amount
+           FROM ledger_postings l WHERE l.posting_ts IS NOT NULL),
+cur AS (SELECT property_no, property_name FROM properties WHERE current_row = 1)
+SELECT cur.property_no, any_value(cur.property_name) AS property_name, CAST(p.year AS INTEGER) AS year,
+       CAST(SUM(p.amount) AS DECIMAL(28,2)) AS value
+FROM p LEFT JOIN dim_members cc ON cc.dimension = 'cost_centre' AND cc.member_sk = p.cost_centre_sk
+LEFT JOIN cur ON cur.property_no = cc.property_no
+GROUP BY cur.property_no, p.year
+"""
+
+LEDGER_FOR_ORDERS_SQL = """
+WITH p AS (SELECT lower(voucher_text) AS k, CAST(actual AS DECIMAL(18,2)) AS amount
+           FROM ledger_postings WHERE posting_ts IS NOT NULL OR posting_ts IS NULL),
+o AS (SELECT DISTINCT lower(case_no) AS k, status FROM order_cases),
+per_status AS (SELECT o.status, CAST(SUM(p.amount) AS DECIMAL(28,2)) AS value, count(*) AS postings
+               FROM p JOIN o ON o.k = p.k GROUP BY o.status),
+total AS (SELECT NULL AS status, CAST(SUM(p.amount) AS DECIMAL(28,2)) AS value, count(*) AS postings
+          FROM p WHERE p.k IN (SELECT k FROM o) HAVING count(*) > 0)
+SELECT * FROM per_status UNION ALL SELECT * FROM total
+"""
+
+ORDERS_FOR_LEDGER_SQL = """
+SELECT o.case_no, o.registered_ts, o.status, o.order_amount FROM order_cases o
+WHERE lower(o.case_no) IN (SELECT lower(l.voucher_text) FROM ledger_postings l JOIN accounts a
+                           ON a.account_sk = l.account_sk WHERE a.account_no BETWEEN 4000 AND 4999)
+"""

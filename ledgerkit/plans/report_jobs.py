@@ -12,7 +12,7 @@ from ledgerkit.operators import report as R
 from ledgerkit.operators.dimensions import Dimensions
 from ledgerkit.operators.periods import monthly_totals, period_items
 from ledgerkit.operators.segments import SEGMENTS_BY_NAME, segment_attributes
-from ledgerkit.plans.common import DEFAULT_AS_OF, calendar_months_of, read_postings
+from ledgerkit.plans.common import CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, calendar_months_of, read_postings
 from ledgerkit.plans.ledger_jobs import build_stacked_ledger
 from ledgerkit.sources.readers import read_table
 
@@ -112,3 +112,32 @@ def select_measures(spark: SparkSession, base_dir: str, choice: str = "Utfall mo
     return chosen.select("choice", "month", "measure", "value")
 
 
+
+
+# Reference SQL (DuckDB).
+_MONTHLY_TOTALS_SQL = f"""
+{CALENDAR_MONTHS_SQL},
+totals AS (SELECT CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month,
+                  CAST(SUM(CAST(actual AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total
+           FROM ledger_postings WHERE posting_ts IS NOT NULL GROUP BY 1
+           HAVING SUM(CAST(actual AS DECIMAL(18,2))) IS NOT NULL),
+names AS (SELECT unnest([{", ".join(repr(n) for n in DISPLAY_MEASURES)}]) AS measure),
+cells AS (SELECT t.month, n.measure, t.total FROM totals t, names n WHERE t.month IN (SELECT m FROM cal_months))"""
+
+SCALE_REPORT_VALUES_SQL = f"""
+WITH {_MONTHLY_TOTALS_SQL},
+scales AS (SELECT unnest([1, 1000, 1000000]) AS scale)
+SELECT c.month, c.measure, CAST(s.scale AS INTEGER) AS scale,
+  CAST(CASE WHEN lower(c.measure) LIKE '%\\%' ESCAPE '\\' OR contains(c.measure, '/') OR contains(lower(c.measure), 'grad')
+            THEN c.total ELSE c.total * CAST(1.0 / s.scale AS DECIMAL(18,6)) END AS DECIMAL(38,6)) AS value
+FROM cells c, scales s
+"""
+
+POSITIVE_SIGN_SQL = f"""
+WITH {_MONTHLY_TOTALS_SQL}
+SELECT month, measure,
+  CAST(CASE WHEN contains(lower(measure), '/') OR contains(lower(measure), 'diff')
+                 OR (contains(measure, '-') AND NOT contains(lower(measure), 'år-'))
+            THEN total ELSE abs(total) END AS DECIMAL(28,2)) AS value
+FROM cells
+"""

@@ -41,3 +41,54 @@ def intersect_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The later start and earlier end of each working-time period and its employment."""
     pairs = W.join_employment(read_table(spark, base_dir, "work_times"), read_table(spark, base_dir, "employments"))
     return W.intersect_intervals(pairs)
+
+
+# Reference SQL (DuckDB), written as the range join and collapse the
+# contract-period query describes.
+_PERIODS_SQL = """
+months AS (SELECT CAST(g.generate_series AS DATE) AS m
+           FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2026-10-01', INTERVAL 1 MONTH) AS g),
+pairs AS (SELECT w.employee_no, w.work_from, w.work_to, w.employment_rate, e.hire_date, e.leave_date
+          FROM work_times w JOIN employments e ON e.employee_no = w.employee_no),
+trimmed AS (
+  SELECT p.employee_no, m.m, p.employment_rate,
+         CASE WHEN (CASE WHEN p.work_from > p.hire_date THEN p.work_from ELSE p.hire_date END) > m.m
+              THEN (CASE WHEN p.work_from > p.hire_date THEN p.work_from ELSE p.hire_date END) ELSE m.m END
+           AS period_start,
+         CASE WHEN least(coalesce(p.work_to, DATE '9999-12-31'), coalesce(p.leave_date, DATE '9999-12-31'))
+                   < last_day(m.m)
+              THEN least(coalesce(p.work_to, DATE '9999-12-31'), coalesce(p.leave_date, DATE '9999-12-31'))
+              ELSE last_day(m.m) END AS period_end
+  FROM pairs p JOIN months m ON p.work_from <= last_day(m.m) AND coalesce(p.work_to, DATE '9999-12-31') >= m.m),
+final AS (SELECT employee_no, m AS month, min(period_start) AS period_start, max(period_end) AS period_end,
+                 max(employment_rate) AS employment_rate
+          FROM trimmed WHERE period_start < period_end GROUP BY employee_no, m)"""
+
+EMPLOYEE_MONTH_PERIODS_SQL = f"WITH {_PERIODS_SQL}\nSELECT * FROM final"
+
+FTE_WITH_CONTRACT_PERIODS_SQL = f"""
+WITH {_PERIODS_SQL}
+SELECT f.employee_sk, f.employee_no, f.fact_date, f.cost_centre, f.fte, f.contract_from, f.contract_to,
+       f.employment_form, f.source, p.period_start, p.period_end, p.employment_rate
+FROM fte_facts f LEFT JOIN final p ON p.employee_no = f.employee_no
+  AND year(p.period_end) = year(f.fact_date) AND month(p.period_end) = month(f.fact_date)
+"""
+
+JOIN_EMPLOYMENT_SQL = """
+SELECT w.employee_no, w.work_from, w.work_to, w.employment_rate, e.hire_date, e.leave_date
+FROM work_times w JOIN employments e ON e.employee_no = w.employee_no
+"""
+
+EXPAND_TO_MONTHS_SQL = """
+WITH months AS (SELECT CAST(g.generate_series AS DATE) AS m
+                FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2026-10-01', INTERVAL 1 MONTH) AS g)
+SELECT w.employee_no, w.work_from, w.work_to, m.m AS month
+FROM work_times w JOIN months m ON w.work_from <= last_day(m.m) AND coalesce(w.work_to, DATE '9999-12-31') >= m.m
+"""
+
+INTERSECT_INTERVALS_SQL = """
+SELECT w.employee_no, w.work_from, e.hire_date,
+       CASE WHEN w.work_from > e.hire_date THEN w.work_from ELSE e.hire_date END AS start,
+       least(coalesce(w.work_to, DATE '9999-12-31'), coalesce(e.leave_date, DATE '9999-12-31')) AS end_date
+FROM work_times w JOIN employments e ON e.employee_no = w.employee_no
+"""

@@ -11,7 +11,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
-        return v
+        return ("b", v)
     if isinstance(v, Decimal):
         return ("n", float(v))
     if isinstance(v, float):

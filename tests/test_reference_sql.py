@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerkit.plans import period_jobs, segment_jobs, statement_jobs
+from ledgerkit.plans import (calendar_jobs, ledger_jobs, lookup_jobs, period_jobs, report_jobs, segment_jobs,
+                             statement_jobs, workforce_jobs)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -29,6 +30,34 @@ CASES = {
     "average_over_cost_centres": (period_jobs.average_over_cost_centres, period_jobs.AVERAGE_OVER_COST_CENTRES_SQL),
     "actual_vs_budget_monthly": (period_jobs.actual_vs_budget_monthly, period_jobs.ACTUAL_VS_BUDGET_MONTHLY_SQL),
     "drill_across_floor_area": (period_jobs.drill_across_floor_area, period_jobs.DRILL_ACROSS_FLOOR_AREA_SQL),
+    "employee_month_periods": (workforce_jobs.employee_month_periods, workforce_jobs.EMPLOYEE_MONTH_PERIODS_SQL),
+    "fte_with_contract_periods": (workforce_jobs.fte_with_contract_periods,
+                                  workforce_jobs.FTE_WITH_CONTRACT_PERIODS_SQL),
+    "join_employment": (workforce_jobs.join_employment, workforce_jobs.JOIN_EMPLOYMENT_SQL),
+    "expand_to_months": (workforce_jobs.expand_to_months, workforce_jobs.EXPAND_TO_MONTHS_SQL),
+    "intersect_intervals": (workforce_jobs.intersect_intervals, workforce_jobs.INTERSECT_INTERVALS_SQL),
+    "closed_month_labels": (calendar_jobs.closed_month_labels, calendar_jobs.CLOSED_MONTH_LABELS_SQL),
+    "period_bounds": (calendar_jobs.period_bounds, calendar_jobs.PERIOD_BOUNDS_SQL),
+    "month_spine": (calendar_jobs.month_spine, calendar_jobs.MONTH_SPINE_SQL),
+    "sort_by_column": (calendar_jobs.sort_by_column, calendar_jobs.SORT_BY_COLUMN_SQL),
+    "build_calendar": (calendar_jobs.build_calendar, calendar_jobs.BUILD_CALENDAR_SQL),
+    "refresh_ledger": (ledger_jobs.refresh_ledger, ledger_jobs.REFRESH_LEDGER_SQL),
+    "stage_budget": (ledger_jobs.stage_budget, ledger_jobs.STAGE_BUDGET_SQL),
+    "ledger_amount_totals": (ledger_jobs.ledger_amount_totals, ledger_jobs.LEDGER_AMOUNT_TOTALS_SQL),
+    "load_error_report": (ledger_jobs.load_error_report, ledger_jobs.LOAD_ERROR_REPORT_SQL),
+    "load_freshness": (ledger_jobs.load_freshness, ledger_jobs.LOAD_FRESHNESS_SQL),
+    "load_counterparties": (ledger_jobs.load_counterparties, ledger_jobs.LOAD_COUNTERPARTIES_SQL),
+    "load_current_properties": (ledger_jobs.load_current_properties, ledger_jobs.LOAD_CURRENT_PROPERTIES_SQL),
+    "load_customers": (ledger_jobs.load_customers, ledger_jobs.LOAD_CUSTOMERS_SQL),
+    "account_pnl_mapping": (ledger_jobs.account_pnl_mapping, ledger_jobs.ACCOUNT_PNL_MAPPING_SQL),
+    "reconcile_source_amounts": (ledger_jobs.reconcile_source_amounts, ledger_jobs.RECONCILE_SOURCE_AMOUNTS_SQL),
+    "ledger_row_counts": (ledger_jobs.ledger_row_counts, ledger_jobs.LEDGER_ROW_COUNTS_SQL),
+    "star_join_ledger": (lookup_jobs.star_join_ledger, lookup_jobs.STAR_JOIN_LEDGER_SQL),
+    "cost_by_property": (lookup_jobs.cost_by_property, lookup_jobs.COST_BY_PROPERTY_SQL),
+    "ledger_for_orders": (lookup_jobs.ledger_for_orders, lookup_jobs.LEDGER_FOR_ORDERS_SQL),
+    "orders_for_ledger": (lookup_jobs.orders_for_ledger, lookup_jobs.ORDERS_FOR_LEDGER_SQL),
+    "scale_report_values": (report_jobs.scale_report_values, report_jobs.SCALE_REPORT_VALUES_SQL),
+    "positive_sign": (report_jobs.positive_sign, report_jobs.POSITIVE_SIGN_SQL),
 }
 
 
