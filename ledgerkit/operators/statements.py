@@ -12,8 +12,8 @@ actual) whatever measure a report shows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,24 +43,34 @@ def _abortive_design() -> Column:
     return all_of(is_in("account_no", ABORTIVE_DESIGN_ACCOUNTS), eq("followup_code", ABORTIVE_DESIGN_FOLLOWUP))
 
 
+@dataclass(frozen=True)
+class Term:
+    """A conditional sum: its rule and the attribute columns whose caller filters the rule replaces."""
+
+    rule: Callable[[], Column]
+    overrides: frozenset[str] = field(default_factory=frozenset)
+
+
 # Terms of the accrued-investment statement.
-INVESTMENT_TERMS: dict[str, Callable[[], Column]] = {
-    "B": _regular,
-    "P": lambda: eq("activity_code", PARKING_BUYOUT_ACTIVITY),
-    "F": _abortive_design,
-    "L": lambda: is_in("activity_code", LAND_AND_SHARES_ACTIVITIES),
-    "S": lambda: all_of(eq("activity_code", SUBSIDY_ACTIVITY), _regular()),
-    "V": lambda: eq("activity_code", VAT_ACTIVITY),
+INVESTMENT_TERMS: dict[str, Term] = {
+    "B": Term(_regular, frozenset({"voucher_type_code"})),
+    "P": Term(lambda: eq("activity_code", PARKING_BUYOUT_ACTIVITY), frozenset({"activity_code"})),
+    "F": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
+    "L": Term(lambda: is_in("activity_code", LAND_AND_SHARES_ACTIVITIES), frozenset({"activity_code"})),
+    "S": Term(lambda: all_of(eq("activity_code", SUBSIDY_ACTIVITY), _regular()),
+              frozenset({"activity_code", "voucher_type_code"})),
+    "V": Term(lambda: eq("activity_code", VAT_ACTIVITY), frozenset({"activity_code"})),
 }
 INVESTMENT_ATTRIBUTES = ("voucher_type_code", "activity_code", "account_no", "followup_code")
 INVESTMENT_KEYS = ("account_sk", "voucher_type_sk", "activity_sk", "followup_sk")
 
 # Terms of the result-item statement.
-RESULT_TERMS: dict[str, Callable[[], Column]] = {
-    "R1": lambda: all_of(eq("account_rr_lev1_name", STAFF_COST_GROUP), eq("function_code", STAFF_FUNCTION)),
-    "R2": lambda: eq("account_no", CAPITALISED_PM_ACCOUNT),
-    "R3": lambda: eq("account_rr_lev1_name", OTHER_ADMIN_GROUP),
-    "R4": _abortive_design,
+RESULT_TERMS: dict[str, Term] = {
+    "R1": Term(lambda: all_of(eq("account_rr_lev1_name", STAFF_COST_GROUP), eq("function_code", STAFF_FUNCTION)),
+               frozenset({"account_rr_lev1_name", "function_code"})),
+    "R2": Term(lambda: eq("account_no", CAPITALISED_PM_ACCOUNT), frozenset({"account_no"})),
+    "R3": Term(lambda: eq("account_rr_lev1_name", OTHER_ADMIN_GROUP), frozenset({"account_rr_lev1_name"})),
+    "R4": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
 }
 RESULT_ATTRIBUTES = ("account_no", "account_rr_lev1_name", "function_code", "followup_code")
 RESULT_KEYS = ("account_sk", "function_sk", "followup_sk")
@@ -101,11 +111,29 @@ RESULT_LINES: tuple[Line, ...] = (
 )
 
 
-def monthly_terms(postings: DataFrame, terms: dict[str, Callable[[], Column]]) -> DataFrame:
-    """Monthly conditional sums of every term, plus the month's posting count."""
-    aggs = [F.sum(F.when(rule(), F.col("amount"))).alias(name) for name, rule in terms.items()]
+def override_filters(rule: Column, overrides: frozenset[str], filters: Mapping[str, Column]) -> Column:
+    """A term's condition under the caller's filters.
+
+    The caller's filter on a column the term sets itself is replaced by the
+    term's rule; filters on other columns still apply. That is why a global
+    ``filter`` before the aggregate would be wrong: it would drop rows that
+    an overriding term brings back.
+    """
+    kept = [pred for column, pred in filters.items() if column not in overrides]
+    return all_of(rule, *kept)
+
+
+def monthly_terms(postings: DataFrame, terms: Mapping[str, Term],
+                  filters: Mapping[str, Column] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly conditional sums of every term, plus the month's posting count.
+
+    ``filters`` maps an attribute column to the caller's predicate on it.
+    """
+    filters = dict(filters or {})
+    aggs = [F.sum(F.when(override_filters(t.rule(), t.overrides, filters), F.col("amount"))).alias(name)
+            for name, t in terms.items()]
     return (postings.filter(F.col("month").isNotNull())
-            .groupBy("month")
+            .groupBy(*by, "month")
             .agg(*aggs, F.count(F.lit(1)).alias("postings")))
 
 
@@ -137,6 +165,6 @@ def statement_line(monthly: DataFrame, line: Line) -> DataFrame:
 
 __all__ = [
     "INVESTMENT_ATTRIBUTES", "INVESTMENT_KEYS", "INVESTMENT_LINES", "INVESTMENT_TERMS", "Line",
-    "RESULT_ATTRIBUTES", "RESULT_KEYS", "RESULT_LINES", "RESULT_TERMS", "line_value", "monthly_terms",
-    "statement", "statement_line",
+    "RESULT_ATTRIBUTES", "RESULT_KEYS", "RESULT_LINES", "RESULT_TERMS", "Term", "line_value", "monthly_terms",
+    "override_filters", "statement", "statement_line",
 ]
