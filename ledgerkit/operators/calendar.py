@@ -44,9 +44,14 @@ def calendar_dates(bounds: DataFrame) -> DataFrame:
 
 
 def calendar_months(bounds: DataFrame) -> DataFrame:
-    """The first day of every month between the bounds."""
+    """The first day of every month between the bounds, with the calendar's first and last month.
+
+    Carrying the bounds on every row lets a join check both an output month
+    (equality) and a source month (range) against one broadcast table.
+    """
     return bounds.select(
-        F.explode(F.sequence("start_date", "end_date", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        F.explode(F.sequence("start_date", "end_date", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.col("start_date").alias("first_month"), F.trunc("end_date", "month").alias("last_month"))
 
 
 def data_calendar_months(ledger_postings: DataFrame, budget_lines: DataFrame) -> DataFrame:

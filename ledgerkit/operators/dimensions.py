@@ -71,12 +71,8 @@ def _resolve(name: str) -> tuple[str, str]:
     raise KeyError(f"unknown attribute {name!r}")
 
 
-def checked_broadcasts(frames: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """Mark each frame for broadcast when its row count is within ``max_rows``.
-
-    The counts of all frames come from one small job. A frame above the
-    limit is returned unmarked and joins through a shuffle.
-    """
+def count_rows_of(frames: Sequence[DataFrame]) -> list[int]:
+    """Row counts of several frames from one small job."""
     if not frames:
         return []
     tagged = None
@@ -84,7 +80,23 @@ def checked_broadcasts(frames: Sequence[DataFrame], max_rows: int = BROADCAST_MA
         part = frame.select(F.lit(i).alias("i"))
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = {row["i"]: row["n"] for row in tagged.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(f) if counts.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+    return [counts.get(i, 0) for i in range(len(frames))]
+
+
+def checked_broadcasts(frames: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
+                       known_rows: Sequence[int | None] | None = None) -> list[DataFrame]:
+    """Mark each frame for broadcast when its row count is within ``max_rows``.
+
+    Counts not given in ``known_rows`` come from one small job. A frame
+    above the limit is returned unmarked and joins through a shuffle.
+    """
+    if not frames:
+        return []
+    known = list(known_rows) if known_rows is not None else [None] * len(frames)
+    missing = [i for i, n in enumerate(known) if n is None]
+    for i, n in zip(missing, count_rows_of([frames[i] for i in missing])):
+        known[i] = n
+    return [F.broadcast(f) if known[i] <= max_rows else f for i, f in enumerate(frames)]
 
 
 def members(dim_members: DataFrame, dimension: str) -> DataFrame:
@@ -131,6 +143,24 @@ def current_rows(history: DataFrame, flag: str = "current_row") -> DataFrame:
     return history.filter(F.col(flag) == 1)
 
 
+# Row counts of dimension sources already checked in this application, by
+# (application id, source folder): {"accounts": n, "member:<dimension>": n}.
+# Dimensions are snapshot code lists, so one check per session and folder
+# serves every report; the count only decides broadcast vs shuffle join.
+_SIZE_CHECKS: dict[tuple[str, str], dict[str, int]] = {}
+
+
+def _dimension_sizes(spark: SparkSession, base_dir: str, accounts: DataFrame,
+                     dim_members: DataFrame) -> dict[str, int]:
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _SIZE_CHECKS:
+        per_dim = dim_members.groupBy(F.concat(F.lit("member:"), F.col("dimension")).alias("k"))
+        both = per_dim.agg(F.count(F.lit(1)).alias("n")).unionByName(
+            accounts.agg(F.lit("accounts").alias("k"), F.count(F.lit(1)).alias("n")))
+        _SIZE_CHECKS[key] = {r["k"]: r["n"] for r in both.collect()}
+    return _SIZE_CHECKS[key]
+
+
 @dataclass
 class Dimensions:
     """The dimension tables of the ledger, ready to attach to postings."""
@@ -139,15 +169,19 @@ class Dimensions:
     dim_members: DataFrame
     pnl_rows: DataFrame | None = None
     properties: DataFrame | None = None
+    sizes: dict[str, int] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str, with_pnl: bool = True,
              with_properties: bool = False) -> "Dimensions":
+        accounts = read_table(spark, base_dir, "accounts")
+        dim_members = read_table(spark, base_dir, "dim_members")
         return cls(
-            accounts=read_table(spark, base_dir, "accounts"),
-            dim_members=read_table(spark, base_dir, "dim_members"),
+            accounts=accounts,
+            dim_members=dim_members,
             pnl_rows=read_table(spark, base_dir, "pnl_rows") if with_pnl else None,
             properties=read_table(spark, base_dir, "properties") if with_properties else None,
+            sizes=_dimension_sizes(spark, base_dir, accounts, dim_members),
         )
 
     def _account_frame(self, attrs: Iterable[str]) -> DataFrame:
@@ -188,12 +222,16 @@ class Dimensions:
             group = "account" if dim in ("account", "pnl") else dim
             wanted.setdefault(group, []).append((dim, src))
         plan: list[tuple[str, DataFrame]] = []
+        known: list[int | None] = []
+        sizes = self.sizes or {}
         for group, attrs in wanted.items():
             if group == "account":
                 plan.append(("account_sk", self._account_frame(attrs)))
+                known.append(sizes.get("accounts"))
             else:
                 plan.append((MEMBER_KEYS[group], self._member_frame(group, [s for _, s in attrs])))
-        frames = checked_broadcasts([frame for _, frame in plan], max_rows)
+                known.append(sizes.get(f"member:{group}", 0 if self.sizes is not None else None))
+        frames = checked_broadcasts([frame for _, frame in plan], max_rows, known)
         out = fact
         for (key, _), frame in zip(plan, frames):
             out = out.join(frame, out[key] == frame["_key"], "left").drop(frame["_key"])
@@ -202,6 +240,6 @@ class Dimensions:
 
 __all__ = [
     "ACCOUNT_ATTRIBUTES", "BROADCAST_MAX_ROWS", "Dimensions", "MEMBER_ATTRIBUTES", "MEMBER_KEYS",
-    "PNL_ATTRIBUTES", "account_pnl_mapping", "attribute_name", "checked_broadcasts", "current_rows",
+    "PNL_ATTRIBUTES", "account_pnl_mapping", "attribute_name", "checked_broadcasts", "count_rows_of", "current_rows",
     "load_counterparties", "load_customers", "members",
 ]

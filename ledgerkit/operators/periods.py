@@ -52,23 +52,35 @@ _ROLES: dict[str, tuple[str, ...]] = {
 
 
 def monthly_totals(df: DataFrame, by: Sequence[str], values: Sequence[str] = ("amount",),
-                   date_col: str = "posting_date", daily_counts: bool = False) -> DataFrame:
+                   date_col: str = "posting_date", daily_counts: bool = False,
+                   bound_date: Column | None = None) -> DataFrame:
     """Monthly sums of ``values`` per group, plus non-blank day counts if asked.
 
     Rows with a null date fall outside every period. With ``daily_counts``
     the first aggregate is per day, and ``days__<value>`` counts the days of
     the month whose daily total is not blank (the divisor of the rolling
     daily average).
+
+    With ``bound_date`` every row is kept (a null date lands in a null
+    month) and ``_lo`` / ``_hi`` carry the smallest and largest
+    ``bound_date`` of each bucket, so the calendar's bounds can be taken from
+    this aggregate instead of a second scan of the fact.
     """
     by = list(by)
-    dated = df.filter(F.col(date_col).isNotNull())
+    rows = df if bound_date is not None else df.filter(F.col(date_col).isNotNull())
+    bounds = []
+    if bound_date is not None:
+        rows = rows.withColumn("_bound", bound_date)
+        bounds = [F.min("_bound").alias("_lo"), F.max("_bound").alias("_hi")]
     if not daily_counts:
-        return (dated.groupBy(*by, F.trunc(F.col(date_col), "month").alias("month"))
-                .agg(*[F.sum(v).alias(v) for v in values]))
-    daily = dated.groupBy(*by, F.col(date_col).alias("_day")).agg(*[F.sum(v).alias(v) for v in values])
+        return (rows.groupBy(*by, F.trunc(F.col(date_col), "month").alias("month"))
+                .agg(*[F.sum(v).alias(v) for v in values], *bounds))
+    daily = (rows.groupBy(*by, F.col(date_col).alias("_day"))
+             .agg(*[F.sum(v).alias(v) for v in values], *bounds))
+    rebound = [F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")] if bounds else []
     return (daily.groupBy(*by, F.trunc("_day", "month").alias("month"))
             .agg(*[F.sum(v).alias(v) for v in values],
-                 *[F.count(v).alias(f"days__{v}") for v in values]))
+                 *[F.count(v).alias(f"days__{v}") for v in values], *rebound))
 
 
 def _roles_for(items: Iterable[str]) -> set[str]:
@@ -153,8 +165,10 @@ def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], ca
     """All requested ``items`` for each group and calendar month.
 
     ``monthly`` comes from :func:`monthly_totals` (with ``daily_counts`` when
-    ``rolling_12_daily_average`` is requested). ``calendar_months`` has one
-    column ``month`` with the first day of every calendar month. Returns
+    ``rolling_12_daily_average`` is requested). ``calendar_months`` has a
+    column ``month`` with the first day of every calendar month, and
+    optionally ``first_month`` / ``last_month`` (see
+    ``ledgerkit.operators.calendar.calendar_months``). Returns
     ``by + [month] + item columns``; amounts are decimal(28,2), ratios
     double. A row appears when at least one contribution reaches the month;
     callers filter the item they show for non-blank values.
@@ -163,9 +177,16 @@ def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], ca
     roles = _roles_for(items)
     offsets = _offsets(roles)
     conds = _conditions(roles)
-    months = F.broadcast(calendar_months.select(F.col("month").alias("_cal_month")))
-
-    base = monthly.join(months, monthly["month"] == months["_cal_month"], "left_semi")
+    bounded = {"first_month", "last_month"} <= set(calendar_months.columns)
+    cal = calendar_months.select(F.col("month").alias("_cal_month"),
+                                 *([F.col("first_month").alias("_cal_first"), F.col("last_month").alias("_cal_last")]
+                                   if bounded else []))
+    # The calendar has one row per month of its span: a bounded, small table.
+    months = F.broadcast(cal)
+
+    base = monthly
+    if not bounded:
+        base = base.join(months, base["month"] == months["_cal_month"], "left_semi")
     if offsets == [0]:
         exploded = base.withColumn("_k", F.lit(0))
     else:
@@ -175,7 +196,12 @@ def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], ca
     for c in conds.values():
         keep = c if keep is None else keep | c
     exploded = exploded.filter(keep)
-    exploded = exploded.join(months, exploded["_target"] == months["_cal_month"], "left_semi")
+    # Output month in the calendar (equi-join key); with the bounds at hand,
+    # the source month's range check rides on the same broadcast join.
+    on = exploded["_target"] == months["_cal_month"]
+    if bounded:
+        on = on & (exploded["month"] >= months["_cal_first"]) & (exploded["month"] <= months["_cal_last"])
+    exploded = exploded.join(months, on, "left_semi")
 
     aggs = []
     for value in values:

@@ -14,9 +14,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.calendar import calendar_bounds
+from ledgerkit.operators.calendar import calendar_months as months_between_bounds
+
 from ledgerkit.operators.periods import RATIO_ITEMS, item_column, monthly_totals, period_items
 from ledgerkit.operators.presentation import scale_exempt, sign_exempt
 from ledgerkit.operators.segments import Segment
@@ -27,14 +30,18 @@ def _cell(i: int, j: int) -> str:
 
 
 def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequence[Segment | None],
-                  items: Sequence[str], calendar_months: DataFrame, as_of: dt.date, by: Sequence[str] = (),
-                  scale: int = 1, positive: bool = False, date_col: str = "posting_date") -> DataFrame:
+                  items: Sequence[str], calendar_months: DataFrame | None, as_of: dt.date, by: Sequence[str] = (),
+                  scale: int = 1, positive: bool = False, date_col: str = "posting_date",
+                  bound_date: Column | None = None) -> DataFrame:
     """Long report: one row per group, month, measure, segment and item with a non-blank value.
 
     ``measures`` maps a display name to an amount column of ``ledger``;
     ``segments`` lists segment rules (``None`` is the unsegmented total).
     ``ledger`` must carry the attributes the segment rules read. Values are
-    decimal(38,6); ratio items are not scaled.
+    decimal(38,6); ratio items are not scaled. Without ``calendar_months``
+    the calendar spans the whole years of ``bound_date`` over all ledger
+    rows, taken from the same monthly aggregate, which is then checkpointed
+    (one scan of the fact).
     """
     by = list(by)
     names = list(measures)
@@ -44,10 +51,20 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
             amount = F.col(measures[name])
             cells.append((_cell(i, j), amount if seg is None else F.when(seg.rule(), amount)))
     projected = ledger.select(*by, F.col(date_col).alias("posting_date"),
+                              *([bound_date.alias("_key_date")] if bound_date is not None else []),
                               *[c.alias(n) for n, c in cells])
     values = [n for n, _ in cells]
     daily = "rolling_12_daily_average" in items
-    monthly = monthly_totals(projected, by, values, daily_counts=daily)
+    monthly = monthly_totals(projected, by, values, daily_counts=daily,
+                             bound_date=F.col("_key_date") if bound_date is not None else None)
+    if calendar_months is None:
+        if bound_date is None:
+            raise ValueError("ledger_report needs calendar_months or bound_date")
+        # The monthly aggregate feeds the calendar's bounds and the items:
+        # store it once in the checkpoint folder so the fact is scanned once.
+        monthly = monthly.checkpoint(eager=True)
+        dates = monthly.select(F.col("_lo").alias("date")).unionByName(monthly.select(F.col("_hi").alias("date")))
+        calendar_months = months_between_bounds(calendar_bounds(dates))
     result = period_items(monthly, by, items, calendar_months, as_of, values=values)
 
     entries = []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.calendar import calendar_bounds, calendar_dates, calendar_months, valid_dates
 from ledgerkit.operators.dimensions import Dimensions
 from ledgerkit.operators.ledger import postings
+from ledgerkit.sources.conform import date_from_number_key, date_from_text_key
 from ledgerkit.sources.readers import read_table
 
 # Report date of the standard job run. Every job takes ``as_of`` explicitly
@@ -48,6 +49,41 @@ def calendar_months_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_months(calendar_bounds(valid_dates(ledger, budget)))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the session's checkpoint folder and read it back.
+
+    Used where one aggregate of the fact feeds two branches of a plan (the
+    calendar's bounds and the period items): the fact is scanned once, the
+    aggregate is stored in the shared folder the cluster names in
+    ``spark.checkpoint.dir`` (so it survives the loss of an executor) and
+    both branches read it.
+    """
+    return df.checkpoint(eager=True)
+
+
+def bounded_calendar_months(spark: SparkSession, base_dir: str, monthly: DataFrame,
+                            with_budget: bool = True) -> DataFrame:
+    """Calendar months, with the ledger's date-key bounds taken from ``monthly``.
+
+    ``monthly`` comes from ``monthly_totals(..., bound_date=ledger_date_key())``
+    over the whole posting extract and is materialized (see
+    :func:`materialize`), so the bounds and the period items read the same
+    stored aggregate and the fact is scanned once. Only the budget's date
+    keys are scanned separately, unless ``monthly`` already covers the
+    budget rows (``with_budget=False``).
+    """
+    dates = monthly.select(F.col("_lo").alias("date")).unionByName(monthly.select(F.col("_hi").alias("date")))
+    if with_budget:
+        budget = read_table(spark, base_dir, "budget_lines")
+        dates = dates.unionByName(budget.select(date_from_number_key(F.col("time_sk")).alias("date")))
+    return calendar_months(calendar_bounds(dates))
+
+
+def ledger_date_key() -> F.Column:
+    """The posting extract's date key as a date (null when it is not a valid ``yyyyMMdd``)."""
+    return date_from_text_key(F.col("time_sk"))
+
+
 def small_table_rows(df: DataFrame, max_rows: int = MAX_LAYOUT_ROWS) -> list:
     """Rows of a small configuration table (a statement layout), refusing large ones."""
     rows = df.limit(max_rows + 1).collect()

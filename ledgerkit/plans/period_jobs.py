@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import joins as J
 from ledgerkit.operators.periods import monthly_totals, period_report
-from ledgerkit.plans.common import CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, calendar_months_of, read_postings
+from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key, materialize,
+                                    read_postings)
 from ledgerkit.sources.readers import read_table
 
 
 def account_period_item(spark: SparkSession, base_dir: str, item: str, as_of: dt.date = DEFAULT_AS_OF
                         ) -> DataFrame:
     """One time item per account and calendar month (non-blank values only)."""
-    p = read_postings(spark, base_dir, keys=["account_sk"]).filter(F.col("amount").isNotNull())
-    monthly = monthly_totals(p, ["account_sk"], daily_counts=item == "rolling_12_daily_average")
-    return period_report(monthly, ["account_sk"], item, calendar_months_of(spark, base_dir), as_of)
+    p = read_postings(spark, base_dir, keys=["account_sk"], extra=["time_sk"])
+    monthly = materialize(monthly_totals(p, ["account_sk"], daily_counts=item == "rolling_12_daily_average",
+                                         bound_date=ledger_date_key()))
+    return period_report(monthly, ["account_sk"], item, bounded_calendar_months(spark, base_dir, monthly), as_of)
 
 
 def period_value(spark, base_dir, as_of=DEFAULT_AS_OF):

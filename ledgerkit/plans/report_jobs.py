@@ -12,7 +12,10 @@ from ledgerkit.operators import report as R
 from ledgerkit.operators.dimensions import Dimensions
 from ledgerkit.operators.periods import monthly_totals, period_items
 from ledgerkit.operators.segments import SEGMENTS_BY_NAME, segment_attributes
-from ledgerkit.plans.common import CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, calendar_months_of, read_postings
+from ledgerkit.operators.ledger import ACTUAL, BUDGET
+from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key, materialize,
+                                    read_postings)
+from ledgerkit.sources.conform import date_from_text_key
 from ledgerkit.plans.ledger_jobs import build_stacked_ledger
 from ledgerkit.sources.readers import read_table
 
@@ -32,8 +35,9 @@ MEASURE_SELECTORS = {
 
 def monthly_actual_totals(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Actual per calendar month over all accounts (months with a non-blank total)."""
-    p = read_postings(spark, base_dir).filter(F.col("amount").isNotNull())
-    items = period_items(monthly_totals(p, []), [], ["period_value"], calendar_months_of(spark, base_dir), as_of)
+    p = read_postings(spark, base_dir, extra=["time_sk"])
+    monthly = materialize(monthly_totals(p, [], bound_date=ledger_date_key()))
+    items = period_items(monthly, [], ["period_value"], bounded_calendar_months(spark, base_dir, monthly), as_of)
     return items.filter(F.col("period_value").isNotNull()).select("month", F.col("period_value").alias("value"))
 
 
@@ -51,12 +55,13 @@ def positive_sign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_values(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly actual totals, growth and load times rendered in the report's display formats."""
-    p = read_postings(spark, base_dir, extra=["created_ts"])
+    p = read_postings(spark, base_dir, extra=["created_ts", "time_sk"])
     stats = (p.filter(F.col("month").isNotNull())
              .groupBy("month").agg(F.max("created_ts").alias("latest_import"),
                                    F.count(F.lit(1)).alias("postings")))
-    monthly = monthly_totals(p.filter(F.col("amount").isNotNull()), [])
-    items = period_items(monthly, [], ["period_value", "yoy_percent"], calendar_months_of(spark, base_dir), as_of)
+    monthly = materialize(monthly_totals(p, [], bound_date=ledger_date_key()))
+    items = period_items(monthly, [], ["period_value", "yoy_percent"],
+                         bounded_calendar_months(spark, base_dir, monthly), as_of)
     joined = stats.join(items, "month", "left")
     v, r = F.col("period_value"), F.col("yoy_percent")
     return joined.select(
@@ -72,6 +77,11 @@ def format_values(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     )
 
 
+def _actual_or_budget_date_key():
+    """Date key of actual and budget rows of the stacked ledger: the calendar spans these."""
+    return F.when(F.col("typ").isin(ACTUAL, BUDGET), date_from_text_key(F.col("time_sk")))
+
+
 def _report_ledger(spark: SparkSession, base_dir: str, segment_names):
     ledger = build_stacked_ledger(spark, base_dir, with_orders=False)
     segments = [SEGMENTS_BY_NAME[n] for n in segment_names]
@@ -85,19 +95,21 @@ def ledger_report(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     return R.ledger_report(
         ledger, {"Utfall": "actual", "Budget": "budget_t0"}, [None, *segments],
         ["period_value", "year_to_date", "previous_year", "yoy_percent"],
-        calendar_months_of(spark, base_dir), as_of, scale=1000, positive=True)
+        None, as_of, scale=1000, positive=True, bound_date=_actual_or_budget_date_key())
 
 
 def select_measures(spark: SparkSession, base_dir: str, choice: str = "Utfall mot budget",
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The monthly measures one comparison choice of the report menu shows."""
     ledger = build_stacked_ledger(spark, base_dir, with_orders=False)
-    cells = ledger.select("posting_date", "actual", "budget_t0",
+    cells = ledger.select("posting_date", "actual", "budget_t0", _actual_or_budget_date_key().alias("_key_date"),
                           (F.coalesce("actual", F.lit(0)) - F.coalesce("budget_t0", F.lit(0))).alias("diff"))
-    monthly = monthly_totals(cells, [], ["actual", "budget_t0", "diff"])
+    monthly = materialize(monthly_totals(cells, [], ["actual", "budget_t0", "diff"],
+                                         bound_date=F.col("_key_date")))
     items = period_items(monthly, [], ["period_value", "previous_year", "yoy_difference", "yoy_percent",
                                        "year_to_date", "previous_year_to_date"],
-                         calendar_months_of(spark, base_dir), as_of, values=["actual", "budget_t0", "diff"])
+                         bounded_calendar_months(spark, base_dir, monthly, with_budget=False), as_of,
+                         values=["actual", "budget_t0", "diff"])
     measures = {
         "Utfall": "actual__period_value", "Budget": "budget_t0__period_value",
         "Utfall - Budget": "diff__period_value", "Utfall fg år-1": "actual__previous_year",

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import segments as S
 from ledgerkit.operators.periods import monthly_totals, period_items
 from ledgerkit.plans.common import (ATTRIBUTED_POSTINGS_SQL, CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, attributed_postings,
-                                    calendar_months_of)
+                                    bounded_calendar_months, ledger_date_key, materialize)
 
 
 def segment_postings(spark: SparkSession, base_dir: str, segments: Sequence[S.Segment],
-                     extra_attributes: Sequence[str] = ()) -> DataFrame:
+                     extra_attributes: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
     """Postings with every attribute the given segment rules read."""
     attrs = S.segment_attributes(segments) + [a for a in extra_attributes]
-    return attributed_postings(spark, base_dir, S.SEGMENT_KEYS, attrs)
+    return attributed_postings(spark, base_dir, S.SEGMENT_KEYS, attrs, extra=extra)
 
 
 def segment_month(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -77,11 +77,14 @@ def income_statement_ytd_by_row(spark: SparkSession, base_dir: str, as_of: dt.da
                                 ) -> DataFrame:
     """Monthly actuals and year to date of the income-statement segment, by P&L row."""
     seg = S.SEGMENTS_BY_NAME["segment_income_statement"]
-    p = segment_postings(spark, base_dir, [seg], ["pnl_descr"]).filter(seg.rule())
+    p = segment_postings(spark, base_dir, [seg], ["pnl_descr"], extra=["time_sk"])
+    # The rule goes into the sum rather than a filter, so the same aggregate
+    # also gives the calendar's bounds over every posting (one scan).
+    p = p.withColumn("amount", F.when(seg.rule(), F.col("amount")))
     by = ["pnl_row_index", "pnl_descr"]
-    monthly = monthly_totals(p.filter(F.col("amount").isNotNull()), by)
-    items = period_items(monthly, by, ["period_value", "year_to_date"], calendar_months_of(spark, base_dir),
-                         as_of)
+    monthly = materialize(monthly_totals(p, by, bound_date=ledger_date_key()))
+    items = period_items(monthly, by, ["period_value", "year_to_date"],
+                         bounded_calendar_months(spark, base_dir, monthly), as_of)
     return (items.filter(F.col("period_value").isNotNull() | F.col("year_to_date").isNotNull())
             .select(F.col("pnl_row_index").alias("row_index"), "pnl_descr", "month",
                     F.col("period_value").alias("value"), F.col("year_to_date").alias("ytd")))
@@ -90,9 +93,10 @@ def income_statement_ytd_by_row(spark: SparkSession, base_dir: str, as_of: dt.da
 def operations_ytd_thousands(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Year-to-date actuals of the operations segment by month, in thousands."""
     seg = S.SEGMENTS_BY_NAME["segment_operations"]
-    p = segment_postings(spark, base_dir, [seg]).filter(seg.rule() & F.col("amount").isNotNull())
-    monthly = monthly_totals(p, [])
-    items = period_items(monthly, [], ["year_to_date"], calendar_months_of(spark, base_dir), as_of)
+    p = segment_postings(spark, base_dir, [seg], extra=["time_sk"])
+    p = p.withColumn("amount", F.when(seg.rule(), F.col("amount")))
+    monthly = materialize(monthly_totals(p, [], bound_date=ledger_date_key()))
+    items = period_items(monthly, [], ["year_to_date"], bounded_calendar_months(spark, base_dir, monthly), as_of)
     ytd = F.col("year_to_date")
     return (items.filter(ytd.isNotNull())
             .select("month", ytd.alias("ytd"), (ytd * F.lit(Decimal("0.001"))).cast("decimal(38,6)").alias("value")))
