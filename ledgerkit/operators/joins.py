@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.dimensions import BROADCAST_MAX_ROWS, checked_broadcasts
 from ledgerkit.sources.conform import TOTAL, date_from_number_key
 
 
@@ -21,24 +22,32 @@ def _case_key(c):
     return F.lower(c)
 
 
-def ledger_for_orders(postings: DataFrame, order_cases: DataFrame) -> DataFrame:
+def ledger_for_orders(postings: DataFrame, order_cases: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+                      ) -> DataFrame:
     """Actuals of postings whose voucher text is an order's case number, per order status.
 
     A posting counts once per status among its matching order rows and once
     in the total (status null), however many order rows share its case
-    number. Postings are first summed per voucher text (map-side combine, so
-    a heavily repeated text costs one row per task); order rows are reduced
-    to one row per case with its set of statuses. The join then runs on
-    distinct keys only.
+    number. Order rows are reduced to one row per case with its set of
+    statuses. When that case list passes the broadcast size check, postings
+    are matched map-side and only matching postings reach the (tiny)
+    aggregate by status; otherwise postings are first summed per voucher
+    text (a map-side combine, so a heavily repeated text costs one row per
+    task) and joined on distinct texts through a shuffle.
     """
-    per_text = (postings.filter(F.col("voucher_text").isNotNull())
-                .groupBy(_case_key(F.col("voucher_text")).alias("_case"))
-                .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("postings")))
     cases = (order_cases.filter(F.col("case_no").isNotNull())
              .groupBy(_case_key(F.col("case_no")).alias("_case"))
              .agg(F.collect_set("status").alias("statuses")))
-    matched = per_text.join(cases, "_case", "inner")
-    # Each matched text once per status, plus once for the total (a null status).
+    (checked,) = checked_broadcasts([cases], max_broadcast_rows)
+    texts = postings.filter(F.col("voucher_text").isNotNull()).select(
+        _case_key(F.col("voucher_text")).alias("_case"), "amount", F.lit(1).alias("postings"))
+    if checked is not cases:
+        matched = texts.join(checked, "_case", "inner")
+    else:
+        per_text = texts.groupBy("_case").agg(F.sum("amount").alias("amount"),
+                                              F.count(F.lit(1)).alias("postings"))
+        matched = per_text.join(cases, "_case", "inner")
+    # Each match once per status, plus once for the total (a null status).
     fanned = matched.select(
         F.explode(F.concat(F.col("statuses"), F.array(F.lit(None).cast("string")))).alias("status"),
         "amount", "postings")
@@ -46,14 +55,23 @@ def ledger_for_orders(postings: DataFrame, order_cases: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast(TOTAL).alias("value"), F.sum("postings").cast("bigint").alias("postings")))
 
 
-def orders_for_ledger(order_cases: DataFrame, selected_postings: DataFrame) -> DataFrame:
+def orders_for_ledger(order_cases: DataFrame, selected_postings: DataFrame,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Order rows cited by at least one selected posting (case-insensitive), each once.
 
     A left semi join: order rows are neither multiplied by the number of
-    citing postings nor deduplicated among themselves.
+    citing postings nor deduplicated among themselves. When the distinct
+    case keys pass the broadcast size check, postings are reduced to the
+    keys they cite map-side first, so only cited keys are shuffled.
     """
-    cited = (selected_postings.filter(F.col("voucher_text").isNotNull())
-             .select(_case_key(F.col("voucher_text")).alias("_case")).distinct())
+    keys = (order_cases.filter(F.col("case_no").isNotNull())
+            .select(_case_key(F.col("case_no")).alias("_case")).distinct())
+    (checked,) = checked_broadcasts([keys], max_broadcast_rows)
+    texts = (selected_postings.filter(F.col("voucher_text").isNotNull())
+             .select(_case_key(F.col("voucher_text")).alias("_case")))
+    if checked is not keys:
+        texts = texts.join(checked, "_case", "left_semi")
+    cited = texts.distinct()
     return (order_cases.join(cited, _case_key(order_cases["case_no"]) == cited["_case"], "left_semi")
             .select("case_no", "registered_ts", "status", "order_amount"))
 
