@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SCALES: tuple[int, ...] = (1, 1000, 1000000)
 
 # A non-breaking space groups thousands in the report's (Swedish) number formats.
-GROUP_SEPARATOR = " "
+GROUP_SEPARATOR = "\u00a0"
 
 
 def scale_exempt(measure: Column) -> Column:
