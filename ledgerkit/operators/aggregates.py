@@ -88,14 +88,27 @@ def pnl_statement(detail: DataFrame, layout: Sequence[tuple[int, str, int]]) ->
     return grid.select("year", "row_index", "pnl_descr", "is_subtotal", value.cast(TOTAL).alias("value"))
 
 
-def mean_over_members(df: DataFrame, by: Sequence[str], member: str, value: str = "amount") -> DataFrame:
-    """Evaluate the measure per member, then average the non-blank results per group.
+def aggregate_over_values(df: DataFrame, by: Sequence[str], member: str, value: str = "amount",
+                          how: str = "avg") -> DataFrame:
+    """Evaluate the measure per distinct member, then sum or average the non-blank results per group.
 
-    ``members`` is the number of non-blank member values averaged.
+    ``members`` is the number of non-blank member values; ``how`` is "sum"
+    (blank when all are blank) or "avg" (as double). Two aggregates: the
+    first is per (group, member), so a hot member is combined map-side.
     """
     per_member = df.groupBy(*by, member).agg(F.sum(value).alias("_v"))
-    return (per_member.groupBy(*by)
-            .agg(F.count("_v").alias("members"), F.avg(F.col("_v").cast("double")).alias("value")))
+    if how == "avg":
+        result = F.avg(F.col("_v").cast("double"))
+    elif how == "sum":
+        result = F.sum("_v").cast(TOTAL)
+    else:
+        raise ValueError(f"how must be 'sum' or 'avg', not {how!r}")
+    return per_member.groupBy(*by).agg(F.count("_v").alias("members"), result.alias("value"))
+
+
+def mean_over_members(df: DataFrame, by: Sequence[str], member: str, value: str = "amount") -> DataFrame:
+    """Average over members of the per-member sums (non-blank members only)."""
+    return aggregate_over_values(df, by, member, value, "avg")
 
 
 def reconcile_source_amounts(postings: DataFrame) -> DataFrame:
@@ -153,6 +166,6 @@ def conversion_failures(df: DataFrame, table_name: str, checks: dict[str, str])
 
 
 __all__ = [
-    "conversion_failures", "count_rows", "count_values", "hierarchy_rollup", "load_freshness",
+    "aggregate_over_values", "conversion_failures", "count_rows", "count_values", "hierarchy_rollup", "load_freshness",
     "mean_over_members", "pnl_detail", "pnl_statement", "reconcile_source_amounts", "sum_amounts",
 ]

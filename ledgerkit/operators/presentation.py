@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALES: tuple[int, ...] = (1, 1000, 1000000)
@@ -58,6 +58,19 @@ def with_measures(df: DataFrame, names: Sequence[str], measure: str = "measure")
     return df.select("*", F.explode(F.array(*[F.lit(n) for n in names])).alias(measure))
 
 
+def sort_positions(df: DataFrame, label: str, key: str, position: str = "position") -> DataFrame:
+    """Attach each label's position in the order of its companion key.
+
+    Labels such as month names, weekdays, account levels or statement lines
+    sort by a key column rather than alphabetically. The position is a dense
+    rank of the distinct (key, label) pairs, computed on that small distinct
+    set and joined back, so the input is never sorted as a whole.
+    """
+    pairs = df.select(key, label).distinct()
+    ranked = pairs.select(key, label, F.dense_rank().over(Window.orderBy(key)).alias(position))
+    return df.join(ranked, [key, label], "left")
+
+
 def format_grouped(value: Column, decimals: int) -> Column:
     """``#,0`` / ``#,0.00``: grouped thousands, decimal comma."""
     return F.translate(F.format_number(value, decimals), ",.", GROUP_SEPARATOR + ",")
@@ -91,6 +104,6 @@ def format_flag(value: Column) -> Column:
 
 __all__ = [
     "SCALES", "format_date", "format_flag", "format_grouped", "format_month", "format_percent", "format_plain",
-    "format_timestamp", "positive_sign", "scale_exempt", "scale_values", "scaled", "sign_exempt",
+    "format_timestamp", "positive_sign", "scale_exempt", "scale_values", "scaled", "sign_exempt", "sort_positions",
     "with_measures",
 ]

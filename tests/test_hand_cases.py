@@ -157,3 +157,19 @@ def test_scale_and_sign(spark, name, thousands, positive):
 def test_closed_month_boundary():
     assert last_closed_date(D(2024, 3, 10)) == D(2024, 1, 31)
     assert last_closed_date(D(2024, 3, 11)) == D(2024, 2, 29)
+
+
+def test_sort_positions_follow_the_key(spark):
+    df = spark.createDataFrame([("mars", 3), ("januari", 1), ("mars", 3), ("februari", 2)], "label string, no int")
+    got = sorted((r["label"], r["position"]) for r in PR.sort_positions(df, "label", "no").collect())
+    assert got == [("februari", 2), ("januari", 1), ("mars", 3), ("mars", 3)]
+
+
+def test_aggregate_over_values_sums_and_averages_non_blank_members(spark):
+    from ledgerkit.operators.aggregates import aggregate_over_values
+    df = spark.createDataFrame([("a", Decimal("10")), ("a", Decimal("20")), ("b", None), ("c", Decimal("-6"))],
+                               "member string, amount decimal(18,2)").withColumn("g", F.lit(1))
+    avg = aggregate_over_values(df, ["g"], "member", how="avg").collect()[0]
+    total = aggregate_over_values(df, ["g"], "member", how="sum").collect()[0]
+    assert (avg["members"], avg["value"]) == (2, 12.0)
+    assert total["value"] == Decimal("24.00")
