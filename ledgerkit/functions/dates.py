@@ -71,11 +71,5 @@ def last_closed_date(as_of: dt.date, close_day: int = 11) -> dt.date:
     return last_day_py(add_months_py(as_of.replace(day=1), -back))
 
 
-def last_closed_date_col(as_of: Column, close_day: int = 11) -> Column:
-    """Column form of :func:`last_closed_date` for an as-of date column."""
-    back = F.when(F.dayofmonth(as_of) >= close_day, F.lit(-1)).otherwise(F.lit(-2))
-    return F.last_day(F.add_months(F.trunc(as_of, "month"), back))
-
-
 def closed_month_label(date: Column, last_closed: Column) -> Column:
     return F.when(date <= last_closed, F.lit(CLOSED_MONTH_LABEL)).otherwise(F.lit(FUTURE_MONTH_LABEL))

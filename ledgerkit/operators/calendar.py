@@ -54,10 +54,6 @@ def calendar_months(bounds: DataFrame) -> DataFrame:
         F.col("start_date").alias("first_month"), F.trunc("end_date", "month").alias("last_month"))
 
 
-def data_calendar_months(ledger_postings: DataFrame, budget_lines: DataFrame) -> DataFrame:
-    return calendar_months(calendar_bounds(valid_dates(ledger_postings, budget_lines)))
-
-
 def build_calendar(dates: DataFrame, as_of: dt.date, close_day: int = 11) -> DataFrame:
     """The daily calendar with date parts, period starts, flags and offsets from ``as_of``.
 
@@ -158,6 +154,6 @@ def calendar_labels(dates: DataFrame) -> DataFrame:
 
 __all__ = [
     "GRAINS", "build_calendar", "calendar_bounds", "calendar_dates", "calendar_labels", "calendar_months",
-    "closed_month_labels", "data_calendar_months", "month_spine", "period_bounds", "period_start_of",
+    "closed_month_labels", "month_spine", "period_bounds", "period_start_of",
     "valid_dates",
 ]

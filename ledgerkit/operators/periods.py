@@ -155,6 +155,27 @@ def _item(item: str, v: dict[str, Column], as_of: dt.date) -> Column:
     raise ValueError(item)
 
 
+def look_back_months(items: Iterable[str]) -> int:
+    """How many months before an output month the requested items read."""
+    offsets = _offsets(_roles_for(items))
+    return max(offsets) if offsets else 0
+
+
+def source_range(items: Iterable[str], first_month: dt.date, last_month: dt.date) -> tuple[dt.date, dt.date]:
+    """The posting dates that output months ``first_month..last_month`` of ``items`` depend on.
+
+    Reading only this range (see ``ledgerkit.sources.readers.read_stored_ledger``)
+    prunes the stored ledger's year partitions without changing any value in
+    the requested months.
+    """
+    back = look_back_months(items)
+    index = first_month.year * 12 + first_month.month - 1 - back
+    start = dt.date(index // 12, index % 12 + 1, 1)
+    end_index = last_month.year * 12 + last_month.month
+    end = dt.date(end_index // 12, end_index % 12 + 1, 1) - dt.timedelta(days=1)
+    return start, end
+
+
 def item_column(item: str, value: str = "amount") -> str:
     """Output column of ``item`` for monthly value column ``value``."""
     return item if value == "amount" else f"{value}__{item}"
@@ -234,4 +255,5 @@ def period_report(monthly: DataFrame, by: Sequence[str], item: str, calendar_mon
     return out.select(*by, "month", F.col(item).alias("value")).filter(F.col("value").isNotNull())
 
 
-__all__ = ["ITEMS", "RATIO_ITEMS", "item_column", "monthly_totals", "period_items", "period_report"]
+__all__ = ["ITEMS", "RATIO_ITEMS", "item_column", "look_back_months", "monthly_totals", "period_items",
+           "period_report", "source_range"]

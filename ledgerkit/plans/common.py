@@ -42,13 +42,6 @@ def calendar_dates_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar_dates(calendar_bounds(valid_dates(ledger, budget)))
 
 
-def calendar_months_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First day of every calendar month."""
-    ledger = read_table(spark, base_dir, "ledger_postings")
-    budget = read_table(spark, base_dir, "budget_lines")
-    return calendar_months(calendar_bounds(valid_dates(ledger, budget)))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate result to the session's checkpoint folder and read it back.
 

@@ -9,7 +9,10 @@ apply as usual).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.sources.schemas import source_schema
 
@@ -24,6 +27,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(source_schema(name)).parquet(table_path(base_dir, name))
 
 
+def read_stored_ledger(spark: SparkSession, path: str, first_date: dt.date | None = None,
+                       last_date: dt.date | None = None) -> DataFrame:
+    """Read the stored ledger, keeping postings dated within ``[first_date, last_date]``.
+
+    The ledger is stored partitioned by posting year, so the year bounds
+    prune whole partitions at planning time and the date bounds are pushed
+    to the Parquet scan; rows without a date are outside any range. With no
+    bounds the whole ledger is read.
+    """
+    df = spark.read.parquet(path)
+    if first_date is not None:
+        df = df.filter((F.col("posting_year") >= first_date.year) & (F.col("posting_date") >= F.lit(first_date)))
+    if last_date is not None:
+        df = df.filter((F.col("posting_year") <= last_date.year) & (F.col("posting_date") <= F.lit(last_date)))
+    return df
+
+
 def scan_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None,
               num_partitions: int | None = None, properties: dict[str, str] | None = None) -> DataFrame:

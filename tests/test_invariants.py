@@ -85,3 +85,39 @@ def test_property_costs_add_up_to_year_totals(spark, folder):
     direct = {r["y"]: r["v"] for r in p.groupBy(F.year(F.to_date("posting_ts")).alias("y"))
               .agg(F.sum(F.col("actual").try_cast("decimal(18,2)")).alias("v")).collect()}
     assert totals == direct
+
+
+def test_stored_ledger_range_read_prunes_years_and_keeps_values(spark):
+    import contextlib
+    import datetime as dt
+    import io
+
+    from ledgerkit.operators.periods import monthly_totals, period_items, source_range
+    from ledgerkit.sources.readers import read_stored_ledger
+    from ledgerkit.sources.sinks import table_location
+
+    base = data_dir("sf0.01")
+    ledger_jobs.refresh_ledger(spark, base, table="ledger_pruning")
+    path = table_location(spark, "ledger_pruning")
+    items = ["period_value", "year_to_date", "previous_year", "previous_year_to_date"]
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 12, 1)
+    start, end = source_range(items, first, last)
+    assert (start, end) == (dt.date(2022, 2, 1), dt.date(2024, 12, 31))
+
+    months = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last),
+                                                        F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+    def report(df):
+        actual = df.filter(F.col("typ") == ACTUAL).select("account_sk", "posting_date",
+                                                          F.col("actual").alias("amount"))
+        return period_items(monthly_totals(actual, ["account_sk"]), ["account_sk"], items, months,
+                            dt.date(2026, 10, 15))
+
+    pruned = read_stored_ledger(spark, path, start, end)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        pruned.explain()
+    assert "PartitionFilters: [isnotnull(posting_year" in buf.getvalue()
+    whole = sorted((tuple(r) for r in report(read_stored_ledger(spark, path)).collect()), key=repr)
+    part = sorted((tuple(r) for r in report(pruned).collect()), key=repr)
+    assert part == whole and part
