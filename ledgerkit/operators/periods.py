@@ -44,7 +44,7 @@ RATIO_ITEMS = frozenset({"yoy_percent", "ytd_yoy_percent", "rolling_12_daily_ave
 
 # Partial aggregates ("roles") that each item is computed from.
 _ROLES: dict[str, tuple[str, ...]] = {
-    "period_value": ("cur",), "month_to_date": ("cur",), "year_to_date": ("ytd",),
+    "period_value": ("cur",), "month_to_date": ("mtd",), "year_to_date": ("ytd",),
     "previous_month": ("pm",), "previous_year": ("py",), "yoy_difference": ("cur", "py"),
     "yoy_percent": ("cur", "py"), "previous_year_to_date": ("pytd",), "ytd_yoy_percent": ("ytd", "pytd"),
     "rolling_12_daily_average": ("win", "win_days"), "ltm_total": ("win",), "ltm_average": ("win", "win_months"),
@@ -92,14 +92,19 @@ def _roles_for(items: Iterable[str]) -> set[str]:
     return roles
 
 
-def _offsets(roles: set[str]) -> list[int]:
+# Length in months of each supported grain; periods are aligned to the year.
+GRAIN_MONTHS: dict[str, int] = {"month": 1, "quarter": 3, "tertial": 4, "year": 12}
+
+
+def _offsets(roles: set[str], length: int = 1) -> list[int]:
+    """Offsets ``k`` (months from a bucket to the last month of an output period) that feed ``roles``."""
     ks: set[int] = set()
     if "cur" in roles:
-        ks.add(0)
+        ks.update(range(0, length))
     if "pm" in roles:
-        ks.add(1)
+        ks.update(range(1, length + 1))
     if "py" in roles:
-        ks.add(12)
+        ks.update(range(12, length + 12))
     if roles & {"ytd", "win", "win_days", "win_months"}:
         ks.update(range(0, 12))
     if "pytd" in roles:
@@ -107,31 +112,38 @@ def _offsets(roles: set[str]) -> list[int]:
     return sorted(ks)
 
 
-def _conditions(roles: set[str]) -> dict[str, Column]:
+def _conditions(roles: set[str], length: int = 1) -> dict[str, Column]:
+    """Role membership of a (bucket, output period) pair; ``_end`` is the period's last month."""
     k = F.col("_k")
-    same_year = F.year("_target") == F.year("month")
+    same_year = F.year("_end") == F.year("month")
     conds = {
-        "cur": k == 0,
-        "pm": k == 1,
-        "py": k == 12,
+        # The period's own months.
+        "cur": k <= length - 1,
+        # Its dates shifted back one month.
+        "pm": (k >= 1) & (k <= length),
+        # Its dates shifted back one year.
+        "py": (k >= 12) & (k <= length + 11),
         "ytd": (k <= 11) & same_year,
-        "pytd": (k >= 12) & (k <= 23) & (F.year("_target") == F.year("month") + 1),
+        "pytd": (k >= 12) & (k <= 23) & (F.year("_end") == F.year("month") + 1),
+        # The twelve months ending with the period.
         "win": k <= 11,
+        # The last month of the period (month to date of its end).
+        "mtd": k == 0,
     }
     conds["win_days"] = conds["win"]
     conds["win_months"] = conds["win"]
     return {r: c for r, c in conds.items() if r in roles}
 
 
-def _item(item: str, v: dict[str, Column], as_of: dt.date) -> Column:
+def _item(item: str, v: dict[str, Column], as_of: dt.date, length: int = 1) -> Column:
     cur, py = v.get("cur"), v.get("py")
     ytd, pytd = v.get("ytd"), v.get("pytd")
-    month = F.col("month")
-    window_open = F.add_months(month, -11) <= F.lit(as_of.replace(day=1) - dt.timedelta(days=1))
+    end_month = F.add_months(F.col("month"), length - 1)
+    window_open = F.add_months(end_month, -11) <= F.lit(as_of.replace(day=1) - dt.timedelta(days=1))
     if item == "period_value":
         return cur
     if item == "month_to_date":
-        return F.when(F.last_day(month) <= F.lit(as_of), cur)
+        return F.when(F.last_day(end_month) <= F.lit(as_of), v["mtd"])
     if item == "year_to_date":
         return ytd
     if item == "previous_month":
@@ -155,20 +167,23 @@ def _item(item: str, v: dict[str, Column], as_of: dt.date) -> Column:
     raise ValueError(item)
 
 
-def look_back_months(items: Iterable[str]) -> int:
-    """How many months before an output month the requested items read."""
-    offsets = _offsets(_roles_for(items))
+def look_back_months(items: Iterable[str], grain: str = "month") -> int:
+    """How many months before the last month of an output period the requested items read."""
+    offsets = _offsets(_roles_for(items), GRAIN_MONTHS[grain])
     return max(offsets) if offsets else 0
 
 
-def source_range(items: Iterable[str], first_month: dt.date, last_month: dt.date) -> tuple[dt.date, dt.date]:
-    """The posting dates that output months ``first_month..last_month`` of ``items`` depend on.
+def source_range(items: Iterable[str], first_month: dt.date, last_month: dt.date,
+                 grain: str = "month") -> tuple[dt.date, dt.date]:
+    """The posting dates that output periods ``first_month..last_month`` of ``items`` depend on.
+
+    ``last_month`` is the last month of the last period.
 
     Reading only this range (see ``ledgerkit.sources.readers.read_stored_ledger``)
     prunes the stored ledger's year partitions without changing any value in
     the requested months.
     """
-    back = look_back_months(items)
+    back = look_back_months(items, grain) + GRAIN_MONTHS[grain] - 1
     index = first_month.year * 12 + first_month.month - 1 - back
     start = dt.date(index // 12, index % 12 + 1, 1)
     end_index = last_month.year * 12 + last_month.month
@@ -182,22 +197,31 @@ def item_column(item: str, value: str = "amount") -> str:
 
 
 def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], calendar_months: DataFrame,
-                 as_of: dt.date, values: Sequence[str] = ("amount",)) -> DataFrame:
-    """All requested ``items`` for each group and calendar month.
+                 as_of: dt.date, values: Sequence[str] = ("amount",), grain: str = "month") -> DataFrame:
+    """All requested ``items`` for each group and calendar period.
 
     ``monthly`` comes from :func:`monthly_totals` (with ``daily_counts`` when
     ``rolling_12_daily_average`` is requested). ``calendar_months`` has a
     column ``month`` with the first day of every calendar month, and
     optionally ``first_month`` / ``last_month`` (see
-    ``ledgerkit.operators.calendar.calendar_months``). Returns
-    ``by + [month] + item columns``; amounts are decimal(28,2), ratios
-    double. A row appears when at least one contribution reaches the month;
-    callers filter the item they show for non-blank values.
+    ``ledgerkit.operators.calendar.calendar_months``). ``grain`` is month,
+    quarter, tertial or year; the output column ``month`` holds the first
+    day of each period. Returns ``by + [month] + item columns``; amounts are
+    decimal(28,2), ratios double. A row appears when at least one
+    contribution reaches the period; callers filter the item they show for
+    non-blank values.
+
+    At a coarser grain, month to date covers the period's last month,
+    previous month is the period's dates shifted back one month, and the
+    rolling items use the twelve months ending with the period.
     """
     by = list(by)
+    if grain not in GRAIN_MONTHS:
+        raise ValueError(f"grain must be one of {sorted(GRAIN_MONTHS)}, not {grain!r}")
+    length = GRAIN_MONTHS[grain]
     roles = _roles_for(items)
-    offsets = _offsets(roles)
-    conds = _conditions(roles)
+    offsets = _offsets(roles, length)
+    conds = _conditions(roles, length)
     bounded = {"first_month", "last_month"} <= set(calendar_months.columns)
     cal = calendar_months.select(F.col("month").alias("_cal_month"),
                                  *([F.col("first_month").alias("_cal_first"), F.col("last_month").alias("_cal_last")]
@@ -212,12 +236,17 @@ def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], ca
         exploded = base.withColumn("_k", F.lit(0))
     else:
         exploded = base.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in offsets])))
-    exploded = exploded.withColumn("_target", F.add_months(F.col("month"), F.col("_k")))
+    # _end is the last month of the output period the bucket feeds; only
+    # period ends of the grain are kept, and the period is keyed by its start.
+    exploded = exploded.withColumn("_end", F.add_months(F.col("month"), F.col("_k")))
     keep = None
     for c in conds.values():
         keep = c if keep is None else keep | c
-    exploded = exploded.filter(keep)
-    # Output month in the calendar (equi-join key); with the bounds at hand,
+    if length > 1:
+        keep = keep & (F.month("_end") % length == 0)
+    exploded = (exploded.filter(keep)
+                .withColumn("_target", F.add_months(F.col("_end"), -(length - 1))))
+    # Output period in the calendar (equi-join key); with the bounds at hand,
     # the source month's range check rides on the same broadcast join.
     on = exploded["_target"] == months["_cal_month"]
     if bounded:
@@ -238,22 +267,22 @@ def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], ca
     outs = []
     for value in values:
         parts = {role: F.col(f"{value}__{role}") for role in conds}
-        for role in ("cur", "pm", "py", "ytd", "pytd", "win"):
+        for role in ("cur", "mtd", "pm", "py", "ytd", "pytd", "win"):
             if role in parts:
                 parts[role] = parts[role].cast(TOTAL)
         for item in items:
-            col = _item(item, parts, as_of)
+            col = _item(item, parts, as_of, length)
             col = col.cast("double") if item in RATIO_ITEMS else col.cast(TOTAL)
             outs.append(col.alias(item_column(item, value)))
     return summed.select(*by, "month", *outs)
 
 
 def period_report(monthly: DataFrame, by: Sequence[str], item: str, calendar_months: DataFrame,
-                  as_of: dt.date) -> DataFrame:
+                  as_of: dt.date, grain: str = "month") -> DataFrame:
     """One item as ``by + [month, value]``, non-blank rows only."""
-    out = period_items(monthly, by, [item], calendar_months, as_of)
+    out = period_items(monthly, by, [item], calendar_months, as_of, grain=grain)
     return out.select(*by, "month", F.col(item).alias("value")).filter(F.col("value").isNotNull())
 
 
-__all__ = ["ITEMS", "RATIO_ITEMS", "item_column", "look_back_months", "monthly_totals", "period_items",
+__all__ = ["GRAIN_MONTHS", "ITEMS", "RATIO_ITEMS", "item_column", "look_back_months", "monthly_totals", "period_items",
            "period_report", "source_range"]

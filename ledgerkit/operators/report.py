@@ -32,7 +32,7 @@ def _cell(i: int, j: int) -> str:
 def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequence[Segment | None],
                   items: Sequence[str], calendar_months: DataFrame | None, as_of: dt.date, by: Sequence[str] = (),
                   scale: int = 1, positive: bool = False, date_col: str = "posting_date",
-                  bound_date: Column | None = None) -> DataFrame:
+                  bound_date: Column | None = None, grain: str = "month") -> DataFrame:
     """Long report: one row per group, month, measure, segment and item with a non-blank value.
 
     ``measures`` maps a display name to an amount column of ``ledger``;
@@ -41,7 +41,8 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
     decimal(38,6); ratio items are not scaled. Without ``calendar_months``
     the calendar spans the whole years of ``bound_date`` over all ledger
     rows, taken from the same monthly aggregate, which is then checkpointed
-    (one scan of the fact).
+    (one scan of the fact). ``grain`` is month, quarter, tertial or year;
+    ``month`` in the output is the period's first day.
     """
     by = list(by)
     names = list(measures)
@@ -65,7 +66,7 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
         monthly = monthly.checkpoint(eager=True)
         dates = monthly.select(F.col("_lo").alias("date")).unionByName(monthly.select(F.col("_hi").alias("date")))
         calendar_months = months_between_bounds(calendar_bounds(dates))
-    result = period_items(monthly, by, items, calendar_months, as_of, values=values)
+    result = period_items(monthly, by, items, calendar_months, as_of, values=values, grain=grain)
 
     entries = []
     for i, name in enumerate(names):

@@ -173,3 +173,27 @@ def test_aggregate_over_values_sums_and_averages_non_blank_members(spark):
     total = aggregate_over_values(df, ["g"], "member", how="sum").collect()[0]
     assert (avg["members"], avg["value"]) == (2, 12.0)
     assert total["value"] == Decimal("24.00")
+
+
+@pytest.mark.parametrize("grain, period, values", [
+    # period start: T1 T2 T3 T4 T5 T6 T7 T8 T9 T10 T11 T12
+    ("year", D(2024, 1, 1), (210, None, 210, 210, 150, 60, 0.4, 150, 0.285714, 70.0, 210, 105.0)),
+    ("year", D(2023, 1, 1), (150, None, 150, 150, None, None, None, None, 1.0, 75.0, 150, 75.0)),
+    ("year", D(2025, 1, 1), (None, None, None, None, 210, None, None, 210, None, None, None, None)),
+    ("quarter", D(2024, 1, 1), (210, None, 210, 210, 150, 60, 0.4, 150, 0.285714, 70.0, 210, 105.0)),
+    ("quarter", D(2023, 10, 1), (None, None, 150, None, None, None, None, None, 1.0, 75.0, 150, 75.0)),
+])
+def test_time_items_at_coarser_grains(spark, grain, period, values):
+    rows = [(D(2023, 1, 10), "100"), (D(2023, 2, 10), "50"), (D(2024, 1, 10), "120"), (D(2024, 1, 20), "30"),
+            (D(2024, 2, 29), "60")]
+    df = spark.createDataFrame([(d, Decimal(v)) for d, v in rows], "posting_date date, amount decimal(18,2)")
+    monthly = monthly_totals(df, [], daily_counts=True)
+    out = period_items(monthly, [], list(ITEMS), _months(spark, D(2022, 1, 1), D(2025, 12, 1)), D(2024, 3, 5),
+                       grain=grain)
+    row = {r["month"]: r.asDict() for r in out.collect()}.get(period, {})
+    for item, want in zip(ITEMS, values):
+        have = row.get(item)
+        if want is None:
+            assert have is None, (item, have)
+        else:
+            assert have is not None and float(have) == pytest.approx(want, abs=1e-6), (item, have)
