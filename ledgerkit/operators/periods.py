@@ -99,6 +99,8 @@ GRAIN_MONTHS: dict[str, int] = {"month": 1, "quarter": 3, "tertial": 4, "year":
 def _offsets(roles: set[str], length: int = 1) -> list[int]:
     """Offsets ``k`` (months from a bucket to the last month of an output period) that feed ``roles``."""
     ks: set[int] = set()
+    if "mtd" in roles:
+        ks.add(0)
     if "cur" in roles:
         ks.update(range(0, length))
     if "pm" in roles:
