@@ -55,8 +55,12 @@ def hierarchy_rollup(df: DataFrame, fixed: Sequence[str], levels: Sequence[str],
 
 
 def pnl_detail(postings: DataFrame) -> DataFrame:
-    """Detail amounts per posting year and P&L row; postings with no P&L row are left out."""
-    return (postings.filter(F.col("posting_date").isNotNull() & F.col("pnl_row_index").isNotNull())
+    """Amounts per posting year and P&L row.
+
+    Postings with no P&L row form a null row: they do not reach any
+    statement line, but their year still gets a statement.
+    """
+    return (postings.filter(F.col("posting_date").isNotNull())
             .groupBy(F.year("posting_date").alias("year"), F.col("pnl_row_index").alias("row_index"))
             .agg(F.sum("amount").alias("amount")))
 
@@ -65,14 +69,16 @@ def pnl_statement(detail: DataFrame, layout: Sequence[tuple[int, str, int]]) ->
     """Ordered income statement per year.
 
     ``layout`` is the statement's rows ``(row_index, pnl_descr,
-    is_subtotal)``. A detail row's value is the sum of its postings (null if
-    none); a subtotal row's value is the running sum of the detail values
+    is_subtotal)``; every year in ``detail`` gets all of them. A detail
+    row's value is the sum of its postings (null if none); a subtotal row's
+    value is the running sum of the detail values
     above it in that year, nulls as zero, null only when all are null. Each
     year's detail values travel as one small map (at most one entry per
     layout row), so no year x layout product is joined.
     """
+    entry = F.when(F.col("row_index").isNotNull(), F.struct("row_index", "amount"))
     per_year = (detail.groupBy("year")
-                .agg(F.map_from_entries(F.collect_list(F.struct("row_index", "amount"))).alias("_m")))
+                .agg(F.map_from_entries(F.collect_list(entry)).alias("_m")))
     rows = F.array(*[F.struct(F.lit(r).cast("bigint").alias("row_index"), F.lit(d).alias("pnl_descr"),
                               F.lit(s).cast("bigint").alias("is_subtotal")) for r, d, s in sorted(layout)])
     grid = per_year.select("year", "_m", F.inline(rows))

@@ -123,14 +123,16 @@ def cost_by_property(postings: DataFrame, cost_centres: DataFrame, current_prope
               .groupBy("cost_centre_sk", F.year("posting_date").alias("year"))
               .agg(F.sum("amount").alias("amount")))
     cc = cost_centres.select(F.col("member_sk").alias("_cc"), F.col("property_no").alias("_cc_property"))
-    props = (current_properties.select(F.col("property_no").alias("_pno"), "property_name")
-             .dropDuplicates(["_pno"]))
+    # One row per property number; should two current versions share one,
+    # the name of the lowest version key is shown.
+    props = (current_properties.groupBy(F.col("property_no").alias("_pno"))
+             .agg(F.min_by("property_name", "property_sk").alias("property_name")))
     # Both lookups run on the aggregated rows; the planner broadcasts the
     # code lists when their estimated size is under the broadcast threshold.
     linked = (per_cc.join(cc, per_cc["cost_centre_sk"] == cc["_cc"], "left")
               .join(props, F.col("_cc_property") == F.col("_pno"), "left"))
     return (linked.groupBy(F.col("_pno").alias("property_no"), "year")
-            .agg(F.first("property_name", ignorenulls=True).alias("property_name"),
+            .agg(F.max("property_name").alias("property_name"),
                  F.sum("amount").cast(TOTAL).alias("value"))
             .select("property_no", "property_name", "year", "value"))
 

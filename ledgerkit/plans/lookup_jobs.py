@@ -66,8 +66,9 @@ LEFT JOIN dim_members cp ON cp.dimension = 'counterparty' AND cp.member_sk = l.c
 COST_BY_PROPERTY_SQL = """
 WITH p AS (SELECT l.cost_centre_sk, year(CAST(l.posting_ts AS DATE)) AS year, CAST(l.actual AS DECIMAL(18,2)) AS amount
            FROM ledger_postings l WHERE l.posting_ts IS NOT NULL),
-cur AS (SELECT property_no, property_name FROM properties WHERE current_row = 1)
-SELECT cur.property_no, any_value(cur.property_name) AS property_name, CAST(p.year AS INTEGER) AS year,
+cur AS (SELECT property_no, arg_min(property_name, property_sk) AS property_name FROM properties
+        WHERE current_row = 1 GROUP BY property_no)
+SELECT cur.property_no, max(cur.property_name) AS property_name, CAST(p.year AS INTEGER) AS year,
        CAST(SUM(p.amount) AS DECIMAL(28,2)) AS value
 FROM p LEFT JOIN dim_members cc ON cc.dimension = 'cost_centre' AND cc.member_sk = p.cost_centre_sk
 LEFT JOIN cur ON cur.property_no = cc.property_no

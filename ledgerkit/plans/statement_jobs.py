@@ -212,7 +212,7 @@ PNL_STATEMENT_SQL = f"""
 WITH {ATTRIBUTED_POSTINGS_SQL},
 detail AS (SELECT year(posting_date) AS year, row_index, SUM(amount) AS amount
            FROM ap WHERE row_index IS NOT NULL GROUP BY 1, 2),
-years AS (SELECT DISTINCT year FROM detail),
+years AS (SELECT DISTINCT year(posting_date) AS year FROM ap),
 layout AS (SELECT row_index, pnl_descr, is_subtotal FROM pnl_rows WHERE row_index IS NOT NULL)
 SELECT y.year, l.row_index, l.pnl_descr, l.is_subtotal,
   CAST(CASE WHEN l.is_subtotal = 1 THEN
