@@ -17,7 +17,6 @@ from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_
                                     read_postings)
 from ledgerkit.sources.conform import date_from_text_key
 from ledgerkit.plans.ledger_jobs import build_stacked_ledger
-from ledgerkit.sources.readers import read_table
 
 # Measure names the display transforms are shown on: an amount, a percentage,
 # a per-unit ratio, a rate, two differences and a prior-year amount.
