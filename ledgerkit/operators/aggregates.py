@@ -82,7 +82,7 @@ def pnl_statement(detail: DataFrame, layout: Sequence[tuple[int, str, int]]) ->
     rows = F.array(*[F.struct(F.lit(r).cast("bigint").alias("row_index"), F.lit(d).alias("pnl_descr"),
                               F.lit(s).cast("bigint").alias("is_subtotal")) for r, d, s in sorted(layout)])
     grid = per_year.select("year", "_m", F.inline(rows))
-    detail_value = F.when(F.col("is_subtotal") != 1, F.element_at("_m", F.col("row_index")))
+    detail_value = F.when(F.col("is_subtotal") != 1, F.try_element_at("_m", F.col("row_index")))
     # Running sum over the detail rows above each subtotal: filter the map to
     # smaller detail row indexes and add its values.
     detail_rows = [r for r, _, s in layout if s != 1]

@@ -131,8 +131,13 @@ def period_bounds(dates: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame
 
 
 def month_spine(spark: SparkSession, start: dt.date, as_of: dt.date) -> DataFrame:
-    """One row per first day of month from ``start`` through ``as_of``'s month, with no row limit."""
+    """One row per first day of month from ``start`` through ``as_of``'s month, with no row limit.
+
+    A report date before ``start`` gives no rows.
+    """
     last = as_of.replace(day=1)
+    if last < start.replace(day=1):
+        return spark.range(0).select(F.lit(None).cast("date").alias("month_start"))
     return (spark.range(1)
             .select(F.explode(F.sequence(F.lit(start.replace(day=1)), F.lit(last),
                                          F.expr("INTERVAL 1 MONTH"))).alias("month_start")))

@@ -63,7 +63,8 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
             raise ValueError("ledger_report needs calendar_months or bound_date")
         # The monthly aggregate feeds the calendar's bounds and the items:
         # store it once in the checkpoint folder so the fact is scanned once.
-        monthly = monthly.checkpoint(eager=True)
+        if monthly.sparkSession.sparkContext.getCheckpointDir():
+            monthly = monthly.checkpoint(eager=True)
         dates = monthly.select(F.col("_lo").alias("date")).unionByName(monthly.select(F.col("_hi").alias("date")))
         calendar_months = months_between_bounds(calendar_bounds(dates))
     result = period_items(monthly, by, items, calendar_months, as_of, values=values, grain=grain)

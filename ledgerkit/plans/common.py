@@ -49,8 +49,12 @@ def materialize(df: DataFrame) -> DataFrame:
     calendar's bounds and the period items): the fact is scanned once, the
     aggregate is stored in the shared folder the cluster names in
     ``spark.checkpoint.dir`` (so it survives the loss of an executor) and
-    both branches read it.
+    both branches read it. Without a checkpoint folder the aggregate is left
+    to be recomputed by each branch: the result is the same, the fact is
+    read twice.
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
     return df.checkpoint(eager=True)
 
 

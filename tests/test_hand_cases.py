@@ -197,3 +197,18 @@ def test_time_items_at_coarser_grains(spark, grain, period, values):
             assert have is None, (item, have)
         else:
             assert have is not None and float(have) == pytest.approx(want, abs=1e-6), (item, have)
+
+
+def test_month_spine_before_its_start_is_empty(spark):
+    from ledgerkit.operators.calendar import month_spine
+    assert month_spine(spark, D(2020, 1, 1), D(2019, 6, 1)).count() == 0
+    assert month_spine(spark, D(2020, 1, 1), D(2026, 10, 15)).count() == 82
+
+
+def test_income_statement_rows_without_postings_are_blank(spark):
+    from ledgerkit.operators.aggregates import pnl_statement
+    detail = spark.createDataFrame([(2024, 1, Decimal("100")), (2024, None, Decimal("7"))],
+                                   "year int, row_index bigint, amount decimal(18,2)")
+    layout = [(1, "Intäkter", 0), (2, "Kostnader", 0), (3, "Netto", 1)]
+    got = {r["row_index"]: r["value"] for r in pnl_statement(detail, layout).collect()}
+    assert got == {1: Decimal("100.00"), 2: None, 3: Decimal("100.00")}
