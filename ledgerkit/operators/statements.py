@@ -53,24 +53,24 @@ class Term:
 
 # Terms of the accrued-investment statement.
 INVESTMENT_TERMS: dict[str, Term] = {
-    "B": Term(_regular, frozenset({"voucher_type_code"})),
-    "P": Term(lambda: eq("activity_code", PARKING_BUYOUT_ACTIVITY), frozenset({"activity_code"})),
-    "F": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
-    "L": Term(lambda: is_in("activity_code", LAND_AND_SHARES_ACTIVITIES), frozenset({"activity_code"})),
-    "S": Term(lambda: all_of(eq("activity_code", SUBSIDY_ACTIVITY), _regular()),
+    "regular": Term(_regular, frozenset({"voucher_type_code"})),
+    "parking": Term(lambda: eq("activity_code", PARKING_BUYOUT_ACTIVITY), frozenset({"activity_code"})),
+    "abortive": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
+    "land": Term(lambda: is_in("activity_code", LAND_AND_SHARES_ACTIVITIES), frozenset({"activity_code"})),
+    "subsidy": Term(lambda: all_of(eq("activity_code", SUBSIDY_ACTIVITY), _regular()),
               frozenset({"activity_code", "voucher_type_code"})),
-    "V": Term(lambda: eq("activity_code", VAT_ACTIVITY), frozenset({"activity_code"})),
+    "vat": Term(lambda: eq("activity_code", VAT_ACTIVITY), frozenset({"activity_code"})),
 }
 INVESTMENT_ATTRIBUTES = ("voucher_type_code", "activity_code", "account_no", "followup_code")
 INVESTMENT_KEYS = ("account_sk", "voucher_type_sk", "activity_sk", "followup_sk")
 
 # Terms of the result-item statement.
 RESULT_TERMS: dict[str, Term] = {
-    "R1": Term(lambda: all_of(eq("account_rr_lev1_name", STAFF_COST_GROUP), eq("function_code", STAFF_FUNCTION)),
+    "staff": Term(lambda: all_of(eq("account_rr_lev1_name", STAFF_COST_GROUP), eq("function_code", STAFF_FUNCTION)),
                frozenset({"account_rr_lev1_name", "function_code"})),
-    "R2": Term(lambda: eq("account_no", CAPITALISED_PM_ACCOUNT), frozenset({"account_no"})),
-    "R3": Term(lambda: eq("account_rr_lev1_name", OTHER_ADMIN_GROUP), frozenset({"account_rr_lev1_name"})),
-    "R4": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
+    "capitalised_pm": Term(lambda: eq("account_no", CAPITALISED_PM_ACCOUNT), frozenset({"account_no"})),
+    "other_admin": Term(lambda: eq("account_rr_lev1_name", OTHER_ADMIN_GROUP), frozenset({"account_rr_lev1_name"})),
+    "abortive_expense": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
 }
 RESULT_ATTRIBUTES = ("account_no", "account_rr_lev1_name", "function_code", "followup_code")
 RESULT_KEYS = ("account_sk", "function_sk", "followup_sk")
@@ -88,26 +88,28 @@ class Line:
 
 
 INVESTMENT_LINES: tuple[Line, ...] = (
-    Line(1, "investments", (("B", 1), ("P", -1), ("F", -1), ("L", -1))),
-    Line(2, "investment_vat", (("V", 1),)),
-    Line(3, "investment_subsidy", (("S", 1),)),
-    Line(4, "investments_gross", (("B", 1), ("P", -1), ("F", -1), ("L", -1), ("S", 1), ("V", 1)), is_total=True),
-    Line(5, "land_and_shares", (("L", 1),)),
-    Line(6, "parking_buyout", (("P", 1),)),
-    Line(7, "abortive_design", (("F", 1),)),
+    Line(1, "investments", (("regular", 1), ("parking", -1), ("abortive", -1), ("land", -1))),
+    Line(2, "investment_vat", (("vat", 1),)),
+    Line(3, "investment_subsidy", (("subsidy", 1),)),
+    Line(4, "investments_gross", (("regular", 1), ("parking", -1), ("abortive", -1), ("land", -1), ("subsidy", 1),
+                                  ("vat", 1)), is_total=True),
+    Line(5, "land_and_shares", (("land", 1),)),
+    Line(6, "parking_buyout", (("parking", 1),)),
+    Line(7, "abortive_design", (("abortive", 1),)),
     # Gross plus land and shares, parking buy-outs and abortive design; those
-    # cancel numerically (the value is B + S + V) but still make the line
-    # non-blank.
-    Line(8, "investments_net", (("B", 1), ("P", -1), ("F", -1), ("L", -1), ("S", 1), ("V", 1), ("L", 1),
-                                ("P", 1), ("F", 1)), is_total=True),
+    # cancel numerically (the value is regular + subsidy + vat) but still make
+    # the line non-blank.
+    Line(8, "investments_net", (("regular", 1), ("parking", -1), ("abortive", -1), ("land", -1), ("subsidy", 1),
+                                ("vat", 1), ("land", 1), ("parking", 1), ("abortive", 1)), is_total=True),
 )
 
 RESULT_LINES: tuple[Line, ...] = (
-    Line(1, "staff_cost", (("R1", 1),)),
-    Line(2, "capitalised_project_management", (("R2", 1),)),
-    Line(3, "other_admin_cost", (("R3", 1),)),
-    Line(4, "abortive_design_expense", (("R4", 1),)),
-    Line(5, "result_items_total", (("R1", 1), ("R2", 1), ("R3", 1), ("R4", 1)), is_total=True, never_blank=True),
+    Line(1, "staff_cost", (("staff", 1),)),
+    Line(2, "capitalised_project_management", (("capitalised_pm", 1),)),
+    Line(3, "other_admin_cost", (("other_admin", 1),)),
+    Line(4, "abortive_design_expense", (("abortive_expense", 1),)),
+    Line(5, "result_items_total", (("staff", 1), ("capitalised_pm", 1), ("other_admin", 1), ("abortive_expense", 1)),
+         is_total=True, never_blank=True),
 )
 
 

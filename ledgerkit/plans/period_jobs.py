@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import joins as J
 from ledgerkit.operators.periods import monthly_totals, period_report
-from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key, materialize,
-                                    read_postings)
+from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key,
+                                    materialize, read_postings)
 from ledgerkit.sources.readers import read_table
 
 

@@ -13,8 +13,8 @@ from ledgerkit.operators.dimensions import Dimensions
 from ledgerkit.operators.periods import monthly_totals, period_items
 from ledgerkit.operators.segments import SEGMENTS_BY_NAME, segment_attributes
 from ledgerkit.operators.ledger import ACTUAL, BUDGET
-from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key, materialize,
-                                    read_postings)
+from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key,
+                                    materialize, read_postings)
 from ledgerkit.sources.conform import date_from_text_key
 from ledgerkit.plans.ledger_jobs import build_stacked_ledger
 

@@ -159,22 +159,22 @@ _ABORTIVE_SQL = "coalesce(account_no, 0) IN (4921, 6399, 7998) AND coalesce(lowe
 _INVESTMENT_TERMS_SQL = f"""
 terms AS (
   SELECT month,
-    SUM(CASE WHEN {_REGULAR_SQL} THEN amount END) AS B,
-    SUM(CASE WHEN coalesce(lower(act_code), '') = '4410' THEN amount END) AS P,
-    SUM(CASE WHEN {_ABORTIVE_SQL} THEN amount END) AS F,
-    SUM(CASE WHEN coalesce(lower(act_code), '') IN ('1110', '1115') THEN amount END) AS L,
-    SUM(CASE WHEN coalesce(lower(act_code), '') = '7120' AND {_REGULAR_SQL} THEN amount END) AS S,
-    SUM(CASE WHEN coalesce(lower(act_code), '') = '7510' THEN amount END) AS V
+    SUM(CASE WHEN {_REGULAR_SQL} THEN amount END) AS regular,
+    SUM(CASE WHEN coalesce(lower(act_code), '') = '4410' THEN amount END) AS parking,
+    SUM(CASE WHEN {_ABORTIVE_SQL} THEN amount END) AS abortive,
+    SUM(CASE WHEN coalesce(lower(act_code), '') IN ('1110', '1115') THEN amount END) AS land,
+    SUM(CASE WHEN coalesce(lower(act_code), '') = '7120' AND {_REGULAR_SQL} THEN amount END) AS subsidy,
+    SUM(CASE WHEN coalesce(lower(act_code), '') = '7510' THEN amount END) AS vat
   FROM ap GROUP BY month)"""
 _RESULT_TERMS_SQL = f"""
 terms AS (
   SELECT month,
     SUM(CASE WHEN coalesce(lower(rr_lev1_name), '') = lower('Utgifter/kostnader för personal')
-             AND coalesce(lower(fn_code), '') = 'nyp' THEN amount END) AS R1,
-    SUM(CASE WHEN coalesce(account_no, 0) = 3871 THEN amount END) AS R2,
+             AND coalesce(lower(fn_code), '') = 'nyp' THEN amount END) AS staff,
+    SUM(CASE WHEN coalesce(account_no, 0) = 3871 THEN amount END) AS capitalised_pm,
     SUM(CASE WHEN coalesce(lower(rr_lev1_name), '') = lower('Övriga externa rörelseutgifter/kostnader')
-             THEN amount END) AS R3,
-    SUM(CASE WHEN {_ABORTIVE_SQL} THEN amount END) AS R4
+             THEN amount END) AS other_admin,
+    SUM(CASE WHEN {_ABORTIVE_SQL} THEN amount END) AS abortive_expense
   FROM ap GROUP BY month)"""
 
 

@@ -10,6 +10,7 @@ from ledgerkit.sources.sinks import refresh_snapshot, replace_table, table_locat
 
 __all__ = [
     "MONEY", "TOTAL", "DIMENSION_KEYS", "SOURCE_DDL", "conform_schema", "date_from_number_key",
-    "date_from_text_key", "date_to_text_key", "read_stored_ledger", "read_table", "refresh_snapshot", "replace_table", "scan_jdbc",
-    "source_schema", "table_location", "table_path", "text_to_long", "to_money", "whole_to_long",
+    "date_from_text_key", "date_to_text_key", "read_stored_ledger", "read_table", "refresh_snapshot",
+    "replace_table", "scan_jdbc", "source_schema", "table_location", "table_path", "text_to_long", "to_money",
+    "whole_to_long",
 ]

@@ -69,8 +69,8 @@ def test_net_investments_equal_regular_plus_subsidy_plus_vat(spark, folder):
     terms = statement_jobs.investment_terms(spark, base)
     net = {r["month"]: r["value"] for r in statement_jobs.investments_net(spark, base).collect()}
     for r in terms.collect():
-        parts = [r["B"], r["S"], r["V"]]
-        if all(x is None for x in [r["B"], r["P"], r["F"], r["L"], r["S"], r["V"]]):
+        parts = [r["regular"], r["subsidy"], r["vat"]]
+        if all(x is None for x in [r["regular"], r["parking"], r["abortive"], r["land"], r["subsidy"], r["vat"]]):
             assert r["month"] not in net
         else:
             assert net[r["month"]] == sum((x or Decimal(0)) for x in parts)
