@@ -89,15 +89,16 @@ def build_calendar(dates: DataFrame, as_of: dt.date, close_day: int = 11) -> Dat
 
 
 def closed_month_labels(dates: DataFrame, as_ofs: Sequence[dt.date], close_day: int = 11) -> DataFrame:
-    """Closed/future label of every calendar date for each report date in ``as_ofs``."""
-    out = None
-    for as_of in as_ofs:
-        last_closed = D.last_closed_date(as_of, close_day)
-        part = dates.select(
-            F.lit(as_of).alias("as_of"), "date", F.lit(last_closed).alias("last_closed_date"),
-            D.closed_month_label(F.col("date"), F.lit(last_closed)).alias("label"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Closed/future label of every calendar date for each report date in ``as_ofs``.
+
+    The report dates are a short literal list, exploded per calendar date,
+    so the calendar is computed once for all of them.
+    """
+    pairs = F.array(*[F.struct(F.lit(a).alias("as_of"), F.lit(D.last_closed_date(a, close_day))
+                               .alias("last_closed_date")) for a in as_ofs])
+    return (dates.select("date", F.inline(pairs))
+            .select("as_of", "date", "last_closed_date",
+                    D.closed_month_label(F.col("date"), F.col("last_closed_date")).alias("label")))
 
 
 def period_start_of(grain: str, d):

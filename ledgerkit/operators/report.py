@@ -65,7 +65,7 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
         # store it once in the checkpoint folder so the fact is scanned once.
         if monthly.sparkSession.sparkContext.getCheckpointDir():
             monthly = monthly.checkpoint(eager=True)
-        dates = monthly.select(F.col("_lo").alias("date")).unionByName(monthly.select(F.col("_hi").alias("date")))
+        dates = monthly.select(F.explode(F.array("_lo", "_hi")).alias("date"))
         calendar_months = months_between_bounds(calendar_bounds(dates))
     result = period_items(monthly, by, items, calendar_months, as_of, values=values, grain=grain)
 

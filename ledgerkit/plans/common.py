@@ -69,7 +69,7 @@ def bounded_calendar_months(spark: SparkSession, base_dir: str, monthly: DataFra
     keys are scanned separately, unless ``monthly`` already covers the
     budget rows (``with_budget=False``).
     """
-    dates = monthly.select(F.col("_lo").alias("date")).unionByName(monthly.select(F.col("_hi").alias("date")))
+    dates = monthly.select(F.explode(F.array("_lo", "_hi")).alias("date"))
     if with_budget:
         budget = read_table(spark, base_dir, "budget_lines")
         dates = dates.unionByName(budget.select(date_from_number_key(F.col("time_sk")).alias("date")))
