@@ -212,3 +212,20 @@ def test_income_statement_rows_without_postings_are_blank(spark):
     layout = [(1, "Intäkter", 0), (2, "Kostnader", 0), (3, "Netto", 1)]
     got = {r["row_index"]: r["value"] for r in pnl_statement(detail, layout).collect()}
     assert got == {1: Decimal("100.00"), 2: None, 3: Decimal("100.00")}
+
+
+def test_voucher_balance_counts_copies_once(spark):
+    from ledgerkit.operators.checks import voucher_balance_check
+    rows = [
+        # voucher 1 balances; its second line is repeated
+        (1, 1, "100", D(2024, 1, 1)), (1, 2, "-100", D(2024, 1, 1)), (1, 2, "-100", D(2024, 1, 1)),
+        # voucher 2 is off by 5
+        (2, 1, "50", D(2024, 1, 1)), (2, 2, "-45", D(2024, 1, 1)),
+        # voucher 3 has no amounts
+        (3, 1, None, D(2024, 2, 1)),
+    ]
+    df = spark.createDataFrame([(v, s, Decimal(a) if a else None, m) for v, s, a, m in rows],
+                               "voucher_no bigint, seq_no bigint, amount decimal(18,2), month date")
+    got = {r["month"]: (r["vouchers"], r["unbalanced_vouchers"], r["imbalance"])
+           for r in voucher_balance_check(df).collect()}
+    assert got == {D(2024, 1, 1): (2, 1, Decimal("5.00")), D(2024, 2, 1): (1, 0, None)}

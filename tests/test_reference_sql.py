@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerkit.plans import (calendar_jobs, ledger_jobs, lookup_jobs, period_jobs, report_jobs, segment_jobs,
-                             statement_jobs, workforce_jobs)
+from ledgerkit.plans import (calendar_jobs, check_jobs, ledger_jobs, lookup_jobs, period_jobs, report_jobs,
+                             segment_jobs, statement_jobs, workforce_jobs)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -58,6 +58,8 @@ CASES = {
     "orders_for_ledger": (lookup_jobs.orders_for_ledger, lookup_jobs.ORDERS_FOR_LEDGER_SQL),
     "scale_report_values": (report_jobs.scale_report_values, report_jobs.SCALE_REPORT_VALUES_SQL),
     "positive_sign": (report_jobs.positive_sign, report_jobs.POSITIVE_SIGN_SQL),
+    "voucher_balance_check": (check_jobs.voucher_balance_check, check_jobs.VOUCHER_BALANCE_CHECK_SQL),
+    "late_postings": (check_jobs.late_postings, check_jobs.LATE_POSTINGS_SQL),
 }
 
 
