@@ -127,16 +127,37 @@ def override_filters(rule: Column, overrides: frozenset[str], filters: Mapping[s
 
 def monthly_terms(postings: DataFrame, terms: Mapping[str, Term],
                   filters: Mapping[str, Column] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Monthly conditional sums of every term, plus the month's posting count.
-
-    ``filters`` maps an attribute column to the caller's predicate on it.
+    """Monthly conditional sums of every term per group, plus the group's posting count.
+
+    ``filters`` maps an attribute column to the caller's predicate on it;
+    ``by`` are grouping attribute columns. A term that sets a column which
+    is also a grouping key replaces that key's filter too: its value is the
+    same for every member of the key. Such terms are summed without the
+    overridden keys (one aggregate per distinct set of remaining keys) and
+    joined back to the groups on the remaining keys; the joins run on
+    aggregated rows only.
     """
     filters = dict(filters or {})
-    aggs = [F.sum(F.when(override_filters(t.rule(), t.overrides, filters), F.col("amount"))).alias(name)
-            for name, t in terms.items()]
-    return (postings.filter(F.col("month").isNotNull())
-            .groupBy(*by, "month")
-            .agg(*aggs, F.count(F.lit(1)).alias("postings")))
+    by = list(by)
+    dated = postings.filter(F.col("month").isNotNull())
+
+    def term_sum(name: str, t: Term):
+        return F.sum(F.when(override_filters(t.rule(), t.overrides, filters), F.col("amount"))).alias(name)
+
+    plain = {n: t for n, t in terms.items() if not (t.overrides & set(by))}
+    main = dated.groupBy(*by, "month").agg(*[term_sum(n, t) for n, t in plain.items()],
+                                           F.count(F.lit(1)).alias("postings"))
+    by_keys: dict[tuple[str, ...], dict[str, Term]] = {}
+    for n, t in terms.items():
+        if n not in plain:
+            kept = tuple(k for k in by if k not in t.overrides)
+            by_keys.setdefault(kept, {})[n] = t
+    for kept, group in by_keys.items():
+        side = dated.groupBy(*kept, "month").agg(*[term_sum(n, t) for n, t in group.items()])
+        # Null keys must match too: the unknown member is a group of its own.
+        cond = [main["month"] == side["month"]] + [main[k].eqNullSafe(side[k]) for k in kept]
+        main = main.join(side, cond, "left").drop(*[side[k] for k in kept], side["month"])
+    return main.select(*by, "month", *terms, "postings")
 
 
 def line_value(line: Line) -> Column:
@@ -147,21 +168,21 @@ def line_value(line: Line) -> Column:
     return value.cast(TOTAL)
 
 
-def statement(monthly: DataFrame, lines: Sequence[Line]) -> DataFrame:
-    """The long statement: one row per month and line with a non-blank value."""
+def statement(monthly: DataFrame, lines: Sequence[Line], by: Sequence[str] = ()) -> DataFrame:
+    """The long statement: one row per group, month and line with a non-blank value."""
     rows = F.array(*[
         F.struct(F.lit(line.line_no).alias("line_no"), F.lit(line.name).alias("line"),
                  line_value(line).alias("value"),
                  (F.lit(1) if line.is_total else F.lit(None)).cast("int").alias("is_total"))
         for line in lines])
-    return (monthly.select("month", F.inline(rows))
+    return (monthly.select(*by, "month", F.inline(rows))
             .filter(F.col("value").isNotNull())
-            .select("month", "line_no", "line", "value", "is_total"))
+            .select(*by, "month", "line_no", "line", "value", "is_total"))
 
 
-def statement_line(monthly: DataFrame, line: Line) -> DataFrame:
-    """One line as ``month, value``, non-blank months only."""
-    return (monthly.select("month", line_value(line).alias("value"))
+def statement_line(monthly: DataFrame, line: Line, by: Sequence[str] = ()) -> DataFrame:
+    """One line as ``by + [month, value]``, non-blank months only."""
+    return (monthly.select(*by, "month", line_value(line).alias("value"))
             .filter(F.col("value").isNotNull()))
 
 

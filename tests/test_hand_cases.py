@@ -229,3 +229,25 @@ def test_voucher_balance_counts_copies_once(spark):
     got = {r["month"]: (r["vouchers"], r["unbalanced_vouchers"], r["imbalance"])
            for r in voucher_balance_check(df).collect()}
     assert got == {D(2024, 1, 1): (2, 1, Decimal("5.00")), D(2024, 2, 1): (1, 0, None)}
+
+
+def test_terms_that_override_a_group_key_repeat_per_member(spark):
+    df = spark.createDataFrame(
+        [(a, v, acc, f, Decimal(x), D(2024, 1, 1)) for a, v, acc, f, x in INVESTMENT_ROWS],
+        "activity_code string, voucher_type_code string, account_no bigint, followup_code string, "
+        "amount decimal(18,2), month date")
+    monthly = ST.monthly_terms(df, ST.INVESTMENT_TERMS, by=["activity_code"])
+    got = {r["activity_code"]: r.asDict() for r in monthly.collect()}
+    assert set(got) == {"2000", "4410", "1110", "7120", "7510"}
+    for row in got.values():
+        # Parking, land, subsidy and VAT set the activity themselves.
+        assert (row["parking"], row["land"], row["subsidy"], row["vat"]) == (
+            Decimal("40.00"), Decimal("200.00"), Decimal("-100.00"), Decimal("25.00"))
+    # Regular and abortive design keep the group's activity.
+    assert got["2000"]["regular"] == Decimal("1030.00") and got["2000"]["abortive"] == Decimal("30.00")
+    assert got["4410"]["regular"] == Decimal("40.00") and got["4410"]["abortive"] is None
+    lines = {(r["activity_code"], r["line"]): r["value"]
+             for r in ST.statement(monthly, ST.INVESTMENT_LINES, by=["activity_code"]).collect()}
+    # 1030 - 40 - 30 - 200 for the activity with regular postings of its own.
+    assert lines[("2000", "investments")] == Decimal("760.00")
+    assert lines[("7510", "investment_vat")] == Decimal("25.00")
