@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.blanks import all_of
 from ledgerkit.operators.calendar import calendar_bounds
 from ledgerkit.operators.calendar import calendar_months as months_between_bounds
 
@@ -32,7 +33,8 @@ def _cell(i: int, j: int) -> str:
 def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequence[Segment | None],
                   items: Sequence[str], calendar_months: DataFrame | None, as_of: dt.date, by: Sequence[str] = (),
                   scale: int = 1, positive: bool = False, date_col: str = "posting_date",
-                  bound_date: Column | None = None, grain: str = "month") -> DataFrame:
+                  bound_date: Column | None = None, grain: str = "month",
+                  filters: Mapping[str, Column] | None = None) -> DataFrame:
     """Long report: one row per group, month, measure, segment and item with a non-blank value.
 
     ``measures`` maps a display name to an amount column of ``ledger``;
@@ -43,14 +45,24 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
     rows, taken from the same monthly aggregate, which is then checkpointed
     (one scan of the fact). ``grain`` is month, quarter, tertial or year;
     ``month`` in the output is the period's first day.
+
+    ``filters`` maps attribute columns to the caller's predicates. They are
+    never applied as a global filter: each cell applies them inside its own
+    conditional sum, and a segment's rule replaces the caller's filter on
+    every column the segment reads, as the report model's filter override
+    does.
     """
     by = list(by)
     names = list(measures)
+    filters = dict(filters or {})
     cells = []
     for i, name in enumerate(names):
         for j, seg in enumerate(segments):
             amount = F.col(measures[name])
-            cells.append((_cell(i, j), amount if seg is None else F.when(seg.rule(), amount)))
+            overridden = set(seg.attributes) if seg is not None else set()
+            kept = [pred for column, pred in filters.items() if column not in overridden]
+            cond = all_of(*([seg.rule()] if seg is not None else []), *kept)
+            cells.append((_cell(i, j), F.when(cond, amount) if (seg is not None or kept) else amount))
     projected = ledger.select(*by, F.col(date_col).alias("posting_date"),
                               *([bound_date.alias("_key_date")] if bound_date is not None else []),
                               *[c.alias(n) for n, c in cells])

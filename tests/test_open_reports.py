@@ -128,3 +128,33 @@ def test_scan_jdbc_reads_in_parallel_ranges(spark):
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == 1000
     assert back.agg(F.sum("AMOUNT")).collect()[0][0] == 999 * 1000
+
+
+def test_segment_rule_replaces_the_callers_filter_on_its_columns(spark):
+    import datetime as dt
+
+    from ledgerkit.functions.blanks import eq
+    from ledgerkit.operators import report as R
+    from ledgerkit.operators.dimensions import Dimensions
+    from ledgerkit.operators.segments import SEGMENTS_BY_NAME, segment_attributes
+    from ledgerkit.plans.ledger_jobs import build_stacked_ledger
+
+    base = data_dir("sf0.001")
+    ops = SEGMENTS_BY_NAME["segment_operations"]
+    ledger = Dimensions.read(spark, base).attach(build_stacked_ledger(spark, base, with_orders=False),
+                                                 segment_attributes([ops]))
+    months = spark.range(1).select(F.explode(F.sequence(F.lit(dt.date(2019, 1, 1)), F.lit(dt.date(2027, 12, 1)),
+                                                        F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+    def run(filters):
+        out = R.ledger_report(ledger, {"Utfall": "actual"}, [None, ops], ["period_value"], months,
+                              dt.date(2026, 10, 15), filters=filters)
+        return {(r["segment"], r["month"]): r["value"] for r in out.collect()}
+
+    plain = run(None)
+    # The caller keeps one cost centre; the operations rule sets the cost centre itself.
+    filtered = run({"cost_centre_code": eq("cost_centre_code", "2010")})
+    seg = {k: v for k, v in plain.items() if k[0] == "segment_operations"}
+    assert seg and seg == {k: v for k, v in filtered.items() if k[0] == "segment_operations"}
+    totals = {k: v for k, v in filtered.items() if k[0] == "total"}
+    assert totals != {k: v for k, v in plain.items() if k[0] == "total"}
