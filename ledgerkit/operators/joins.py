@@ -76,12 +76,32 @@ def orders_for_ledger(order_cases: DataFrame, selected_postings: DataFrame,
             .select("case_no", "registered_ts", "status", "order_amount"))
 
 
-def drill_across_floor_area(postings: DataFrame, floor_areas: DataFrame) -> DataFrame:
+def cost_centres_of_properties(cost_centres: DataFrame, property_nos: DataFrame) -> DataFrame:
+    """Cost-centre keys whose property is one of ``property_nos`` (column ``property_no``)."""
+    return (cost_centres.join(property_nos.select("property_no").distinct(), "property_no", "left_semi")
+            .select(F.col("member_sk").alias("cost_centre_sk")))
+
+
+def _only_cost_centres(df: DataFrame, keep: DataFrame | None) -> DataFrame:
+    if keep is None:
+        return df
+    (checked,) = checked_broadcasts([keep.select("cost_centre_sk").distinct()])
+    return df.join(checked, "cost_centre_sk", "left_semi")
+
+
+def drill_across_floor_area(postings: DataFrame, floor_areas: DataFrame,
+                            cost_centres: DataFrame | None = None) -> DataFrame:
     """Ledger actuals and floor area per cost centre and month, on either side.
 
     Floor-area snapshots are dated by their ``yyyyMMdd`` key; repeated
-    snapshots add up, as the area fact is summed per month.
+    snapshots add up, as the area fact is summed per month. ``cost_centres``
+    (column ``cost_centre_sk``) restricts both facts: a property filter
+    reaches the area fact only through the cost centre (see
+    :func:`cost_centres_of_properties`); other ledger filters do not reach
+    it.
     """
+    postings = _only_cost_centres(postings, cost_centres)
+    floor_areas = _only_cost_centres(floor_areas, cost_centres)
     ledger = postings.filter(F.col("month").isNotNull()).select(
         "cost_centre_sk", "month", F.col("amount").alias("_actual"), F.lit(None).cast("double").alias("_area"),
         F.lit(1).alias("_l"), F.lit(0).alias("_a"))
@@ -137,5 +157,5 @@ def cost_by_property(postings: DataFrame, cost_centres: DataFrame, current_prope
             .select("property_no", "property_name", "year", "value"))
 
 
-__all__ = ["actual_vs_budget", "cost_by_property", "drill_across_floor_area", "ledger_for_orders",
-           "orders_for_ledger"]
+__all__ = ["actual_vs_budget", "cost_by_property", "cost_centres_of_properties", "drill_across_floor_area",
+           "ledger_for_orders", "orders_for_ledger"]

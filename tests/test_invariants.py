@@ -121,3 +121,23 @@ def test_stored_ledger_range_read_prunes_years_and_keeps_values(spark):
     whole = sorted((tuple(r) for r in report(read_stored_ledger(spark, path)).collect()), key=repr)
     part = sorted((tuple(r) for r in report(pruned).collect()), key=repr)
     assert part == whole and part
+
+
+def test_property_filter_reaches_floor_area_through_cost_centre(spark):
+    from ledgerkit.operators import joins as J
+    from ledgerkit.operators.dimensions import members
+    from ledgerkit.plans.common import read_postings
+
+    base = data_dir("sf0.01")
+    cc = members(read_table(spark, base, "dim_members"), "cost_centre")
+    some = cc.filter(F.col("property_no").isNotNull()).select("property_no").distinct().limit(5)
+    keep = J.cost_centres_of_properties(cc, some)
+    keys = {r["cost_centre_sk"] for r in keep.collect()}
+    assert keys
+    postings = read_postings(spark, base, keys=["cost_centre_sk"])
+    areas = read_table(spark, base, "floor_areas")
+    whole = {(r["cost_centre_sk"], r["month"]): (r["actual"], r["area_sqm"])
+             for r in J.drill_across_floor_area(postings, areas).collect()}
+    part = {(r["cost_centre_sk"], r["month"]): (r["actual"], r["area_sqm"])
+            for r in J.drill_across_floor_area(postings, areas, keep).collect()}
+    assert part == {k: v for k, v in whole.items() if k[0] in keys}
