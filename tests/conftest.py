@@ -24,7 +24,12 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     warehouse = tempfile.mkdtemp(prefix="ledgerkit-warehouse-")
-    session = get_session("local[*]", shuffle_partitions=8, extra={"spark.sql.warehouse.dir": warehouse})
+    # The embedded database used by the JDBC test writes its log next to the warehouse.
+    derby_log = os.path.join(warehouse, "derby.log")
+    session = get_session("local[*]", shuffle_partitions=8, extra={
+        "spark.sql.warehouse.dir": warehouse,
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+    })
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerkit-checkpoint-"))
     session.sparkContext.setLogLevel("ERROR")
