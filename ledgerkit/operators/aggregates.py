@@ -118,14 +118,19 @@ def mean_over_members(df: DataFrame, by: Sequence[str], member: str, value: str
 
 
 def reconcile_source_amounts(postings: DataFrame) -> DataFrame:
-    """Actual vs the two warehouse match columns per posting month."""
+    """Actual vs the two warehouse match columns per posting month.
+
+    A posting is unmatched when its match value is missing or differs from
+    its actual; a posting without an actual is compared as unknown, so it
+    counts only when its match value is missing too.
+    """
     dated = postings.filter(F.col("month").isNotNull())
-    unmatched = F.col("match_dw").isNull() | ~F.col("match_dw").eqNullSafe(F.col("amount"))
+    unmatched = F.col("match_dw").isNull() | (F.col("match_dw") != F.col("amount"))
     out = dated.groupBy("month").agg(
         F.sum("amount").cast(TOTAL).alias("actual_total"),
         F.sum("match_dw").cast(TOTAL).alias("match_dw_total"),
         F.sum("match_dw_ubw").cast(TOTAL).alias("match_dw_ubw_total"),
-        F.count(F.when(unmatched, F.lit(1))).alias("rows_unmatched"),
+        F.count(F.when(F.coalesce(unmatched, F.lit(False)), F.lit(1))).alias("rows_unmatched"),
     )
     return out.select(
         "month", "actual_total", "match_dw_total", "match_dw_ubw_total",

@@ -242,7 +242,7 @@ WITH p AS (SELECT CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS
                   CAST(match_dw_ubw AS DECIMAL(18,2)) AS m2
            FROM ledger_postings WHERE posting_ts IS NOT NULL),
 s AS (SELECT month, SUM(a) AS a, SUM(m1) AS m1, SUM(m2) AS m2,
-             count_if(m1 IS NULL OR m1 IS DISTINCT FROM a) AS unmatched FROM p GROUP BY month)
+             count_if(m1 IS NULL OR m1 <> a) AS unmatched FROM p GROUP BY month)
 SELECT month, CAST(a AS DECIMAL(28,2)), CAST(m1 AS DECIMAL(28,2)), CAST(m2 AS DECIMAL(28,2)),
        CAST(a - m1 AS DECIMAL(29,2)), CAST(a - m2 AS DECIMAL(29,2)), unmatched
 FROM s
