@@ -114,7 +114,8 @@ def account_pnl_mapping(accounts: DataFrame, pnl_rows: DataFrame) -> DataFrame:
               .groupBy(F.lower("pnl_descr").alias("_pnl_key"))
               .agg(F.min_by(F.struct("pnl_descr", "row_index", "is_subtotal"), F.col("row_index")).alias("_p"))
               .select("_pnl_key", "_p.pnl_descr", "_p.row_index", "_p.is_subtotal"))
-    joined = accounts.join(F.broadcast(layout), F.lower(accounts["pnl_group"]) == layout["_pnl_key"], "left")
+    # Both sides are short code lists; the planner broadcasts by their size estimate.
+    joined = accounts.join(layout, F.lower(accounts["pnl_group"]) == layout["_pnl_key"], "left")
     return joined.drop("_pnl_key")
 
 
