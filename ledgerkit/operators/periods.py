@@ -228,7 +228,9 @@ def period_items(monthly: DataFrame, by: Sequence[str], items: Sequence[str], ca
     cal = calendar_months.select(F.col("month").alias("_cal_month"),
                                  *([F.col("first_month").alias("_cal_first"), F.col("last_month").alias("_cal_last")]
                                    if bounded else []))
-    # The calendar has one row per month of its span: a bounded, small table.
+    # The calendar has one row per month of its span (twelve per year between
+    # the earliest and latest valid date), a bound that does not grow with
+    # the number of postings, so it is broadcast without a count.
     months = F.broadcast(cal)
 
     base = monthly

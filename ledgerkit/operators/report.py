@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.blanks import all_of
 from ledgerkit.operators.calendar import calendar_bounds
 from ledgerkit.operators.calendar import calendar_months as months_between_bounds
+from ledgerkit.operators.dimensions import checked_broadcasts
 
 from ledgerkit.operators.periods import RATIO_ITEMS, item_column, monthly_totals, period_items
 from ledgerkit.operators.presentation import scale_exempt, sign_exempt
@@ -110,11 +111,12 @@ def selector_table(spark: SparkSession, selectors: Mapping[str, Sequence[str]])
 def select_measures(report: DataFrame, selector: DataFrame, choice: str) -> DataFrame:
     """Keep the report rows whose measure the chosen selector entry lists.
 
-    A semi join against the (small) selector rows of the choice, so report
-    rows are never multiplied.
+    A semi join against the selector rows of the choice, so report rows are
+    never multiplied; the selector is broadcast after the size check.
     """
     chosen = selector.filter(F.col("choice") == choice).select("measure")
-    return (report.join(F.broadcast(chosen), "measure", "left_semi")
+    (chosen,) = checked_broadcasts([chosen])
+    return (report.join(chosen, "measure", "left_semi")
             .withColumn("choice", F.lit(choice)))
 
 
