@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.periods import ITEMS, RATIO_ITEMS
+from ledgerkit.operators.periods import ITEMS, RATIO_ITEMS, item_column
 from ledgerkit.sources.conform import TOTAL
 
 DAILY_GRAINS = ("day", "week")
@@ -49,15 +49,17 @@ def _window_start(end: Column) -> Column:
 
 def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[str], calendar_months: DataFrame,
                        as_of: dt.date, grain: str = "day", date_col: str = "posting_date",
-                       value: str = "amount") -> DataFrame:
+                       values: Sequence[str] = ("amount",)) -> DataFrame:
     """All requested ``items`` per group and day or ISO week (Monday to Sunday).
 
-    ``postings`` carries ``by``, the posting date and the amount;
+    ``postings`` carries ``by``, the posting date and the ``values``
+    columns (raw postings or daily totals: sums of sums are the same);
     ``calendar_months`` is the calendar's months with ``first_month`` and
     ``last_month`` (see ``ledgerkit.operators.calendar.calendar_months``).
     Weeks at the calendar's edges are clipped to it. Returns ``by +
-    [period_start, period_end] + items``; a row per group with postings and
-    calendar period.
+    [period_start, period_end] + item columns`` (named as in
+    ``ledgerkit.operators.periods.item_column``); a row per group with
+    postings and calendar period.
     """
     if grain not in DAILY_GRAINS:
         raise ValueError(f"grain must be one of {DAILY_GRAINS}, not {grain!r}")
@@ -65,20 +67,26 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
     if unknown:
         raise ValueError(f"unknown period items {unknown}")
     by = list(by)
+    values = list(values)
     cal = F.broadcast(calendar_months.select(F.col("month").alias("_m"), F.col("first_month").alias("_first"),
                                              F.col("last_month").alias("_last")))
-    dated = postings.filter(F.col(date_col).isNotNull() & F.col(value).isNotNull())
-    daily = dated.groupBy(*by, F.col(date_col).alias("_d")).agg(F.sum(value).alias("_v"))
+    dated = postings.filter(F.col(date_col).isNotNull())
+    daily = dated.groupBy(*by, F.col(date_col).alias("_d")).agg(*[F.sum(v).alias(f"_v{i}")
+                                                                   for i, v in enumerate(values)])
     # Calendar bounds ride on each day through an equi-join on its month;
     # days outside the calendar drop out.
     daily = daily.join(cal, F.trunc("_d", "month") == cal["_m"], "inner").drop("_m")
-    first_of_month = F.min("_d").over(Window.partitionBy(*by, F.trunc("_d", "month")))
-    daily = daily.withColumn("_mflag", (F.col("_d") == first_of_month).cast("int"))
+    in_month = Window.partitionBy(*by, F.trunc("_d", "month"))
+    for i in range(len(values)):
+        present = F.col(f"_v{i}").isNotNull()
+        first_day = F.min(F.when(present, F.col("_d"))).over(in_month)
+        daily = (daily.withColumn(f"_k{i}", present.cast("int"))
+                 .withColumn(f"_f{i}", (present & (F.col("_d") == first_day)).cast("int")))
 
     # Output periods per group: every calendar day or week.
     span = daily.groupBy(*by).agg(F.min("_first").alias("_cs"), F.last_day(F.max("_last")).alias("_ce"))
     if grain == "day":
-        periods = span.select(*by, "_cs", "_ce", F.explode(F.sequence("_cs", "_ce")).alias("_S"))
+        periods = span.select(*by, F.explode(F.sequence("_cs", "_ce")).alias("_S"))
         periods = periods.withColumn("_E", F.col("_S"))
     else:
         monday = F.date_sub("_cs", (((F.dayofweek("_cs") + 5) % 7)).cast("int"))
@@ -110,61 +118,65 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
         F.explode(F.array(*[F.struct(F.lit(t).alias("_tag"), c.alias("_d")) for t, c in bounds.items()]))
         .alias("_l")).select(*by, "_key", "_l._tag", "_l._d")
 
-    rows = (daily.select(*by, "_d", "_v", F.lit(1).alias("_k"), "_mflag", F.lit(0).alias("_is_lookup"),
-                         F.lit(None).cast("date").alias("_key"), F.lit(None).cast("string").alias("_tag"))
-            .unionByName(lookups.select(*by, "_d", F.lit(0).cast(daily.schema["_v"].dataType).alias("_v"),
-                                        F.lit(0).alias("_k"), F.lit(0).alias("_mflag"),
-                                        F.lit(1).alias("_is_lookup"), "_key", "_tag")))
+    n = len(values)
+    kinds = [f"_{kind}{i}" for i in range(n) for kind in ("v", "k", "f")]
+    day_rows = daily.select(*by, "_d", *kinds, F.lit(0).alias("_is_lookup"),
+                            F.lit(None).cast("date").alias("_key"), F.lit(None).cast("string").alias("_tag"))
+    zeros = [F.lit(0).cast(daily.schema[c].dataType).alias(c) for c in kinds]
+    rows = day_rows.unionByName(lookups.select(*by, "_d", *zeros, F.lit(1).alias("_is_lookup"), "_key", "_tag"))
     running = Window.partitionBy(*by).orderBy("_d", "_is_lookup").rowsBetween(Window.unboundedPreceding, 0)
-    looked = (rows.select(*by, "_key", "_tag", "_is_lookup",
-                          F.sum("_v").over(running).alias("_c"), F.sum("_k").over(running).alias("_n"),
-                          F.sum("_mflag").over(running).alias("_mc"))
+    looked = (rows.select(*by, "_key", "_tag", "_is_lookup", *[F.sum(c).over(running).alias(c) for c in kinds])
               .filter(F.col("_is_lookup") == 1))
     wide = looked.groupBy(*by, "_key").agg(
-        *[F.max(F.when(F.col("_tag") == t, F.col(c))).alias(f"{c}_{t}") for t in _LOOKUPS for c in ("_c", "_n", "_mc")])
-
-    def rng(a: str, b: str) -> tuple[Column, Column]:
-        total = F.col(f"_c_{b}") - F.col(f"_c_{a}")
-        days = F.col(f"_n_{b}") - F.col(f"_n_{a}")
-        return F.when(days > 0, total), days
-
-    cur, _ = rng("S1", "E")
-    mtd, _ = rng("FOM1", "E")
-    ytd, _ = rng("JAN1", "E")
-    pm, _ = rng("PM_A", "PM_B")
-    py, _ = rng("PY_A", "PY_B")
-    pytd, _ = rng("PYTD_A", "PY_B")
-    win, win_days = rng("WS1", "E")
-    _, first_part = rng("WS1", "WSEND")
-    _, last_part = rng("FOM1", "E")
-    key = F.col("_key")
+        *[F.max(F.when(F.col("_tag") == t, F.col(c))).alias(f"{c}_{t}") for t in _LOOKUPS for c in kinds])
+    ends = periods.select(*by, S.alias("_key"), E.alias("_end"))
+    if by:
+        cond = [wide[c].eqNullSafe(ends[c]) for c in by] + [wide["_key"] == ends["_key"]]
+        joined = wide.join(ends, cond, "inner").drop(*[ends[c] for c in by]).drop(ends["_key"])
+    else:
+        joined = wide.join(ends, ["_key"], "inner")
+
     end = F.col("_end")
     ws_c = _window_start(end)
-    months = ((F.when(~(ws_c == F.trunc(ws_c, "month")) & (first_part > 0), 1).otherwise(0))
-              + (F.col("_mc_MC_HI") - F.col("_mc_MC_LO"))
-              + F.when(~(end == F.last_day(end)) & (last_part > 0), 1).otherwise(0))
     is_open = ws_c <= F.lit(as_of.replace(day=1) - dt.timedelta(days=1))
-    values = {
-        "period_value": cur,
-        "month_to_date": F.when(end <= F.lit(as_of), mtd),
-        "year_to_date": ytd,
-        "previous_month": pm,
-        "previous_year": py,
-        "yoy_difference": F.when((cur > 0) & (py > 0), cur - py),
-        "yoy_percent": F.when((cur > 0) & (py > 0), F.try_divide((cur - py).cast("double"), py.cast("double"))),
-        "previous_year_to_date": pytd,
-        "ytd_yoy_percent": F.try_divide((ytd - F.coalesce(pytd, F.lit(0))).cast("double"), ytd.cast("double")),
-        "rolling_12_daily_average": F.when(is_open, F.try_divide(win.cast("double"), win_days.cast("double"))),
-        "ltm_total": F.when(is_open, win),
-        "ltm_average": F.when(is_open, F.try_divide(win.cast("double"), months.cast("double"))),
-    }
-    ends = periods.select(*by, S.alias("_key"), E.alias("_end"))
-    joined = wide.join(ends, [*by, "_key"] if not by else
-                       [wide[c].eqNullSafe(ends[c]) for c in by] + [wide["_key"] == ends["_key"]], "inner")
-    if by:
-        joined = joined.drop(*[ends[c] for c in by]).drop(ends["_key"])
-    out = [(values[i].cast("double") if i in RATIO_ITEMS else values[i].cast(TOTAL)).alias(i) for i in items]
-    return joined.select(*by, key.alias("period_start"), end.alias("period_end"), *out)
+    outs = []
+    for i, value in enumerate(values):
+        def rng(a: str, b: str, i=i) -> tuple[Column, Column]:
+            total = F.col(f"_v{i}_{b}") - F.col(f"_v{i}_{a}")
+            days = F.col(f"_k{i}_{b}") - F.col(f"_k{i}_{a}")
+            return F.when(days > 0, total), days
+
+        cur, _ = rng("S1", "E")
+        mtd, _ = rng("FOM1", "E")
+        ytd, _ = rng("JAN1", "E")
+        pm, _ = rng("PM_A", "PM_B")
+        py, _ = rng("PY_A", "PY_B")
+        pytd, _ = rng("PYTD_A", "PY_B")
+        win, win_days = rng("WS1", "E")
+        _, first_part = rng("WS1", "WSEND")
+        _, last_part = rng("FOM1", "E")
+        months = ((F.when(~(ws_c == F.trunc(ws_c, "month")) & (first_part > 0), 1).otherwise(0))
+                  + (F.col(f"_f{i}_MC_HI") - F.col(f"_f{i}_MC_LO"))
+                  + F.when(~(end == F.last_day(end)) & (last_part > 0), 1).otherwise(0))
+        item_values = {
+            "period_value": cur,
+            "month_to_date": F.when(end <= F.lit(as_of), mtd),
+            "year_to_date": ytd,
+            "previous_month": pm,
+            "previous_year": py,
+            "yoy_difference": F.when((cur > 0) & (py > 0), cur - py),
+            "yoy_percent": F.when((cur > 0) & (py > 0), F.try_divide((cur - py).cast("double"), py.cast("double"))),
+            "previous_year_to_date": pytd,
+            "ytd_yoy_percent": F.try_divide((ytd - F.coalesce(pytd, F.lit(0))).cast("double"), ytd.cast("double")),
+            "rolling_12_daily_average": F.when(is_open, F.try_divide(win.cast("double"), win_days.cast("double"))),
+            "ltm_total": F.when(is_open, win),
+            "ltm_average": F.when(is_open, F.try_divide(win.cast("double"), months.cast("double"))),
+        }
+        for item in items:
+            col = item_values[item]
+            col = col.cast("double") if item in RATIO_ITEMS else col.cast(TOTAL)
+            outs.append(col.alias(item_column(item, value)))
+    return joined.select(*by, F.col("_key").alias("period_start"), end.alias("period_end"), *outs)
 
 
 __all__ = ["DAILY_GRAINS", "daily_period_items"]

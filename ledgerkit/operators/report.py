@@ -22,6 +22,7 @@ from ledgerkit.operators.calendar import calendar_bounds
 from ledgerkit.operators.calendar import calendar_months as months_between_bounds
 from ledgerkit.operators.dimensions import checked_broadcasts
 
+from ledgerkit.operators.daily_periods import DAILY_GRAINS, daily_period_items
 from ledgerkit.operators.periods import RATIO_ITEMS, item_column, monthly_totals, period_items
 from ledgerkit.operators.presentation import scale_exempt, sign_exempt
 from ledgerkit.operators.segments import Segment
@@ -44,8 +45,8 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
     decimal(38,6); ratio items are not scaled. Without ``calendar_months``
     the calendar spans the whole years of ``bound_date`` over all ledger
     rows, taken from the same monthly aggregate, which is then checkpointed
-    (one scan of the fact). ``grain`` is month, quarter, tertial or year;
-    ``month`` in the output is the period's first day.
+    (one scan of the fact). ``grain`` is day, week, month, quarter, tertial
+    or year; ``month`` in the output is the period's first day.
 
     ``filters`` maps attribute columns to the caller's predicates. They are
     never applied as a global filter: each cell applies them inside its own
@@ -68,19 +69,32 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
                               *([bound_date.alias("_key_date")] if bound_date is not None else []),
                               *[c.alias(n) for n, c in cells])
     values = [n for n, _ in cells]
-    daily = "rolling_12_daily_average" in items
-    monthly = monthly_totals(projected, by, values, daily_counts=daily,
-                             bound_date=F.col("_key_date") if bound_date is not None else None)
-    if calendar_months is None:
-        if bound_date is None:
-            raise ValueError("ledger_report needs calendar_months or bound_date")
-        # The monthly aggregate feeds the calendar's bounds and the items:
-        # store it once in the checkpoint folder so the fact is scanned once.
-        if monthly.sparkSession.sparkContext.getCheckpointDir():
-            monthly = monthly.checkpoint(eager=True)
-        dates = monthly.select(F.explode(F.array("_lo", "_hi")).alias("date"))
-        calendar_months = months_between_bounds(calendar_bounds(dates))
-    result = period_items(monthly, by, items, calendar_months, as_of, values=values, grain=grain)
+    if calendar_months is None and bound_date is None:
+        raise ValueError("ledger_report needs calendar_months or bound_date")
+
+    def with_calendar(aggregated: DataFrame):
+        # One aggregate feeds the calendar's bounds and the items: store it
+        # once in the checkpoint folder so the fact is scanned once.
+        if calendar_months is not None:
+            return aggregated, calendar_months
+        if aggregated.sparkSession.sparkContext.getCheckpointDir():
+            aggregated = aggregated.checkpoint(eager=True)
+        dates = aggregated.select(F.explode(F.array("_lo", "_hi")).alias("date"))
+        return aggregated, months_between_bounds(calendar_bounds(dates))
+
+    bounds = ([F.min("_key_date").alias("_lo"), F.max("_key_date").alias("_hi")]
+              if calendar_months is None else [])
+    if grain in DAILY_GRAINS:
+        # Daily cell totals (rows without a date kept for the bounds only).
+        daily = projected.groupBy(*by, "posting_date").agg(*[F.sum(v).alias(v) for v in values], *bounds)
+        daily, months = with_calendar(daily)
+        result = daily_period_items(daily, by, items, months, as_of, grain, values=values)
+        result = result.withColumnRenamed("period_start", "month").drop("period_end")
+    else:
+        monthly = monthly_totals(projected, by, values, daily_counts="rolling_12_daily_average" in items,
+                                 bound_date=F.col("_key_date") if calendar_months is None else None)
+        monthly, months = with_calendar(monthly)
+        result = period_items(monthly, by, items, months, as_of, values=values, grain=grain)
 
     entries = []
     for i, name in enumerate(names):

@@ -158,3 +158,27 @@ def test_segment_rule_replaces_the_callers_filter_on_its_columns(spark):
     assert seg and seg == {k: v for k, v in filtered.items() if k[0] == "segment_operations"}
     totals = {k: v for k, v in filtered.items() if k[0] == "total"}
     assert totals != {k: v for k, v in plain.items() if k[0] == "total"}
+
+
+def test_ledger_report_at_week_grain_agrees_with_the_daily_engine(spark):
+    import datetime as dt
+
+    from ledgerkit.operators import report as R
+    from ledgerkit.operators.calendar import calendar_bounds, calendar_months, valid_dates
+    from ledgerkit.operators.daily_periods import daily_period_items
+    from ledgerkit.operators.ledger import ACTUAL
+    from ledgerkit.plans.ledger_jobs import build_stacked_ledger
+    from ledgerkit.sources.readers import read_table
+
+    base = data_dir("sf0.001")
+    as_of = dt.date(2026, 10, 15)
+    months = calendar_months(calendar_bounds(valid_dates(read_table(spark, base, "ledger_postings"),
+                                                         read_table(spark, base, "budget_lines"))))
+    ledger = build_stacked_ledger(spark, base, with_orders=False)
+    items = ["period_value", "year_to_date", "previous_year"]
+    report = R.ledger_report(ledger, {"Utfall": "actual"}, [None], items, months, as_of, grain="week")
+    got = {(r["month"], r["item"]): r["value"] for r in report.collect()}
+    actuals = ledger.filter(F.col("typ") == ACTUAL).select("posting_date", F.col("actual").alias("amount"))
+    direct = daily_period_items(actuals, [], items, months, as_of, grain="week")
+    want = {(r["period_start"], i): r[i] for r in direct.collect() for i in items if r[i] is not None}
+    assert got and got == {k: Decimal(v).quantize(Decimal("0.000001")) for k, v in want.items()}
