@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import joins as J
+from ledgerkit.operators.daily_periods import daily_period_items
 from ledgerkit.operators.periods import monthly_totals, period_report
 from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key,
                                     materialize, read_postings)
@@ -84,6 +85,26 @@ def ltm_average(spark, base_dir, as_of=DEFAULT_AS_OF):
     return account_period_item(spark, base_dir, "ltm_average", as_of)
 
 
+def weekly_account_report(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per account and ISO week: the week's actual, year to date at its end, and the same dates a year earlier.
+
+    Weeks run Monday to Sunday and are clipped to the calendar; a row per
+    account and week where any of the three values is non-blank.
+    """
+    p = read_postings(spark, base_dir, keys=["account_sk"], extra=["time_sk"])
+    daily = materialize(p.groupBy("account_sk", "posting_date")
+                        .agg(F.sum("amount").alias("amount"), F.min(ledger_date_key()).alias("_lo"),
+                             F.max(ledger_date_key()).alias("_hi")))
+    items = ["period_value", "year_to_date", "previous_year"]
+    out = daily_period_items(daily, ["account_sk"], items, bounded_calendar_months(spark, base_dir, daily), as_of,
+                             grain="week")
+    return (out.filter(F.col("period_value").isNotNull() | F.col("year_to_date").isNotNull()
+                       | F.col("previous_year").isNotNull())
+            .select("account_sk", F.col("period_start").alias("week_start"), F.col("period_end").alias("week_end"),
+                    F.col("period_value").alias("value"), F.col("year_to_date").alias("ytd"),
+                    F.col("previous_year").alias("previous_year")))
+
+
 def average_over_cost_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month, the mean of the non-blank monthly cost-centre totals."""
     p = read_postings(spark, base_dir, keys=["cost_centre_sk"]).filter(F.col("month").isNotNull())
@@ -200,3 +221,29 @@ SELECT coalesce(a.cost_centre_sk, f.cost_centre_sk) AS cost_centre_sk, coalesce(
        CAST(a.actual AS DECIMAL(28,2)) AS actual, f.area_sqm
 FROM a FULL OUTER JOIN f ON a.cost_centre_sk IS NOT DISTINCT FROM f.cost_centre_sk AND a.month = f.month
 """
+
+WEEKLY_ACCOUNT_REPORT_SQL = f"""
+WITH {CALENDAR_MONTHS_SQL},
+p AS (SELECT coalesce(account_sk, -1) AS k, account_sk, CAST(actual AS DECIMAL(18,2)) AS amount,
+             CAST(posting_ts AS DATE) AS d
+      FROM ledger_postings WHERE posting_ts IS NOT NULL AND actual IS NOT NULL),
+cal AS (SELECT min(m) AS cs, last_day(max(m)) AS ce FROM cal_months),
+mondays AS (SELECT CAST(g.generate_series AS DATE) AS mon
+            FROM cal, generate_series(CAST(cal.cs - CAST(isodow(cal.cs) - 1 AS INTEGER) AS TIMESTAMP),
+                                      CAST(cal.ce AS TIMESTAMP), INTERVAL 7 DAY) AS g),
+weeks AS (SELECT greatest(mon, cs) AS s, least(mon + 6, ce) AS e FROM mondays, cal),
+grid AS (SELECT g.k, g.account_sk, w.s, w.e,
+                CASE WHEN w.e = last_day(w.e) THEN last_day(w.e - INTERVAL 12 MONTH)
+                     ELSE CAST(w.e - INTERVAL 12 MONTH AS DATE) END AS py_e
+         FROM (SELECT DISTINCT k, account_sk FROM p) g, weeks w),
+sums AS (
+  SELECT g.account_sk, g.s, g.e,
+    SUM(CASE WHEN p.d BETWEEN g.s AND g.e THEN p.amount END) AS value,
+    SUM(CASE WHEN p.d BETWEEN make_date(year(g.e), 1, 1) AND g.e THEN p.amount END) AS ytd,
+    SUM(CASE WHEN p.d BETWEEN CAST(g.s - INTERVAL 12 MONTH AS DATE) AND g.py_e THEN p.amount END) AS py
+  FROM grid g JOIN p ON p.k = g.k AND p.d BETWEEN CAST(g.s - INTERVAL 13 MONTH AS DATE) AND g.e
+  GROUP BY 1, 2, 3)
+SELECT account_sk, s AS week_start, e AS week_end, CAST(value AS DECIMAL(28,2)) AS value,
+       CAST(ytd AS DECIMAL(28,2)) AS ytd, CAST(py AS DECIMAL(28,2)) AS previous_year
+FROM sums WHERE value IS NOT NULL OR ytd IS NOT NULL OR py IS NOT NULL
+"""

@@ -60,6 +60,7 @@ CASES = {
     "positive_sign": (report_jobs.positive_sign, report_jobs.POSITIVE_SIGN_SQL),
     "voucher_balance_check": (check_jobs.voucher_balance_check, check_jobs.VOUCHER_BALANCE_CHECK_SQL),
     "late_postings": (check_jobs.late_postings, check_jobs.LATE_POSTINGS_SQL),
+    "weekly_account_report": (period_jobs.weekly_account_report, period_jobs.WEEKLY_ACCOUNT_REPORT_SQL),
 }
 
 
