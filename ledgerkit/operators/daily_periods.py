@@ -114,27 +114,25 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
         "MC_HI": F.when(e_last, E).otherwise(F.date_sub(F.trunc(E, "month"), 1)),
     }
     lookups = periods.select(
-        *by, S.alias("_key"),
+        *by, S.alias("_key"), E.alias("_end"),
         F.explode(F.array(*[F.struct(F.lit(t).alias("_tag"), c.alias("_d")) for t, c in bounds.items()]))
-        .alias("_l")).select(*by, "_key", "_l._tag", "_l._d")
+        .alias("_l")).select(*by, "_key", "_end", "_l._tag", "_l._d")
 
     n = len(values)
     kinds = [f"_{kind}{i}" for i in range(n) for kind in ("v", "k", "f")]
     day_rows = daily.select(*by, "_d", *kinds, F.lit(0).alias("_is_lookup"),
-                            F.lit(None).cast("date").alias("_key"), F.lit(None).cast("string").alias("_tag"))
+                            F.lit(None).cast("date").alias("_key"), F.lit(None).cast("date").alias("_end"),
+                            F.lit(None).cast("string").alias("_tag"))
     zeros = [F.lit(0).cast(daily.schema[c].dataType).alias(c) for c in kinds]
-    rows = day_rows.unionByName(lookups.select(*by, "_d", *zeros, F.lit(1).alias("_is_lookup"), "_key", "_tag"))
+    rows = day_rows.unionByName(lookups.select(*by, "_d", *zeros, F.lit(1).alias("_is_lookup"), "_key", "_end",
+                                               "_tag"))
     running = Window.partitionBy(*by).orderBy("_d", "_is_lookup").rowsBetween(Window.unboundedPreceding, 0)
-    looked = (rows.select(*by, "_key", "_tag", "_is_lookup", *[F.sum(c).over(running).alias(c) for c in kinds])
+    looked = (rows.select(*by, "_key", "_end", "_tag", "_is_lookup",
+                          *[F.sum(c).over(running).alias(c) for c in kinds])
               .filter(F.col("_is_lookup") == 1))
-    wide = looked.groupBy(*by, "_key").agg(
+    # Each period's lookups come back together; its end date rides along.
+    joined = looked.groupBy(*by, "_key", "_end").agg(
         *[F.max(F.when(F.col("_tag") == t, F.col(c))).alias(f"{c}_{t}") for t in _LOOKUPS for c in kinds])
-    ends = periods.select(*by, S.alias("_key"), E.alias("_end"))
-    if by:
-        cond = [wide[c].eqNullSafe(ends[c]) for c in by] + [wide["_key"] == ends["_key"]]
-        joined = wide.join(ends, cond, "inner").drop(*[ends[c] for c in by]).drop(ends["_key"])
-    else:
-        joined = wide.join(ends, ["_key"], "inner")
 
     end = F.col("_end")
     ws_c = _window_start(end)

@@ -96,8 +96,10 @@ def weekly_account_report(spark: SparkSession, base_dir: str, as_of: dt.date = D
                         .agg(F.sum("amount").alias("amount"), F.min(ledger_date_key()).alias("_lo"),
                              F.max(ledger_date_key()).alias("_hi")))
     items = ["period_value", "year_to_date", "previous_year"]
-    out = daily_period_items(daily, ["account_sk"], items, bounded_calendar_months(spark, base_dir, daily), as_of,
-                             grain="week")
+    # The calendar months feed several branches of the plan; stored once, the
+    # budget's date keys are read once.
+    months = materialize(bounded_calendar_months(spark, base_dir, daily))
+    out = daily_period_items(daily, ["account_sk"], items, months, as_of, grain="week")
     return (out.filter(F.col("period_value").isNotNull() | F.col("year_to_date").isNotNull()
                        | F.col("previous_year").isNotNull())
             .select("account_sk", F.col("period_start").alias("week_start"), F.col("period_end").alias("week_end"),
