@@ -32,8 +32,11 @@ def cost_by_property(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_for_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Actuals of postings that cite an order's case number, per order status and in total."""
-    p = read_postings(spark, base_dir, extra=["voucher_text"])
+    """Actuals of postings that cite an order's case number, per order status and in total.
+
+    Postings without a posting date are left out, as in every dated report.
+    """
+    p = read_postings(spark, base_dir, extra=["voucher_text"]).filter(F.col("month").isNotNull())
     orders = read_table(spark, base_dir, "order_cases").select("case_no", "status")
     return J.ledger_for_orders(p, orders).select("status", "value", "postings")
 
@@ -77,7 +80,7 @@ GROUP BY cur.property_no, p.year
 
 LEDGER_FOR_ORDERS_SQL = """
 WITH p AS (SELECT lower(voucher_text) AS k, CAST(actual AS DECIMAL(18,2)) AS amount
-           FROM ledger_postings WHERE posting_ts IS NOT NULL OR posting_ts IS NULL),
+           FROM ledger_postings WHERE posting_ts IS NOT NULL),
 o AS (SELECT DISTINCT lower(case_no) AS k, status FROM order_cases),
 per_status AS (SELECT o.status, CAST(SUM(p.amount) AS DECIMAL(28,2)) AS value, count(*) AS postings
                FROM p JOIN o ON o.k = p.k GROUP BY o.status),
