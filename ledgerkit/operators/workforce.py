@@ -85,6 +85,14 @@ def clip_to_month(start: Column, end: Column, month: Column) -> tuple[Column, Co
     return period_start, period_end
 
 
+def employment_months(hire_date: Column, leave_date: Column, start: dt.date, as_of: dt.date) -> Column:
+    """Spine months an employment can contribute to: from its hire month (or the spine's start when the
+    hire date is unknown) through its leave month (open: the report month)."""
+    first = F.greatest(F.trunc(F.coalesce(hire_date, F.lit(start)), "month"), F.lit(start.replace(day=1)))
+    last = F.least(F.trunc(_open(leave_date), "month"), F.lit(as_of.replace(day=1)))
+    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+
+
 def employee_month_periods(work_times: DataFrame, employments: DataFrame, start: dt.date = SPINE_START,
                            as_of: dt.date | None = None) -> DataFrame:
     """One contract period per employee and month.
@@ -92,20 +100,27 @@ def employee_month_periods(work_times: DataFrame, employments: DataFrame, start:
     Work time is intersected with employment, clipped to the month, empty or
     one-day-or-less periods (start not before end) dropped, and what remains
     collapsed per employee and month: earliest start, latest end, highest
-    non-null rate. Repeated source rows cannot change min/max, so each side
-    is deduplicated before the pairing; that keeps a heavily repeated
-    employee from multiplying pairs.
+    non-null rate.
+
+    A pair yields a period in month M only when both its working time and
+    its employment overlap M, so both sides are first expanded to the months
+    they can reach and paired on (employee, month): pairs never cross
+    months, and an employee with very many rows is spread over its months
+    instead of meeting all of its rows in one task. Repeated source rows
+    cannot change min/max, so each side is deduplicated first.
     """
     if as_of is None:
         raise ValueError("as_of is required")
-    w = work_times.select("employee_no", "work_from", "work_to", "employment_rate").distinct()
-    e = employments.select("employee_no", "hire_date", "leave_date").distinct()
-    pairs = w.join(e, "employee_no", "inner")
+    w = (work_times.select("employee_no", "work_from", "work_to", "employment_rate").distinct()
+         .select("*", F.explode(months_covered(F.col("work_from"), F.col("work_to"), start, as_of)).alias("month")))
+    e = (employments.select("employee_no", "hire_date", "leave_date").distinct()
+         .select("*", F.explode(employment_months(F.col("hire_date"), F.col("leave_date"), start, as_of))
+                 .alias("month")))
+    pairs = w.join(e, ["employee_no", "month"], "inner")
     expanded = pairs.select(
-        "employee_no", "employment_rate",
+        "employee_no", "employment_rate", "month",
         contract_start(F.col("work_from"), F.col("hire_date")).alias("_start"),
         contract_end(F.col("work_to"), F.col("leave_date")).alias("_end"),
-        F.explode(months_covered(F.col("work_from"), F.col("work_to"), start, as_of)).alias("month"),
     )
     period_start, period_end = clip_to_month(F.col("_start"), F.col("_end"), F.col("month"))
     clipped = (expanded.select("employee_no", "month", "employment_rate",
@@ -136,6 +151,7 @@ def fte_with_contract_periods(fte_facts: DataFrame, periods: DataFrame) -> DataF
 
 __all__ = [
     "FTE_COLUMNS", "SPINE_START", "clip_to_month", "contract_end", "contract_start", "employee_month_periods",
+    "employment_months",
     "expand_to_months", "fte_with_contract_periods", "intersect_intervals", "join_employment",
     "months_covered",
 ]
