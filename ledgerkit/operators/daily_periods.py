@@ -34,6 +34,22 @@ DAILY_GRAINS = ("day", "week")
 # Boundary dates looked up per output period; a range [a, b] is C(b) - C(a - 1).
 _LOOKUPS = ("E", "S1", "FOM1", "JAN1", "PM_A", "PM_B", "PY_A", "PY_B", "PYTD_A", "WS1", "WSEND", "MC_LO", "MC_HI")
 
+# The boundary dates each item reads; only those of the requested items are looked up.
+_ITEM_LOOKUPS: dict[str, tuple[str, ...]] = {
+    "period_value": ("S1", "E"),
+    "month_to_date": ("FOM1", "E"),
+    "year_to_date": ("JAN1", "E"),
+    "previous_month": ("PM_A", "PM_B"),
+    "previous_year": ("PY_A", "PY_B"),
+    "yoy_difference": ("S1", "E", "PY_A", "PY_B"),
+    "yoy_percent": ("S1", "E", "PY_A", "PY_B"),
+    "previous_year_to_date": ("PYTD_A", "PY_B"),
+    "ytd_yoy_percent": ("JAN1", "E", "PYTD_A", "PY_B"),
+    "rolling_12_daily_average": ("WS1", "E"),
+    "ltm_total": ("WS1", "E"),
+    "ltm_average": ("WS1", "E", "WSEND", "FOM1", "MC_LO", "MC_HI"),
+}
+
 
 def _shift_end(end: Column, months: int) -> Column:
     """``end`` shifted by ``months``; a month's last day stays a month's last day."""
@@ -76,12 +92,16 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
     # Calendar bounds ride on each day through an equi-join on its month;
     # days outside the calendar drop out.
     daily = daily.join(cal, F.trunc("_d", "month") == cal["_m"], "inner").drop("_m")
+    tags = [t for t in _LOOKUPS if any(t in _ITEM_LOOKUPS[i] for i in items)]
+    # Month flags (first posting day of a month) only feed the average over months.
+    with_flags = "ltm_average" in items
     in_month = Window.partitionBy(*by, F.trunc("_d", "month"))
     for i in range(len(values)):
         present = F.col(f"_v{i}").isNotNull()
-        first_day = F.min(F.when(present, F.col("_d"))).over(in_month)
-        daily = (daily.withColumn(f"_k{i}", present.cast("int"))
-                 .withColumn(f"_f{i}", (present & (F.col("_d") == first_day)).cast("int")))
+        daily = daily.withColumn(f"_k{i}", present.cast("int"))
+        if with_flags:
+            first_day = F.min(F.when(present, F.col("_d"))).over(in_month)
+            daily = daily.withColumn(f"_f{i}", (present & (F.col("_d") == first_day)).cast("int"))
 
     # Output periods per group: every calendar day or week.
     span = daily.groupBy(*by).agg(F.min("_first").alias("_cs"), F.last_day(F.max("_last")).alias("_ce"))
@@ -115,11 +135,11 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
     }
     lookups = periods.select(
         *by, S.alias("_key"), E.alias("_end"),
-        F.explode(F.array(*[F.struct(F.lit(t).alias("_tag"), c.alias("_d")) for t, c in bounds.items()]))
+        F.explode(F.array(*[F.struct(F.lit(t).alias("_tag"), bounds[t].alias("_d")) for t in tags]))
         .alias("_l")).select(*by, "_key", "_end", "_l._tag", "_l._d")
 
     n = len(values)
-    kinds = [f"_{kind}{i}" for i in range(n) for kind in ("v", "k", "f")]
+    kinds = [f"_{kind}{i}" for i in range(n) for kind in (("v", "k", "f") if with_flags else ("v", "k"))]
     day_rows = daily.select(*by, "_d", *kinds, F.lit(0).alias("_is_lookup"),
                             F.lit(None).cast("date").alias("_key"), F.lit(None).cast("date").alias("_end"),
                             F.lit(None).cast("string").alias("_tag"))
@@ -132,7 +152,7 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
               .filter(F.col("_is_lookup") == 1))
     # Each period's lookups come back together; its end date rides along.
     joined = looked.groupBy(*by, "_key", "_end").agg(
-        *[F.max(F.when(F.col("_tag") == t, F.col(c))).alias(f"{c}_{t}") for t in _LOOKUPS for c in kinds])
+        *[F.max(F.when(F.col("_tag") == t, F.col(c))).alias(f"{c}_{t}") for t in tags for c in kinds])
 
     end = F.col("_end")
     ws_c = _window_start(end)
