@@ -251,3 +251,17 @@ def test_terms_that_override_a_group_key_repeat_per_member(spark):
     # 1030 - 40 - 30 - 200 for the activity with regular postings of its own.
     assert lines[("2000", "investments")] == Decimal("760.00")
     assert lines[("7510", "investment_vat")] == Decimal("25.00")
+
+
+def test_conform_schema_keeps_rows_and_nulls_what_does_not_convert(spark):
+    from ledgerkit.sources.conform import conform_schema
+    # Made-up extract rows with values that do not convert.
+    df = spark.createDataFrame([("12", "2.5", "x"), ("abc", None, "y"), (" 7 ", "1e400", None)],
+                               "key string, amount string, text string")
+    out = conform_schema(df, {"key": "bigint", "amount": "decimal(18,2)", "missing": "date", "text": "string"})
+    assert out.columns == ["key", "amount", "missing", "text"]
+    rows = [tuple(r) for r in out.collect()]
+    assert len(rows) == 3
+    assert rows[0] == (12, Decimal("2.50"), None, "x")
+    assert rows[1][:3] == (None, None, None)
+    assert rows[2][1] is None and rows[2][2] is None
