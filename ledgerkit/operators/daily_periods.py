@@ -65,7 +65,7 @@ def _window_start(end: Column) -> Column:
 
 def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[str], calendar_months: DataFrame,
                        as_of: dt.date, grain: str = "day", date_col: str = "posting_date",
-                       values: Sequence[str] = ("amount",)) -> DataFrame:
+                       values: Sequence[str] = ("amount",), horizon_months: int | None = None) -> DataFrame:
     """All requested ``items`` per group and day or ISO week (Monday to Sunday).
 
     ``postings`` carries ``by``, the posting date and the ``values``
@@ -75,7 +75,10 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
     Weeks at the calendar's edges are clipped to it. Returns ``by +
     [period_start, period_end] + item columns`` (named as in
     ``ledgerkit.operators.periods.item_column``); a row per group with
-    postings and calendar period.
+    postings and calendar period. With ``horizon_months`` (at least 24
+    covers every item's look-back) periods that end before a group's first
+    posting or start more than that many months after its last are not
+    generated: every item is blank there.
     """
     if grain not in DAILY_GRAINS:
         raise ValueError(f"grain must be one of {DAILY_GRAINS}, not {grain!r}")
@@ -104,14 +107,27 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
             daily = daily.withColumn(f"_f{i}", (present & (F.col("_d") == first_day)).cast("int"))
 
     # Output periods per group: every calendar day or week.
-    span = daily.groupBy(*by).agg(F.min("_first").alias("_cs"), F.last_day(F.max("_last")).alias("_ce"))
+    any_value = None
+    for i in range(len(values)):
+        present = F.col(f"_v{i}").isNotNull()
+        any_value = present if any_value is None else any_value | present
+    span = daily.groupBy(*by).agg(F.min("_first").alias("_cs"), F.last_day(F.max("_last")).alias("_ce"),
+                                  F.min(F.when(any_value, F.col("_d"))).alias("_fd"),
+                                  F.max(F.when(any_value, F.col("_d"))).alias("_ld"))
+    gen_start, gen_end = F.col("_cs"), F.col("_ce")
+    if horizon_months is not None:
+        gen_start = F.greatest(gen_start, F.coalesce(F.col("_fd"), F.col("_ce")))
+        gen_end = F.least(gen_end, F.coalesce(F.add_months(F.col("_ld"), horizon_months), F.col("_cs")))
+    span = span.withColumn("_gs", gen_start).withColumn("_ge", gen_end)
     if grain == "day":
-        periods = span.select(*by, F.explode(F.sequence("_cs", "_ce")).alias("_S"))
+        periods = span.select(*by, F.explode(F.when(F.col("_gs") <= F.col("_ge"), F.sequence("_gs", "_ge")))
+                              .alias("_S"))
         periods = periods.withColumn("_E", F.col("_S"))
     else:
-        monday = F.date_sub("_cs", (((F.dayofweek("_cs") + 5) % 7)).cast("int"))
+        monday = F.date_sub("_gs", (((F.dayofweek("_gs") + 5) % 7)).cast("int"))
         periods = span.select(*by, "_cs", "_ce",
-                              F.explode(F.sequence(monday, "_ce", F.expr("INTERVAL 7 DAY"))).alias("_mon"))
+                              F.explode(F.when(monday <= F.col("_ge"),
+                                               F.sequence(monday, "_ge", F.expr("INTERVAL 7 DAY")))).alias("_mon"))
         periods = periods.select(*by, F.greatest("_mon", "_cs").alias("_S"),
                                  F.least(F.date_add("_mon", 6), "_ce").alias("_E"))
     S, E = F.col("_S"), F.col("_E")

@@ -99,7 +99,8 @@ def weekly_account_report(spark: SparkSession, base_dir: str, as_of: dt.date = D
     # The calendar months feed several branches of the plan; stored once, the
     # budget's date keys are read once.
     months = materialize(bounded_calendar_months(spark, base_dir, daily))
-    out = daily_period_items(daily, ["account_sk"], items, months, as_of, grain="week")
+    # A week more than two years after an account's last posting has no value, year to date or prior year.
+    out = daily_period_items(daily, ["account_sk"], items, months, as_of, grain="week", horizon_months=24)
     return (out.filter(F.col("period_value").isNotNull() | F.col("year_to_date").isNotNull()
                        | F.col("previous_year").isNotNull())
             .select("account_sk", F.col("period_start").alias("week_start"), F.col("period_end").alias("week_end"),
