@@ -245,7 +245,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     roots = scratch.save(connected_components(_links(docs, named, scratch, width, percent, words), scratch))
     labelled = named.where("node is not null").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("label"))
-    first = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that the join below reads both sides by a plain shuffle, which adaptive execution can split.
+    first = scratch.save(labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")))
     alone = sketches.where("doc_id is null or node is null").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (labelled.join(first, "label").select("doc_id", "n_shingles", "component_id").union(alone)
