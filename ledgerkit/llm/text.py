@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Lower-cases A-Z and turns every ASCII byte that is neither letter nor digit into a blank.
 _ALNUM = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
@@ -85,3 +86,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def parts(column: pa.ListArray) -> list[pa.Array]:
+    """Elements of each list of a column; an empty array for a null."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()]) if len(column) else [0]
+    values = column.flatten()
+    return [values.slice(a, b - a) for a, b in zip(ends[:-1], ends[1:])]
