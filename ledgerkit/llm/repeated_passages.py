@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.scratch import Scratch
-from ledgerkit.llm.text import mix, slices
+from ledgerkit.llm.text import mix, parts, slices
 
 #: Window starts handled at once, which bounds the memory that a very long text takes.
 PIECE = 1 << 19
@@ -213,17 +213,14 @@ def _cut(length: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             out = {"n_removed": [], "spans": [], "kept_sha256": [], "kept_text": []}
-            for text, runs, singles in zip(batch.column("text"), batch.column("runs").to_pylist(),
-                                           batch.column("singles").to_pylist()):
+            for text, runs, singles in zip(batch.column("text"), parts(batch.column("runs")),
+                                           parts(batch.column("singles"))):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int32)
-                for start, stop in [(x["start"], x["start"] + x["windows"]) for x in runs or []]:
+                # Neither anchors nor single windows share a start, so each place is named once.
+                for start, windows in ((runs.field(0).to_numpy(), runs.field(1).to_numpy()), (singles.to_numpy(), 1)):
                     change[start] += 1
-                    change[stop + length - 1] -= 1
-                for starts in singles or []:
-                    starts = np.array(starts)
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + length, -1)
+                    change[start + windows + length - 1] -= 1
                 covered = np.cumsum(change[:-1]) > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
                 kept = data[~covered].tobytes()
@@ -251,7 +248,7 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark)
     docs = docs.select(text_key(), F.col("text").cast("binary").alias("text"))
-    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     found = scratch.save(docs.mapInArrow(_anchor_rows(length, head),
                                          "text_key long, head long, around long, start int, windows int"))
@@ -261,7 +258,7 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     # One row for each distinct surroundings; ``known``: they occur again, so all their windows repeat.
     kinds = scratch.save(found_again.groupBy("head", "around").agg(
         F.min(F.struct("text_key", "start", "windows")).alias("first"), (F.count("*") > 1).alias("known")))
-    several = kinds.groupBy("head").count().where("count > 1").select("head")
+    several = scratch.save(kinds.groupBy("head").count().where("count > 1").select("head"))
     edges = (kinds.join(several, "head").select("first.*", "known").groupBy("text_key")
              .agg(F.collect_list(F.struct("start", "windows", "known")).alias("edges")))
     runs = (found_again.join(kinds.where("known").select("head", "around"), ["head", "around"])
@@ -274,13 +271,13 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
                 .mapInArrow(_suffixes(length, buckets), "bucket int, entries binary, texts binary"))
     singles = (suffixes.repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(_repeated, "text_key long, starts array<int>")
-               .groupBy("text_key").agg(F.collect_list("starts").alias("singles")))
+               .groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("singles")))
     result = scratch.save(
         texts.join(runs, "text_key", "left").join(singles, "text_key", "left")
         .where("runs is not null or singles is not null").select("text_key", "text", "runs", "singles")
         .mapInArrow(_cut(length), "text_key long, n_removed long, spans array<array<long>>, kept_sha256 string, "
                                   "kept_text string"))
-    scratch.drop(found_again, kinds, wanted, texts)
+    scratch.drop(found_again, kinds, several, wanted, texts)
     return result
 
 
