@@ -187,26 +187,58 @@ class SuffixLevels:
             self.levels.append(level)
 
 
-def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by key range; the levels of one range are in memory at a time."""
-    wide = np.dtype([("print", "<u8"), ("text", "<i8"), ("start", "<i4")])
-    current, levels = None, SuffixLevels()
+#: A window that repeats: its text and its start.
+PLACE = np.dtype([("text", "<i8"), ("start", "<i4")])
+
+
+def _repeated(groups: int) -> Callable:
+    """Rows come sorted by key range, and the levels of one range are in memory at a time.
+
+    What a task finds leaves it packed, one row for each group of texts.
+    """
+    wide = np.dtype([("print", "<u8"), *PLACE.descr])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, levels, places = None, SuffixLevels(), [np.empty(0, PLACE)]
+        for batch in batches:
+            for bucket, entries, texts in zip(*(batch.column(x).to_pylist() for x in ("bucket", "entries", "texts"))):
+                if bucket != current:
+                    current, levels = bucket, SuffixLevels()
+                packed = np.frombuffer(entries, ENTRY)
+                own = np.empty(len(packed), wide)
+                own["print"], own["start"] = packed["print"], packed["start"]
+                own["text"] = np.frombuffer(texts, np.int64)[packed["text"]]
+                found = levels.add(own)
+                part = np.empty(len(found), PLACE)
+                part["text"], part["start"] = found["text"], found["start"]
+                places.append(part)
+        found = np.concatenate(places)
+        group = found["text"] % groups
+        order = np.argsort(group, kind="stable")
+        found, group = found[order], group[order]
+        cuts = np.flatnonzero(np.concatenate([group[:1] >= 0, group[1:] != group[:-1]]))
+        rows = [x.tobytes() for x in np.split(found, cuts[1:])] if len(cuts) else []
+        yield pa.record_batch({"part": pa.array(group[cuts].astype(np.int32)), "places": pa.array(rows, pa.binary())})
+    return run
+
+
+def _by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by group of texts; returns the repeating starts of each text."""
+    def gathered(rows: list[bytes]) -> pa.RecordBatch:
+        found = np.sort(np.frombuffer(b"".join(rows), PLACE), order="text")
+        cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(found)), bool), found["text"][1:] != found["text"][:-1]]))
+        starts = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(found)), pa.int32()),
+                                          pa.array(np.ascontiguousarray(found["start"])))
+        return pa.record_batch({"text_key": np.ascontiguousarray(found["text"][cuts]), "singles": starts})
+
+    current, rows = None, []
     for batch in batches:
-        for bucket, entries, texts in zip(*(batch.column(x).to_pylist() for x in ("bucket", "entries", "texts"))):
-            if bucket != current:
-                current, levels = bucket, SuffixLevels()
-            packed = np.frombuffer(entries, ENTRY)
-            own = np.empty(len(packed), wide)
-            own["print"], own["start"] = packed["print"], packed["start"]
-            own["text"] = np.frombuffer(texts, np.int64)[packed["text"]]
-            found = levels.add(own)
-            if len(found):
-                order = np.argsort(found["text"], kind="stable")
-                found = found[order]
-                cuts = np.flatnonzero(np.concatenate([[True], found["text"][1:] != found["text"][:-1]]))
-                starts = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(found)), pa.int32()),
-                                                  pa.array(np.ascontiguousarray(found["start"])))
-                yield pa.record_batch({"text_key": np.ascontiguousarray(found["text"][cuts]), "starts": starts})
+        for part, places in zip(batch.column("part").to_pylist(), batch.column("places").to_pylist()):
+            if part != current:
+                yield gathered(rows)
+                current, rows = part, []
+            rows.append(places)
+    yield gathered(rows)
 
 
 def _cut(length: int) -> Callable:
@@ -270,8 +302,8 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     suffixes = (texts.join(edges, "text_key").select("text_key", "text", "edges")
                 .mapInArrow(_suffixes(length, buckets), "bucket int, entries binary, texts binary"))
     singles = (suffixes.repartition("bucket").sortWithinPartitions("bucket")
-               .mapInArrow(_repeated, "text_key long, starts array<int>")
-               .groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("singles")))
+               .mapInArrow(_repeated(buckets // 2), "part int, places binary")
+               .repartition("part").sortWithinPartitions("part").mapInArrow(_by_text, "text_key long, singles array<int>"))
     result = scratch.save(
         texts.join(runs, "text_key", "left").join(singles, "text_key", "left")
         .where("runs is not null or singles is not null").select("text_key", "text", "runs", "singles")
