@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.scratch import Scratch
-from ledgerkit.llm.text import alnum_words, slices
+from ledgerkit.llm.text import alnum_words, slices, texts_of
 
 #: Bytes of item texts that one pass over the documents searches for.
 PART_BYTES = 16 << 20
@@ -43,6 +43,14 @@ def _word_counts(vocabulary) -> Callable:
     return run
 
 
+def count_words(texts: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
+    """How often all texts together use each word of ``vocabulary``, which must fit a task."""
+    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = (texts.select("text").mapInArrow(_word_counts(known), "word binary, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")).collect())
+    return {bytes(r.word): r.n for r in counts}
+
+
 def rare_word_index(items: dict[str, list[tuple[bytes, ...]]], counts: dict[bytes, int]) -> tuple[dict, dict]:
     """Rarest word -> its (place in the window, window length) pairs, and window -> items."""
     places, owners = defaultdict(set), defaultdict(set)
@@ -92,9 +100,10 @@ def _search_part(index) -> Callable:
                 n_words.append(len(words))
                 spans.append(merged(spans_before + found))
                 items.append(sorted(own.union(items_before)))
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text"), pa.array(n_words, pa.int64()),
-                                   pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(items, pa.list_(pa.string()))],
-                                  ["doc_id", "text", "n_words", "spans", "items"])
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            columns |= {"n_words": pa.array(n_words, pa.int64()), "spans": pa.array(spans, pa.list_(pa.list_(pa.int32()))),
+                        "items": pa.array(items, pa.list_(pa.string()))}
+            yield pa.record_batch(columns)
     return run
 
 
@@ -107,31 +116,28 @@ def _parts(benchmark: DataFrame) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == k) for k in range(count)]
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, carry: bool = False) -> DataFrame:
     """Where documents contain windows of benchmark items.
 
     Returns one row per document: ``doc_id``, ``n_words``, ``spans`` (first
     and past-the-last word of each maximal run inside occurring windows) and
-    ``items`` (ids as sorted strings). An item shorter than ``width`` words is
+    ``items`` (ids as sorted strings); with ``carry`` also the input row as ``document``. An item shorter than ``width`` words is
     one window. Null or empty texts have no words and match nothing; rows of
     the benchmark without an id are left out, and those that share an id are
     one item.
     """
     context, scratch = docs.sparkSession.sparkContext, Scratch(docs.sparkSession)
-    result = docs.select("doc_id", F.col("text").cast("binary").alias("text"),
-                         F.array().cast("array<array<int>>").alias("spans"), F.array().cast("array<string>").alias("items"))
+    result = texts_of(docs, carry).select("*", F.lit(0).cast("long").alias("n_words"),
+                                          F.array().cast("array<array<int>>").alias("spans"),
+                                          F.array().cast("array<string>").alias("items"))
     texts = result.select("text")
     for number, part in enumerate(_parts(benchmark)):
         items: dict[str, list] = defaultdict(list)
         for row in part.toLocalIterator():
             items[row.item_id] += windows(alnum_words(bytes(row.text or b"")), width)
-        vocabulary = context.broadcast({w for own in items.values() for window in own for w in window})
-        counts = (texts.mapInArrow(_word_counts(vocabulary), "word binary, n long")
-                  .groupBy("word").agg(F.sum("n").alias("n")).collect())
-        index = rare_word_index(items, {bytes(r.word): r.n for r in counts})
+        index = rare_word_index(items, count_words(texts, {w for own in items.values() for x in own for w in x}))
         result = (scratch.save(result) if number else result).mapInArrow(
-            _search_part(context.broadcast(index)),
-            "doc_id long, text binary, n_words long, spans array<array<int>>, items array<string>")
+            _search_part(context.broadcast(index)), result.schema)
     return result.drop("text")
 
 

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ledgerkit.llm.learning import Adam, Sample, held_out, labelled_sample, sigmoid
-from ledgerkit.llm.text import slices
+from ledgerkit.llm.text import slices, texts_of
 
 #: Bytes of a passage.
 PASSAGE = 512
@@ -133,24 +134,25 @@ def _score(model: dict[str, np.ndarray]) -> Callable:
     return run
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, part: int = 0) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, parts: int = 5, part: int = 0, carry: bool = False) -> DataFrame:
     """Score every document's whole text for quality.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Documents in share
-    ``part`` of ``parts`` are never learnt from. Returns ``doc_id``, ``text``,
+    ``part`` of ``parts`` are never learnt from. Returns ``doc_id``,
     ``held_out``, ``score`` (0 to 1, higher is better), ``predicted`` and
-    ``telling_passage``, the number of the passage with the most attention. A
-    null or empty text is one empty passage. Without labels the scores say nothing.
+    ``telling_passage``, the number of the passage with the most attention; with
+    ``carry`` also the input row as ``document``. A null or empty text is one
+    empty passage. Without labels the scores say nothing.
     """
-    unseen = held_out(parts, part)
+    unseen, texts = held_out(parts, part), texts_of(docs, carry)
     model = fit(labelled_sample(docs, labels, "quality", unseen))
-    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _score(model), "doc_id long, text binary, score double, telling_passage int")
-    return scored.select("doc_id", F.col("text").cast("string").alias("text"), unseen.alias("held_out"), "score",
-                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "telling_passage")
+    schema = StructType([*texts.schema.fields, StructField("score", DoubleType()), StructField("telling_passage", IntegerType())])
+    return texts.mapInArrow(_score(model), schema).select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "telling_passage", *(["document"] if carry else []))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labels."""
     return quality_scores(spark.read.parquet(f"{base_dir}/documents.parquet"),
-                          spark.read.parquet(f"{base_dir}/labels.parquet")).drop("text")
+                          spark.read.parquet(f"{base_dir}/labels.parquet"))

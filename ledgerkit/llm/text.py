@@ -13,6 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Lower-cases A-Z and turns every ASCII byte that is neither letter nor digit into a blank.
 _ALNUM = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
@@ -93,3 +95,8 @@ def parts(column: pa.ListArray) -> list[pa.Array]:
     ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()]) if len(column) else [0]
     values = column.flatten()
     return [values.slice(a, b - a) for a, b in zip(ends[:-1], ends[1:])]
+
+
+def texts_of(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """``doc_id`` and the ``text``'s bytes; with ``carry`` also the whole row, as ``document``."""
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text"), *([F.struct("*").alias("document")] if carry else []))
