@@ -33,10 +33,10 @@ from ledgerkit.llm.text import mix, slices
 
 #: A run of blanks with the word after it, blanks at the end, or line ends.
 UNITS = re.compile(rb" *[^ \n]+| +|\n+")
-#: Prefixes whose probability is this far (in nats) below the text's are beyond double precision next to the others.
-NEGLIGIBLE = 37.0
+#: Prefixes less likely than this (in nats) have a chance below 1e-13 of being among the best, and aren't split off.
+NEGLIGIBLE = 30.0
 #: Distinct words whose lattices a task holds; it starts afresh beyond.
-WORDS = 100_000
+WORDS = 200_000
 #: Weight of writing a character as bytes because it has no piece of its own.
 AS_BYTES = 1e-6
 
@@ -94,7 +94,8 @@ class Lattices(dict):
         self.new: list[bytes] = []
         self.states = 1
         self.first = np.array([0, 0])
-        self.reach, self.log, self.target, self.piece = np.empty(0), np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32)
+        self.reach, self.log = np.empty(0, np.float32), np.empty(0)
+        self.target, self.piece = np.empty(0, np.int32), np.empty(0, np.int32)
 
     def __missing__(self, word: bytes) -> int:
         state = self[word] = self.states
@@ -161,7 +162,7 @@ class Lattices(dict):
         inside = running - np.repeat(np.concatenate([[0.0], running[last[:-1]]]), counts[used])
         inside[last] = 1.0
         base = len(self.first) - 1
-        self.reach = np.concatenate([self.reach, np.minimum(inside, 1.0)])
+        self.reach = np.concatenate([self.reach, np.minimum(inside, 1.0).astype(np.float32)])
         self.log = np.concatenate([self.log, np.log(np.maximum(chance, 1e-300))])
         self.target = np.concatenate([self.target, np.where(size == left, 0, at + size + base).astype(np.int32)])
         self.piece = np.concatenate([self.piece, piece])
@@ -176,12 +177,12 @@ def uniform(*parts: np.ndarray | int) -> np.ndarray:
     return ((value >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
 
 
-def walk(lattices: Lattices, start: np.ndarray, seeds: np.ndarray, places: np.ndarray, turn: int) -> tuple:
+def walk(lattices: Lattices, start: np.ndarray, seeds: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
     """Sample a path for every word from its start state; returns the edges in order and the number for each word."""
-    active, state, steps = np.flatnonzero(start), start[start > 0], []
-    counts = np.zeros(len(start), int)
+    active, steps = np.flatnonzero(start), []
+    state, counts = start[active], np.zeros(len(start), int)
     while len(active):
-        edge, chance = lattices.first[state], uniform(seeds[active], places[active], turn, len(steps))
+        edge, chance = lattices.first[state], uniform(seeds[active], turn * 65536 + len(steps))
         beyond = np.flatnonzero(chance > lattices.reach[edge])
         while len(beyond):
             edge[beyond] += 1
@@ -189,29 +190,36 @@ def walk(lattices: Lattices, start: np.ndarray, seeds: np.ndarray, places: np.nd
         steps.append((active, edge))
         counts[active] += 1
         state = lattices.target[edge]
-        active, state = active[state > 0], state[state > 0]
+        going = np.flatnonzero(state)
+        active, state = active[going], state[going]
     edges, offset = np.empty(counts.sum(), int), np.cumsum(counts) - counts
     for k, (words, edge) in enumerate(steps):
         edges[offset[words] + k] = edge
     return edges, counts
 
 
-def _branches(lattices: Lattices, path: np.ndarray, begin: int, log_before: float, noise: float, seed: np.ndarray,
-              turn: int) -> tuple[np.ndarray, ...]:
-    """Prefixes that leave ``path`` after ``begin`` edges or later: noisy score, place, edge and log-probability."""
-    logs = np.concatenate([[log_before], log_before + np.cumsum(lattices.log[path[begin : begin + 4096]])])[:-1]
-    near = int(np.searchsorted(-logs, NEGLIGIBLE))
-    taken = path[begin : begin + near]
-    state = np.searchsorted(lattices.first, taken, "right") - 1
-    counts = lattices.first[state + 1] - lattices.first[state]
-    owner = np.repeat(np.arange(len(taken)), counts)
-    edge = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + lattices.first[state][owner]
-    other = edge != taken[owner]
+def _branches(lattices: Lattices, edges: np.ndarray, logs: np.ndarray, texts: np.ndarray, places: np.ndarray,
+              noise: np.ndarray, keys: np.ndarray, turn: int, most: int) -> Iterator[tuple]:
+    """The ``most`` best prefixes of each text that leave its path: text, noisy score, place, edge and log-probability.
+
+    For every path edge: log-probability of the prefix before it, its text and its place in the path.
+    """
+    state = np.searchsorted(lattices.first, edges, "right") - 1
+    begin = lattices.first[state]
+    counts = lattices.first[state + 1] - begin
+    owner = np.repeat(np.arange(len(edges)), counts)
+    edge = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts - begin, counts)
+    other = edge != edges[owner]
     owner, edge = owner[other], edge[other]
-    log = logs[owner] + lattices.log[edge]
+    log, text = logs[owner] + lattices.log[edge], texts[owner]
     # Gumbel noise around the prefix's log-probability, conditioned to lie below the path it leaves.
-    score = log - np.log(np.exp(np.minimum(log - noise, 700)) - np.log(uniform(seed, owner + begin, edge - lattices.first[state][owner], turn)))
-    return score, owner + begin, edge, log
+    score = log - np.log(np.exp(np.minimum(log - noise[text], 700))
+                         - np.log(uniform(keys[text], places[owner], edge - begin[owner], turn)))
+    order = np.lexsort((-score, text))
+    new = np.flatnonzero(np.diff(text[order], prepend=-1))
+    rank = np.arange(len(order)) - np.repeat(new, np.diff(np.append(new, len(order))))
+    best = order[rank < most]
+    return zip(*(x.tolist() for x in (text[best], score[best], places[owner[best]], edge[best], log[best])))
 
 
 def sample_batch(lattices: Lattices, texts: list[bytes], keys: np.ndarray, k: int) -> list[list[tuple]]:
@@ -224,40 +232,48 @@ def sample_batch(lattices: Lattices, texts: list[bytes], keys: np.ndarray, k: in
     start = np.fromiter(map(lattices.__getitem__, chain.from_iterable(words)), int, sizes.sum())
     lattices.settle()
     owner, first = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
-    places, seeds = np.arange(len(start)) - first[owner], keys[owner]
+    seeds = mix(keys[owner] + (np.arange(len(start)) - first[owner]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     found: list[list] = [[] for _ in texts]
     open_prefixes: list[list] = [[] for _ in texts]
-    # What each text samples next: the path it leaves, where, by which edge, the prefix's log-probability and its noise.
-    root = -np.log(-np.log(uniform(keys, 0, 0, 1 << 20)))
-    chosen = {d: (np.empty(0, int), None, 0.0, root[d]) for d in range(len(texts)) if sizes[d]}
+    # What each text samples next: the prefix, its log-probability, and the noisy score of its best path.
+    prefixes = {d: np.empty(0, int) for d in np.flatnonzero(sizes).tolist()}
+    logs, noise = np.zeros(len(texts)), -np.log(-np.log(uniform(keys, 0, 0, 1 << 20)))
     for turn in range(k):
-        begin = start.copy() if turn == 0 else np.zeros(len(start), int)
-        for d, (prefix, edge, _, _) in chosen.items():
-            if edge is not None:
-                done = int(np.count_nonzero(lattices.target[prefix] == 0))  # words that the prefix completes
-                begin[first[d] + done] = lattices.target[edge]
-                begin[first[d] + done + 1 : first[d] + sizes[d]] = start[first[d] + done + 1 : first[d] + sizes[d]]
-        edges, counts = walk(lattices, begin, seeds, places, turn)
-        ends = np.concatenate([[0], np.cumsum(counts)])
+        begin = start if turn == 0 else np.zeros(len(start), int)
+        if turn:
+            for d, prefix in prefixes.items():
+                inside = lattices.target[prefix[-1]]
+                next_word = first[d] + int(np.count_nonzero(lattices.target[prefix] == 0))  # words that the prefix completes
+                begin[next_word : first[d] + sizes[d]] = start[next_word : first[d] + sizes[d]]
+                if inside:
+                    begin[next_word] = inside
+        edges, counts = walk(lattices, begin, seeds, turn)
+        ends = np.append(0, np.cumsum(counts))[np.append(first, len(start))]
+        steps, running = lattices.log[edges], np.append(0.0, np.cumsum(lattices.log[edges]))
+        text = np.repeat(np.arange(len(texts)), np.diff(ends))
+        before = (logs - running[ends[:-1]])[text] + running[:-1]
+        kept = np.array([len(prefixes.get(d, ())) for d in range(len(texts))])
+        near = np.flatnonzero(before > -NEGLIGIBLE)
+        place = near - (ends[:-1] - kept)[text[near]]
+        for d, prefix in prefixes.items():
+            rest = slice(ends[d], ends[d + 1])
+            path = edges[rest] if turn == 0 else np.concatenate([prefix, edges[rest]])
+            found[d].append((path, logs[d] + steps[rest].sum()))
+        for d, score, at, edge, log in _branches(lattices, edges[near], before[near], text[near], place, noise, keys, turn,
+                                                 k - turn):
+            open_prefixes[d].append((score, turn, at, edge, log))
         following = {}
-        for d, (prefix, edge, log, noise) in chosen.items():
-            rest = edges[ends[first[d]] : ends[first[d] + sizes[d]]]
-            path = rest if edge is None else np.concatenate([prefix, [edge], rest])
-            kept = len(path) - len(rest)
-            found[d].append((path, log + lattices.log[rest].sum(), noise))
-            scores, at, edge, logs = _branches(lattices, path, kept, log, noise, keys[d : d + 1], turn)
-            for i in np.argsort(-scores)[: k - turn]:
-                open_prefixes[d].append((scores[i], turn, at[i], edge[i], logs[i]))
-            open_prefixes[d].sort(key=lambda x: -x[0])
-            if open_prefixes[d] and turn + 1 < k:
-                score, source, place, edge, log = open_prefixes[d].pop(0)
-                following[d] = (found[d][source][0][:place], edge, log, score)
-        chosen = following
+        for d in prefixes if turn + 1 < k else ():
+            open_prefixes[d].sort(reverse=True)
+            if open_prefixes[d]:
+                noise[d], source, at, edge, logs[d] = open_prefixes[d].pop(0)
+                following[d] = np.append(found[d][source][0][:at], edge)
+        prefixes = following
     results = []
     for own, left in zip(found, open_prefixes):
-        limit = left[0][0] if left else -np.inf  # the best score that was not sampled
+        limit = max(left)[0] if left else -np.inf  # the best score that was not sampled
         results.append([(lattices.piece[path], log, float(np.log(-np.expm1(-np.exp(min(log - limit, 700.0)))))
-                         if log - limit > -30 else log - limit) for path, log, _ in own])
+                         if log - limit > -30 else log - limit) for path, log in own])
     return results
 
 
