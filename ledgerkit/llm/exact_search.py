@@ -26,30 +26,42 @@ BLOCK = 4096
 GROUPS = 64
 
 
-def best_by_threshold(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, ids: np.ndarray, k: int,
-                      skip: int = -1) -> list[int]:
-    """Rows of the ``k`` best inner products with ``query``, ties to smaller ids.
-
-    ``order`` sorts each column of ``vectors`` upwards; row ``skip`` takes no part.
-    """
-    count, dims = vectors.shape
-    columns = np.arange(dims)
-    depth, seen = 4 * k, np.zeros(count, bool)
-    while True:
-        depth = min(depth, count)
-        # A positive weight reads its list from the top, a negative one from the bottom.
-        near = np.where(query > 0, order[::-1][:depth], order[:depth])
-        seen[near.ravel()] = True
-        rows = np.flatnonzero(seen)
-        rows = rows[rows != skip]
-        scores = vectors[rows] @ query
-        best = np.lexsort((ids[rows], -scores))[:k]
-        if depth == count:
-            return rows[best].tolist()
-        bound = query @ vectors[near[-1], columns]
-        if len(best) == k and bound < scores[best[-1]]:
-            return rows[best].tolist()
-        depth *= 4
+class Lists:
+    """A block of vectors with one list per dimension, in order of value."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        self.vectors, self.ids = vectors, ids
+        self.up = np.argsort(vectors, axis=0, kind="stable")
+        #: Depths at which bounds are known, each four times the one before, and the values there from either end.
+        self.depths = np.unique(np.minimum(8 * 4 ** np.arange(16), len(vectors)))
+        self.low = np.take_along_axis(vectors, self.up[self.depths - 1], axis=0)
+        self.high = np.take_along_axis(vectors, self.up[-self.depths], axis=0)
+
+    def best(self, query: np.ndarray, k: int, skip: int, floor: float) -> list[tuple[int, float]]:
+        """Rows and scores of the ``k`` best inner products, ties to smaller ids; row ``skip`` takes no part.
+
+        Scores below ``floor``, which ``k`` vectors elsewhere reach, may be left out.
+        """
+        # What an unmet vector can score: a positive weight reads its list from the top, a negative one from the bottom.
+        bounds = self.high @ np.maximum(query, 0) + self.low @ np.minimum(query, 0)
+        for depth, bound in zip(self.depths.tolist(), bounds.tolist()):
+            last = depth == len(self.vectors)
+            if bound >= floor and not last:
+                continue  # this depth cannot be the last one
+            if last or depth * len(query) >= len(self.vectors):
+                rows = np.arange(len(self.vectors))  # the lists' heads may name every vector
+                scores = self.vectors @ query
+            else:
+                rows = np.unique(np.where(query > 0, self.up[-depth:], self.up[:depth]))
+                scores = self.vectors[rows] @ query
+            if skip >= 0:
+                others = rows != skip
+                rows, scores = rows[others], scores[others]
+            if len(scores) > k:
+                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                rows, scores = rows[near], scores[near]
+            return [(int(rows[i]), scores[i]) for i in np.lexsort((self.ids[rows], -scores))[:k]]
+        return []
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,22 +75,33 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search(k: int) -> Callable:
+    """Rows come sorted by query block; what a query has found in earlier blocks raises its floor in later ones."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, order = None, None
+        asked, floors, held, lists, where = None, {}, None, None, {}
         for batch in batches:
             for row in batch.to_pylist():
                 q_rows, q_ids, rows, ids = (np.frombuffer(row[c], np.int64) for c in ("q_rows", "q_ids", "rows", "ids"))
                 queries = np.frombuffer(row["q_vectors"], np.int64).reshape(row["q_size"], -1)
-                vectors = np.frombuffer(row["vectors"], np.int64).reshape(row["size"], -1)
-                # Whole numbers up to 2**53 are exact as doubles, which multiply much faster.
-                if float(np.abs(queries).max()) * float(np.abs(vectors).max()) * vectors.shape[1] < 2**53:
-                    queries, vectors = queries.astype(float), vectors.astype(float)
+                if row["q_rows"] != asked:
+                    asked, floors = row["q_rows"], {}
                 if row["rows"] != held:
-                    held, order = row["rows"], np.argsort(vectors, axis=0, kind="stable")
-                where, found = {r: i for i, r in enumerate(rows.tolist())}, []
+                    held, vectors = row["rows"], np.frombuffer(row["vectors"], np.int64).reshape(row["size"], -1)
+                    largest = float(np.abs(vectors).max())
+                    # Whole numbers up to 2**53 are exact as doubles, which multiply much faster.
+                    lists = Lists(vectors.astype(float) if largest**2 * vectors.shape[1] < 2**50 else vectors, ids)
+                    where = {r: i for i, r in enumerate(rows.tolist())}
+                if lists.vectors.dtype == float and float(np.abs(queries).max()) * largest * queries.shape[1] < 2**53:
+                    queries = queries.astype(float)
+                found = []
                 for query_row, query_id, query in zip(q_rows.tolist(), q_ids.tolist(), queries):
-                    for i in best_by_threshold(query, vectors, order, ids, k, where.get(query_row, -1)):
-                        found.append((query_row, query_id, int(ids[i]), int(vectors[i] @ query)))
+                    best = floors.setdefault(query_row, [])
+                    floor = best[-1] if len(best) == k else -np.inf
+                    for i, score in lists.best(query, k, where.get(query_row, -1), floor):
+                        if score >= floor:
+                            found.append((query_row, query_id, int(ids[i]), int(score)))
+                            best.append(score)
+                    best.sort(reverse=True)
+                    del best[k:]
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*found) if found else ((),) * 4)],
                                       ["query_row", "query_id", "vec_id", "score"])
     return run
@@ -101,7 +124,7 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5) -> Da
     blocks = packed[0].withColumn("part", F.pmod(F.xxhash64("rows"), F.lit(GROUPS)).cast("int"))
     queries = packed[1].select(*(F.col(c).alias(f"q_{c}") for c in ("rows", "ids", "size", "vectors")),
                                F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))).alias("part"))
-    found = blocks.join(queries, "part").drop("part").mapInArrow(
+    found = blocks.join(queries, "part").sortWithinPartitions("q_rows").drop("part").mapInArrow(
         _search(k), "query_row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
