@@ -36,7 +36,7 @@ UNITS = re.compile(rb" *[^ \n]+| +|\n+")
 #: Prefixes less likely than this (in nats) have a chance below 1e-13 of being among the best, and aren't split off.
 NEGLIGIBLE = 30.0
 #: Distinct words whose lattices a task holds; it starts afresh beyond.
-WORDS = 200_000
+WORDS = 400_000
 #: Weight of writing a character as bytes because it has no piece of its own.
 AS_BYTES = 1e-6
 
