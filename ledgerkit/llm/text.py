@@ -50,7 +50,7 @@ def word_hash(word: bytes) -> int:
 class WordHashes(dict):
     """Hash of each word, computed once; emptied when it has grown to ``limit`` words, so memory stays bounded."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 

@@ -131,7 +131,7 @@ def fit(sample: Sample, steps: int = 80, words_per_step: int = 400_000) -> dict:
 class Lifts(dict):
     """Odds given by each word's own features, computed once per word; emptied when it has grown to ``limit``."""
 
-    def __init__(self, fitted: dict, limit: int = 1_000_000):
+    def __init__(self, fitted: dict, limit: int = 200_000):
         super().__init__()
         self.names, self.weights, self.limit = fitted["names"], fitted["model"]["weights"], limit
         self.bias = float(fitted["model"]["bias"][0])
