@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.decontamination import count_words
-from ledgerkit.llm.text import alnum_words, slices
+from ledgerkit.llm.text import alnum_words, slices, texts_of
 
 
 class Template(NamedTuple):
@@ -110,7 +110,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     ``score``, the matching share of the best notice's wording (0 without any).
     A null or empty text has no words.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = texts_of(docs)
     vocabulary = {w for t in (*NAMES, *NOTICES) for w in alnum_words(f"{t.before} {t.key} {t.after}".encode())}
     index = index_templates(count_words(texts, vocabulary), docs.select("doc_id").count())
     return texts.mapInArrow(_scan(docs.sparkSession.sparkContext.broadcast(index)),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected_components
 from ledgerkit.llm.scratch import Scratch
-from ledgerkit.llm.text import WordHashes, blank_words, mix, shingle_set, slices
+from ledgerkit.llm.text import WordHashes, blank_words, mix, shingle_set, slices, texts_of
 
 #: 42 bands of 6 coordinates: a pair at similarity 0.8 shares no band with a probability of 3 in a million.
 BANDS, ROWS = 42, 6
@@ -238,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     """
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark)
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    docs = texts_of(docs)
     sketches = scratch.save(docs.mapInArrow(_sketches(width, words),
                                             "doc_id long, n_shingles long, node long, bands array<long>"))
     named = sketches.where("doc_id is not null")

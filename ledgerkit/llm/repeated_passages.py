@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.scratch import Scratch
-from ledgerkit.llm.text import mix, parts, slices
+from ledgerkit.llm.text import mix, parts, slices, texts_of
 
 #: Window starts handled at once, which bounds the memory that a very long text takes.
 PIECE = 1 << 19
@@ -279,7 +279,7 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     """
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark)
-    docs = docs.select(text_key(), F.col("text").cast("binary").alias("text"))
+    docs = texts_of(docs).select(text_key(), "text")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     found = scratch.save(docs.mapInArrow(_anchor_rows(length, head),

@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.repeated_passages import Fingerprints, powers
-from ledgerkit.llm.text import mix, slices
+from ledgerkit.llm.text import mix, slices, texts_of
 
 #: A run of blanks with the word after it, blanks at the end, or line ends.
 UNITS = re.compile(rb" *[^ \n]+| +|\n+")
 #: Prefixes less likely than this (in nats) have a chance below 1e-13 of being among the best, and aren't split off.
 NEGLIGIBLE = 30.0
 #: Distinct words whose lattices a task holds; it starts afresh beyond.
-WORDS = 400_000
+WORDS = 150_000
 #: Weight of writing a character as bytes because it has no piece of its own.
 AS_BYTES = 1e-6
 
@@ -310,8 +310,7 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: in
     result. A null or empty text has one segmentation without pieces.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", F.lit(seed)).alias("seed")
-                       ).mapInArrow(_encode(vocabulary, k), "doc_id long, sample int, pieces array<int>, "
+    return texts_of(docs).withColumn("seed", F.xxhash64("doc_id", F.lit(seed))).mapInArrow(_encode(vocabulary, k), "doc_id long, sample int, pieces array<int>, "
                                     "log_probability double, log_inclusion double, decodes boolean")
 
 

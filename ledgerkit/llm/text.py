@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: Lower-cases A-Z and turns every ASCII byte that is neither letter nor digit into a blank.
 _ALNUM = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 #: Odd multipliers that mix 64-bit hashes (the constants of the splitmix64 finalizer).
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -98,5 +100,12 @@ def parts(column: pa.ListArray) -> list[pa.Array]:
 
 
 def texts_of(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """``doc_id`` and the ``text``'s bytes; with ``carry`` also the whole row, as ``document``."""
+    """``doc_id`` and the ``text``'s bytes; with ``carry`` also the whole row, as ``document``.
+
+    Texts are longer than the rows that Spark's default number per Arrow batch is meant for, so a session that has
+    not chosen one gets smaller batches.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_SETTING) == "10000":
+        conf.set(BATCH_SETTING, "1000")
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), *([F.struct("*").alias("document")] if carry else []))

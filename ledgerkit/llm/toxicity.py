@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.learning import Adam, Sample, fit_logistic, held_out, labelled_sample, sigmoid
-from ledgerkit.llm.text import alnum_words, slices
+from ledgerkit.llm.text import alnum_words, slices, texts_of
 
 #: Lengths in bytes of the word beginnings that are features.
 BEGINNINGS = (4, 5, 6, 7)
@@ -190,7 +190,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 4, part: in
     """
     unseen = held_out(parts, part)
     fitted = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "toxic", unseen)))
-    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+    scored = texts_of(docs).mapInArrow(
         _score(fitted), "doc_id long, score double, toxic_words array<long>")
     return scored.select("doc_id", unseen.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "toxic_words")
