@@ -14,7 +14,6 @@ Layout:
 * ``operators`` -- DataFrame-to-DataFrame building blocks.
 * ``plans``     -- the report jobs, each a function of a session and the
   folder that holds the source tables.
-* ``streaming`` -- documents why there are no streaming jobs.
 """
 
 __all__ = ["sources", "functions", "operators", "plans"]

@@ -23,7 +23,7 @@ from ledgerkit.operators.calendar import calendar_months as months_between_bound
 from ledgerkit.operators.dimensions import checked_broadcasts
 
 from ledgerkit.operators.daily_periods import DAILY_GRAINS, daily_period_items
-from ledgerkit.operators.periods import RATIO_ITEMS, item_column, monthly_totals, period_items
+from ledgerkit.operators.periods import item_column, monthly_totals, period_items
 from ledgerkit.operators.presentation import scale_exempt, sign_exempt
 from ledgerkit.operators.segments import Segment
 
@@ -107,7 +107,7 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
     long = result.select(*by, "month", F.inline(F.array(*entries)))
     measure, value = F.col("measure"), F.col("value")
     if scale != 1:
-        ratio = F.col("item").isin(list(RATIO_ITEMS))
+        ratio = F.col("item").isin("yoy_percent", "ytd_yoy_percent")
         value = F.when(scale_exempt(measure) | ratio, value).otherwise(value / F.lit(scale))
     if positive:
         value = F.when(sign_exempt(measure), value).otherwise(F.abs(value))

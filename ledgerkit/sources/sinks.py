@@ -29,6 +29,8 @@ def table_location(spark: SparkSession, name: str) -> str:
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing the previous copy."""
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    # The whole copy is replaced, also where the session overwrites single partitions by default.
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -44,5 +46,5 @@ def refresh_snapshot(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     spark = df.sparkSession
     path = table_location(spark, name)
     replace_table(df, path, partition_by)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(*(columns or df.columns))
