@@ -95,20 +95,34 @@ def anchors(text: np.ndarray, length: int, head: int, tables: tuple) -> Iterator
 
 
 def _anchor_rows(length: int, head: int) -> Callable:
+    """Anchors of every text; those of one text with the same surroundings share a row.
+
+    ``start`` is the first place of a row, ``more`` holds the others (null: none) and ``places`` counts them all, so a
+    text that goes on repeating itself has few rows.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = powers(PIECE + length)
         for batch in slices(batches, "text", 2 << 20):
-            found, owners = [], []
-            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
+            keys, found, owners = batch.column("text_key").to_numpy(), [], []
+            for number, text in enumerate(batch.column("text")):
                 if text.is_valid and len(text.as_buffer()) >= length:
                     for part in anchors(np.frombuffer(text.as_buffer(), np.uint8), length, head, tables):
                         found.append(part)
-                        owners.append(np.full(len(part[0]), key, np.int64))
+                        owners.append(np.full(len(part[0]), number))
             if found:
                 heads, around, start, windows = map(np.concatenate, zip(*found))
-                yield pa.record_batch({"text_key": np.concatenate(owners), "head": heads.view(np.int64),
-                                       "around": around.view(np.int64), "start": start.astype(np.int32),
-                                       "windows": windows.astype(np.int32)})
+                owner = np.concatenate(owners)
+                order = np.lexsort((start, around, owner))
+                heads, around, start, windows, owner = (x[order] for x in (heads, around, start, windows, owner))
+                new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (around[1:] != around[:-1])])
+                first = np.flatnonzero(new)
+                places = np.diff(np.append(first, len(start)))
+                others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(places - 1)), pa.int32()),
+                                                  pa.array(start[~new].astype(np.int32)), mask=pa.array(places == 1))
+                yield pa.record_batch({"text_key": keys[owner[first]], "head": heads[first].view(np.int64),
+                                       "around": around[first].view(np.int64), "start": start[first].astype(np.int32),
+                                       "windows": windows[first].astype(np.int32), "places": places.astype(np.int32),
+                                       "more": others})
     return run
 
 
@@ -283,19 +297,22 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     found = scratch.save(docs.mapInArrow(_anchor_rows(length, head),
-                                         "text_key long, head long, around long, start int, windows int"))
-    heads = scratch.save(found.groupBy("head").count().where("count > 1").select("head"))
+                                         "text_key long, head long, around long, start int, windows int, places int, "
+                                         "more array<int>"))
+    heads = scratch.save(found.groupBy("head").agg(F.sum("places").alias("places")).where("places > 1").select("head"))
     found_again = scratch.save(found.join(heads, "head"))
     scratch.drop(found, heads)
     # One row for each distinct surroundings; ``known``: they occur again, so all their windows repeat.
     kinds = scratch.save(found_again.groupBy("head", "around").agg(
-        F.min(F.struct("text_key", "start", "windows")).alias("first"), (F.count("*") > 1).alias("known")))
+        F.min(F.struct("text_key", "start", "windows")).alias("first"), (F.sum("places") > 1).alias("known")))
     several = scratch.save(kinds.groupBy("head").count().where("count > 1").select("head"))
     edges = (kinds.join(several, "head").select("first.*", "known").groupBy("text_key")
              .agg(F.collect_list(F.struct("start", "windows", "known")).alias("edges")))
     runs = (found_again.join(kinds.where("known").select("head", "around"), ["head", "around"])
-            .select("text_key", "start", "windows").distinct().groupBy("text_key")
-            .agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+            .select("text_key", "windows", F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<int>")))
+                    .alias("starts")).distinct()
+            .select("text_key", F.transform("starts", lambda s: F.struct(s.alias("start"), "windows")).alias("runs"))
+            .groupBy("text_key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
     wanted = scratch.save(found_again.select("text_key").distinct())
     texts = scratch.save(docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key"))
