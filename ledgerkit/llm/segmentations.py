@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,16 @@ UNITS = re.compile(rb" *[^ \n]+| +|\n+")
 #: Prefixes less likely than this (in nats) have a chance below 1e-13 of being among the best, and aren't split off.
 NEGLIGIBLE = 30.0
 #: Distinct words whose lattices a task holds; it starts afresh beyond.
-WORDS = 150_000
+WORDS = 250_000
 #: Weight of writing a character as bytes because it has no piece of its own.
 AS_BYTES = 1e-6
 
 
+def size_bit(size: int) -> np.uint64:
+    """The bit that stands for a piece's length; pieces of 63 bytes or more share one."""
+    return np.uint64(1 << min(size, 63))
+
+
 class Vocabulary:
     """Pieces of a SentencePiece model: weights, meaning, and a hash table to find them in texts."""
 
@@ -62,6 +68,7 @@ class Vocabulary:
         self.weights[found] = 1 / (np.arange(len(found)) + 3.0)
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.filter = np.zeros(1 << 20, bool)
+        self.openings = np.ones(1 << 16, np.uint64) * np.uint64(2)  # bit n: pieces of n bytes start with these two bytes
         tables = powers(max(map(len, self.meaning)) + 1)
         for size in sorted({len(self.meaning[i]) for i in found}):
             own = np.array([i for i in found if len(self.meaning[i]) == size], np.int32)
@@ -70,11 +77,18 @@ class Vocabulary:
             order = np.argsort(prints)
             self.by_length[size] = prints[order], own[order]
             self.filter[prints >> np.uint64(44)] = True
+            if size > 1:
+                self.openings[[self.meaning[i][0] << 8 | self.meaning[i][1] for i in own]] |= size_bit(size)
 
 
-def decode(ids: Iterable[int], meaning: list[bytes]) -> bytes:
-    """The text that pieces stand for; encoding put one blank in front."""
-    return b"".join(map(meaning.__getitem__, ids))[1:]
+def decode(pieces: pa.ListArray, meaning: pa.Array) -> list[bytes | None]:
+    """The text that each list of pieces stands for, without the blank that encoding put in front; null for a null."""
+    written = meaning.take(pieces.flatten())
+    places = np.frombuffer(written.buffers()[1], np.int32)[written.offset : written.offset + len(written) + 1]
+    data = memoryview(written.buffers()[2] or b"")
+    stops = np.cumsum([0, *pc.fill_null(pc.list_value_length(pieces), 0).to_pylist()])
+    ends = places[stops].tolist()
+    return [bytes(data[a + 1 : b]) if known else None for a, b, known in zip(ends, ends[1:], pieces.is_valid().to_pylist())]
 
 
 class Lattices(dict):
@@ -109,9 +123,10 @@ class Lattices(dict):
         lead = (data & 0xC0) != 0x80
         width = np.select([data < 0x80, data < 0xE0, data < 0xF0], [1, 2, 3], 4)
         alone = ~lead  # continuation bytes need no piece, unless their character has none
-        found = []
+        found, likely = [], known.openings[data.astype(np.uint16) << 8 | np.append(data[1:], 0)]
         for size, (values, ids) in sorted(known.by_length.items(), reverse=True):  # long pieces are the likeliest
-            at = np.flatnonzero(np.arange(len(data)) + size <= ends)
+            at = np.flatnonzero((likely & size_bit(size)) != 0)
+            at = at[at + size <= ends[at]]
             own = prints.of(at, at + size)
             maybe = np.flatnonzero(known.filter[own >> np.uint64(44)])
             at, own = at[maybe], own[maybe]
@@ -279,7 +294,7 @@ def sample_batch(lattices: Lattices, texts: list[bytes], keys: np.ndarray, k: in
 
 def _encode(vocabulary, k: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meaning = vocabulary.value.meaning
+        meaning = pa.array(vocabulary.value.meaning, pa.binary())
         lattices = Lattices(vocabulary.value)
         for batch in slices(batches, "text", 2 << 20):
             if len(lattices) > WORDS:
@@ -290,12 +305,13 @@ def _encode(vocabulary, k: int) -> Callable:
             rows = [(d, n, *x) for d, own in enumerate(sampled) for n, x in enumerate(own or [(np.empty(0, int), 0.0, 0.0)])]
             ids = np.concatenate([r[2] for r in rows]) if rows else np.empty(0)
             ends = np.cumsum([0] + [len(r[2]) for r in rows])
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())),
                 "sample": pa.array([r[1] for r in rows], pa.int32()),
-                "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))),
+                "pieces": pieces,
                 "log_probability": pa.array([float(r[3]) for r in rows]), "log_inclusion": pa.array([r[4] for r in rows]),
-                "decodes": pa.array([decode(r[2].tolist(), meaning) == texts[r[0]] for r in rows])})
+                "decodes": pa.array([text == texts[r[0]] for r, text in zip(rows, decode(pieces, meaning))])})
     return run
 
 
@@ -319,9 +335,9 @@ def decoded_texts(segmented: DataFrame, model_file: str) -> DataFrame:
     vocabulary = segmented.sparkSession.sparkContext.broadcast(Vocabulary(model_file).meaning)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meaning = pa.array(vocabulary.value, pa.binary())
         for batch in batches:
-            texts = [None if x is None else decode(x, vocabulary.value).decode("utf-8", "replace")
-                     for x in batch.column("pieces").to_pylist()]
+            texts = [None if x is None else x.decode("utf-8", "replace") for x in decode(batch.column("pieces"), meaning)]
             yield pa.record_batch({**{c: batch.column(c) for c in batch.schema.names}, "text": pa.array(texts, pa.string())})
 
     segmented = segmented.drop("text")
