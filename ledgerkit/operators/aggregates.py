@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.sources.conform import TOTAL, date_from_number_key, date_from_text_key, whole_to_long
@@ -65,33 +65,24 @@ def pnl_detail(postings: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("amount")))
 
 
-def pnl_statement(detail: DataFrame, layout: Sequence[tuple[int, str, int]]) -> DataFrame:
+def pnl_statement(detail: DataFrame, layout: DataFrame) -> DataFrame:
     """Ordered income statement per year.
 
-    ``layout`` is the statement's rows ``(row_index, pnl_descr,
-    is_subtotal)``; every year in ``detail`` gets all of them. A detail
+    ``layout`` has the statement's rows (``row_index``, ``pnl_descr``,
+    ``is_subtotal``); every year in ``detail`` gets all of them. A detail
     row's value is the sum of its postings (null if none); a subtotal row's
-    value is the running sum of the detail values
-    above it in that year, nulls as zero, null only when all are null. Each
-    year's detail values travel as one small map (at most one entry per
-    layout row), so no year x layout product is joined.
+    value is the running sum of the detail values above it in that year,
+    nulls as zero, null only when all are null. The distinct years reach the
+    layout as one array, so the result's own rows are the largest thing made.
     """
-    entry = F.when(F.col("row_index").isNotNull(), F.struct("row_index", "amount"))
-    per_year = (detail.groupBy("year")
-                .agg(F.map_from_entries(F.collect_list(entry)).alias("_m")))
-    rows = F.array(*[F.struct(F.lit(r).cast("bigint").alias("row_index"), F.lit(d).alias("pnl_descr"),
-                              F.lit(s).cast("bigint").alias("is_subtotal")) for r, d, s in sorted(layout)])
-    grid = per_year.select("year", "_m", F.inline(rows))
-    detail_value = F.when(F.col("is_subtotal") != 1, F.try_element_at("_m", F.col("row_index")))
-    # Running sum over the detail rows above each subtotal: filter the map to
-    # smaller detail row indexes and add its values.
-    detail_rows = [r for r, _, s in layout if s != 1]
-    above = F.map_filter("_m", lambda k, v: (k < F.col("row_index")) & k.isin(detail_rows) & v.isNotNull())
-    values = F.map_values(above)
-    running = F.when(F.size(values) > 0,
-                     F.aggregate(values, F.lit(0).cast("decimal(38,2)"), lambda acc, x: acc + x))
-    value = F.when(F.col("is_subtotal") == 1, running).otherwise(detail_value)
-    return grid.select("year", "row_index", "pnl_descr", "is_subtotal", value.cast(TOTAL).alias("value"))
+    years = detail.select(F.collect_set("year").alias("years"))
+    rows = (layout.filter(F.col("row_index").isNotNull()).select("row_index", "pnl_descr", "is_subtotal")
+            .withColumn("_years", years.scalar()).withColumn("year", F.explode("_years")))
+    subtotal = F.coalesce(F.col("is_subtotal") == 1, F.lit(False))
+    above = Window.partitionBy("year").orderBy("row_index").rangeBetween(Window.unboundedPreceding, -1)
+    value = F.when(subtotal, F.sum(F.when(~subtotal, F.col("amount"))).over(above)).otherwise(F.col("amount"))
+    return (rows.join(detail, ["year", "row_index"], "left")
+            .select("year", "row_index", "pnl_descr", "is_subtotal", value.cast(TOTAL).alias("value")))
 
 
 def aggregate_over_values(df: DataFrame, by: Sequence[str], member: str, value: str = "amount",

@@ -65,7 +65,7 @@ def _window_start(end: Column) -> Column:
 
 def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[str], calendar_months: DataFrame,
                        as_of: dt.date, grain: str = "day", date_col: str = "posting_date",
-                       values: Sequence[str] = ("amount",), horizon_months: int | None = None) -> DataFrame:
+                       values: Sequence[str] = ("amount",)) -> DataFrame:
     """All requested ``items`` per group and day or ISO week (Monday to Sunday).
 
     ``postings`` carries ``by``, the posting date and the ``values``
@@ -75,9 +75,8 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
     Weeks at the calendar's edges are clipped to it. Returns ``by +
     [period_start, period_end] + item columns`` (named as in
     ``ledgerkit.operators.periods.item_column``); a row per group with
-    postings and calendar period. With ``horizon_months`` (at least 24
-    covers every item's look-back) periods that end before a group's first
-    posting or start more than that many months after its last are not
+    postings and calendar period. Periods that end before a group's first
+    posting or start after the last one that some item can still read are not
     generated: every item is blank there.
     """
     if grain not in DAILY_GRAINS:
@@ -114,11 +113,10 @@ def daily_period_items(postings: DataFrame, by: Sequence[str], items: Sequence[s
     span = daily.groupBy(*by).agg(F.min("_first").alias("_cs"), F.last_day(F.max("_last")).alias("_ce"),
                                   F.min(F.when(any_value, F.col("_d"))).alias("_fd"),
                                   F.max(F.when(any_value, F.col("_d"))).alias("_ld"))
-    gen_start, gen_end = F.col("_cs"), F.col("_ce")
-    if horizon_months is not None:
-        gen_start = F.greatest(gen_start, F.coalesce(F.col("_fd"), F.col("_ce")))
-        gen_end = F.least(gen_end, F.coalesce(F.add_months(F.col("_ld"), horizon_months), F.col("_cs")))
-    span = span.withColumn("_gs", gen_start).withColumn("_ge", gen_end)
+    # Last year's January is read until December, everything else within a year and the length of a period.
+    reach = 24 if "PYTD_A" in tags else 13
+    span = (span.filter(F.col("_fd").isNotNull()).withColumn("_gs", F.greatest("_cs", "_fd"))
+            .withColumn("_ge", F.least("_ce", F.add_months("_ld", reach))))
     if grain == "day":
         periods = span.select(*by, F.explode(F.when(F.col("_gs") <= F.col("_ge"), F.sequence("_gs", "_ge")))
                               .alias("_S"))

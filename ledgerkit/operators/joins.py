@@ -10,9 +10,10 @@ matching requires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.blanks import blank_sum
 from ledgerkit.operators.dimensions import BROADCAST_MAX_ROWS, checked_broadcasts
 from ledgerkit.sources.conform import TOTAL, date_from_number_key
 
@@ -131,6 +132,43 @@ def actual_vs_budget(postings: DataFrame, budget: DataFrame) -> DataFrame:
     return folded.withColumn("diff", (F.col("actual") - F.col("budget")).cast("decimal(29,2)"))
 
 
+def cost_per_area(monthly: DataFrame) -> DataFrame:
+    """Amount per square metre for each month and the year to date, from :func:`drill_across_floor_area`.
+
+    Amounts add up over the year, while the area is the mean of the months
+    that have one. A missing or zero area gives no ratio.
+    """
+    so_far = (Window.partitionBy("cost_centre_sk", F.year("month")).orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    out = monthly.select("*", F.sum("actual").over(so_far).cast(TOTAL).alias("ytd_actual"),
+                         F.avg("area_sqm").over(so_far).alias("ytd_area_sqm"))
+    return out.select("cost_centre_sk", "month", "actual", "area_sqm",
+                      F.try_divide(F.col("actual").cast("double"), "area_sqm").alias("cost_per_sqm"),
+                      "ytd_actual", "ytd_area_sqm",
+                      F.try_divide(F.col("ytd_actual").cast("double"), "ytd_area_sqm").alias("ytd_cost_per_sqm"))
+
+
+def budget_versions(postings: DataFrame, budget: DataFrame) -> DataFrame:
+    """Actual against every budget version by itself, per cost centre and month.
+
+    A version covers the months in which it has a line; each covered month
+    shows all cost centres with a posting or a line. Both facts are summed
+    before they meet, and only the sums are repeated for each version.
+    """
+    keys = ["version", "cost_centre_sk", "month"]
+    planned = (budget.select("version", F.col("cost_centre_sk").cast("bigint").alias("cost_centre_sk"),
+                             F.trunc(F.to_date("posting_ts"), "month").alias("month"),
+                             F.col("budget_t0").try_cast("decimal(18,2)").alias("budget"))
+               .filter(F.col("month").isNotNull()).groupBy(*keys).agg(F.sum("budget").alias("budget")))
+    actual = (postings.filter(F.col("month").isNotNull()).groupBy("cost_centre_sk", "month")
+              .agg(F.sum("amount").alias("actual")))
+    covered = actual.join(planned.select("version", "month").distinct(), "month")
+    both = (planned.unionByName(covered, allowMissingColumns=True).groupBy(*keys)
+            .agg(F.sum("actual").cast(TOTAL).alias("actual"), F.sum("budget").cast(TOTAL).alias("budget")))
+    diff = blank_sum(F.col("actual"), F.col("budget"), signs=[1, -1]).cast("decimal(29,2)")
+    return both.select(*keys, "actual", "budget", diff.alias("diff"))
+
+
 def cost_by_property(postings: DataFrame, cost_centres: DataFrame, current_properties: DataFrame) -> DataFrame:
     """Actuals per current property and posting year, through cost centre to property.
 
@@ -157,5 +195,5 @@ def cost_by_property(postings: DataFrame, cost_centres: DataFrame, current_prope
             .select("property_no", "property_name", "year", "value"))
 
 
-__all__ = ["actual_vs_budget", "cost_by_property", "cost_centres_of_properties", "drill_across_floor_area",
+__all__ = ["actual_vs_budget", "budget_versions", "cost_by_property", "cost_per_area", "cost_centres_of_properties", "drill_across_floor_area",
            "ledger_for_orders", "orders_for_ledger"]

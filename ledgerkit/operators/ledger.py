@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.sources.conform import MONEY, to_money, whole_to_long
+from ledgerkit.sources.conform import MONEY, date_from_text_key, date_to_text_key, to_money, whole_to_long
 from ledgerkit.sources.schemas import DIMENSION_KEYS
 
 # Scenario labels of the ledger's typ column.
@@ -80,6 +80,8 @@ def to_ledger_schema(df: DataFrame) -> DataFrame:
             cols.append(F.lit(None).cast(dtype).alias(name))
         elif name in DIMENSION_KEYS:
             cols.append(_key(df, name).alias(name))
+        elif name == "time_sk":  # a key that is no date becomes null
+            cols.append(date_to_text_key(date_from_text_key(F.col(name))).alias(name))
         elif dtype == "decimal(18,2)":
             cols.append(to_money(F.col(name)).alias(name))
         else:

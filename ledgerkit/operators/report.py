@@ -14,21 +14,20 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.blanks import all_of
+from ledgerkit.functions.blanks import all_of, blank_sum
 from ledgerkit.operators.calendar import calendar_bounds
 from ledgerkit.operators.calendar import calendar_months as months_between_bounds
-from ledgerkit.operators.dimensions import checked_broadcasts
-
 from ledgerkit.operators.daily_periods import DAILY_GRAINS, daily_period_items
 from ledgerkit.operators.periods import item_column, monthly_totals, period_items
 from ledgerkit.operators.presentation import scale_exempt, sign_exempt
 from ledgerkit.operators.segments import Segment
+from ledgerkit.operators.statements import Line, Term, override_filters
 
 
-def _cell(i: int, j: int) -> str:
+def _cell(i: int, j: int | str) -> str:
     return f"c{i}_{j}"
 
 
@@ -36,7 +35,8 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
                   items: Sequence[str], calendar_months: DataFrame | None, as_of: dt.date, by: Sequence[str] = (),
                   scale: int = 1, positive: bool = False, date_col: str = "posting_date",
                   bound_date: Column | None = None, grain: str = "month",
-                  filters: Mapping[str, Column] | None = None) -> DataFrame:
+                  filters: Mapping[str, Column] | None = None, lines: Sequence[Line] = (),
+                  terms: Mapping[str, Term] | None = None) -> DataFrame:
     """Long report: one row per group, month, measure, segment and item with a non-blank value.
 
     ``measures`` maps a display name to an amount column of ``ledger``;
@@ -53,10 +53,18 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
     conditional sum, and a segment's rule replaces the caller's filter on
     every column the segment reads, as the report model's filter override
     does.
+
+    ``lines`` are statement lines made of ``terms``; they appear under their
+    name in the column ``segment``. Time items are evaluated inside each term
+    and the terms are added then, so the year to date of a line is the sum of
+    its terms' years to date. Pinned terms read the column ``actual``. At month
+    grain without groups, a line that is never blank has a row in every
+    calendar month.
     """
     by = list(by)
     names = list(measures)
     filters = dict(filters or {})
+    used = list(dict.fromkeys(term for line in lines for term, _ in line.terms))
     cells = []
     for i, name in enumerate(names):
         for j, seg in enumerate(segments):
@@ -65,6 +73,10 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
             kept = [pred for column, pred in filters.items() if column not in overridden]
             cond = all_of(*([seg.rule()] if seg is not None else []), *kept)
             cells.append((_cell(i, j), F.when(cond, amount) if (seg is not None or kept) else amount))
+        for term in used:
+            amount = F.col("actual" if terms[term].pinned else measures[name])
+            cells.append((_cell(i, term), F.when(override_filters(terms[term].rule(), terms[term].overrides, filters),
+                                                 amount)))
     projected = ledger.select(*by, F.col(date_col).alias("posting_date"),
                               *([bound_date.alias("_key_date")] if bound_date is not None else []),
                               *[c.alias(n) for n, c in cells])
@@ -95,6 +107,8 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
                                  bound_date=F.col("_key_date") if calendar_months is None else None)
         monthly, months = with_calendar(monthly)
         result = period_items(monthly, by, items, months, as_of, values=values, grain=grain)
+        if grain == "month" and not by and any(line.never_blank for line in lines):
+            result = months.select("month").join(result, "month", "left")
 
     entries = []
     for i, name in enumerate(names):
@@ -104,6 +118,13 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
                     F.lit(name).alias("measure"), F.lit(seg.name if seg else "total").alias("segment"),
                     F.lit(item).alias("item"),
                     F.col(item_column(item, _cell(i, j))).cast("decimal(38,6)").alias("value")))
+        for line in lines:
+            for item in items:
+                parts = [F.col(item_column(item, _cell(i, term))) for term, _ in line.terms]
+                value = blank_sum(*parts, signs=[sign for _, sign in line.terms])
+                value = F.coalesce(value, F.lit(0)) if line.never_blank else value
+                entries.append(F.struct(F.lit(name).alias("measure"), F.lit(line.name).alias("segment"),
+                                        F.lit(item).alias("item"), value.cast("decimal(38,6)").alias("value")))
     long = result.select(*by, "month", F.inline(F.array(*entries)))
     measure, value = F.col("measure"), F.col("value")
     if scale != 1:
@@ -116,22 +137,4 @@ def ledger_report(ledger: DataFrame, measures: Mapping[str, str], segments: Sequ
             .select(*by, "month", "measure", "segment", "item", "value"))
 
 
-def selector_table(spark: SparkSession, selectors: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The selector table: one row per (choice, measure) pair of the report's menu."""
-    rows = [(choice, measure) for choice, ms in selectors.items() for measure in ms]
-    return spark.createDataFrame(rows, "choice string, measure string")
-
-
-def select_measures(report: DataFrame, selector: DataFrame, choice: str) -> DataFrame:
-    """Keep the report rows whose measure the chosen selector entry lists.
-
-    A semi join against the selector rows of the choice, so report rows are
-    never multiplied; the selector is broadcast after the size check.
-    """
-    chosen = selector.filter(F.col("choice") == choice).select("measure")
-    (chosen,) = checked_broadcasts([chosen])
-    return (report.join(chosen, "measure", "left_semi")
-            .withColumn("choice", F.lit(choice)))
-
-
-__all__ = ["ledger_report", "select_measures", "selector_table"]
+__all__ = ["ledger_report"]

@@ -6,8 +6,8 @@ lines are then formed with blank arithmetic (a blank term counts as zero,
 and a line is blank only when all its terms are) and unpivoted into a long
 statement with its total lines flagged.
 
-Some terms are pinned to actuals by the model, so they read ``amount`` (the
-actual) whatever measure a report shows.
+The statements here sum actuals. A report of another measure (see
+``ledgerkit.operators.report``) keeps the pinned terms on actuals.
 """
 
 from __future__ import annotations
@@ -45,17 +45,21 @@ def _abortive_design() -> Column:
 
 @dataclass(frozen=True)
 class Term:
-    """A conditional sum: its rule and the attribute columns whose caller filters the rule replaces."""
+    """A conditional sum: its rule and the attribute columns whose caller filters the rule replaces.
+
+    A ``pinned`` term sums actuals whatever measure a report shows.
+    """
 
     rule: Callable[[], Column]
     overrides: frozenset[str] = field(default_factory=frozenset)
+    pinned: bool = False
 
 
 # Terms of the accrued-investment statement.
 INVESTMENT_TERMS: dict[str, Term] = {
-    "regular": Term(_regular, frozenset({"voucher_type_code"})),
+    "regular": Term(_regular, frozenset({"voucher_type_code"}), pinned=True),
     "parking": Term(lambda: eq("activity_code", PARKING_BUYOUT_ACTIVITY), frozenset({"activity_code"})),
-    "abortive": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
+    "abortive": Term(_abortive_design, frozenset({"account_no", "followup_code"}), pinned=True),
     "land": Term(lambda: is_in("activity_code", LAND_AND_SHARES_ACTIVITIES), frozenset({"activity_code"})),
     "subsidy": Term(lambda: all_of(eq("activity_code", SUBSIDY_ACTIVITY), _regular()),
               frozenset({"activity_code", "voucher_type_code"})),
@@ -68,9 +72,9 @@ INVESTMENT_KEYS = ("account_sk", "voucher_type_sk", "activity_sk", "followup_sk"
 RESULT_TERMS: dict[str, Term] = {
     "staff": Term(lambda: all_of(eq("account_rr_lev1_name", STAFF_COST_GROUP), eq("function_code", STAFF_FUNCTION)),
                frozenset({"account_rr_lev1_name", "function_code"})),
-    "capitalised_pm": Term(lambda: eq("account_no", CAPITALISED_PM_ACCOUNT), frozenset({"account_no"})),
+    "capitalised_pm": Term(lambda: eq("account_no", CAPITALISED_PM_ACCOUNT), frozenset({"account_no"}), pinned=True),
     "other_admin": Term(lambda: eq("account_rr_lev1_name", OTHER_ADMIN_GROUP), frozenset({"account_rr_lev1_name"})),
-    "abortive_expense": Term(_abortive_design, frozenset({"account_no", "followup_code"})),
+    "abortive_expense": Term(_abortive_design, frozenset({"account_no", "followup_code"}), pinned=True),
 }
 RESULT_ATTRIBUTES = ("account_no", "account_rr_lev1_name", "function_code", "followup_code")
 RESULT_KEYS = ("account_sk", "function_sk", "followup_sk")

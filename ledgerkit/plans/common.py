@@ -18,9 +18,6 @@ from ledgerkit.sources.readers import read_table
 # and nothing reads the clock, so any period can be re-run.
 DEFAULT_AS_OF = dt.date(2026, 10, 15)
 
-# Largest statement layout (rows) a job accepts; the P&L layout is a short code list.
-MAX_LAYOUT_ROWS = 1000
-
 
 def read_postings(spark: SparkSession, base_dir: str, keys: Sequence[str] = (),
                   extra: Sequence[str] = ()) -> DataFrame:
@@ -81,16 +78,6 @@ def ledger_date_key() -> F.Column:
     return date_from_text_key(F.col("time_sk"))
 
 
-def small_table_rows(df: DataFrame, max_rows: int = MAX_LAYOUT_ROWS) -> list:
-    """Rows of a small configuration table (a statement layout), refusing large ones."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows in a layout table")
-    return rows
-
-
-
-
 # Reference SQL (DuckDB) shared by the jobs' reference queries. Tables are
 # views named after the source extracts.
 

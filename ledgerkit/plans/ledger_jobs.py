@@ -28,9 +28,11 @@ def refresh_ledger(spark: SparkSession, base_dir: str, table: str = "ledger") ->
     """Rebuild the stored ledger from its four sources, partitioned by posting year.
 
     The write replaces the previous copy; the returned DataFrame reads the
-    stored table.
+    stored table. Rows of a year are brought together first, so that not every
+    task writes a file for every year; adaptive execution splits large years.
     """
     ledger = build_stacked_ledger(spark, base_dir).withColumn("posting_year", F.year("posting_date"))
+    ledger = ledger.hint("rebalance", F.col("posting_year"))
     return refresh_snapshot(ledger, table, partition_by=["posting_year"], columns=list(L.LEDGER_COLUMNS))
 
 

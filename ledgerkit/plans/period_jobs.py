@@ -100,7 +100,7 @@ def weekly_account_report(spark: SparkSession, base_dir: str, as_of: dt.date = D
     # budget's date keys are read once.
     months = materialize(bounded_calendar_months(spark, base_dir, daily))
     # A week more than two years after an account's last posting has no value, year to date or prior year.
-    out = daily_period_items(daily, ["account_sk"], items, months, as_of, grain="week", horizon_months=24)
+    out = daily_period_items(daily, ["account_sk"], items, months, as_of, grain="week")
     return (out.filter(F.col("period_value").isNotNull() | F.col("year_to_date").isNotNull()
                        | F.col("previous_year").isNotNull())
             .select("account_sk", F.col("period_start").alias("week_start"), F.col("period_end").alias("week_end"),
@@ -128,6 +128,17 @@ def drill_across_floor_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.drill_across_floor_area(p, areas).select("cost_centre_sk", "month", "actual", "area_sqm")
 
 
+def cost_per_square_metre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual per square metre of floor area by cost centre, for each month and for the year to date."""
+    return J.cost_per_area(drill_across_floor_area(spark, base_dir))
+
+
+def budget_version_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual against each budget and forecast version on its own, per cost centre and month."""
+    return J.budget_versions(read_postings(spark, base_dir, keys=["cost_centre_sk"]),
+                             read_table(spark, base_dir, "budget_lines"))
+
+
 # Reference SQL (DuckDB): each item as a date-range join from a group x month
 # grid to the postings, independent of the bridge the jobs use.
 _ACCOUNT_GRID_SQL = f"""
@@ -250,3 +261,28 @@ SELECT account_sk, s AS week_start, e AS week_end, CAST(value AS DECIMAL(28,2))
        CAST(ytd AS DECIMAL(28,2)) AS ytd, CAST(py AS DECIMAL(28,2)) AS previous_year
 FROM sums WHERE value IS NOT NULL OR ytd IS NOT NULL OR py IS NOT NULL
 """
+
+COST_PER_SQUARE_METRE_SQL = f"""
+WITH d AS ({DRILL_ACROSS_FLOOR_AREA_SQL}),
+y AS (SELECT d.*, (SELECT SUM(e.actual) FROM d e WHERE e.cost_centre_sk IS NOT DISTINCT FROM d.cost_centre_sk
+                   AND year(e.month) = year(d.month) AND e.month <= d.month) AS ytd_actual,
+             (SELECT AVG(e.area_sqm) FROM d e WHERE e.cost_centre_sk IS NOT DISTINCT FROM d.cost_centre_sk
+              AND year(e.month) = year(d.month) AND e.month <= d.month) AS ytd_area_sqm FROM d)
+SELECT cost_centre_sk, month, actual, area_sqm, CAST(actual AS DOUBLE) / nullif(area_sqm, 0), CAST(ytd_actual AS DECIMAL(28,2)),
+       ytd_area_sqm, CAST(ytd_actual AS DOUBLE) / nullif(ytd_area_sqm, 0)
+FROM y
+"""
+
+BUDGET_VERSION_COMPARISON_SQL = """
+WITH a AS (SELECT cost_centre_sk AS cc, CAST(date_trunc('month', posting_ts) AS DATE) AS month,
+                  SUM(CAST(actual AS DECIMAL(18,2))) AS actual FROM ledger_postings WHERE posting_ts IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT version, cost_centre_sk AS cc, CAST(date_trunc('month', posting_ts) AS DATE) AS month,
+             SUM(CAST(budget_t0 AS DECIMAL(18,2))) AS budget FROM budget_lines WHERE posting_ts IS NOT NULL GROUP BY 1, 2, 3),
+keys AS (SELECT version, cc, month FROM b
+         UNION SELECT v.version, a.cc, a.month FROM a JOIN (SELECT DISTINCT version, month FROM b) v ON v.month = a.month)
+SELECT k.version, k.cc, k.month, CAST(a.actual AS DECIMAL(28,2)), CAST(b.budget AS DECIMAL(28,2)),
+       CASE WHEN coalesce(a.actual, b.budget) IS NOT NULL
+            THEN CAST(coalesce(a.actual, 0) - coalesce(b.budget, 0) AS DECIMAL(29,2)) END
+FROM keys k LEFT JOIN a ON a.cc IS NOT DISTINCT FROM k.cc AND a.month = k.month
+LEFT JOIN b ON b.version IS NOT DISTINCT FROM k.version AND b.cc IS NOT DISTINCT FROM k.cc AND b.month = k.month
+"""

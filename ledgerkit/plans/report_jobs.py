@@ -7,15 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.blanks import blank_sum
 from ledgerkit.operators import presentation as PR
 from ledgerkit.operators import report as R
+from ledgerkit.operators import statements as ST
 from ledgerkit.operators.dimensions import Dimensions
-from ledgerkit.operators.periods import monthly_totals, period_items
+from ledgerkit.operators.periods import item_column, monthly_totals, period_items
 from ledgerkit.operators.segments import SEGMENTS_BY_NAME, segment_attributes
 from ledgerkit.operators.ledger import ACTUAL, BUDGET
 from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key,
                                     materialize, read_postings)
-from ledgerkit.sources.conform import date_from_text_key
+from ledgerkit.sources.conform import TOTAL, date_from_text_key
 from ledgerkit.plans.ledger_jobs import build_stacked_ledger
 
 # Measure names the display transforms are shown on: an amount, a percentage,
@@ -31,6 +33,18 @@ MEASURE_SELECTORS = {
     "Ackumulerat": ("Utfall ÅTD", "Utfall fg år-1 ÅTD"),
 }
 
+# What each measure of the menu shows: a ledger amount and a time item, or the difference of two.
+MEASURE_ITEMS = {
+    "Utfall": [("actual", "period_value")],
+    "Budget": [("budget_t0", "period_value")],
+    "Utfall - Budget": [("actual", "period_value"), ("budget_t0", "period_value")],
+    "Utfall fg år-1": [("actual", "previous_year")],
+    "Diff mot fg år-1": [("actual", "yoy_difference")],
+    "Diff mot fg år-1 %": [("actual", "yoy_percent")],
+    "Utfall ÅTD": [("actual", "year_to_date")],
+    "Utfall fg år-1 ÅTD": [("actual", "previous_year_to_date")],
+}
+
 
 def monthly_actual_totals(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Actual per calendar month over all accounts (months with a non-blank total)."""
@@ -55,10 +69,10 @@ def positive_sign(spark: SparkSession, base_dir: str) -> DataFrame:
 def format_values(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly actual totals, growth and load times rendered in the report's display formats."""
     p = read_postings(spark, base_dir, extra=["created_ts", "time_sk"])
-    stats = (p.filter(F.col("month").isNotNull())
-             .groupBy("month").agg(F.max("created_ts").alias("latest_import"),
-                                   F.count(F.lit(1)).alias("postings")))
-    monthly = materialize(monthly_totals(p, [], bound_date=ledger_date_key()))
+    monthly = materialize(p.withColumn("_key", ledger_date_key()).groupBy("month").agg(
+        F.sum("amount").alias("amount"), F.min("_key").alias("_lo"), F.max("_key").alias("_hi"),
+        F.max("created_ts").alias("latest_import"), F.count(F.lit(1)).alias("postings")))
+    stats = monthly.filter(F.col("month").isNotNull()).select("month", "latest_import", "postings")
     items = period_items(monthly, [], ["period_value", "yoy_percent"],
                          bounded_calendar_months(spark, base_dir, monthly), as_of)
     joined = stats.join(items, "month", "left")
@@ -84,45 +98,59 @@ def _actual_or_budget_date_key():
 def _report_ledger(spark: SparkSession, base_dir: str, segment_names):
     ledger = build_stacked_ledger(spark, base_dir, with_orders=False)
     segments = [SEGMENTS_BY_NAME[n] for n in segment_names]
-    return Dimensions.read(spark, base_dir).attach(ledger, segment_attributes(segments)), segments
+    attributes = dict.fromkeys([*segment_attributes(segments), *ST.INVESTMENT_ATTRIBUTES, *ST.RESULT_ATTRIBUTES])
+    # The order list's own follow-up code makes way for that of the posting's follow-up member.
+    return Dimensions.read(spark, base_dir).attach(ledger.drop("followup_code"), list(attributes)), segments
 
 
 def ledger_report(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Actual and budget by month: total, operations and management segments; value, year to date,
-    prior year and growth; in thousands with positive signs."""
+    prior year and growth, with the lines of the investment statement; in thousands with positive signs."""
     ledger, segments = _report_ledger(spark, base_dir, ["segment_operations", "segment_management"])
     return R.ledger_report(
         ledger, {"Utfall": "actual", "Budget": "budget_t0"}, [None, *segments],
         ["period_value", "year_to_date", "previous_year", "yoy_percent"],
-        None, as_of, scale=1000, positive=True, bound_date=_actual_or_budget_date_key())
+        None, as_of, scale=1000, positive=True, bound_date=_actual_or_budget_date_key(),
+        lines=ST.INVESTMENT_LINES, terms=ST.INVESTMENT_TERMS)
+
+
+def statement_follow_up(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Both statements for actuals and for budget: month, year to date, and the same a year earlier."""
+    figures = {"value": "period_value", "ytd": "year_to_date", "previous_year": "previous_year",
+               "previous_ytd": "previous_year_to_date"}
+    statements = {"investment": ST.INVESTMENT_LINES, "result_items": ST.RESULT_LINES}
+    ledger, _ = _report_ledger(spark, base_dir, [])
+    long = R.ledger_report(ledger, {"actual": "actual", "budget": "budget_t0"}, [], list(figures.values()), None, as_of,
+                           bound_date=_actual_or_budget_date_key(), terms=ST.INVESTMENT_TERMS | ST.RESULT_TERMS,
+                           lines=[line for lines in statements.values() for line in lines])
+    about = F.create_map(*[x for statement, lines in statements.items() for line in lines for x in (
+        F.lit(line.name), F.struct(F.lit(statement).alias("statement"), F.lit(line.line_no).alias("line_no"),
+                                   F.lit(1 if line.is_total else None).cast("int").alias("is_total")))])
+    wide = long.groupBy("measure", F.col("segment").alias("line"), "month").agg(
+        *[F.max(F.when(F.col("item") == item, F.col("value"))).cast(TOTAL).alias(name) for name, item in figures.items()])
+    return wide.withColumn("about", about[F.col("line")]).select(
+        "measure", "about.statement", "about.line_no", "line", "month", *figures, "about.is_total")
 
 
 def select_measures(spark: SparkSession, base_dir: str, choice: str = "Utfall mot budget",
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The monthly measures one comparison choice of the report menu shows."""
+    """The monthly measures one comparison choice of the report menu shows; only their items are computed."""
     ledger = build_stacked_ledger(spark, base_dir, with_orders=False)
-    cells = ledger.select("posting_date", "actual", "budget_t0", _actual_or_budget_date_key().alias("_key_date"),
-                          (F.coalesce("actual", F.lit(0)) - F.coalesce("budget_t0", F.lit(0))).alias("diff"))
-    monthly = materialize(monthly_totals(cells, [], ["actual", "budget_t0", "diff"],
-                                         bound_date=F.col("_key_date")))
-    items = period_items(monthly, [], ["period_value", "previous_year", "yoy_difference", "yoy_percent",
-                                       "year_to_date", "previous_year_to_date"],
-                         bounded_calendar_months(spark, base_dir, monthly, with_budget=False), as_of,
-                         values=["actual", "budget_t0", "diff"])
-    measures = {
-        "Utfall": "actual__period_value", "Budget": "budget_t0__period_value",
-        "Utfall - Budget": "diff__period_value", "Utfall fg år-1": "actual__previous_year",
-        "Diff mot fg år-1": "actual__yoy_difference", "Diff mot fg år-1 %": "actual__yoy_percent",
-        "Utfall ÅTD": "actual__year_to_date", "Utfall fg år-1 ÅTD": "actual__previous_year_to_date",
-    }
-    long = items.select("month", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.col(col).cast("decimal(38,6)").alias("value"))
-        for name, col in measures.items()])))
-    selector = R.selector_table(spark, MEASURE_SELECTORS)
-    chosen = R.select_measures(long.filter(F.col("value").isNotNull()), selector, choice)
-    return chosen.select("choice", "month", "measure", "value")
-
-
+    shown = MEASURE_SELECTORS[choice]
+    items = list(dict.fromkeys(item for name in shown for _, item in MEASURE_ITEMS[name]))
+    values = list(dict.fromkeys(value for name in shown for value, _ in MEASURE_ITEMS[name]))
+    monthly = materialize(monthly_totals(ledger, [], values, bound_date=_actual_or_budget_date_key()))
+    months = bounded_calendar_months(spark, base_dir, monthly, with_budget=False)
+    report = period_items(monthly, [], items, months, as_of, values=values)
+
+    def value_of(name: str):
+        parts = [F.col(item_column(item, value)) for value, item in MEASURE_ITEMS[name]]
+        return blank_sum(*parts, signs=[1, -1]) if len(parts) > 1 else parts[0]
+
+    rows = F.array(*[F.struct(F.lit(name).alias("measure"), value_of(name).cast("decimal(38,6)").alias("value"))
+                     for name in shown])
+    return (report.select(F.lit(choice).alias("choice"), "month", F.inline(rows)).filter(F.col("value").isNotNull())
+            .select("choice", "month", "measure", "value"))
 
 
 # Reference SQL (DuckDB).

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import statements as ST
 from ledgerkit.operators.dimensions import Dimensions
-from ledgerkit.plans.common import ATTRIBUTED_POSTINGS_SQL, attributed_postings, read_postings, small_table_rows
+from ledgerkit.plans.common import ATTRIBUTED_POSTINGS_SQL, attributed_postings, read_postings
 from ledgerkit.sources.readers import read_table
 
 _INVESTMENT_LINES = {line.name: line for line in ST.INVESTMENT_LINES}
@@ -113,11 +113,7 @@ def result_items_statement(spark, base_dir):
 def pnl_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered income statement per year with running subtotals."""
     p = attributed_postings(spark, base_dir, ["account_sk"], ["pnl_row_index"])
-    layout_rows = small_table_rows(read_table(spark, base_dir, "pnl_rows")
-                                   .select("row_index", "pnl_descr", "is_subtotal")
-                                   .filter(F.col("row_index").isNotNull()))
-    layout = [(r["row_index"], r["pnl_descr"], r["is_subtotal"]) for r in layout_rows]
-    return A.pnl_statement(A.pnl_detail(p), layout)
+    return A.pnl_statement(A.pnl_detail(p), read_table(spark, base_dir, "pnl_rows"))
 
 
 def account_hierarchy_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,35 +43,27 @@ def intersect_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.intersect_intervals(pairs)
 
 
-# Reference SQL (DuckDB), written as the range join and collapse the
-# contract-period query describes.
-_PERIODS_SQL = """
-months AS (SELECT CAST(g.generate_series AS DATE) AS m
-           FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2026-10-01', INTERVAL 1 MONTH) AS g),
-pairs AS (SELECT w.employee_no, w.work_from, w.work_to, w.employment_rate, e.hire_date, e.leave_date
-          FROM work_times w JOIN employments e ON e.employee_no = w.employee_no),
-trimmed AS (
-  SELECT p.employee_no, m.m, p.employment_rate,
-         CASE WHEN (CASE WHEN p.work_from > p.hire_date THEN p.work_from ELSE p.hire_date END) > m.m
-              THEN (CASE WHEN p.work_from > p.hire_date THEN p.work_from ELSE p.hire_date END) ELSE m.m END
-           AS period_start,
-         CASE WHEN least(coalesce(p.work_to, DATE '9999-12-31'), coalesce(p.leave_date, DATE '9999-12-31'))
-                   < last_day(m.m)
-              THEN least(coalesce(p.work_to, DATE '9999-12-31'), coalesce(p.leave_date, DATE '9999-12-31'))
-              ELSE last_day(m.m) END AS period_end
-  FROM pairs p JOIN months m ON p.work_from <= last_day(m.m) AND coalesce(p.work_to, DATE '9999-12-31') >= m.m),
-final AS (SELECT employee_no, m AS month, min(period_start) AS period_start, max(period_end) AS period_end,
-                 max(employment_rate) AS employment_rate
-          FROM trimmed WHERE period_start < period_end GROUP BY employee_no, m)"""
-
-EMPLOYEE_MONTH_PERIODS_SQL = f"WITH {_PERIODS_SQL}\nSELECT * FROM final"
+# Reference SQL (DuckDB). It lists the days on which both periods of a pair hold; a month counts from two days on. A
+# pair without a hire date is open at its start.
+_COVERED_MONTHS_SQL = """
+days AS (SELECT CAST(range AS DATE) AS day FROM range(TIMESTAMP '2020-01-01', TIMESTAMP '2026-11-01', INTERVAL 1 DAY)),
+held AS (SELECT DISTINCT w.*, e.hire_date, e.leave_date, d.day
+         FROM work_times w JOIN employments e USING (employee_no)
+         JOIN days d ON w.work_from <= last_day(d.day) AND (e.hire_date IS NULL OR d.day >= greatest(w.work_from, e.hire_date))
+         WHERE (d.day <= w.work_to OR w.work_to IS NULL) AND (d.day <= e.leave_date OR e.leave_date IS NULL)),
+spells AS (SELECT * EXCLUDE day, CAST(date_trunc('month', day) AS DATE) AS month, min(day) AS first_day, max(day) AS final_day
+           FROM held GROUP BY ALL HAVING count(*) >= 2),
+covered AS (SELECT employee_no, month, min(first_day) AS period_start, max(final_day) AS period_end,
+                   max(employment_rate) AS employment_rate
+            FROM spells GROUP BY employee_no, month)"""
+
+EMPLOYEE_MONTH_PERIODS_SQL = f"WITH {_COVERED_MONTHS_SQL}\nFROM covered"
 
 FTE_WITH_CONTRACT_PERIODS_SQL = f"""
-WITH {_PERIODS_SQL}
+WITH {_COVERED_MONTHS_SQL}
 SELECT f.employee_sk, f.employee_no, f.fact_date, f.cost_centre, f.fte, f.contract_from, f.contract_to,
-       f.employment_form, f.source, p.period_start, p.period_end, p.employment_rate
-FROM fte_facts f LEFT JOIN final p ON p.employee_no = f.employee_no
-  AND year(p.period_end) = year(f.fact_date) AND month(p.period_end) = month(f.fact_date)
+       f.employment_form, f.source, c.period_start, c.period_end, c.employment_rate
+FROM fte_facts f LEFT JOIN covered c ON c.employee_no = f.employee_no AND c.month = date_trunc('month', f.fact_date)
 """
 
 JOIN_EMPLOYMENT_SQL = """

@@ -209,9 +209,20 @@ def test_income_statement_rows_without_postings_are_blank(spark):
     from ledgerkit.operators.aggregates import pnl_statement
     detail = spark.createDataFrame([(2024, 1, Decimal("100")), (2024, None, Decimal("7"))],
                                    "year int, row_index bigint, amount decimal(18,2)")
-    layout = [(1, "Intäkter", 0), (2, "Kostnader", 0), (3, "Netto", 1)]
+    kind = "row_index bigint, pnl_descr string, is_subtotal bigint"
+    layout = spark.createDataFrame([(1, "Intäkter", 0), (2, "Kostnader", 0), (3, "Netto", 1)], kind)
     got = {r["row_index"]: r["value"] for r in pnl_statement(detail, layout).collect()}
     assert got == {1: Decimal("100.00"), 2: None, 3: Decimal("100.00")}
+    assert pnl_statement(detail, layout.limit(0)).count() == 0
+    long = spark.createDataFrame([(i, f"Rad {i}", int(i == 1500)) for i in range(1, 1501)], kind)
+    rows = pnl_statement(detail, long).collect()
+    assert len(rows) == 1500 and {r["row_index"] for r in rows if r["value"] is not None} == {1, 1500}
+
+
+def test_date_keys_that_are_no_dates_load_as_null(spark):
+    from ledgerkit.operators.ledger import to_ledger_schema
+    rows = spark.createDataFrame([("20240131",), ("20241345",), (None,)], "time_sk string")
+    assert [r["time_sk"] for r in to_ledger_schema(rows).collect()] == ["20240131", None, None]
 
 
 def test_voucher_balance_counts_copies_once(spark):

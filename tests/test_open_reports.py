@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.plans import report_jobs
+from ledgerkit.operators import statements as ST
+from ledgerkit.plans import report_jobs, statement_jobs
 from ledgerkit.plans.common import ATTRIBUTED_POSTINGS_SQL, CALENDAR_MONTHS_SQL
 from ledgerkit.plans.segment_jobs import SEGMENT_RULES_SQL
 from ledgerkit.sources.readers import scan_jdbc
@@ -64,11 +65,51 @@ WHERE value IS NOT NULL
 def test_ledger_report_matches_brute_force(spark, duck_by_folder, folder):
     base = data_dir(folder)
     df = report_jobs.ledger_report(spark, base)
-    actual = [tuple(r) for r in df.select("month", "measure", "segment", "item", "value").collect()]
+    rows = [tuple(r) for r in df.select("month", "measure", "segment", "item", "value").collect()]
+    actual = [r for r in rows if r[2] == "total" or r[2].startswith("segment_")]
+    follow_up = report_jobs.statement_follow_up(spark, base).where("statement = 'investment' and ytd is not null").collect()
+    names = {"actual": "Utfall", "budget": "Budget"}
+    assert_same_rows([r for r in rows if r not in actual and r[3] == "year_to_date"],
+                     [(r["month"], names[r["measure"]], r["line"], "year_to_date", abs(r["ytd"]) / 1000) for r in follow_up])
     expected = duck_by_folder(base).execute(ledger_report_sql()).fetchall()
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_statement_lines_add_terms_after_time(spark, duck_by_folder, folder):
+    """Monthly sums of every term, added over months and then over terms in plain Python."""
+    base, con, terms = data_dir(folder), duck_by_folder(data_dir(folder)), {}
+    for sql in (statement_jobs._INVESTMENT_TERMS_SQL, statement_jobs._RESULT_TERMS_SQL):
+        sql = sql.replace("SELECT month", "SELECT measure, month").replace("GROUP BY month", "GROUP BY measure, month")
+        found = con.execute(f"WITH {_stacked_attributed_sql()}, {sql} SELECT * FROM terms WHERE month IS NOT NULL")
+        names = [c[0] for c in found.description]
+        for measure, month, *values in found.fetchall():
+            terms.update({(measure, name, month.year * 12 + month.month - 1): v for name, v in zip(names[2:], values)})
+    months = [r[0] for r in con.execute(f"WITH {CALENDAR_MONTHS_SQL} SELECT m FROM cal_months").fetchall()]
+    pinned = {"regular", "abortive", "capitalised_pm", "abortive_expense"}
+
+    def figure(measure, line, first, last):
+        total = Decimal(0) if line.never_blank else None
+        for term, sign in line.terms:
+            source = "Utfall" if measure == "actual" or term in pinned else "Budget"
+            parts = [v for m in range(first, last + 1) if (v := terms.get((source, term, m))) is not None]
+            if parts:
+                total = (total or 0) + sign * sum(parts)
+        return total
+
+    want = []
+    for measure in ("actual", "budget"):
+        for statement, lines in (("investment", ST.INVESTMENT_LINES), ("result_items", ST.RESULT_LINES)):
+            for line in lines:
+                for month in months:
+                    m, january = month.year * 12 + month.month - 1, month.year * 12
+                    figures = [figure(measure, line, *span)
+                               for span in ((m, m), (january, m), (m - 12, m - 12), (january - 12, m - 12))]
+                    if any(x is not None for x in figures):
+                        want.append((measure, statement, line.line_no, line.name, month, *figures, 1 if line.is_total else None))
+    assert_same_rows([tuple(r) for r in report_jobs.statement_follow_up(spark, base).collect()], want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_select_measures_shows_only_the_chosen_measures(spark, duck_by_folder, folder):
     base = data_dir(folder)
@@ -83,7 +124,7 @@ def test_select_measures_shows_only_the_chosen_measures(spark, duck_by_folder, f
           UNION ALL SELECT CAST(posting_ts AS DATE), NULL, CAST(budget_t0 AS DECIMAL(18,2)) FROM budget_lines
           UNION ALL SELECT CAST(posting_ts AS DATE), NULL, NULL FROM opening_balances),
     m AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, SUM(a) AS a, SUM(b) AS b,
-                 SUM(coalesce(a, 0) - coalesce(b, 0)) AS diff
+                 CASE WHEN count(a) + count(b) > 0 THEN coalesce(SUM(a), 0) - coalesce(SUM(b), 0) END AS diff
           FROM s WHERE d IS NOT NULL GROUP BY 1)
     SELECT * FROM (
       SELECT month, 'Utfall' AS measure, a AS value FROM m

@@ -203,9 +203,12 @@ def test_daily_period_items_match_definitions(spark, seed, grain):
     out = daily_period_items(df, ["account_sk"], list(ITEMS), calendar_months(bounds), AS_OF, grain=grain)
     got = {(r["account_sk"], r["period_start"]): r.asDict() for r in out.collect()}
     expected = _expected_daily(rows, grain, cal_start, cal_end)
-    assert set(got) == set(expected)
+    assert set(got) <= set(expected)
+    # Nothing is generated before a group's first posting, and a period that is left out is blank in every item.
+    first = {g: min(d for a, d, v in rows if a == g and d and v is not None) for g, _ in got}
+    assert all(start > first[g] - dt.timedelta(days=7) for g, start in got)
     for key, values in expected.items():
-        row = got[key]
+        row = got.get(key, dict.fromkeys(ITEMS))
         for item in ITEMS:
             want, have = values[item], row[item]
             if want is None:

@@ -30,6 +30,8 @@ CASES = {
     "average_over_cost_centres": (period_jobs.average_over_cost_centres, period_jobs.AVERAGE_OVER_COST_CENTRES_SQL),
     "actual_vs_budget_monthly": (period_jobs.actual_vs_budget_monthly, period_jobs.ACTUAL_VS_BUDGET_MONTHLY_SQL),
     "drill_across_floor_area": (period_jobs.drill_across_floor_area, period_jobs.DRILL_ACROSS_FLOOR_AREA_SQL),
+    "cost_per_square_metre": (period_jobs.cost_per_square_metre, period_jobs.COST_PER_SQUARE_METRE_SQL),
+    "budget_version_comparison": (period_jobs.budget_version_comparison, period_jobs.BUDGET_VERSION_COMPARISON_SQL),
     "employee_month_periods": (workforce_jobs.employee_month_periods, workforce_jobs.EMPLOYEE_MONTH_PERIODS_SQL),
     "fte_with_contract_periods": (workforce_jobs.fte_with_contract_periods,
                                   workforce_jobs.FTE_WITH_CONTRACT_PERIODS_SQL),
