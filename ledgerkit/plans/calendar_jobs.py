@@ -6,10 +6,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.operators import calendar as C
 from ledgerkit.operators.workforce import SPINE_START
-from ledgerkit.plans.common import DEFAULT_AS_OF, calendar_dates_of
+from ledgerkit.plans.common import CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, calendar_dates_of
 from ledgerkit.sources.sinks import refresh_snapshot
 
 # Report dates on each side of the month-closing day.
@@ -44,6 +45,16 @@ def sort_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.calendar_labels(calendar_dates_of(spark, base_dir)).select("kind", "label", "position")
 
 
+def calendar_weeks(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """ISO week of every calendar date, with a label that sorts in time order and the offset from the report date's week."""
+    monday, own = F.trunc("date", "week"), as_of - dt.timedelta(days=as_of.weekday())
+    iso_year, iso_week = F.year(F.date_add(monday, 3)), F.weekofyear("date")
+    return calendar_dates_of(spark, base_dir).select(
+        "date", monday.alias("week_start"), iso_year.alias("iso_year"), iso_week.alias("iso_week"),
+        F.format_string("%04d-W%02d", iso_year, iso_week).alias("year_week"),
+        (F.datediff(monday, F.lit(own)) / 7).cast("int").alias("rel_week"))
+
+
 # Reference SQL (DuckDB).
 _DATES_SQL = """
 bounds AS (
@@ -106,3 +117,12 @@ SELECT date, strftime(date, '%Y%m%d') AS time_sk, CAST(day(date) AS INTEGER) AS
   CASE WHEN date <= DATE '2026-09-30' THEN 'Stängd månad' ELSE 'Framtida månad' END AS closed_month
 FROM dates
 """
+
+CALENDAR_WEEKS_SQL = f"""
+WITH {CALENDAR_MONTHS_SQL},
+days AS (SELECT CAST(unnest(range(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM cal_bounds)
+SELECT d, CAST(date_trunc('week', d) AS DATE), isoyear(d), week(d), strftime(d, '%G-W%V'),
+       date_diff('week', DATE '2026-10-12', CAST(date_trunc('week', d) AS DATE))
+FROM days
+"""

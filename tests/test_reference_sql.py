@@ -40,6 +40,7 @@ CASES = {
     "intersect_intervals": (workforce_jobs.intersect_intervals, workforce_jobs.INTERSECT_INTERVALS_SQL),
     "closed_month_labels": (calendar_jobs.closed_month_labels, calendar_jobs.CLOSED_MONTH_LABELS_SQL),
     "period_bounds": (calendar_jobs.period_bounds, calendar_jobs.PERIOD_BOUNDS_SQL),
+    "calendar_weeks": (calendar_jobs.calendar_weeks, calendar_jobs.CALENDAR_WEEKS_SQL),
     "month_spine": (calendar_jobs.month_spine, calendar_jobs.MONTH_SPINE_SQL),
     "sort_by_column": (calendar_jobs.sort_by_column, calendar_jobs.SORT_BY_COLUMN_SQL),
     "build_calendar": (calendar_jobs.build_calendar, calendar_jobs.BUILD_CALENDAR_SQL),
