@@ -77,6 +77,32 @@ def orders_for_ledger(order_cases: DataFrame, selected_postings: DataFrame,
             .select("case_no", "registered_ts", "status", "order_amount"))
 
 
+def order_balances(order_cases: DataFrame, postings: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+                   ) -> DataFrame:
+    """Each order case with its latest status, ordered amount, amount posted against it and what remains.
+
+    Case numbers are equal ignoring case; a posting cites the case in its
+    voucher text. Postings that cite no case are dropped before the shuffle
+    where the list of cases passes the broadcast size check, and are summed
+    per text before they meet the cases.
+    """
+    cases = (order_cases.groupBy(_case_key(F.col("case_no")).alias("_case"))
+             .agg(F.max(F.upper("case_no")).alias("case_no"),
+                  F.max(F.struct("registered_ts", "status")).alias("latest"),
+                  F.sum(F.col("order_amount").try_cast("decimal(18,2)")).cast(TOTAL).alias("ordered_amount")))
+    texts = postings.withColumn("_case", _case_key(F.col("voucher_text"))).filter(F.col("_case").isNotNull())
+    keys = cases.select("_case")
+    (checked,) = checked_broadcasts([keys], max_broadcast_rows)
+    if checked is not keys:
+        texts = texts.join(checked, "_case", "left_semi")
+    posted = texts.groupBy("_case").agg(F.sum("amount").cast(TOTAL).alias("posted_amount"),
+                                        F.count(F.lit(1)).alias("postings"), F.max("posting_date").alias("last_posting"))
+    remaining = blank_sum(F.col("ordered_amount"), F.col("posted_amount"), signs=[1, -1]).cast("decimal(29,2)")
+    return cases.join(posted, "_case", "left").select(
+        "case_no", F.col("latest.status").alias("status"), "ordered_amount", "posted_amount",
+        remaining.alias("remaining"), F.coalesce("postings", F.lit(0)).cast("bigint").alias("postings"), "last_posting")
+
+
 def cost_centres_of_properties(cost_centres: DataFrame, property_nos: DataFrame) -> DataFrame:
     """Cost-centre keys whose property is one of ``property_nos`` (column ``property_no``)."""
     return (cost_centres.join(property_nos.select("property_no").distinct(), "property_no", "left_semi")
@@ -195,5 +221,5 @@ def cost_by_property(postings: DataFrame, cost_centres: DataFrame, current_prope
             .select("property_no", "property_name", "year", "value"))
 
 
-__all__ = ["actual_vs_budget", "budget_versions", "cost_by_property", "cost_per_area", "cost_centres_of_properties", "drill_across_floor_area",
-           "ledger_for_orders", "orders_for_ledger"]
+__all__ = ["actual_vs_budget", "budget_versions", "cost_by_property", "cost_per_area", "cost_centres_of_properties",
+           "drill_across_floor_area", "ledger_for_orders", "order_balances", "orders_for_ledger"]

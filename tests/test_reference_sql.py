@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerkit.plans import (calendar_jobs, check_jobs, ledger_jobs, lookup_jobs, period_jobs, report_jobs,
-                             segment_jobs, statement_jobs, workforce_jobs)
+from ledgerkit.plans import (calendar_jobs, check_jobs, follow_up_jobs, ledger_jobs, lookup_jobs, period_jobs,
+                             report_jobs, segment_jobs, statement_jobs, workforce_jobs)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -64,6 +64,13 @@ CASES = {
     "voucher_balance_check": (check_jobs.voucher_balance_check, check_jobs.VOUCHER_BALANCE_CHECK_SQL),
     "late_postings": (check_jobs.late_postings, check_jobs.LATE_POSTINGS_SQL),
     "weekly_account_report": (period_jobs.weekly_account_report, period_jobs.WEEKLY_ACCOUNT_REPORT_SQL),
+    "balance_sheet_monthly": (follow_up_jobs.balance_sheet_monthly, follow_up_jobs.BALANCE_SHEET_MONTHLY_SQL),
+    "interim_report": (follow_up_jobs.interim_report, follow_up_jobs.INTERIM_REPORT_SQL),
+    "investments_by_project": (follow_up_jobs.investments_by_project, follow_up_jobs.INVESTMENTS_BY_PROJECT_SQL),
+    "order_follow_up": (follow_up_jobs.order_follow_up, follow_up_jobs.ORDER_FOLLOW_UP_SQL),
+    "relationship_check": (follow_up_jobs.relationship_check, follow_up_jobs.RELATIONSHIP_CHECK_SQL),
+    "segments_by_cost_centre": (follow_up_jobs.segments_by_cost_centre, follow_up_jobs.SEGMENTS_BY_COST_CENTRE_SQL),
+    "staff_cost_per_fte": (follow_up_jobs.staff_cost_per_fte, follow_up_jobs.STAFF_COST_PER_FTE_SQL),
 }
 
 
