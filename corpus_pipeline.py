@@ -28,8 +28,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the long passages that occur more than once; those of which nothing is left go."""
-    cuts = repeated_passages.repeated_passages(docs).select("text_key", "kept_text")
+    """Documents without the passages of over 50 words that occur more than once; those of which nothing is left go."""
+    cuts = repeated_passages.repeated_passages(docs, length=51, head=25, words=True).select("text_key", "kept_text")
     text = F.coalesce("kept_text", "text")
     kept = (docs.withColumn("text_key", repeated_passages.text_key()).join(cuts, "text_key", "left")
             .where("kept_text is null or trim(kept_text) != ''"))

@@ -16,6 +16,9 @@ of them never reach an index:
 
 Suffixes are sorted by a 64-bit fingerprint of their first ``length`` bytes,
 which puts equal ones side by side; their alphabetical order is of no use here.
+
+Passages can also be measured in words: then each word's hash takes the place of
+a byte in all of this, and only the cuts are turned back into bytes.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.scratch import Scratch
-from ledgerkit.llm.text import mix, parts, slices, texts_of
+from ledgerkit.llm.text import WordHashes, mix, parts, slices, texts_of, word_starts
 
 #: Window starts handled at once, which bounds the memory that a very long text takes.
 PIECE = 1 << 19
@@ -63,6 +66,11 @@ class Fingerprints:
         return mix((self.sums[stop] - self.sums[start]) * self.down[start] + np.asarray(salt, np.uint64))
 
 
+def symbols(text: pa.Scalar, hashes: WordHashes | None) -> np.ndarray:
+    """What passages of a text are made of: its bytes, or with ``hashes`` one number for each word between blanks."""
+    return np.frombuffer(text.as_buffer(), np.uint8) if hashes is None else hashes.of(text.as_py().split())
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of every run of ``width`` values, by running minima from both ends of fixed blocks."""
     count = len(values)
@@ -94,19 +102,19 @@ def anchors(text: np.ndarray, length: int, head: int, tables: tuple) -> Iterator
                first + offset, last - first + 1)
 
 
-def _anchor_rows(length: int, head: int) -> Callable:
+def _anchor_rows(length: int, head: int, words: bool) -> Callable:
     """Anchors of every text; those of one text with the same surroundings share a row.
 
     ``start`` is the first place of a row, ``more`` holds the others (null: none) and ``places`` counts them all, so a
     text that goes on repeating itself has few rows.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = powers(PIECE + length)
+        tables, hashes = powers(PIECE + length), WordHashes() if words else None
         for batch in slices(batches, "text", 2 << 20):
             keys, found, owners = batch.column("text_key").to_numpy(), [], []
             for number, text in enumerate(batch.column("text")):
                 if text.is_valid and len(text.as_buffer()) >= length:
-                    for part in anchors(np.frombuffer(text.as_buffer(), np.uint8), length, head, tables):
+                    for part in anchors(symbols(text, hashes), length, head, tables):
                         found.append(part)
                         owners.append(np.full(len(part[0]), number))
             if found:
@@ -126,14 +134,14 @@ def _anchor_rows(length: int, head: int) -> Callable:
     return run
 
 
-def _suffixes(length: int, buckets: int) -> Callable:
+def _suffixes(length: int, buckets: int, words: bool) -> Callable:
     """Packed suffix entries of the windows asked for, one row per key range that a batch of texts has."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = powers(PIECE + length)
+        tables, hashes = powers(PIECE + length), WordHashes() if words else None
         for batch in slices(batches, "text", 8 << 20):
             keys, entries = batch.column("text_key").to_numpy(), []
             for number, (text, edges) in enumerate(zip(batch.column("text"), batch.column("edges").to_pylist())):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
+                data = symbols(text, hashes)
                 asked = np.zeros(len(data) - length + 1, np.int8)
                 for edge in edges:
                     asked[edge["start"] : edge["start"] + edge["windows"]] = 2 if edge["known"] else 1
@@ -255,19 +263,22 @@ def _by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield gathered(rows)
 
 
-def _cut(length: int) -> Callable:
+def _cut(length: int, words: bool) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             out = {"n_removed": [], "spans": [], "kept_sha256": [], "kept_text": []}
             for text, runs, singles in zip(batch.column("text"), parts(batch.column("runs")),
                                            parts(batch.column("singles"))):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int32)
+                begin = word_starts(data) if words else None
+                change = np.zeros((len(begin) if words else len(data)) + 1, np.int32)
                 # Neither anchors nor single windows share a start, so each place is named once.
                 for start, windows in ((runs.field(0).to_numpy(), runs.field(1).to_numpy()), (singles.to_numpy(), 1)):
                     change[start] += 1
                     change[start + windows + length - 1] -= 1
                 covered = np.cumsum(change[:-1]) > 0
+                if words:  # a word goes with the blanks behind it
+                    covered = np.repeat(np.append(False, covered), np.diff(begin, prepend=0, append=len(data)))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
                 kept = data[~covered].tobytes()
                 out["n_removed"].append(int(covered.sum()))
@@ -281,7 +292,7 @@ def _cut(length: int) -> Callable:
     return run
 
 
-def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200, words: bool = False) -> DataFrame:
     """Repeated passages of every distinct text that has some.
 
     Returns ``text_key`` (see :func:`text_key`), ``n_removed`` bytes,
@@ -290,13 +301,15 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     A string repeats if it also starts anywhere else, be it in the same text or
     overlapping itself; repeated rows repeat each other. Matches never cross
     texts. Null texts and those below ``length`` bytes have no passages.
+    With ``words``, ``length`` and ``head`` count words between blanks: passages
+    are runs of ``length`` equal words, whatever blanks separate them.
     """
     spark: SparkSession = docs.sparkSession
     scratch = Scratch(spark)
     docs = texts_of(docs).select(text_key(), "text")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    found = scratch.save(docs.mapInArrow(_anchor_rows(length, head),
+    found = scratch.save(docs.mapInArrow(_anchor_rows(length, head, words),
                                          "text_key long, head long, around long, start int, windows int, places int, "
                                          "more array<int>"))
     heads = scratch.save(found.groupBy("head").agg(F.sum("places").alias("places")).where("places > 1").select("head"))
@@ -317,14 +330,14 @@ def repeated_passages(docs: DataFrame, length: int = 400, head: int = 200) -> Da
     wanted = scratch.save(found_again.select("text_key").distinct())
     texts = scratch.save(docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key"))
     suffixes = (texts.join(edges, "text_key").select("text_key", "text", "edges")
-                .mapInArrow(_suffixes(length, buckets), "bucket int, entries binary, texts binary"))
+                .mapInArrow(_suffixes(length, buckets, words), "bucket int, entries binary, texts binary"))
     singles = (suffixes.repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(_repeated(buckets // 2), "part int, places binary")
                .repartition("part").sortWithinPartitions("part").mapInArrow(_by_text, "text_key long, singles array<int>"))
     result = scratch.save(
         texts.join(runs, "text_key", "left").join(singles, "text_key", "left")
         .where("runs is not null or singles is not null").select("text_key", "text", "runs", "singles")
-        .mapInArrow(_cut(length), "text_key long, n_removed long, spans array<array<long>>, kept_sha256 string, "
+        .mapInArrow(_cut(length, words), "text_key long, n_removed long, spans array<array<long>>, kept_sha256 string, "
                                   "kept_text string"))
     scratch.drop(found_again, kinds, several, wanted, texts)
     return result

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: Lower-cases A-Z and turns every ASCII byte that is neither letter nor digit into a blank.
 _ALNUM = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
+#: Whether a byte is ASCII white space, as ``bytes.split`` has it.
+_BLANK = np.array([bytes([c]).isspace() for c in range(256)])
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 #: Odd multipliers that mix 64-bit hashes (the constants of the splitmix64 finalizer).
@@ -35,6 +38,12 @@ def alnum_words(text: bytes | None) -> list[bytes]:
     return text.translate(_ALNUM).split() if text else []
 
 
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """Places where the words between ASCII white space begin."""
+    blank = _BLANK[text]
+    return np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])[: len(blank)])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     x = x ^ (x >> np.uint64(30))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerkit.llm import decontamination, exact_search, near_duplicates, repeated_passages, segmentations, sharding
 
 SCHEMA = "doc_id long, text string, score string, node string"
@@ -37,6 +38,17 @@ def test_repeated_passages_match_brute_force(docs):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_passages_of_over_fifty_short_words_are_cut(spark):
+    passage = [f"p{i}" for i in range(51)]
+    texts = [f"one two {' '.join(passage)} three", f"four  {'\n'.join(passage)}\nfive six",
+             f"seven {' '.join(passage[:50])} eight", None, " \n"]
+    rows = [(i, t, 0 if t is None else len(t)) for i, t in enumerate(texts)]
+    kept = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    # The third text shares only 50 words with the others.
+    want = ["one two three", "four  five six", *texts[2:]]
+    assert sorted(map(tuple, kept.collect())) == [(i, t, 0 if t is None else len(t)) for i, t in enumerate(want)]
+
+
 def test_benchmark_window_is_found_where_it_stands(spark, docs):
     items = spark.createDataFrame([(9, "w5 w6 W7, w8 w9"), (10, "absent words"), (11, None)], "item_id long, text string")
     rows = decontamination.benchmark_passages(docs, items, width=4).where("doc_id = 1").collect()
