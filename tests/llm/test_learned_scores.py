@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,32 @@ def test_word_counts_behind_text_probabilities(docs):
     assert all(r.score <= 0 for r in rows)
 
 
+def test_every_subword_counts_in_text_probabilities(spark):
+    # Made-up words that all begin with the same subword.
+    words = [f"zq{c}" for c in "abcdefgh"]
+    texts = [" ".join(words * 6)] * 60 + [" ".join(words[::-1] * 6)]
+    ids = [i for i in range(200) if not held_out(i, 7, 2)][:60] + [next(i for i in range(200) if held_out(i, 7, 2))]
+    rows = language_model.text_probabilities(spark.createDataFrame([*zip(ids, texts)], "doc_id long, text string"),
+                                             segmentations.default_model()).collect()
+    assert min(r.score for r in rows if not r.held_out) > next(r.score for r in rows if r.held_out) + 5
+
+
+def test_a_long_text_leaves_room_for_those_after_it(spark):
+    with open(segmentations.default_model(), "rb") as file:
+        vocabulary = spark.sparkContext.broadcast(file.read())
+    end = language_model.tokenizer(vocabulary.value).get_piece_size()
+
+    def drawn(texts):
+        table = spark.createDataFrame([*enumerate(texts)], "seed long, text string").selectExpr("seed", "cast(text as binary) text")
+        rows = table.coalesce(1).mapInArrow(language_model._draw(vocabulary, 0.5), "slice long, windows binary").collect()
+        return np.concatenate([np.frombuffer(r.windows, np.int32) for r in rows]).reshape(-1, language_model.WINDOW + 1)
+
+    long, short = "one " * 200_000, ["two three " * 30] * 100
+    alone, both, twice = drawn([long]), drawn([long, *short]), drawn([long, *short, *short])
+    assert len(alone) < len(both) < len(twice)
+    assert not (both[:, :2] == [end + 1, end]).all(axis=1).any()  # no text is taken for an empty one
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicate_groups, repeated_passages.cut_digests, licenses.license_notices,
     lambda docs: sharding.shuffled_shards(docs, shards=3),
