@@ -30,8 +30,8 @@ from ledgerkit.llm.text import slices, texts_of
 
 #: How texts are cut into words for the rank files of byte-level BPE.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A task that remembers the tokens of more distinct words than this starts afresh.
-WORDS = 300_000
+#: A worker that remembers more distinct words than this forgets those that a batch adds when it is done.
+WORDS = 400_000
 #: Bytes of new words that are merged together.
 GROUP_BYTES = 1 << 18
 #: Bytes of text whose words are held at once; of a longer text, one part of its words after another.
@@ -139,11 +139,11 @@ def merge_words(words: list[bytes], ranks: dict[bytes, int], pairs: np.ndarray)
 
 
 class PackedWords(dict):
-    """Tokens of each word as little-endian 32-bit integers, for as many words as a task may remember."""
+    """Tokens of each word as little-endian 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.recent = ranks, set()
         self.pairs = np.full(1 << 16, -1, np.int32)
         for token, rank in ranks.items():
             if len(token) == 2:
@@ -152,9 +152,10 @@ class PackedWords(dict):
     def learn(self, words: Iterable[str]) -> None:
         """Merge the words that aren't known yet, some at a time; one that is itself a token stays whole."""
         if len(self) > WORDS:
-            self.clear()
-        group, size = [], 0
-        for word in {*words} - self.keys():
+            for word in self.recent:  # frequent words have come earlier
+                del self[word]
+        self.recent, group, size = {*words} - self.keys(), [], 0
+        for word in self.recent:
             data = word.encode()
             if data in self.ranks:
                 self[word] = np.array([self.ranks[data]], "<u4").tobytes()
@@ -175,9 +176,10 @@ class PackedWords(dict):
         return [b"".join(map(self.__getitem__, words)) for words in texts]
 
 
-def _encode(ranks, pattern: str) -> Callable:
+def _encode(known, pattern: str) -> Callable:
+    """``known`` is a broadcast ``PackedWords``, which the tasks of a worker go on filling one after another."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, cut = PackedWords(ranks.value), regex.compile(pattern)
+        words, cut = known.value, regex.compile(pattern)
 
         def pieces(text: str) -> bytes:
             found = (m[0] for m in cut.finditer(text))
@@ -198,8 +200,8 @@ def encoded_texts(docs: DataFrame, rank_file: str, pattern: str = WORD_PATTERN)
     32-bit integers one after another, the form in which training jobs read
     them. A null or empty text has no tokens, and repeated rows stay.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-    return texts_of(docs).mapInArrow(_encode(ranks, pattern), "doc_id long, tokens binary")
+    known = docs.sparkSession.sparkContext.broadcast(PackedWords(read_ranks(rank_file)))
+    return texts_of(docs).mapInArrow(_encode(known, pattern), "doc_id long, tokens binary")
 
 
 def _decode(vocabulary) -> Callable:

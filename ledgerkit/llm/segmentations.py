@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -36,8 +37,10 @@ from ledgerkit.llm.text import mix, slices, texts_of
 UNITS = re.compile(rb" *[^ \n]+| +|\n+")
 #: Prefixes less likely than this (in nats) have a chance below 1e-13 of being among the best, and aren't split off.
 NEGLIGIBLE = 30.0
-#: Distinct words whose lattices a task holds; it starts afresh beyond.
-WORDS = 250_000
+#: A worker whose lattices have more edges than this forgets the words that a batch adds when it is done.
+EDGES = 3_000_000
+#: Bytes of new words whose lattices are built together.
+GROUP_BYTES = 1 << 17
 #: Weight of writing a character as bytes because it has no piece of its own.
 AS_BYTES = 1e-6
 
@@ -81,6 +84,12 @@ class Vocabulary:
                 self.openings[[self.meaning[i][0] << 8 | self.meaning[i][1] for i in own]] |= size_bit(size)
 
 
+    @cached_property
+    def lattices(self) -> Lattices:
+        """Lattices of the words that this process has met; the tasks of a worker share them one after another."""
+        return Lattices(self)
+
+
 def decode(pieces: pa.ListArray, meaning: pa.Array) -> list[bytes | None]:
     """The text that each list of pieces stands for, without the blank that encoding put in front; null for a null."""
     written = meaning.take(pieces.flatten())
@@ -101,12 +110,9 @@ class Lattices(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.clear()
-
-    def clear(self) -> None:
-        super().clear()
         self.new: list[bytes] = []
-        self.states = 1
+        self.recent: list[bytes] = []
+        self.states = self.kept = 1
         self.first = np.array([0, 0])
         self.reach, self.log = np.empty(0, np.float32), np.empty(0)
         self.target, self.piece = np.empty(0, np.int32), np.empty(0, np.int32)
@@ -142,13 +148,28 @@ class Lattices(dict):
             found.append((at, np.ones(len(at), int), known.single[data[at]], np.full(len(at), AS_BYTES if k == 0 else 1.0)))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def forget(self) -> None:
+        """Drop the words of the last batch if the table has outgrown its limit; frequent words have come earlier."""
+        if len(self.reach) > EDGES:
+            for word in self.recent:
+                del self[word]
+            self.states, self.first = self.kept, self.first[: self.kept + 1]
+            edges = self.first[-1]
+            self.reach, self.log = self.reach[:edges], self.log[:edges]
+            self.target, self.piece = self.target[:edges], self.piece[:edges]
+
     def settle(self) -> None:
         """Add the words met since the last call to the table."""
-        if not self.new:
-            return
-        sizes = np.array([len(w) for w in self.new])
-        data = np.frombuffer(b"".join(self.new), np.uint8)
-        self.new = []
+        self.recent, self.new, self.kept = self.new, [], len(self.first) - 1
+        ends = np.cumsum([len(w) for w in self.recent])
+        cuts = np.flatnonzero(np.diff(ends // GROUP_BYTES)) + 1 if len(ends) else []
+        for start, stop in zip([0, *cuts], [*cuts, len(ends)]):
+            if start < stop:
+                self._add(self.recent[start:stop])
+
+    def _add(self, words: list[bytes]) -> None:
+        sizes = np.array([len(w) for w in words])
+        data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.repeat(np.cumsum(sizes), sizes)
         at, size, piece, weight = self._edges(data, ends)
         order = np.argsort(at, kind="stable")
@@ -192,8 +213,8 @@ def uniform(*parts: np.ndarray | int) -> np.ndarray:
     return ((value >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
 
 
-def walk(lattices: Lattices, start: np.ndarray, seeds: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sample a path for every word from its start state; returns the edges in order and the number for each word."""
+def walk(lattices: Lattices, start: np.ndarray, seeds: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sample a path for every word from its start state; returns the edges in order, their states, and how many a word has."""
     active, steps = np.flatnonzero(start), []
     state, counts = start[active], np.zeros(len(start), int)
     while len(active):
@@ -202,24 +223,25 @@ def walk(lattices: Lattices, start: np.ndarray, seeds: np.ndarray, turn: int) ->
         while len(beyond):
             edge[beyond] += 1
             beyond = beyond[chance[beyond] > lattices.reach[edge[beyond]]]
-        steps.append((active, edge))
+        steps.append((active, edge, state))
         counts[active] += 1
         state = lattices.target[edge]
         going = np.flatnonzero(state)
         active, state = active[going], state[going]
-    edges, offset = np.empty(counts.sum(), int), np.cumsum(counts) - counts
-    for k, (words, edge) in enumerate(steps):
-        edges[offset[words] + k] = edge
-    return edges, counts
+    offset = np.cumsum(counts) - counts
+    edges, states = np.empty(counts.sum(), int), np.empty(counts.sum(), int)
+    for k, (words, edge, state) in enumerate(steps):
+        places = offset[words] + k
+        edges[places], states[places] = edge, state
+    return edges, states, counts
 
 
-def _branches(lattices: Lattices, edges: np.ndarray, logs: np.ndarray, texts: np.ndarray, places: np.ndarray,
+def _branches(lattices: Lattices, edges: np.ndarray, state: np.ndarray, logs: np.ndarray, texts: np.ndarray, places: np.ndarray,
               noise: np.ndarray, keys: np.ndarray, turn: int, most: int) -> Iterator[tuple]:
     """The ``most`` best prefixes of each text that leave its path: text, noisy score, place, edge and log-probability.
 
-    For every path edge: log-probability of the prefix before it, its text and its place in the path.
+    For every path edge: its state, log-probability of the prefix before it, its text and its place in the path.
     """
-    state = np.searchsorted(lattices.first, edges, "right") - 1
     begin = lattices.first[state]
     counts = lattices.first[state + 1] - begin
     owner = np.repeat(np.arange(len(edges)), counts)
@@ -262,7 +284,7 @@ def sample_batch(lattices: Lattices, texts: list[bytes], keys: np.ndarray, k: in
                 begin[next_word : first[d] + sizes[d]] = start[next_word : first[d] + sizes[d]]
                 if inside:
                     begin[next_word] = inside
-        edges, counts = walk(lattices, begin, seeds, turn)
+        edges, states, counts = walk(lattices, begin, seeds, turn)
         ends = np.append(0, np.cumsum(counts))[np.append(first, len(start))]
         steps, running = lattices.log[edges], np.append(0.0, np.cumsum(lattices.log[edges]))
         text = np.repeat(np.arange(len(texts)), np.diff(ends))
@@ -274,8 +296,8 @@ def sample_batch(lattices: Lattices, texts: list[bytes], keys: np.ndarray, k: in
             rest = slice(ends[d], ends[d + 1])
             path = edges[rest] if turn == 0 else np.concatenate([prefix, edges[rest]])
             found[d].append((path, logs[d] + steps[rest].sum()))
-        for d, score, at, edge, log in _branches(lattices, edges[near], before[near], text[near], place, noise, keys, turn,
-                                                 k - turn):
+        for d, score, at, edge, log in _branches(lattices, edges[near], states[near], before[near], text[near], place,
+                                                 noise, keys, turn, k - turn):
             open_prefixes[d].append((score, turn, at, edge, log))
         following = {}
         for d in prefixes if turn + 1 < k else ():
@@ -295,10 +317,9 @@ def sample_batch(lattices: Lattices, texts: list[bytes], keys: np.ndarray, k: in
 def _encode(vocabulary, k: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meaning = pa.array(vocabulary.value.meaning, pa.binary())
-        lattices = Lattices(vocabulary.value)
+        lattices = vocabulary.value.lattices
         for batch in slices(batches, "text", 2 << 20):
-            if len(lattices) > WORDS:
-                lattices.clear()
+            lattices.forget()
             texts = [x.as_py() or b"" for x in batch.column("text")]
             keys = batch.column("seed").to_numpy().view(np.uint64)
             sampled = sample_batch(lattices, texts, keys, k)

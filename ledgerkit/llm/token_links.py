@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,8 +33,10 @@ from ledgerkit.llm.text import slices, texts_of
 
 #: A letter, or a number that is no decimal digit.
 LETTER = r"[^\W\d_]"
-#: A task that remembers the alignment of words with more tokens than this starts afresh.
-TOKENS = 4_000_000
+#: A worker whose tables hold more tokens than this forgets the words that a batch adds when it is done.
+TOKENS = 2_000_000
+#: Words that are tokenized together.
+GROUP = 20_000
 #: Bytes of text that share one list of linked pairs.
 CHUNK_BYTES = 4 << 20
 
@@ -77,6 +80,7 @@ class Aligner(dict):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.a = Tokenizer.from_str(byte_file)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_file)
@@ -90,10 +94,7 @@ class Aligner(dict):
         self.second = 2 * len(self.sizes[0])  # where the second tokenizer's fragments begin
         self.fragments = pa.array([f"{i}{mark}" for m, marks in zip(self.meanings, (",|", ",;"))
                                    for i in range(len(m)) for mark in marks])
-        self.clear()
-
-    def clear(self) -> None:
-        super().clear()
+        self.recent: list[str] = []
         self.counts = np.empty((0, 3), np.int64)
         self.codes, self.code_ends = np.empty(0, np.int32), np.zeros(1, np.int64)
         self.pairs, self.times, self.pair_ends = np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
@@ -101,10 +102,21 @@ class Aligner(dict):
     def learn(self, words: Iterable[str]) -> None:
         """Align the words that aren't known yet."""
         if len(self.codes) > TOKENS:
-            self.clear()
-        new = [*({*words} - self.keys())]
-        if not new:
-            return
+            self._forget()
+        self.recent, self.kept = [*({*words} - self.keys())], len(self.counts)
+        for i in range(0, len(self.recent), GROUP):
+            self._tokenize(self.recent[i : i + GROUP])
+
+    def _forget(self) -> None:
+        """Drop the words of the last batch; frequent words have come earlier."""
+        for word in self.recent:
+            del self[word]
+        self.counts, self.code_ends, self.pair_ends = (
+            self.counts[: self.kept], self.code_ends[: self.kept + 1], self.pair_ends[: self.kept + 1])
+        self.codes = self.codes[: self.code_ends[-1]]
+        self.pairs, self.times = self.pairs[: self.pair_ends[-1]], self.times[: self.pair_ends[-1]]
+
+    def _tokenize(self, new: list[str]) -> None:
         first = self.a.encode_batch(new, add_special_tokens=False)
         # The line end keeps the blank that SentencePiece puts first apart from the word.
         second = self.b.encode(["\n" + w for w in new], return_type="offset_mapping", num_threads=1)
@@ -193,10 +205,16 @@ class Aligner(dict):
         return pairs, texts, found
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_file: str, piece_file: bytes) -> Aligner:
+    """Shared by the tasks that a worker runs one after another."""
+    return Aligner(byte_file, piece_file)
+
+
 def _align(files) -> Callable:
     """A row for each text and, after each chunk, one that lists its pairs and how many texts hold each."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, chunk = Aligner(*files.value), TaskContext.get().partitionId() << 32
+        aligner, chunk = _aligner(*files.value), TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text", CHUNK_BYTES):
             words = [aligner.words.findall(" " + x.as_py().decode()) if x.is_valid and len(x.as_buffer()) else []
                      for x in batch.column("text")]
