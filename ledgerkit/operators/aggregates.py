@@ -9,9 +9,9 @@ telling a subtotal from an unknown (null) member.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.sources.conform import TOTAL, date_from_number_key, date_from_text_key, whole_to_long
@@ -65,6 +65,30 @@ def pnl_detail(postings: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("amount")))
 
 
+def parallel_hierarchies(df: DataFrame, hierarchies: Mapping[str, Sequence[str]], by: Sequence[str],
+                         values: Sequence[str]) -> DataFrame:
+    """Sums of ``values`` at every level of several hierarchies over the same rows, from one scan.
+
+    ``hierarchies`` names the columns of each one's levels, the top first. Returns ``hierarchy``, ``by``, ``level`` (0 is the
+    total), ``member1`` and so on (null beyond the level), and the sums. Rows are summed by the lowest members first, so only
+    those sums are repeated for the levels above.
+    """
+    depth = max(map(len, hierarchies.values()))
+    members = [f"member{k}" for k in range(1, depth + 1)]
+
+    def named(columns: Sequence[str]) -> list[Column]:
+        return [(F.col(columns[k]) if k < len(columns) else F.lit(None)).cast("string").alias(m) for k, m in enumerate(members)]
+
+    leaves = F.array(*[F.struct(F.lit(name).alias("hierarchy"), F.lit(len(columns)).alias("depth"), *named(columns))
+                       for name, columns in hierarchies.items()])
+    lowest = (df.select(*by, *values, F.inline(leaves)).groupBy("hierarchy", "depth", *by, *members)
+              .agg(*[F.sum(v).alias(v) for v in values]))
+    levels = lowest.withColumn("level", F.explode(F.sequence(F.lit(0), "depth")))
+    upper = [F.when(F.col("level") > k, F.col(m)).alias(m) for k, m in enumerate(members)]
+    return (levels.select("hierarchy", *by, "level", *upper, *values).groupBy("hierarchy", *by, "level", *members)
+            .agg(*[F.sum(v).alias(v) for v in values]))
+
+
 def pnl_statement(detail: DataFrame, layout: DataFrame) -> DataFrame:
     """Ordered income statement per year.
 
@@ -169,5 +193,5 @@ def conversion_failures(df: DataFrame, table_name: str, checks: dict[str, str])
 
 __all__ = [
     "aggregate_over_values", "conversion_failures", "count_rows", "count_values", "hierarchy_rollup", "load_freshness",
-    "mean_over_members", "pnl_detail", "pnl_statement", "reconcile_source_amounts", "sum_amounts",
+    "mean_over_members", "parallel_hierarchies", "pnl_detail", "pnl_statement", "reconcile_source_amounts", "sum_amounts",
 ]

@@ -135,6 +135,24 @@ FTE_COLUMNS = ("employee_sk", "employee_no", "fact_date", "cost_centre", "fte",
                "employment_form", "source")
 
 
+def contract_fte_check(fte_facts: DataFrame, periods: DataFrame, start: dt.date, as_of: dt.date) -> DataFrame:
+    """Reported full-time equivalents per cost centre and month, and those of the employees' contracts.
+
+    An employee counts once in each cost centre and month, with the share of the month's days that the contract period
+    covers, times the employment rate. Repeated fact rows add to what is reported.
+    """
+    keys = ["cost_centre", "month"]
+    facts = (fte_facts.select("cost_centre", F.trunc("fact_date", "month").alias("month"), "employee_no", "fte")
+             .filter(F.col("month").between(F.lit(start.replace(day=1)), F.lit(as_of.replace(day=1)))))
+    people = facts.groupBy(*keys, "employee_no").agg(F.sum("fte").alias("fte"))
+    days = F.datediff("period_end", "period_start") + 1
+    contract = periods.select("employee_no", "month", (
+        F.col("employment_rate") / 100 * days / F.dayofmonth(F.last_day("month"))).alias("contract"))
+    return people.join(contract, ["employee_no", "month"], "left").groupBy(*keys).agg(
+        F.count("*").alias("employees"), F.count_if(F.col("contract").isNull()).alias("without_contract"),
+        F.sum("fte").alias("reported_fte"), F.sum("contract").alias("contract_fte"))
+
+
 def fte_with_contract_periods(fte_facts: DataFrame, periods: DataFrame) -> DataFrame:
     """Every FTE fact row with the contract period of its employee and month.
 

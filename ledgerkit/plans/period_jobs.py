@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ledgerkit.operators import aggregates as A
 from ledgerkit.operators import joins as J
 from ledgerkit.operators.daily_periods import daily_period_items
 from ledgerkit.operators.periods import monthly_totals, period_report
+from ledgerkit.operators.selected_dates import selected_period_items
 from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_calendar_months, ledger_date_key,
                                     materialize, read_postings)
 from ledgerkit.sources.readers import read_table
@@ -108,6 +110,22 @@ def weekly_account_report(spark: SparkSession, base_dir: str, as_of: dt.date = D
                     F.col("previous_year").alias("previous_year")))
 
 
+#: Date ranges that follow no calendar period.
+SELECTIONS = {
+    "spring": (dt.date(2025, 3, 10), dt.date(2025, 4, 20)), "leap": (dt.date(2024, 2, 15), dt.date(2024, 2, 29)),
+    "winter": (dt.date(2024, 11, 15), dt.date(2025, 2, 28)), "half": (dt.date(2023, 1, 1), dt.date(2023, 6, 30)),
+}
+
+
+def selected_dates_report(spark: SparkSession, base_dir: str,
+                          selections: Mapping[str, tuple[dt.date, dt.date]] = SELECTIONS) -> DataFrame:
+    """The time comparisons of every account for freely chosen date ranges."""
+    items = ["period_value", "month_to_date", "year_to_date", "previous_month", "previous_year", "previous_year_to_date",
+             "ltm_total", "ltm_average"]
+    found = selected_period_items(read_postings(spark, base_dir, keys=["account_sk"]), ["account_sk"], selections, items)
+    return found.withColumnRenamed("period_value", "value")
+
+
 def average_over_cost_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month, the mean of the non-blank monthly cost-centre totals."""
     p = read_postings(spark, base_dir, keys=["cost_centre_sk"]).filter(F.col("month").isNotNull())
@@ -286,3 +304,31 @@ SELECT k.version, k.cc, k.month, CAST(a.actual AS DECIMAL(28,2)), CAST(b.budget
 FROM keys k LEFT JOIN a ON a.cc IS NOT DISTINCT FROM k.cc AND a.month = k.month
 LEFT JOIN b ON b.version IS NOT DISTINCT FROM k.version AND b.cc IS NOT DISTINCT FROM k.cc AND b.month = k.month
 """
+
+# The ranges are written out, as a reader of the calendar would list them.
+SELECTED_DATES_REPORT_SQL = """
+WITH ranges(selection, item, lo, hi) AS (VALUES
+  ('spring', 'value', DATE '2025-03-10', DATE '2025-04-20'), ('spring', 'mtd', DATE '2025-04-01', DATE '2025-04-20'),
+  ('spring', 'ytd', DATE '2025-01-01', DATE '2025-04-20'), ('spring', 'pm', DATE '2025-02-10', DATE '2025-03-20'),
+  ('spring', 'py', DATE '2024-03-10', DATE '2024-04-20'), ('spring', 'pytd', DATE '2024-01-01', DATE '2024-04-20'),
+  ('spring', 'ltm', DATE '2024-04-21', DATE '2025-04-20'),
+  ('leap', 'value', DATE '2024-02-15', DATE '2024-02-29'), ('leap', 'mtd', DATE '2024-02-01', DATE '2024-02-29'),
+  ('leap', 'ytd', DATE '2024-01-01', DATE '2024-02-29'), ('leap', 'pm', DATE '2024-01-15', DATE '2024-01-31'),
+  ('leap', 'py', DATE '2023-02-15', DATE '2023-02-28'), ('leap', 'pytd', DATE '2023-01-01', DATE '2023-02-28'),
+  ('leap', 'ltm', DATE '2023-03-01', DATE '2024-02-29'),
+  ('winter', 'value', DATE '2024-11-15', DATE '2025-02-28'), ('winter', 'mtd', DATE '2025-02-01', DATE '2025-02-28'),
+  ('winter', 'ytd', DATE '2025-01-01', DATE '2025-02-28'), ('winter', 'pm', DATE '2024-10-15', DATE '2025-01-31'),
+  ('winter', 'py', DATE '2023-11-15', DATE '2024-02-29'), ('winter', 'pytd', DATE '2024-01-01', DATE '2024-02-29'),
+  ('winter', 'ltm', DATE '2024-03-01', DATE '2025-02-28'),
+  ('half', 'value', DATE '2023-01-01', DATE '2023-06-30'), ('half', 'mtd', DATE '2023-06-01', DATE '2023-06-30'),
+  ('half', 'ytd', DATE '2023-01-01', DATE '2023-06-30'), ('half', 'pm', DATE '2022-12-01', DATE '2023-05-31'),
+  ('half', 'py', DATE '2022-01-01', DATE '2022-06-30'), ('half', 'pytd', DATE '2022-01-01', DATE '2022-06-30'),
+  ('half', 'ltm', DATE '2022-07-01', DATE '2023-06-30')),
+found AS (SELECT r.selection, r.item, l.account_sk, CAST(l.posting_ts AS DATE) AS day, CAST(l.actual AS DECIMAL(18,2)) AS amount
+          FROM ledger_postings l JOIN ranges r ON CAST(l.posting_ts AS DATE) BETWEEN r.lo AND r.hi WHERE l.actual IS NOT NULL)
+SELECT selection, account_sk, SUM(amount) FILTER (item = 'value'), SUM(amount) FILTER (item = 'mtd'),
+  SUM(amount) FILTER (item = 'ytd'), SUM(amount) FILTER (item = 'pm'), SUM(amount) FILTER (item = 'py'),
+  SUM(amount) FILTER (item = 'pytd'), SUM(amount) FILTER (item = 'ltm'),
+  CAST(SUM(amount) FILTER (item = 'ltm') AS DOUBLE) / COUNT(DISTINCT date_trunc('month', day)) FILTER (item = 'ltm')
+FROM found GROUP BY ALL
+"""

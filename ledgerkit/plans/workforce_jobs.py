@@ -43,6 +43,12 @@ def intersect_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.intersect_intervals(pairs)
 
 
+def contract_fte_check(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Full-time equivalents that payroll reports per cost centre and month, beside those the contracts give."""
+    return W.contract_fte_check(read_table(spark, base_dir, "fte_facts"), employee_month_periods(spark, base_dir, as_of),
+                                W.SPINE_START, as_of)
+
+
 # Reference SQL (DuckDB). It lists the days on which both periods of a pair hold; a month counts from two days on. A
 # pair without a hire date is open at its start.
 _COVERED_MONTHS_SQL = """
@@ -84,3 +90,16 @@ SELECT w.employee_no, w.work_from, e.hire_date,
        least(coalesce(w.work_to, DATE '9999-12-31'), coalesce(e.leave_date, DATE '9999-12-31')) AS end_date
 FROM work_times w JOIN employments e ON e.employee_no = w.employee_no
 """
+
+CONTRACT_FTE_CHECK_SQL = f"""
+WITH {_COVERED_MONTHS_SQL},
+facts AS (SELECT cost_centre, CAST(date_trunc('month', fact_date) AS DATE) AS month, employee_no, fte FROM fte_facts
+          WHERE fact_date >= DATE '2020-01-01' AND fact_date < DATE '2026-11-01'),
+people AS (SELECT f.cost_centre, f.month, c.employment_rate / 100
+                    * (date_diff('day', c.period_start, c.period_end) + 1) / day(last_day(f.month)) AS contract
+           FROM (SELECT DISTINCT cost_centre, month, employee_no FROM facts) f LEFT JOIN covered c USING (employee_no, month))
+SELECT r.cost_centre, r.month, p.employees, p.without_contract, r.reported, p.contract
+FROM (SELECT cost_centre, month, SUM(fte) AS reported FROM facts GROUP BY ALL) r
+JOIN (SELECT cost_centre, month, COUNT(*) AS employees, COUNT(*) - COUNT(contract) AS without_contract, SUM(contract) AS contract
+      FROM people GROUP BY ALL) p ON p.month = r.month AND p.cost_centre IS NOT DISTINCT FROM r.cost_centre
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerkit.plans import (calendar_jobs, check_jobs, follow_up_jobs, ledger_jobs, lookup_jobs, period_jobs,
-                             report_jobs, segment_jobs, statement_jobs, workforce_jobs)
+from ledgerkit.plans import (calendar_jobs, check_jobs, closing_jobs, follow_up_jobs, ledger_jobs, lookup_jobs,
+                             period_jobs, report_jobs, segment_jobs, statement_jobs, workforce_jobs)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -64,6 +64,14 @@ CASES = {
     "voucher_balance_check": (check_jobs.voucher_balance_check, check_jobs.VOUCHER_BALANCE_CHECK_SQL),
     "late_postings": (check_jobs.late_postings, check_jobs.LATE_POSTINGS_SQL),
     "weekly_account_report": (period_jobs.weekly_account_report, period_jobs.WEEKLY_ACCOUNT_REPORT_SQL),
+    "selected_dates_report": (period_jobs.selected_dates_report, period_jobs.SELECTED_DATES_REPORT_SQL),
+    "contract_fte_check": (workforce_jobs.contract_fte_check, workforce_jobs.CONTRACT_FTE_CHECK_SQL),
+    "income_statement_as_reported": (closing_jobs.income_statement_as_reported,
+                                     closing_jobs.INCOME_STATEMENT_AS_REPORTED_SQL),
+    "full_year_outlook": (closing_jobs.full_year_outlook, closing_jobs.FULL_YEAR_OUTLOOK_SQL),
+    "general_ledger_listing": (closing_jobs.general_ledger_listing, closing_jobs.GENERAL_LEDGER_LISTING_SQL),
+    "ledger_hierarchies": (closing_jobs.ledger_hierarchies, closing_jobs.LEDGER_HIERARCHIES_SQL),
+    "property_benchmark": (closing_jobs.property_benchmark, closing_jobs.PROPERTY_BENCHMARK_SQL),
     "balance_sheet_monthly": (follow_up_jobs.balance_sheet_monthly, follow_up_jobs.BALANCE_SHEET_MONTHLY_SQL),
     "interim_report": (follow_up_jobs.interim_report, follow_up_jobs.INTERIM_REPORT_SQL),
     "investments_by_project": (follow_up_jobs.investments_by_project, follow_up_jobs.INVESTMENTS_BY_PROJECT_SQL),
