@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.blanks import blank_sum
-from ledgerkit.operators.dimensions import BROADCAST_MAX_ROWS, checked_broadcasts
+from ledgerkit.operators.dimensions import BROADCAST_MAX_ROWS, checked_broadcasts, count_rows_of
+from ledgerkit.operators.membership import possible_matches
 from ledgerkit.sources.conform import TOTAL, date_from_number_key
 
 
@@ -23,6 +24,18 @@ def _case_key(c):
     return F.lower(c)
 
 
+def _citing(texts: DataFrame, keys: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Rows of ``texts`` that cite one of ``keys`` (distinct, both in ``_case``).
+
+    A short list of keys is broadcast, which settles the matter. With a long one some rows that cite none remain, but
+    nearly all of them are left out before anything is shuffled.
+    """
+    count = count_rows_of([keys])[0]
+    if count <= max_broadcast_rows:
+        return texts.join(F.broadcast(keys), "_case", "left_semi")
+    return possible_matches(texts, "_case", keys, count)
+
+
 def ledger_for_orders(postings: DataFrame, order_cases: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
                       ) -> DataFrame:
     """Actuals of postings whose voucher text is an order's case number, per order status.
@@ -32,9 +45,10 @@ def ledger_for_orders(postings: DataFrame, order_cases: DataFrame, max_broadcast
     number. Order rows are reduced to one row per case with its set of
     statuses. When that case list passes the broadcast size check, postings
     are matched map-side and only matching postings reach the (tiny)
-    aggregate by status; otherwise postings are first summed per voucher
-    text (a map-side combine, so a heavily repeated text costs one row per
-    task) and joined on distinct texts through a shuffle.
+    aggregate by status; otherwise postings that can't match are filtered
+    out in their scan task, the others are summed per voucher text (a
+    map-side combine, so a heavily repeated text costs one row per task) and
+    joined on distinct texts through a shuffle.
     """
     cases = (order_cases.filter(F.col("case_no").isNotNull())
              .groupBy(_case_key(F.col("case_no")).alias("_case"))
@@ -45,7 +59,7 @@ def ledger_for_orders(postings: DataFrame, order_cases: DataFrame, max_broadcast
     if checked is not cases:
         matched = texts.join(checked, "_case", "inner")
     else:
-        per_text = texts.groupBy("_case").agg(F.sum("amount").alias("amount"),
+        per_text = _citing(texts, cases.select("_case"), max_broadcast_rows).groupBy("_case").agg(F.sum("amount").alias("amount"),
                                               F.count(F.lit(1)).alias("postings"))
         matched = per_text.join(cases, "_case", "inner")
     # Each match once per status, plus once for the total (a null status).
@@ -61,18 +75,14 @@ def orders_for_ledger(order_cases: DataFrame, selected_postings: DataFrame,
     """Order rows cited by at least one selected posting (case-insensitive), each once.
 
     A left semi join: order rows are neither multiplied by the number of
-    citing postings nor deduplicated among themselves. When the distinct
-    case keys pass the broadcast size check, postings are reduced to the
-    keys they cite map-side first, so only cited keys are shuffled.
+    citing postings nor deduplicated among themselves. Postings are reduced
+    to the keys they cite map-side first, so only cited keys are shuffled.
     """
     keys = (order_cases.filter(F.col("case_no").isNotNull())
             .select(_case_key(F.col("case_no")).alias("_case")).distinct())
-    (checked,) = checked_broadcasts([keys], max_broadcast_rows)
     texts = (selected_postings.filter(F.col("voucher_text").isNotNull())
              .select(_case_key(F.col("voucher_text")).alias("_case")))
-    if checked is not keys:
-        texts = texts.join(checked, "_case", "left_semi")
-    cited = texts.distinct()
+    cited = _citing(texts, keys, max_broadcast_rows).distinct()
     return (order_cases.join(cited, _case_key(order_cases["case_no"]) == cited["_case"], "left_semi")
             .select("case_no", "registered_ts", "status", "order_amount"))
 
@@ -82,20 +92,15 @@ def order_balances(order_cases: DataFrame, postings: DataFrame, max_broadcast_ro
     """Each order case with its latest status, ordered amount, amount posted against it and what remains.
 
     Case numbers are equal ignoring case; a posting cites the case in its
-    voucher text. Postings that cite no case are dropped before the shuffle
-    where the list of cases passes the broadcast size check, and are summed
-    per text before they meet the cases.
+    voucher text. Postings that cite no case are dropped before the shuffle,
+    and the others are summed per text before they meet the cases.
     """
     cases = (order_cases.groupBy(_case_key(F.col("case_no")).alias("_case"))
              .agg(F.max(F.upper("case_no")).alias("case_no"),
                   F.max(F.struct("registered_ts", "status")).alias("latest"),
                   F.sum(F.col("order_amount").try_cast("decimal(18,2)")).cast(TOTAL).alias("ordered_amount")))
     texts = postings.withColumn("_case", _case_key(F.col("voucher_text"))).filter(F.col("_case").isNotNull())
-    keys = cases.select("_case")
-    (checked,) = checked_broadcasts([keys], max_broadcast_rows)
-    if checked is not keys:
-        texts = texts.join(checked, "_case", "left_semi")
-    posted = texts.groupBy("_case").agg(F.sum("amount").cast(TOTAL).alias("posted_amount"),
+    posted = _citing(texts, cases.select("_case"), max_broadcast_rows).groupBy("_case").agg(F.sum("amount").cast(TOTAL).alias("posted_amount"),
                                         F.count(F.lit(1)).alias("postings"), F.max("posting_date").alias("last_posting"))
     remaining = blank_sum(F.col("ordered_amount"), F.col("posted_amount"), signs=[1, -1]).cast("decimal(29,2)")
     return cases.join(posted, "_case", "left").select(

@@ -71,8 +71,8 @@ def _key(df: DataFrame, name: str):
     return F.col(name).try_cast("bigint")
 
 
-def to_ledger_schema(df: DataFrame) -> DataFrame:
-    """Select every ledger column in order and type; missing columns are null."""
+def to_ledger_schema(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Select every ledger column in order and type, missing ones as null, and the ``extra`` columns as they are."""
     present = set(df.columns)
     cols = []
     for name, dtype in LEDGER_TYPES.items():
@@ -86,7 +86,7 @@ def to_ledger_schema(df: DataFrame) -> DataFrame:
             cols.append(to_money(F.col(name)).alias(name))
         else:
             cols.append(F.col(name).try_cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def stage_actuals(postings: DataFrame) -> DataFrame:

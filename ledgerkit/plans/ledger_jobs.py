@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from ledgerkit.operators import dimensions as dims
 from ledgerkit.operators import ledger as L
 from ledgerkit.plans.common import read_postings
 from ledgerkit.sources.conform import to_money
-from ledgerkit.sources.readers import read_table
-from ledgerkit.sources.sinks import refresh_snapshot
+from ledgerkit.sources.readers import read_table, table_path
+from ledgerkit.sources.sinks import refresh_snapshot, table_location
+from ledgerkit.streaming.arrivals import load_arrivals, monthly_arrivals
 
 
 def build_stacked_ledger(spark: SparkSession, base_dir: str, with_orders: bool = True) -> DataFrame:
@@ -36,6 +39,17 @@ def refresh_ledger(spark: SparkSession, base_dir: str, table: str = "ledger") ->
     return refresh_snapshot(ledger, table, partition_by=["posting_year"], columns=list(L.LEDGER_COLUMNS))
 
 
+def incremental_ledger_load(spark: SparkSession, base_dir: str, table: str = "arriving_ledger") -> DataFrame:
+    """Load the postings that have arrived since the last run, each voucher line once, and total them by month.
+
+    Every source folder has its own tables under ``table``, so that loads of different sources don't mix.
+    """
+    folder = table_location(spark, f"{table}/{zlib.crc32(base_dir.rstrip('/').encode()):08x}")
+    # A stream reads a folder or a pattern; an extract may be a single file, which only a pattern names.
+    parent, name = table_path(base_dir, "ledger_postings").rsplit("/", 1)
+    return monthly_arrivals(load_arrivals(spark, f"{parent}/{{{name}}}", folder))
+
+
 def stage_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     """Budget rows staged for the ledger, versions kept."""
     return L.stage_budget(read_table(spark, base_dir, "budget_lines"))
@@ -183,6 +197,14 @@ STAGE_BUDGET_SQL = (
     + ", TRY_CAST(budget_t0 AS DECIMAL(18,2)) AS budget_t0, TRY_CAST(budget_t1 AS DECIMAL(18,2)) AS budget_t1, "
       "TRY_CAST(budget_t2 AS DECIMAL(18,2)) AS budget_t2, version, voucher_text, code_part_lg FROM budget_lines")
 
+INCREMENTAL_LEDGER_LOAD_SQL = """
+SELECT month, COUNT(*) AS lines, SUM(n) - COUNT(*) AS copies, SUM(actual) AS actual, MAX(created_ts) AS last_created
+FROM (SELECT CAST(date_trunc('month', any_value(posting_ts)) AS DATE) AS month, COUNT(*) AS n,
+             CAST(any_value(actual) AS DECIMAL(18,2)) AS actual, any_value(created_ts) AS created_ts
+      FROM ledger_postings GROUP BY voucher_no, seq_no)
+GROUP BY month
+"""
+
 LEDGER_AMOUNT_TOTALS_SQL = f"""
 WITH l AS ({_ledger_select_sql("ledger_postings", L.ACTUAL, _ACTUAL_COLS)}
            UNION ALL {_ledger_select_sql("budget_lines", L.BUDGET, _BUDGET_COLS)}

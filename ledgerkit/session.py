@@ -23,6 +23,9 @@ def get_session(master: str | None = None, app_name: str = "ledgerkit",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+        # Streams keep the keys they have seen on disk instead of in memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         # Checkpointed intermediate results are removed once nothing refers to them.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

@@ -94,11 +94,11 @@ def test_stored_ledger_range_read_prunes_years_and_keeps_values(spark):
 
     from ledgerkit.operators.periods import monthly_totals, period_items, source_range
     from ledgerkit.sources.readers import read_stored_ledger
-    from ledgerkit.sources.sinks import table_location
+    from ledgerkit.sources.sinks import stored_copy
 
     base = data_dir("sf0.01")
     ledger_jobs.refresh_ledger(spark, base, table="ledger_pruning")
-    path = table_location(spark, "ledger_pruning")
+    path = stored_copy(spark, "ledger_pruning")
     items = ["period_value", "year_to_date", "previous_year", "previous_year_to_date"]
     first, last = dt.date(2024, 1, 1), dt.date(2024, 12, 1)
     start, end = source_range(items, first, last)

@@ -45,6 +45,7 @@ CASES = {
     "sort_by_column": (calendar_jobs.sort_by_column, calendar_jobs.SORT_BY_COLUMN_SQL),
     "build_calendar": (calendar_jobs.build_calendar, calendar_jobs.BUILD_CALENDAR_SQL),
     "refresh_ledger": (ledger_jobs.refresh_ledger, ledger_jobs.REFRESH_LEDGER_SQL),
+    "incremental_ledger_load": (ledger_jobs.incremental_ledger_load, ledger_jobs.INCREMENTAL_LEDGER_LOAD_SQL),
     "stage_budget": (ledger_jobs.stage_budget, ledger_jobs.STAGE_BUDGET_SQL),
     "ledger_amount_totals": (ledger_jobs.ledger_amount_totals, ledger_jobs.LEDGER_AMOUNT_TOTALS_SQL),
     "load_error_report": (ledger_jobs.load_error_report, ledger_jobs.LOAD_ERROR_REPORT_SQL),
