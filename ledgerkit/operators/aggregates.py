@@ -117,14 +117,23 @@ def aggregate_over_values(df: DataFrame, by: Sequence[str], member: str, value:
     (blank when all are blank) or "avg" (as double). Two aggregates: the
     first is per (group, member), so a hot member is combined map-side.
     """
-    per_member = df.groupBy(*by, member).agg(F.sum(value).alias("_v"))
+    return over_members(df.groupBy(*by, member).agg(F.sum(value).alias("_v")), by, "_v", how)
+
+
+def over_members(per_member: DataFrame, by: Sequence[str], value: str, how: str = "avg") -> DataFrame:
+    """Sum or average of a finished measure over the members of each group.
+
+    ``per_member`` has one row per group and member, with the measure already
+    evaluated inside the member (a year to date, a growth, a ratio). Blank
+    members count neither in ``members`` nor in the average.
+    """
     if how == "avg":
-        result = F.avg(F.col("_v").cast("double"))
+        result = F.avg(F.col(value).cast("double"))
     elif how == "sum":
-        result = F.sum("_v").cast(TOTAL)
+        result = F.sum(value).cast(TOTAL)
     else:
         raise ValueError(f"how must be 'sum' or 'avg', not {how!r}")
-    return per_member.groupBy(*by).agg(F.count("_v").alias("members"), result.alias("value"))
+    return per_member.groupBy(*by).agg(F.count(value).alias("members"), result.alias("value"))
 
 
 def mean_over_members(df: DataFrame, by: Sequence[str], member: str, value: str = "amount") -> DataFrame:
@@ -193,5 +202,5 @@ def conversion_failures(df: DataFrame, table_name: str, checks: dict[str, str])
 
 __all__ = [
     "aggregate_over_values", "conversion_failures", "count_rows", "count_values", "hierarchy_rollup", "load_freshness",
-    "mean_over_members", "parallel_hierarchies", "pnl_detail", "pnl_statement", "reconcile_source_amounts", "sum_amounts",
+    "mean_over_members", "over_members", "parallel_hierarchies", "pnl_detail", "pnl_statement", "reconcile_source_amounts", "sum_amounts",
 ]

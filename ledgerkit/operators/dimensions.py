@@ -5,8 +5,9 @@ unique across all of them; accounts, the P&L layout and properties have
 their own tables. All are fixed code lists whose size does not grow with the
 ledger, so lookups are broadcast hash joins: the ledger is never shuffled to
 be enriched. The broadcast is still guarded by a row-count check (one small
-job for all lookups of a query); a dimension above the limit is joined with
-an ordinary shuffle join instead.
+job for all lookups of a query); a dimension above the limit is joined through
+a shuffle that deals the postings of frequent keys, and those without a key,
+to many tasks (``spread_lookup``).
 
 Lookups are left joins, so a posting whose key is null or has no member keeps
 its row with null attributes (the report model's unknown member). Only the
@@ -99,6 +100,24 @@ def checked_broadcasts(frames: Sequence[DataFrame], max_rows: int = BROADCAST_MA
     return [F.broadcast(f) if known[i] <= max_rows else f for i, f in enumerate(frames)]
 
 
+def spread_lookup(fact: DataFrame, lookup: DataFrame, key: str, shares: int = 200) -> DataFrame:
+    """Left join of ``fact`` with a large ``lookup`` (its key is ``_key``) through a shuffle that no key can skew.
+
+    A key that stands on more than one in ``shares`` rows is hot, so there are
+    fewer than ``shares`` of them. Their rows are dealt to ``shares`` tasks by a
+    hash of the whole row, and only their lookup entries are repeated to meet
+    them. Rows without a key match nothing and are dealt out the same way.
+    """
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    hot = [r[key] for r in counts.filter(F.col("n") * shares > counts.agg(F.sum("n").alias("n")).scalar()).collect()]
+    dealt = F.pmod(F.xxhash64(*fact.columns), F.lit(shares)).cast("int")
+    salted = fact.withColumn("_salt", F.when(F.col(key).isNull() | F.col(key).isin(hot), dealt).otherwise(0))
+    salts = F.when(F.col("_key").isin(hot), F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(F.lit(0)))
+    entries = lookup.withColumn("_entry_salt", F.explode(salts))
+    on = (salted[key] == entries["_key"]) & (salted["_salt"] == entries["_entry_salt"])
+    return salted.join(entries, on, "left").drop("_salt", "_entry_salt", "_key")
+
+
 def members(dim_members: DataFrame, dimension: str) -> DataFrame:
     """The members of one small dimension."""
     return dim_members.filter(F.col("dimension") == dimension)
@@ -232,15 +251,20 @@ class Dimensions:
             else:
                 plan.append((MEMBER_KEYS[group], self._member_frame(group, [s for _, s in attrs])))
                 known.append(sizes.get(f"member:{group}", 0 if self.sizes is not None else None))
-        frames = checked_broadcasts([frame for _, frame in plan], max_rows, known)
+        missing = [i for i, n in enumerate(known) if n is None]
+        for i, n in zip(missing, count_rows_of([plan[i][1] for i in missing])):
+            known[i] = n
         out = fact
-        for (key, _), frame in zip(plan, frames):
-            out = out.join(frame, out[key] == frame["_key"], "left").drop(frame["_key"])
+        for (key, frame), rows in zip(plan, known):
+            if rows > max_rows:
+                out = spread_lookup(out, frame, key)
+            else:
+                out = out.join(F.broadcast(frame), out[key] == frame["_key"], "left").drop(frame["_key"])
         return out
 
 
 __all__ = [
     "ACCOUNT_ATTRIBUTES", "BROADCAST_MAX_ROWS", "Dimensions", "MEMBER_ATTRIBUTES", "MEMBER_KEYS",
     "PNL_ATTRIBUTES", "account_pnl_mapping", "attribute_name", "checked_broadcasts", "count_rows_of", "current_rows",
-    "load_counterparties", "load_customers", "members",
+    "load_counterparties", "load_customers", "members", "spread_lookup",
 ]

@@ -8,9 +8,10 @@ attaches that period to each monthly FTE fact row.
 The range join of periods to months is an ``explode`` of each period's own
 month sequence, capped at the report month, so it costs one row per month a
 period actually covers and never compares every period with every month.
-The pairing of working time with employment is an equi-join on the employee
-number; repeated rows and re-hires multiply pairs, as the source semantics
-require.
+The monthly periods never pair working times with employments: the days that
+each side covers in a month are the bits of a whole number, and what both
+cover is their bitwise and. Only ``join_employment`` and
+``intersect_intervals`` return the pairs themselves.
 """
 
 from __future__ import annotations
@@ -93,6 +94,18 @@ def employment_months(hire_date: Column, leave_date: Column, start: dt.date, as_
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
+def days_covered(start: Column | str, end: Column | str) -> Column:
+    """Days of ``month`` from ``start`` up to the day before ``end`` (null: open), as the bits of a whole number.
+
+    Bit 0 is the first of the month. A period whose start is not before its end has no bits.
+    """
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    period_start, period_end = clip_to_month(start, _open(end), F.col("month"))
+    first, last = F.datediff(period_start, "month"), F.datediff(period_end, "month")
+    bits = F.call_function("shiftleft", F.lit(1), last) - F.call_function("shiftleft", F.lit(1), first)
+    return F.when(first < last, bits).otherwise(0)
+
+
 def employee_month_periods(work_times: DataFrame, employments: DataFrame, start: dt.date = SPINE_START,
                            as_of: dt.date | None = None) -> DataFrame:
     """One contract period per employee and month.
@@ -100,35 +113,34 @@ def employee_month_periods(work_times: DataFrame, employments: DataFrame, start:
     Work time is intersected with employment, clipped to the month, empty or
     one-day-or-less periods (start not before end) dropped, and what remains
     collapsed per employee and month: earliest start, latest end, highest
-    non-null rate.
-
-    A pair yields a period in month M only when both its working time and
-    its employment overlap M, so both sides are first expanded to the months
-    they can reach and paired on (employee, month): pairs never cross
-    months, and an employee with very many rows is spread over its months
-    instead of meeting all of its rows in one task. Repeated source rows
-    cannot change min/max, so each side is deduplicated first.
+    non-null rate. An employment without a hire date opens every month it
+    reaches on the first, whenever the working time starts.
+
+    The employments of an employee and month are first combined into the set
+    of days they cover, one bit a day, so each working time meets one row,
+    however many periods overlap.
     """
     if as_of is None:
         raise ValueError("as_of is required")
-    w = (work_times.select("employee_no", "work_from", "work_to", "employment_rate").distinct()
-         .select("*", F.explode(months_covered(F.col("work_from"), F.col("work_to"), start, as_of)).alias("month")))
-    e = (employments.select("employee_no", "hire_date", "leave_date").distinct()
-         .select("*", F.explode(employment_months(F.col("hire_date"), F.col("leave_date"), start, as_of))
-                 .alias("month")))
-    pairs = w.join(e, ["employee_no", "month"], "inner")
-    expanded = pairs.select(
-        "employee_no", "employment_rate", "month",
-        contract_start(F.col("work_from"), F.col("hire_date")).alias("_start"),
-        contract_end(F.col("work_to"), F.col("leave_date")).alias("_end"),
-    )
-    period_start, period_end = clip_to_month(F.col("_start"), F.col("_end"), F.col("month"))
-    clipped = (expanded.select("employee_no", "month", "employment_rate",
-                               period_start.alias("period_start"), period_end.alias("period_end"))
-               .filter(F.col("period_start") < F.col("period_end")))
-    return (clipped.groupBy("employee_no", "month")
-            .agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"),
-                 F.max("employment_rate").alias("employment_rate")))
+    keys = ["employee_no", "month"]
+    w = work_times.select("employee_no", "work_from", "work_to", "employment_rate", F.explode(
+        months_covered(F.col("work_from"), F.col("work_to"), start, as_of)).alias("month"))
+    works = (w.select(*keys, "employment_rate", days_covered("work_from", "work_to").alias("_days"),
+                      days_covered("month", "work_to").alias("_until"))
+             .groupBy(*keys, "_days", "_until").agg(F.max("employment_rate").alias("employment_rate")))
+    e = employments.select("hire_date", "leave_date", "employee_no", F.explode(
+        employment_months(F.col("hire_date"), F.col("leave_date"), start, as_of)).alias("month"))
+    days = days_covered(F.coalesce("hire_date", "month"), "leave_date")
+    employed = e.groupBy(*keys).agg(
+        F.coalesce(F.bit_or(F.when(F.col("hire_date").isNotNull(), days)), F.lit(0)).alias("_hired"),
+        F.coalesce(F.bit_or(F.when(F.col("hire_date").isNull(), days)), F.lit(0)).alias("_undated"))
+    both = (F.col("_days").bitwiseAND(F.col("_hired"))).bitwiseOR(F.col("_until").bitwiseAND(F.col("_undated")))
+    covered = (works.join(employed, keys).select(*keys, "employment_rate", both.alias("_both")).filter("_both != 0")
+               .groupBy(*keys).agg(F.bit_or("_both").alias("_both"), F.max("employment_rate").alias("employment_rate")))
+    # The lowest bit is the first day; the highest is the last but one, as a period's end is its last day.
+    lowest = F.bit_count(F.expr("(_both & -_both) - 1"))
+    return covered.select(*keys, F.date_add("month", lowest.cast("int")).alias("period_start"),
+                          F.date_add("month", F.length(F.bin("_both"))).alias("period_end"), "employment_rate")
 
 
 FTE_COLUMNS = ("employee_sk", "employee_no", "fact_date", "cost_centre", "fte", "contract_from", "contract_to",
@@ -168,8 +180,7 @@ def fte_with_contract_periods(fte_facts: DataFrame, periods: DataFrame) -> DataF
 
 
 __all__ = [
-    "FTE_COLUMNS", "SPINE_START", "clip_to_month", "contract_end", "contract_start", "employee_month_periods",
-    "employment_months",
-    "expand_to_months", "fte_with_contract_periods", "intersect_intervals", "join_employment",
-    "months_covered",
+    "FTE_COLUMNS", "SPINE_START", "clip_to_month", "contract_end", "contract_start", "days_covered",
+    "employee_month_periods", "employment_months", "expand_to_months", "fte_with_contract_periods", "intersect_intervals",
+    "join_employment", "months_covered",
 ]

@@ -18,13 +18,13 @@ from ledgerkit.plans.common import (CALENDAR_MONTHS_SQL, DEFAULT_AS_OF, bounded_
 from ledgerkit.sources.readers import read_table
 
 
-def account_period_item(spark: SparkSession, base_dir: str, item: str, as_of: dt.date = DEFAULT_AS_OF
-                        ) -> DataFrame:
-    """One time item per account and calendar month (non-blank values only)."""
-    p = read_postings(spark, base_dir, keys=["account_sk"], extra=["time_sk"])
-    monthly = materialize(monthly_totals(p, ["account_sk"], daily_counts=item == "rolling_12_daily_average",
+def account_period_item(spark: SparkSession, base_dir: str, item: str, as_of: dt.date = DEFAULT_AS_OF,
+                        key: str = "account_sk") -> DataFrame:
+    """One time item per account (or other ``key``) and calendar month (non-blank values only)."""
+    p = read_postings(spark, base_dir, keys=[key], extra=["time_sk"])
+    monthly = materialize(monthly_totals(p, [key], daily_counts=item == "rolling_12_daily_average",
                                          bound_date=ledger_date_key()))
-    return period_report(monthly, ["account_sk"], item, bounded_calendar_months(spark, base_dir, monthly), as_of)
+    return period_report(monthly, [key], item, bounded_calendar_months(spark, base_dir, monthly), as_of)
 
 
 def period_value(spark, base_dir, as_of=DEFAULT_AS_OF):
@@ -132,6 +132,16 @@ def average_over_cost_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.mean_over_members(p, ["month"], "cost_centre_sk").select("month", "members", "value")
 
 
+def average_year_to_date(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per month, the mean of the cost centres' years to date.
+
+    A cost centre without postings in a month still counts with what the year
+    has brought it so far; one without any posting in the year does not count.
+    """
+    each = account_period_item(spark, base_dir, "year_to_date", as_of, "cost_centre_sk")
+    return A.over_members(each, ["month"], "value").select("month", "members", "value")
+
+
 def actual_vs_budget_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual against budget per cost centre and month, all budget versions summed."""
     p = read_postings(spark, base_dir, keys=["cost_centre_sk"])
@@ -228,6 +238,15 @@ WITH per_cc AS (SELECT CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DAT
 SELECT month, count(v) AS members, avg(CAST(v AS DOUBLE)) AS value FROM per_cc GROUP BY month
 """
 
+AVERAGE_YEAR_TO_DATE_SQL = f"""
+WITH {CALENDAR_MONTHS_SQL},
+p AS (SELECT coalesce(cost_centre_sk, -1) AS k, CAST(posting_ts AS DATE) AS d, CAST(actual AS DECIMAL(18,2)) AS amount
+      FROM ledger_postings WHERE posting_ts IS NOT NULL AND actual IS NOT NULL),
+each_one AS (SELECT m.m AS month, p.k, SUM(p.amount) AS v
+             FROM cal_months m JOIN p ON p.d BETWEEN date_trunc('year', m.m) AND last_day(m.m) GROUP BY 1, 2)
+SELECT month, count(*) AS members, avg(CAST(v AS DOUBLE)) AS value FROM each_one GROUP BY month
+"""
+
 ACTUAL_VS_BUDGET_MONTHLY_SQL = """
 WITH a AS (SELECT cost_centre_sk, CAST(date_trunc('month', CAST(posting_ts AS DATE)) AS DATE) AS month,
                   SUM(CAST(actual AS DECIMAL(18,2))) AS actual

@@ -28,6 +28,7 @@ CASES = {
     "count_values": (statement_jobs.count_values, statement_jobs.COUNT_VALUES_SQL),
     **{name: (getattr(period_jobs, name), sql) for name, sql in period_jobs.ACCOUNT_ITEM_SQL.items()},
     "average_over_cost_centres": (period_jobs.average_over_cost_centres, period_jobs.AVERAGE_OVER_COST_CENTRES_SQL),
+    "average_year_to_date": (period_jobs.average_year_to_date, period_jobs.AVERAGE_YEAR_TO_DATE_SQL),
     "actual_vs_budget_monthly": (period_jobs.actual_vs_budget_monthly, period_jobs.ACTUAL_VS_BUDGET_MONTHLY_SQL),
     "drill_across_floor_area": (period_jobs.drill_across_floor_area, period_jobs.DRILL_ACROSS_FLOOR_AREA_SQL),
     "cost_per_square_metre": (period_jobs.cost_per_square_metre, period_jobs.COST_PER_SQUARE_METRE_SQL),
