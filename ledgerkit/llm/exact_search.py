@@ -5,7 +5,8 @@ candidates. Inside a block each dimension has its list of candidates in order
 of value. A query reads all lists from the end that suits it, deeper and deeper;
 whatever it meets is scored in full. A candidate not met yet can score no more
 than the values at the current depth allow, so the search stops once that bound
-is below the k-th best score. Blocks' results are then merged.
+is below the k-th best score found so far, in this block or an earlier one. Blocks'
+results are then merged.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -37,41 +39,55 @@ class Lists:
         self.low = np.take_along_axis(vectors, self.up[self.depths - 1], axis=0)
         self.high = np.take_along_axis(vectors, self.up[-self.depths], axis=0)
 
-    def best(self, query: np.ndarray, k: int, skip: int, floor: float) -> list[tuple[int, float]]:
-        """Rows and scores of the ``k`` best inner products, ties to smaller ids; row ``skip`` takes no part.
+    def met(self, query: np.ndarray, depth: int) -> np.ndarray:
+        """Vectors that stand in the first ``depth`` places of a list, read from the end that suits the query."""
+        if depth * len(query) >= len(self.vectors):
+            return np.arange(len(self.vectors))  # the lists' heads may name every vector
+        return np.unique(np.where(query > 0, self.up[-depth:], self.up[:depth]))
+
+    def scored(self, query: np.ndarray, depth: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.met(query, depth)
+        scores = (self.vectors if len(rows) == len(self.vectors) else self.vectors[rows]) @ query
+        return (rows[rows != skip], scores[rows != skip]) if skip >= 0 else (rows, scores)
+
+    def best(self, query: np.ndarray, k: int, skip: int, floor: float) -> tuple[list[tuple[int, float]], int]:
+        """Rows and scores of the ``k`` best inner products, ties to smaller ids, and the depth read; row ``skip`` takes no part.
 
         Scores below ``floor``, which ``k`` vectors elsewhere reach, may be left out.
         """
         # What an unmet vector can score: a positive weight reads its list from the top, a negative one from the bottom.
         bounds = self.high @ np.maximum(query, 0) + self.low @ np.minimum(query, 0)
-        for depth, bound in zip(self.depths.tolist(), bounds.tolist()):
-            last = depth == len(self.vectors)
-            if bound >= floor and not last:
-                continue  # this depth cannot be the last one
-            if last or depth * len(query) >= len(self.vectors):
-                rows = np.arange(len(self.vectors))  # the lists' heads may name every vector
-                scores = self.vectors @ query
-            else:
-                rows = np.unique(np.where(query > 0, self.up[-depth:], self.up[:depth]))
-                scores = self.vectors[rows] @ query
-            if skip >= 0:
-                others = rows != skip
-                rows, scores = rows[others], scores[others]
-            if len(scores) > k:
-                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                rows, scores = rows[near], scores[near]
-            return [(int(rows[i]), scores[i]) for i in np.lexsort((self.ids[rows], -scores))[:k]]
-        return []
+
+        def last_depth() -> int:
+            """The first depth whose bound is below the floor; the floor only rises, so no deeper one is needed."""
+            enough = np.flatnonzero(bounds < floor)
+            return int(self.depths[enough[0]]) if len(enough) else len(self.vectors)
+
+        depth, first = last_depth(), int(self.depths[0])
+        if depth > first and first * len(query) < len(self.vectors):
+            scores = self.scored(query, first, skip)[1]
+            if len(scores) >= k:
+                floor = max(floor, np.partition(scores, -k)[-k])
+                depth = last_depth()
+        rows, scores = self.scored(query, depth, skip)
+        if len(scores) > k:
+            near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+            rows, scores = rows[near], scores[near]
+        return [(int(rows[i]), scores[i]) for i in np.lexsort((self.ids[rows], -scores))[:k]], depth
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of vectors as one row each."""
+    """Blocks of vectors of one length as one row each."""
     for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK):
-            part = batch.slice(start, BLOCK)
-            yield pa.record_batch({"rows": [part.column("row").to_numpy().tobytes()], "ids": [part.column("vec_id").to_numpy().tobytes()],
-                                   "size": pa.array([part.num_rows], pa.int32()),
-                                   "vectors": [part.column("vector").flatten().to_numpy().tobytes()]})
+        lengths = pc.list_value_length(batch.column("vector"))
+        for length in pc.unique(lengths):
+            own = batch.filter(pc.equal(lengths, length))
+            for start in range(0, own.num_rows, BLOCK):
+                part = own.slice(start, BLOCK)
+                yield pa.record_batch({
+                    "length": pa.array([length.as_py()], pa.int32()), "rows": [part.column("row").to_numpy().tobytes()],
+                    "ids": [part.column("vec_id").to_numpy().tobytes()], "size": pa.array([part.num_rows], pa.int32()),
+                    "vectors": [part.column("vector").flatten().to_numpy().tobytes()]})
 
 
 def _search(k: int) -> Callable:
@@ -96,7 +112,7 @@ def _search(k: int) -> Callable:
                 for query_row, query_id, query in zip(q_rows.tolist(), q_ids.tolist(), queries):
                     best = floors.setdefault(query_row, [])
                     floor = best[-1] if len(best) == k else -np.inf
-                    for i, score in lists.best(query, k, where.get(query_row, -1), floor):
+                    for i, score in lists.best(query, k, where.get(query_row, -1), floor)[0]:
                         if score >= floor:
                             found.append((query_row, query_id, int(ids[i]), int(score)))
                             best.append(score)
@@ -110,8 +126,8 @@ def _search(k: int) -> Callable:
 def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest integer inner product with each query, the query's own row left out.
 
-    ``vectors`` has ``vec_id`` (long) and ``vector`` (array of long, all of one
-    length); rows with a null id, vector or component take no part. A repeated
+    ``vectors`` has ``vec_id`` (long) and ``vector`` (array of long); rows
+    with a null id, vector or component take no part, and vectors only meet those of their own length. A repeated
     row is a candidate for its copies, and a repeated query is answered each time, under the same id.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.
     """
@@ -119,12 +135,12 @@ def top_inner_products(vectors: DataFrame, is_query: F.Column, k: int = 5) -> Da
     usable = scratch.save(vectors.where("vec_id is not null and vector is not null and size(vector) > 0 "
                                         "and not exists(vector, x -> x is null)")
                           .select("vec_id", "vector", is_query.alias("is_query"), F.monotonically_increasing_id().alias("row")))
-    layout = "rows binary, ids binary, size int, vectors binary"
+    layout = "length int, rows binary, ids binary, size int, vectors binary"
     packed = [x.select("row", "vec_id", "vector").mapInArrow(_pack, layout) for x in (usable, usable.where("is_query"))]
     blocks = packed[0].withColumn("part", F.pmod(F.xxhash64("rows"), F.lit(GROUPS)).cast("int"))
-    queries = packed[1].select(*(F.col(c).alias(f"q_{c}") for c in ("rows", "ids", "size", "vectors")),
+    queries = packed[1].select("length", *(F.col(c).alias(f"q_{c}") for c in ("rows", "ids", "size", "vectors")),
                                F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))).alias("part"))
-    found = blocks.join(queries, "part").sortWithinPartitions("q_rows").drop("part").mapInArrow(
+    found = blocks.join(queries, ["part", "length"]).sortWithinPartitions("q_rows").drop("part", "length").mapInArrow(
         _search(k), "query_row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -29,6 +29,8 @@ BEGINNINGS = (4, 5, 6, 7)
 LEAST_DOCUMENTS, LEAST_SHARE, LEAST_RATIO = 4, 0.02, 12
 #: Words tagged at once in one chain, and the words on either side that settle its first and last messages.
 CHAIN, SETTLE = 512, 64
+#: The field is learnt from about so many words, in runs of so many; every sampled document gives some.
+LEARNT_WORDS, RUN = 800_000, 128
 #: A document counts as toxic from this score on, and a word from this marginal on.
 THRESHOLD, TAGGED = 0.3, 0.5
 
@@ -38,8 +40,8 @@ def features(word: bytes) -> list[bytes]:
     return [b" " + word, *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
-def marginals(lift: np.ndarray, begins: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
-    """Probability that each word is toxic.
+def messages(lift: np.ndarray, begins: np.ndarray, model: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Odds that each word is toxic by what stands up to it, itself included, and by what follows.
 
     ``lift``: odds that the word's own features give; ``begins``: whether it is
     the first of its text. Chains of equal length run side by side. Messages
@@ -54,18 +56,45 @@ def marginals(lift: np.ndarray, begins: np.ndarray, model: dict[str, np.ndarray]
     odds, new = np.where(inside, lift[index], 1.0), begins[index] | ~inside
     t = np.exp(model["move"])  # t[i, j]: weight of tag j after tag i
     start = float(np.exp(model["start"][0]))
-    ahead = np.empty_like(odds)
+    ahead, behind = np.empty_like(odds), np.empty_like(odds)
     message = np.full(rows, start)
     for k in range(len(odds)):
         message = np.where(new[k], start, (t[0, 1] + t[1, 1] * message) / (t[0, 0] + t[1, 0] * message)) * odds[k]
         ahead[k] = message
     message = np.ones(rows)
     for k in range(len(odds) - 1, -1, -1):
-        ahead[k] *= message
+        behind[k] = message
         message = message * odds[k]
         message = np.where(new[k], 1.0, (t[1, 0] + t[1, 1] * message) / (t[0, 0] + t[0, 1] * message))
-    joint = ahead[SETTLE : SETTLE + CHAIN].T.ravel()[:count]
-    return joint / (1 + joint)
+    return tuple(x[SETTLE : SETTLE + CHAIN].T.ravel()[:count] for x in (ahead, behind))
+
+
+def marginals(lift: np.ndarray, begins: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
+    """Probability that each word is toxic."""
+    ahead, behind = messages(lift, begins, model)
+    return ahead * behind / (1 + ahead * behind)
+
+
+def pair_marginals(lift: np.ndarray, ahead: np.ndarray, behind: np.ndarray, follows: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Probability of each pair of tags, ``[tag before, tag, word]``, for the words numbered ``follows``."""
+    first = np.stack([np.ones(len(follows)), ahead[follows - 1]])
+    second = np.stack([np.ones(len(follows)), lift[follows] * behind[follows]])
+    pairs = first[:, None] * np.exp(move)[:, :, None] * second[None]
+    return pairs / pairs.sum(axis=(0, 1))
+
+
+def runs(documents: list[list[bytes]], most: int) -> list[list[list[bytes]]]:
+    """Runs of consecutive words from every document, about ``most`` words together.
+
+    Documents up to a common length give all their words; longer ones give
+    evenly spaced runs of that length together, one run at least.
+    """
+    sizes = np.sort([len(d) for d in documents])
+    shares = (most - np.cumsum(sizes) + sizes) / np.arange(len(sizes), 0, -1)
+    short = np.flatnonzero(sizes > shares)
+    length = max(RUN, int(shares[short[0]])) if len(short) else int(sizes.max(initial=0))
+    return [[d] if len(d) <= length else [d[i : i + RUN] for i in np.linspace(0, len(d) - RUN, length // RUN).astype(int)]
+            for d in documents]
 
 
 def telling_features(documents: list[list[bytes]], labels: np.ndarray) -> dict[bytes, int]:
@@ -82,7 +111,7 @@ def telling_features(documents: list[list[bytes]], labels: np.ndarray) -> dict[b
     return {f: i for i, f in enumerate(found)}
 
 
-def fit(sample: Sample, steps: int = 80, words_per_step: int = 400_000) -> dict:
+def fit(sample: Sample, steps: int = 80, most: int = LEARNT_WORDS) -> dict:
     """Learn the field from tagged words, then how word marginals make a document's score."""
     documents = [alnum_words(t) for t in sample.texts]
     names = telling_features(documents, sample.labels)
@@ -93,35 +122,27 @@ def fit(sample: Sample, steps: int = 80, words_per_step: int = 400_000) -> dict:
     # The toxic documents and as many clean ones carry the tagged words.
     order = np.argsort(-sample.labels, kind="stable")[: 2 * int(max(1, sample.labels.sum()))]
     hits, owners, tags, begins, at = [], [], [], [], 0
-    for d in order:
-        if at >= words_per_step and len(tags) and sample.labels[d] == sample.labels[order[0]]:
-            continue
-        if at >= 2 * words_per_step:
-            break
-        for k, word in enumerate(documents[d]):
+    for toxic, own_runs in zip(sample.labels[order] == 1, runs([documents[d] for d in order], most)):
+        for k, word in chain.from_iterable(map(enumerate, own_runs)):
             own = [names[f] for f in features(word) if f in names]
             hits += own
             owners += [at] * len(own)
-            tags.append(bool(own) and sample.labels[d] == 1)
+            tags.append(bool(own) and toxic)
             begins.append(k == 0)
             at += 1
     if at:
         hits, owners = np.array(hits, np.int64), np.array(owners, np.int64)
-        tags, begins = np.array(tags, float), np.array(begins)
+        tags, begins = np.array(tags, int), np.array(begins)
         follows = np.flatnonzero(~begins)
+        seen = np.bincount(2 * tags[follows - 1] + tags[follows], minlength=4).reshape(2, 2)
         optimizer = Adam(model, 0.15)
         for _ in range(steps):
-            score = model["bias"] + np.bincount(owners, model["weights"][hits], minlength=at)
-            p = marginals(np.exp(np.clip(score, -30, 30)), begins, model)
-            off = (p - tags) / at
-            # Pairs of neighbours: expected minus observed counts, with marginals taken as nearly independent.
-            before, after = follows - 1, follows
-            pair = np.array([[((1 - p[before]) * (1 - p[after])).sum() - ((1 - tags[before]) * (1 - tags[after])).sum(),
-                              ((1 - p[before]) * p[after]).sum() - ((1 - tags[before]) * tags[after]).sum()],
-                             [(p[before] * (1 - p[after])).sum() - (tags[before] * (1 - tags[after])).sum(),
-                              (p[before] * p[after]).sum() - (tags[before] * tags[after]).sum()]]) / at
+            lift = np.exp(np.clip(model["bias"] + np.bincount(owners, model["weights"][hits], minlength=at), -30, 30))
+            ahead, behind = messages(lift, begins, model)
+            off = (ahead * behind / (1 + ahead * behind) - tags) / at
+            pairs = (pair_marginals(lift, ahead, behind, follows, model["move"]).sum(axis=2) - seen) / at
             optimizer.update({"weights": np.bincount(hits, off[owners], minlength=len(names)) + 1e-7 * model["weights"],
-                              "bias": np.array([off.sum()]), "move": pair + 1e-4 * model["move"],
+                              "bias": np.array([off.sum()]), "move": pairs + 1e-4 * model["move"],
                               "start": np.array([off[begins].sum()]) + 1e-4 * model["start"]})
     totals = document_totals(result, documents)[0]
     result["judge"] = fit_logistic(totals, sample.labels, sample.weights)
@@ -182,7 +203,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, parts: int = 4, part: in
     """Score every document's whole text for toxicity.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1: toxic). Documents in share
-    ``part`` of ``parts`` are never learnt from. Returns ``doc_id``,
+    ``part`` of ``parts`` are never learnt from; of the others, at most
+    ``SAMPLE_PER_CLASS`` of each class are, and of their words about ``LEARNT_WORDS``,
+    some from every one of them. Returns ``doc_id``,
     ``held_out``, ``score`` (0 to 1), ``predicted`` and ``toxic_words``, the
     positions of words tagged toxic (letters and digits make words, counted from 0).
     A null text or one without words gets the score of an empty document.
