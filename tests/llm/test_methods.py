@@ -64,14 +64,14 @@ def test_search_stops_early_where_few_vectors_are_long():
     vectors = dice.integers(-9, 10, (4000, 8)).astype(float)
     vectors[::400] *= 50
     lists = exact_search.Lists(vectors, np.arange(4000))
-    depths = []
+    shares = []
     for skip, query in enumerate(vectors[:50]):
         best, depth = lists.best(query, 5, skip, -np.inf)
         scores = vectors @ query
         scores[skip] = -np.inf
         assert [i for i, _ in best] == np.lexsort((np.arange(4000), -scores))[:5].tolist()
-        depths.append(depth)
-    assert np.median(depths) < 1000
+        shares.append(len(lists.met(query, depth)) / 4000)
+    assert np.median(shares) < 0.1  # of the vectors were scored
 
 
 def test_vectors_meet_those_of_their_own_length(spark):
