@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Upper bound on rows per written file, so a large year does not end up in
 # one huge file per task.
@@ -24,12 +25,7 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Folder of stored table ``name``: under the session's warehouse, which all executors must share."""
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    master = spark.sparkContext.master
-    if root.startswith("file:") and root.endswith("/spark-warehouse") and (
-            not master.startswith("local") or master.startswith("local-cluster")):
-        raise ValueError("spark.sql.warehouse.dir is the driver's own folder; set it to one that all executors share")
-    return f"{root}/{name}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def _versions(spark: SparkSession, name: str):
@@ -68,15 +64,20 @@ def refresh_snapshot(df: DataFrame, name: str, partition_by: Sequence[str] = (),
 
     The returned DataFrame reads the written files, so later steps start from
     the stored table rather than recomputing the lineage of ``df``, which may
-    itself read the table's current copy.
+    itself read the table's current copy. Rows that executors wrote to folders of
+    their own are missing there; such a copy never becomes the current one.
     """
     spark = df.sparkSession
     version = current_version(spark, name) + 1
-    replace_table(df, f"{table_location(spark, name)}/copy-{version % 2}", partition_by)
+    path, written = f"{table_location(spark, name)}/copy-{version % 2}", Observation()
+    replace_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    stored = spark.read.schema(df.schema).parquet(path)
+    if (found := stored.count()) != written.get["rows"]:
+        raise RuntimeError(f"{found} of {written.get['rows']} rows of {name!r} are in its folder; "
+                           "set spark.sql.warehouse.dir to a folder that all executors share")
     files, folder = _versions(spark, name)
     mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{version:010d}")
     files.mkdirs(folder)
     if not files.createNewFile(mark):
         raise RuntimeError(f"another refresh of {name!r} finished in the meantime")
-    stored = spark.read.schema(df.schema).parquet(stored_copy(spark, name))
     return stored.select(*(columns or df.columns))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.periods import ITEMS
 from ledgerkit.operators.selected_dates import selected_period_items
+from ledgerkit.plans import calendar_jobs
+from ledgerkit.sources import sinks
 from ledgerkit.sources.readers import read_table
+from ledgerkit.sources.schemas import source_schema
 from ledgerkit.sources.sinks import current_version, refresh_snapshot, stored_copy
 from ledgerkit.streaming.arrivals import load_arrivals, monthly_arrivals
 from tests.conftest import data_dir
@@ -35,6 +38,51 @@ def test_a_stopped_refresh_leaves_the_old_copy(spark):
     assert current_version(spark, "stopped") == 3
 
 
+def test_a_copy_that_lacks_rows_is_never_current(spark, monkeypatch):
+    replace = sinks.replace_table
+
+    def elsewhere(df, path, partition_by=()):
+        df.write.format("noop").mode("overwrite").save()
+        replace(spark.range(3), path, partition_by)
+
+    refresh_snapshot(spark.range(5), "elsewhere")
+    monkeypatch.setattr(sinks, "replace_table", elsewhere)
+    with pytest.raises(RuntimeError, match="3 of 9 rows"):
+        refresh_snapshot(spark.range(9), "elsewhere")
+    assert spark.read.parquet(stored_copy(spark, "elsewhere")).count() == 5
+
+
+DAY = dt.datetime(2024, 1, 5)
+#: Extracts of a row or two, made up for the test; columns without a value are null.
+EXTRACTS = {
+    "ledger_postings": [{"voucher_no": 1, "seq_no": 1, "time_sk": "20240105", "posting_ts": DAY, "actual": 5.0}] * 2,
+    "budget_lines": [{"voucher_no": 1, "seq_no": 1, "time_sk": 20240105, "posting_ts": DAY, "budget_t0": 4.0}],
+    "opening_balances": [{"time_sk": 20240101, "posting_ts": DAY, "opening_balance": 3.0}],
+    "order_cases": [{"case_no": "A1", "time_sk": "20240105", "registered_ts": DAY}],
+    "fte_facts": [{"employee_no": "7", "fact_date": DAY.date(), "fte": 1.0}],
+    "work_times": [{"employee_no": "7", "work_from": DAY.date(), "employment_rate": 100.0}],
+    "employments": [{"employee_no": "7", "hire_date": DAY.date()}],
+    "dim_members": [{"member_sk": 1, "dimension": "customer", "code": "8"}, {"member_sk": 2, "dimension": "customer", "code": ""},
+                    {"member_sk": 3, "dimension": "counterparty", "code": "9"}],
+    "properties": [{"property_sk": 1, "current_row": 1}, {"property_sk": 2, "current_row": 0}],
+}
+
+
+@pytest.mark.parametrize("job, sources, rows", [
+    (calendar_jobs.build_calendar, ["ledger_postings", "budget_lines"], 366),
+])
+def test_tables_are_stored_in_a_shared_warehouse_of_any_name(spark, monkeypatch, tmp_path, job, sources, rows):
+    """Spark calls the warehouse ``spark-warehouse`` unless told otherwise, on clusters too."""
+    for name in sources:
+        spark.createDataFrame(EXTRACTS[name], source_schema(name)).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    get = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *default: (
+        f"file:{tmp_path}/spark-warehouse" if key == "spark.sql.warehouse.dir" else get(conf, key, *default)))
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    assert job(spark, str(tmp_path)).count() == rows
+    assert list((tmp_path / "spark-warehouse").iterdir())
+
+
 def test_arriving_lines_are_stored_once_however_they_come(spark):
     source, target = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="arrived-")
     rows = read_table(spark, data_dir("odd"), "ledger_postings")
