@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.periods import ITEMS
 from ledgerkit.operators.selected_dates import selected_period_items
-from ledgerkit.plans import calendar_jobs, workforce_jobs
+from ledgerkit.plans import calendar_jobs, ledger_jobs, workforce_jobs
 from ledgerkit.sources import sinks
 from ledgerkit.sources.readers import read_table
 from ledgerkit.sources.schemas import source_schema
@@ -71,6 +71,7 @@ EXTRACTS = {
 @pytest.mark.parametrize("job, sources, rows", [
     (calendar_jobs.build_calendar, ["ledger_postings", "budget_lines"], 366),
     (workforce_jobs.fte_with_contract_periods, ["fte_facts", "work_times", "employments"], 1),
+    (ledger_jobs.incremental_ledger_load, ["ledger_postings"], 1),
 ])
 def test_tables_are_stored_in_a_shared_warehouse_of_any_name(spark, monkeypatch, tmp_path, job, sources, rows):
     """Spark calls the warehouse ``spark-warehouse`` unless told otherwise, on clusters too."""
