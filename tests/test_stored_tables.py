@@ -75,6 +75,7 @@ EXTRACTS = {
     (ledger_jobs.load_counterparties, ["dim_members"], 1),
     (ledger_jobs.load_current_properties, ["properties"], 1),
     (ledger_jobs.load_customers, ["dim_members"], 1),
+    (ledger_jobs.refresh_ledger, ["ledger_postings", "budget_lines", "opening_balances", "order_cases"], 5),
 ])
 def test_tables_are_stored_in_a_shared_warehouse_of_any_name(spark, monkeypatch, tmp_path, job, sources, rows):
     """Spark calls the warehouse ``spark-warehouse`` unless told otherwise, on clusters too."""
