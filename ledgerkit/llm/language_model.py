@@ -6,9 +6,9 @@ from those before it. Context windows overlap, and each subword is scored in one
 window only. The output has two levels, so that no score needs the whole
 vocabulary: the most frequent subwords are groups of their own, others share one.
 
-The model learns from context windows drawn from all training texts, more of
-them the larger the collection is. Each training task improves its own copy of
-the model on its share of the windows; the mean of all copies starts the next pass.
+The model learns from every subword of all training texts, cut into context windows
+one after another. Each training task improves its own copy of the model on its
+share of the windows; the mean of all copies starts the next pass.
 
 Shares of words among all training words give a second, simpler score. Word
 counts never pass through the driver. Each task packs the words of a slice of
@@ -29,17 +29,15 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.learning import Adam, held_out
 from ledgerkit.llm.scratch import Scratch
-from ledgerkit.llm.segmentations import default_model, uniform
+from ledgerkit.llm.segmentations import default_model
 from ledgerkit.llm.text import WordHashes, blank_words, slices, texts_of
 
 #: Size of the model's vectors; subwords of a window; subwords scored by each window, after the others as context.
 WIDTH, WINDOW, SCORED = 16, 16, 12
-#: Share of the training texts that windows are drawn from, and bytes of text that are drawn from besides.
-SHARE, LEAST_BYTES = 1 / 64, 2_000_000
-#: Words for each window, if windows were to cover a text once.
-STRIDE = 6
-#: Passes over the windows; windows of a step; fewest steps of a task; subwords that a task learns from in a pass.
-PASSES, BATCH, LEAST_STEPS, TASK_SUBWORDS = 2, 256, 40, 800_000
+#: Passes over the windows; most and fewest windows of a step; fewest steps of a task; windows that a task mixes at once.
+PASSES, BATCH, SMALL_BATCH, LEAST_STEPS, MIXED = 2, 1024, 256, 40, 1 << 17
+#: Numbers of an array that tasks add up together.
+PIECE = 1 << 16
 #: Windows scored at once; their arrays fit a processor's cache.
 CHUNK = 512
 #: Subwords by frequency: so many are groups of their own, then come groups of MIDDLE up to RARE, then of LARGE.
@@ -145,14 +143,38 @@ def new_model(counts: np.ndarray) -> dict[str, np.ndarray]:
                     "usual_group": np.log(np.add.reduceat(usual, starts[:-1])).astype(np.float32)}
 
 
-def improve(model: dict[str, np.ndarray], drawn: np.ndarray, seed: int) -> dict[str, np.ndarray]:
-    """A copy of the model after one pass of Adam over windows in random order (-1: after a text's end)."""
-    model, rng = {k: v.copy() for k, v in model.items()}, np.random.default_rng(seed)
-    optimizer, order = Adam(model, 0.01), np.empty(0, int)
-    for _ in range(max(LEAST_STEPS, -(-len(drawn) // BATCH))):
-        if not len(order):
-            order = rng.permutation(len(drawn))
-        pick, order = drawn[order[:BATCH]], order[BATCH:]
+def mixed(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All windows, so many together that random steps can be drawn from them."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(_unpacked([batch]))
+        size += len(held[-1])
+        if size >= MIXED:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
+def steps(groups: Iterable[np.ndarray], rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Every window once, in random order; the last group again where a task has too few for its least steps."""
+    done, group = 0, np.empty((0, WINDOW + 1), np.int32)
+    for group in groups:
+        batch = BATCH if len(group) >= BATCH * LEAST_STEPS else SMALL_BATCH
+        order = rng.permutation(len(group))
+        for i in range(0, len(group), batch):
+            yield group[order[i : i + batch]]
+            done += 1
+    while len(group) and done < LEAST_STEPS:
+        yield group[rng.permutation(len(group))[:SMALL_BATCH]]
+        done += 1
+
+
+def improve(model: dict[str, np.ndarray], picks: Iterable[np.ndarray]) -> dict[str, np.ndarray]:
+    """A copy of the model after a step of Adam for each pick of windows (-1: after a text's end)."""
+    model = {k: v.copy() for k, v in model.items()}
+    optimizer = Adam(model, 0.01)
+    for pick in picks:
         inputs, wanted = pick[:, :-1], pick[:, 1:]
         known, f = wanted >= 0, forward(model, inputs)
         slopes = {k: np.zeros_like(v) for k, v in model.items()} | {"h": np.zeros((known.sum(), WIDTH), np.float32)}
@@ -183,38 +205,47 @@ def text_scores(model: dict[str, np.ndarray], flat: np.ndarray, sizes: np.ndarra
     return np.diff(np.append(0.0, np.cumsum(scores))[np.append(0, np.cumsum(sizes))])
 
 
-def _draw(broadcast, share: float) -> Callable:
-    """Windows that begin at words drawn from all texts, packed by slice of documents.
+def subwords_of(tokens, documents: list[list[bytes]]) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the different words, the number of each word in turn, all texts' subwords and how many each text has.
 
-    A window has one symbol more than the model sees, the last one to predict. The
-    end mark follows the vocabulary, and what precedes a text follows the end mark.
+    An end mark follows every text, with the number after the vocabulary's.
+    """
+    sizes = np.array([len(d) + 1 for d in documents])
+    numbered: dict[bytes, int] = {}
+    ids = np.fromiter((numbered.setdefault(w, len(numbered)) for w in chain.from_iterable(documents)), np.int64,
+                      sizes.sum() - len(sizes))
+    flat = np.full(sizes.sum(), len(numbered))
+    inner = np.ones(len(flat), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    flat[inner] = ids
+    written = [*tokens.encode(list(numbered), num_threads=1), [tokens.get_piece_size()]]
+    lengths = np.array([len(w) for w in written])
+    subwords = np.fromiter(chain.from_iterable(written), np.int64, lengths.sum())
+    count = lengths[flat]
+    shift = (np.cumsum(lengths) - lengths)[flat] - (np.cumsum(count) - count)
+    return (numbered, ids, subwords[np.arange(count.sum()) + np.repeat(shift, count)],
+            np.add.reduceat(count, np.cumsum(sizes) - sizes))
+
+
+def _cut(vocabulary) -> Callable:
+    """Windows that together predict every subword of the texts once, packed by slice of documents.
+
+    A window has one symbol more than the model sees, the last one to predict. What
+    precedes a text follows the end mark in number.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part = tokenizer(broadcast.value), 0
-        end = tokens.get_piece_size()
+        tokens = tokenizer(vocabulary.value)
+        before = tokens.get_piece_size() + 1
         for batch in slices(batches, "text", 2 << 20):
-            documents = [blank_words(x.as_py()) for x in batch.column("text")]
-            sizes = np.array([max(1, len(d)) for d in documents])
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            chance = np.where(place == 0, share, share / STRIDE)
-            drawn = np.flatnonzero(uniform(batch.column("seed").to_numpy().view(np.uint64)[owner], place) < chance)
-            spans = [(documents[d], p) for d, p in zip(owner[drawn].tolist(), place[drawn].tolist())]
-            words = list(dict.fromkeys(chain.from_iterable(d[p : p + WINDOW + 1] for d, p in spans)))
-            written = dict(zip(words, tokens.encode(words, num_threads=1)))
-            rows = np.full((len(spans), WINDOW + 1), -1, np.int32)
-            for row, (document, p) in zip(rows, spans):
-                own = [] if p else [end + 1]
-                for word in document[p : p + WINDOW + 1]:
-                    own += written[word]
-                if p + WINDOW + 1 >= len(document):
-                    own.append(end)
-                own = own[: WINDOW + 1]
-                row[: len(own)] = own
-            part += 1
-            if len(rows):
-                yield pa.record_batch({"slice": pa.array([(TaskContext.get().partitionId() << 32) + part], pa.int64()),
-                                       "windows": pa.array([rows.tobytes()], pa.binary())})
+            _, _, flat, sizes = subwords_of(tokens, [blank_words(x.as_py()) for x in batch.column("text")])
+            flat = np.insert(flat, np.cumsum(sizes) - sizes, before).astype(np.int32)
+            count = -(-sizes // WINDOW)
+            number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            place = (number * WINDOW)[:, None] + np.arange(WINDOW + 1)
+            first = np.repeat(np.cumsum(sizes + 1) - sizes - 1, count)[:, None]
+            inside = place <= np.repeat(sizes, count)[:, None]
+            rows = np.where(inside, flat[np.where(inside, first + place, 0)], np.int32(-1))
+            yield pa.record_batch({"windows": pa.array([rows.tobytes()], pa.binary())})
     return run
 
 
@@ -225,11 +256,13 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
 
 def _arrays(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
     part = TaskContext.get().partitionId()
-    return pa.record_batch({"name": pa.array(arrays), "part": pa.array([part] * len(arrays), pa.int32()),
-                            "numbers": pa.array([x.astype(np.float32).tobytes() for x in arrays.values()], pa.binary())})
+    rows = [(name, i // PIECE, part, x.ravel()[i : i + PIECE].astype(np.float32).tobytes())
+            for name, x in arrays.items() for i in range(0, x.size, PIECE)]
+    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int32(), pa.binary()))],
+                           ["name", "piece", "part", "numbers"])
 
 
-ARRAYS = "name string, part int, numbers binary"
+ARRAYS = "name string, piece int, part int, numbers binary"
 
 
 def _frequencies(size: int) -> Callable:
@@ -245,48 +278,54 @@ def _frequencies(size: int) -> Callable:
 def _train(broadcast, turn: int) -> Callable:
     """The model after a pass over the task's windows, times their number."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, ranks = broadcast.value
-        drawn = _unpacked(batches)
-        if len(drawn):
-            drawn = np.where(drawn >= 0, ranks[drawn], -1)
-            better = improve(model, drawn, (TaskContext.get().partitionId() << 8) + turn)
-            yield _arrays({k: v * np.float32(len(drawn)) for k, v in better.items()} | {"windows": np.array([len(drawn)])})
+        (model, ranks), n = broadcast.value, 0
+
+        def ranked() -> Iterator[np.ndarray]:
+            nonlocal n
+            for group in mixed(batches):
+                n += len(group)
+                yield np.where(group >= 0, ranks[group], -1).astype(np.int32)
+
+        better = improve(model, steps(ranked(), np.random.default_rng((TaskContext.get().partitionId() << 8) + turn)))
+        if n:
+            yield _arrays({k: v * np.float32(n) for k, v in better.items()} | {"windows": np.array([n])})
     return run
 
 
 def _add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[str, np.ndarray] = {}
+    sums: dict[tuple[str, int], np.ndarray] = {}
     for batch in batches:
-        for name, numbers in zip(batch.column("name").to_pylist(), batch.column("numbers")):
-            sums[name] = sums.get(name, 0) + np.frombuffer(numbers.as_buffer(), np.float32).astype(float)
-    yield pa.record_batch({"name": pa.array(sums, pa.string()), "numbers": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
+        for *key, numbers in zip(batch.column("name").to_pylist(), batch.column("piece").to_pylist(), batch.column("numbers")):
+            sums[*key] = sums.get((*key,), 0) + np.frombuffer(numbers.as_buffer(), np.float32).astype(float)
+    names, pieces = zip(*sums) if sums else ((), ())
+    yield pa.record_batch({"name": pa.array(names, pa.string()), "piece": pa.array(pieces, pa.int32()),
+                           "numbers": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
 
 
 def added(arrays: DataFrame) -> dict[str, np.ndarray]:
-    """Sums over all tasks of the arrays of each name, added up in Spark."""
-    rows = (arrays.repartition("name").sortWithinPartitions("name", "part").select("name", "numbers")
-            .mapInArrow(_add, "name string, numbers binary").collect())
-    return {r.name: np.frombuffer(r.numbers) for r in rows}
+    """Sums over all tasks of the arrays of each name, added up in Spark piece by piece."""
+    rows = (arrays.repartition("name", "piece").sortWithinPartitions("name", "piece", "part").select("name", "piece", "numbers")
+            .mapInArrow(_add, "name string, piece int, numbers binary").collect())
+    pieces: dict[str, list[np.ndarray]] = {}
+    for row in sorted(rows, key=lambda r: (r.name, r.piece)):
+        pieces.setdefault(row.name, []).append(np.frombuffer(row.numbers))
+    return {name: np.concatenate(x) for name, x in pieces.items()}
 
 
-def learn(texts: DataFrame, vocabulary, scratch: Scratch, n_bytes: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def learn(texts: DataFrame, vocabulary, scratch: Scratch) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The model, and the rank by frequency of each subword, the end mark and what precedes a text."""
     context, end = texts.sparkSession.sparkContext, tokenizer(vocabulary.value).get_piece_size()
-    share = min(1.0, SHARE + LEAST_BYTES / max(1, n_bytes))
-    drawn = scratch.save(texts.select("text", F.xxhash64("doc_id", "text").alias("seed"))
-                         .mapInArrow(_draw(vocabulary, share), "slice long, windows binary"))
-    counts = added(drawn.select("windows").mapInArrow(_frequencies(end + 1), ARRAYS)).get("counts", np.zeros(end + 1))
+    windows_of_all = scratch.save(texts.select("text").mapInArrow(_cut(vocabulary), "windows binary"))
+    counts = added(windows_of_all.mapInArrow(_frequencies(end + 1), ARRAYS)).get("counts", np.zeros(end + 1))
     order = np.argsort(-counts, kind="stable")
     ranks = np.append(np.argsort(order), end + 1)
     model = new_model(counts[order])
-    tasks = int(counts.sum() // TASK_SUBWORDS) + 1
     for turn in range(PASSES):
         shared = context.broadcast((model, ranks))
-        sums = added(drawn.repartition(tasks, "slice").sortWithinPartitions("slice").select("windows")
-                     .mapInArrow(_train(shared, turn), ARRAYS))
+        sums = added(windows_of_all.mapInArrow(_train(shared, turn), ARRAYS))
         if sums:
             model = {k: (sums[k] / sums["windows"]).astype(np.float32).reshape(v.shape) for k, v in model.items()}
-    scratch.drop(drawn)
+    scratch.drop(windows_of_all)
     return model, ranks
 
 
@@ -300,21 +339,8 @@ def _pack(broadcast, vocabulary, buckets: int) -> Callable:
             name = (TaskContext.get().partitionId() << 32) + part
             documents = [blank_words(x.as_py()) for x in batch.column("text")]
             sizes = np.array([len(d) + 1 for d in documents])
-            numbered: dict[bytes, int] = {}
-            ids = np.fromiter((numbered.setdefault(w, len(numbered)) for w in chain.from_iterable(documents)), np.int64,
-                              sizes.sum() - len(sizes))
-            # The end mark follows every text, as a word of its own.
-            flat = np.full(sizes.sum(), len(numbered))
-            inner = np.ones(len(flat), bool)
-            inner[np.cumsum(sizes) - 1] = False
-            flat[inner] = ids
-            written = [*tokens.encode(list(numbered), num_threads=1), [tokens.get_piece_size()]]
-            lengths = np.array([len(w) for w in written])
-            subwords = ranks[np.fromiter(chain.from_iterable(written), np.int64, lengths.sum())]
-            count = lengths[flat]
-            shift = (np.cumsum(lengths) - lengths)[flat] - (np.cumsum(count) - count)
-            scores = text_scores(model, subwords[np.arange(count.sum()) + np.repeat(shift, count)],
-                                 np.add.reduceat(count, np.cumsum(sizes) - sizes))
+            numbered, ids, subwords, lengths = subwords_of(tokens, documents)
+            scores = text_scores(model, ranks[subwords], lengths)
             learn = batch.column("learn").to_numpy(zero_copy_only=False)
             rows = [(name, -1, sizes.astype(np.int32).tobytes(), scores.tobytes())]
             owner = np.repeat(np.arange(len(documents)), sizes - 1)
@@ -414,10 +440,10 @@ def text_probabilities(docs: DataFrame, model_file: str, parts: int = 7, part: i
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts_of(docs).withColumn("learn", ~unseen)
     taught = texts.where("learn")
-    ends, n_bytes = taught.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ends = taught.count()
     with open(model_file, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    model = spark.sparkContext.broadcast(learn(taught, vocabulary, scratch, n_bytes))
+    model = spark.sparkContext.broadcast(learn(taught, vocabulary, scratch))
 
     packed = scratch.save(texts.mapInArrow(_pack(model, vocabulary, buckets),
                                            "slice long, bucket int, first binary, second binary, docs array<long>"))

@@ -94,7 +94,7 @@ def test_a_long_text_leaves_room_for_those_after_it(spark):
 
     def drawn(texts):
         table = spark.createDataFrame([*enumerate(texts)], "seed long, text string").selectExpr("seed", "cast(text as binary) text")
-        rows = table.coalesce(1).mapInArrow(language_model._draw(vocabulary, 0.5), "slice long, windows binary").collect()
+        rows = table.coalesce(1).mapInArrow(language_model._cut(vocabulary), "windows binary").collect()
         return np.concatenate([np.frombuffer(r.windows, np.int32) for r in rows]).reshape(-1, language_model.WINDOW + 1)
 
     long, short = "one " * 200_000, ["two three " * 30] * 100
@@ -103,6 +103,22 @@ def test_a_long_text_leaves_room_for_those_after_it(spark):
     assert not (both[:, :2] == [end + 1, end]).all(axis=1).any()  # no text is taken for an empty one
 
 
+def test_the_model_learns_from_every_subword(spark):
+    with open(segmentations.default_model(), "rb") as file:
+        vocabulary = spark.sparkContext.broadcast(file.read())
+    tokens = language_model.tokenizer(vocabulary.value)
+    texts = ["one two three " * n for n in (0, 1, 5, 6, 700)] + [f"word{i}" for i in range(300)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("cast(text as binary) text")
+    rows = table.mapInArrow(language_model._cut(vocabulary), "windows binary").collect()
+    wanted = np.concatenate([np.frombuffer(r.windows, np.int32).reshape(-1, language_model.WINDOW + 1)[:, 1:].ravel() for r in rows])
+    want = Counter(i for t in texts for w in t.split() for i in tokens.encode(w)) + Counter({tokens.get_piece_size(): len(texts)})
+    assert Counter(wanted[wanted >= 0].tolist()) == want
+    # Steps go over each window, also where a task mixes them in several groups.
+    groups = [np.full((n, language_model.WINDOW + 1), i, np.int32) for i, n in enumerate((50_000, 30_000, 7))]
+    seen = np.concatenate([*language_model.steps(groups, np.random.default_rng(0))])
+    assert np.bincount(seen[:, 0]).tolist() == [50_000, 30_000, 7]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicate_groups, repeated_passages.cut_digests, licenses.license_notices,
     lambda docs: sharding.shuffled_shards(docs, shards=3),
