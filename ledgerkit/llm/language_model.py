@@ -35,7 +35,9 @@ from ledgerkit.llm.text import WordHashes, blank_words, slices, texts_of
 #: Size of the model's vectors; subwords of a window; subwords scored by each window, after the others as context.
 WIDTH, WINDOW, SCORED = 16, 16, 12
 #: Passes over the windows; most and fewest windows of a step; fewest steps of a task; windows that a task mixes at once.
-PASSES, BATCH, SMALL_BATCH, LEAST_STEPS, MIXED = 2, 1024, 256, 40, 1 << 17
+PASSES, BATCH, SMALL_BATCH, LEAST_STEPS, MIXED = 2, 1024, 256, 200, 1 << 17
+#: Subwords that make a task of their own worth while: the mean of many hardly taught copies knows less than one taught copy.
+TASK_SUBWORDS = 800_000
 #: Numbers of an array that tasks add up together.
 PIECE = 1 << 16
 #: Windows scored at once; their arrays fit a processor's cache.
@@ -160,7 +162,7 @@ def steps(groups: Iterable[np.ndarray], rng: np.random.Generator) -> Iterator[np
     """Every window once, in random order; the last group again where a task has too few for its least steps."""
     done, group = 0, np.empty((0, WINDOW + 1), np.int32)
     for group in groups:
-        batch = BATCH if len(group) >= BATCH * LEAST_STEPS else SMALL_BATCH
+        batch = BATCH if len(group) >= 40 * BATCH else SMALL_BATCH
         order = rng.permutation(len(group))
         for i in range(0, len(group), batch):
             yield group[order[i : i + batch]]
@@ -320,9 +322,10 @@ def learn(texts: DataFrame, vocabulary, scratch: Scratch) -> tuple[dict[str, np.
     order = np.argsort(-counts, kind="stable")
     ranks = np.append(np.argsort(order), end + 1)
     model = new_model(counts[order])
+    tasks = int(counts.sum() // TASK_SUBWORDS) + 1
     for turn in range(PASSES):
         shared = context.broadcast((model, ranks))
-        sums = added(windows_of_all.mapInArrow(_train(shared, turn), ARRAYS))
+        sums = added(windows_of_all.coalesce(tasks).mapInArrow(_train(shared, turn), ARRAYS))
         if sums:
             model = {k: (sums[k] / sums["windows"]).astype(np.float32).reshape(v.shape) for k, v in model.items()}
     scratch.drop(windows_of_all)

@@ -114,9 +114,9 @@ def test_the_model_learns_from_every_subword(spark):
     want = Counter(i for t in texts for w in t.split() for i in tokens.encode(w)) + Counter({tokens.get_piece_size(): len(texts)})
     assert Counter(wanted[wanted >= 0].tolist()) == want
     # Steps go over each window, also where a task mixes them in several groups.
-    groups = [np.full((n, language_model.WINDOW + 1), i, np.int32) for i, n in enumerate((50_000, 30_000, 7))]
+    groups = [np.full((n, language_model.WINDOW + 1), i, np.int32) for i, n in enumerate((150_000, 90_000, 7))]
     seen = np.concatenate([*language_model.steps(groups, np.random.default_rng(0))])
-    assert np.bincount(seen[:, 0]).tolist() == [50_000, 30_000, 7]
+    assert np.bincount(seen[:, 0]).tolist() == [150_000, 90_000, 7]
 
 
 @pytest.mark.parametrize("operator", [
