@@ -42,6 +42,8 @@ TASK_SUBWORDS = 800_000
 PIECE = 1 << 16
 #: Windows scored at once; their arrays fit a processor's cache.
 CHUNK = 512
+#: Windows of a stored row. Parquet writers hold some hundred rows before they look at their size, so rows must be small.
+STORED = 1024
 #: Subwords by frequency: so many are groups of their own, then come groups of MIDDLE up to RARE, then of LARGE.
 SINGLE, MIDDLE, RARE, LARGE = 64, 64, 1088, 1024
 
@@ -230,7 +232,7 @@ def subwords_of(tokens, documents: list[list[bytes]]) -> tuple[dict[bytes, int],
 
 
 def _cut(vocabulary) -> Callable:
-    """Windows that together predict every subword of the texts once, packed by slice of documents.
+    """Windows that together predict every subword of the texts once, packed in small rows.
 
     A window has one symbol more than the model sees, the last one to predict. What
     precedes a text follows the end mark in number.
@@ -247,7 +249,8 @@ def _cut(vocabulary) -> Callable:
             first = np.repeat(np.cumsum(sizes + 1) - sizes - 1, count)[:, None]
             inside = place <= np.repeat(sizes, count)[:, None]
             rows = np.where(inside, flat[np.where(inside, first + place, 0)], np.int32(-1))
-            yield pa.record_batch({"windows": pa.array([rows.tobytes()], pa.binary())})
+            parts = [rows[i : i + STORED].tobytes() for i in range(0, len(rows), STORED)]
+            yield pa.record_batch({"windows": pa.array(parts, pa.binary())})
     return run
 
 

@@ -119,6 +119,15 @@ def test_the_model_learns_from_every_subword(spark):
     assert np.bincount(seen[:, 0]).tolist() == [150_000, 90_000, 7]
 
 
+def test_windows_of_long_texts_are_stored_in_small_rows(spark):
+    """A Parquet writer holds some hundred rows before it looks at their size."""
+    with open(segmentations.default_model(), "rb") as file:
+        vocabulary = spark.sparkContext.broadcast(file.read())
+    table = spark.createDataFrame([("one two three " * 40_000,)] * 3, "text string").selectExpr("cast(text as binary) text")
+    sizes = [len(r.windows) for r in table.coalesce(1).mapInArrow(language_model._cut(vocabulary), "windows binary").collect()]
+    assert sum(sizes) > 3 * 4 * 120_000 and max(sizes) <= 100_000
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicate_groups, repeated_passages.cut_digests, licenses.license_notices,
     lambda docs: sharding.shuffled_shards(docs, shards=3),
