@@ -43,12 +43,16 @@ def load_arrivals(spark: SparkSession, source: str, folder: str, files_per_batch
     rows = (spark.readStream.schema(source_schema("ledger_postings")).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
     date = F.to_date("posting_ts")
-    lines = rows.withColumn("posting_date", date).dropDuplicates([*LINE_KEY])
-    staged = to_ledger_schema(tag_scenario(lines, ACTUAL), extra=("seq_no", "created_ts")).withColumns({
-        "month": F.trunc("posting_date", "month"), "posting_year": F.year("posting_date")})
+
+    def lines(having: str) -> DataFrame:
+        # Copies of a line share its date, so each key is state of one table only.
+        once = rows.filter(having).withColumn("posting_date", date).dropDuplicates([*LINE_KEY])
+        return to_ledger_schema(tag_scenario(once, ACTUAL), extra=("seq_no", "created_ts")).withColumns({
+            "month": F.trunc("posting_date", "month"), "posting_year": F.year("posting_date")})
+
     return {
-        LEDGER: _append(staged.filter("posting_date is not null"), folder, LEDGER, ("posting_year",)),
-        QUARANTINE: _append(staged.filter("posting_date is null"), folder, QUARANTINE),
+        LEDGER: _append(lines("posting_ts is not null"), folder, LEDGER, ("posting_year",)),
+        QUARANTINE: _append(lines("posting_ts is null"), folder, QUARANTINE),
         ARRIVALS: _append(rows.select(F.trunc(date, "month").alias("month")), folder, ARRIVALS),
     }
 

@@ -108,6 +108,16 @@ def test_arriving_lines_are_stored_once_however_they_come(spark):
     assert {(r.month, r.lines, r.actual) for r in months} == {tuple(r) for r in once.collect()}
 
 
+def test_a_load_remembers_each_line_for_one_table_only(spark, tmp_path):
+    # Lines made up for the test: 30 dated ones and 10 without a date, all of them twice.
+    rows = [{"voucher_no": i, "seq_no": 1, "posting_ts": DAY if i < 30 else None} for i in range(40)] * 2
+    spark.createDataFrame(rows, source_schema("ledger_postings")).write.parquet(f"{tmp_path}/source")
+    tables = load_arrivals(spark, f"{tmp_path}/source", f"{tmp_path}/stored")
+    for name, lines in (("ledger", 30), ("quarantine", 10)):
+        assert tables[name].count() == lines
+        assert spark.read.format("statestore").load(f"{tmp_path}/stored/_progress/{name}").count() == lines
+
+
 def test_items_of_random_selections_match_brute_force(spark):
     rng = random.Random(8)
     start = dt.date(2022, 1, 1)
