@@ -40,8 +40,11 @@ PASSES, BATCH, SMALL_BATCH, LEAST_STEPS, MIXED = 2, 1024, 256, 200, 1 << 17
 TASK_SUBWORDS = 800_000
 #: Numbers of an array that tasks add up together.
 PIECE = 1 << 16
-#: Windows scored at once; their arrays fit a processor's cache.
-CHUNK = 512
+#: Windows scored at once.
+CHUNK = 1024
+#: Numbers of an array that several steps go over: it stays in a processor's cache, and products stay below a million
+#: multiplications, for which OpenBLAS has faster code.
+CACHED = 60_000
 #: Windows of a stored row. Parquet writers hold some hundred rows before they look at their size, so rows must be small.
 STORED = 1024
 #: Subwords by frequency: so many are groups of their own, then come groups of MIDDLE up to RARE, then of LARGE.
@@ -75,20 +78,23 @@ SEEN = np.tri(WINDOW, dtype=np.float32)
 
 def forward(model: dict[str, np.ndarray], symbols: np.ndarray, first: int = 0) -> dict[str, np.ndarray]:
     """What the model makes of each window at its places from ``first`` on."""
-    x = model["symbols"][symbols] + model["places"]
-    rows = x.reshape(-1, WIDTH)
-    k, v = ((rows @ model[n]).reshape(x.shape) for n in ("offer", "give"))
-    asking = x[:, first:]
-    q = (asking.reshape(-1, WIDTH) @ model["ask"]).reshape(asking.shape)
-    share = q @ k.transpose(0, 2, 1)
-    share /= np.float32(WIDTH**0.5)
+    x = model["symbols"].take(symbols, axis=0)
+    x += model["places"]
+    turned, asking = x.transpose(0, 2, 1).copy(), x[:, first:]
+    match = model["ask"] @ model["offer"].T / np.float32(WIDTH**0.5)
+    asked = asking @ match
+    share = asked @ turned
     if share.size and max(share.max(), -share.min()) > 60:
         share += np.where(SEEN[first:], 0, np.float32(-1e9))
         share -= share.max(axis=2, keepdims=True)
-    share = np.exp(share, out=share)
+    np.exp(share, out=share)
     share *= SEEN[first:]
-    share /= share.sum(axis=2, keepdims=True)
-    return {"x": x, "q": q, "k": k, "v": v, "share": share, "h": np.maximum(asking + share @ v, 0)}
+    share /= share @ np.ones((WINDOW, 1), np.float32)
+    met = share @ x
+    h = met @ model["give"]
+    h += asking
+    np.maximum(h, 0, out=h)
+    return {"x": x, "turned": turned, "match": match, "asked": asked, "share": share, "met": met, "h": h}
 
 
 def group_starts(size: int) -> np.ndarray:
@@ -97,41 +103,70 @@ def group_starts(size: int) -> np.ndarray:
     return np.append(starts[starts < size], size)
 
 
+def choices(h: np.ndarray, own: np.ndarray, tell: np.ndarray, usual: np.ndarray,
+            slopes: tuple[np.ndarray, np.ndarray] | None = None, weight: float = 1) -> tuple[np.ndarray, np.ndarray | None]:
+    """Natural log-probability of each row's own output among all of ``tell``.
+
+    With ``slopes``, adds to them those of the loss by ``tell`` and ``usual``, times ``weight``, and also returns those
+    by ``h``.
+    """
+    scores, back = np.empty(len(h), np.float32), np.empty_like(h) if slopes else None
+    turned, ones = np.ascontiguousarray(tell.T), np.ones(len(tell), np.float32)
+    size = max(16, CACHED // len(tell))
+    starts = np.arange(0, size * len(tell), len(tell))
+    sides = np.ones(h.shape[1], np.float32)
+    reach = ((np.square(h) @ sides).max() * (np.square(tell) @ sides).max()) ** 0.5 + np.abs(usual).max()
+    for i in range(0, len(h), size):
+        rows = h[i : i + size]
+        out = rows @ turned
+        out += usual
+        if not reach < 80:  # else no power overflows or vanishes
+            out -= out.max(axis=1, keepdims=True)
+        flat, at = out.reshape(-1), starts[: len(rows)] + own[i : i + size]
+        wanted = flat.take(at)
+        np.exp(out, out=out)
+        total = out @ ones
+        scores[i : i + size] = wanted - np.log(total)
+        if slopes:
+            flat[at] -= total
+            part = np.float32(weight) / total
+            slopes[0][:] += out.T @ (rows * part[:, None])
+            slopes[1][:] += part @ out
+            np.multiply(out @ tell, part[:, None], out=back[i : i + size])
+    return scores, back
+
+
 def log_probabilities(model: dict[str, np.ndarray], h: np.ndarray, wanted: np.ndarray,
                       slopes: dict[str, np.ndarray] | None = None) -> np.ndarray:
     """Natural log-probability of each wanted subword: that of its group, and its own within the group.
 
-    With ``slopes``, adds to them the slopes of the mean loss by parameter, and by ``h``.
+    With ``slopes``, adds to them the slopes of the mean loss by parameter, and sets those by ``h``.
     """
-    starts, scores = group_starts(len(model["usual"])), np.zeros(len(h), np.float32)
     if not len(h):
-        return scores
-
-    def level(rows: np.ndarray | slice, own: np.ndarray, tell: str, usual: str, part: slice) -> None:
-        out = h[rows] @ model[tell][part].T
-        out += model[usual][part]
-        if max(out.max(), -out.min()) > 60:  # else no power overflows or vanishes
-            out -= out.max(axis=1, keepdims=True)
-        place = np.arange(len(out))
-        wanted_out = out[place, own]
-        share = np.exp(out, out=out)
-        total = share @ np.ones((share.shape[1], 1), np.float32)
-        scores[rows] += wanted_out - np.log(total[:, 0])
-        if slopes is not None:
-            share /= total
-            share[place, own] -= 1
-            share /= np.float32(len(h))
-            slopes[tell][part] += share.T @ h[rows]
-            slopes[usual][part] += share.sum(axis=0)
-            slopes["h"][rows] += share @ model[tell][part]
-
-    group = np.searchsorted(starts, wanted, "right") - 1
-    level(slice(None), group, "tell_group", "usual_group", slice(None))
+        return np.zeros(0, np.float32)
+    starts = group_starts(len(model["usual"]))
+    sizes = np.diff(starts)
+    group = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes).take(wanted)
     order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(len(starts)))
-    for g in np.flatnonzero(np.diff(cuts) * (np.diff(starts) > 1)).tolist():
-        rows = order[cuts[g] : cuts[g + 1]]
-        level(rows, wanted[rows] - starts[g], "tell", "usual", slice(starts[g], starts[g + 1]))
+    h, group, wanted = h.take(order, axis=0), group.take(order), wanted.take(order)
+    cuts = np.searchsorted(group, np.arange(len(starts)))
+
+    def level(rows: slice, own: np.ndarray, tell: str, usual: str, part: slice) -> tuple[np.ndarray, np.ndarray | None]:
+        return choices(h[rows], own, model[tell][part], model[usual][part],
+                       slopes and (slopes[tell][part], slopes[usual][part]), 1 / len(h))
+
+    found, back = level(slice(None), group, "tell_group", "usual_group", slice(None))
+    for g in np.flatnonzero(np.diff(cuts) * (sizes > 1)).tolist():
+        rows = slice(cuts[g], cuts[g + 1])
+        within, within_back = level(rows, wanted[rows] - starts[g], "tell", "usual", slice(starts[g], starts[g + 1]))
+        found[rows] += within
+        if slopes:
+            back[rows] += within_back
+    scores = np.empty_like(found)
+    scores[order] = found
+    if slopes:
+        slopes["h"] = np.empty_like(back)
+        slopes["h"][order] = back
     return scores
 
 
@@ -174,26 +209,43 @@ def steps(groups: Iterable[np.ndarray], rng: np.random.Generator) -> Iterator[np
         done += 1
 
 
+def add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the one of ``sums`` at its place; places may repeat, and -1 is the last one."""
+    places = places % len(sums)
+    order = np.argsort(places.astype(np.min_scalar_type(len(sums))), kind="stable")
+    places = places[order]
+    first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+    sums[places[first]] += np.add.reduceat(rows.take(order, axis=0), first, axis=0)
+
+
 def improve(model: dict[str, np.ndarray], picks: Iterable[np.ndarray]) -> dict[str, np.ndarray]:
     """A copy of the model after a step of Adam for each pick of windows (-1: after a text's end)."""
     model = {k: v.copy() for k, v in model.items()}
     optimizer = Adam(model, 0.01)
+    sums = {k: np.zeros_like(model[k]) for k in ("symbols", "tell", "usual", "tell_group", "usual_group")}
     for pick in picks:
-        inputs, wanted = pick[:, :-1], pick[:, 1:]
-        known, f = wanted >= 0, forward(model, inputs)
-        slopes = {k: np.zeros_like(v) for k, v in model.items()} | {"h": np.zeros((known.sum(), WIDTH), np.float32)}
-        log_probabilities(model, f["h"][known], wanted[known], slopes)
-        h_off = np.zeros_like(f["h"])
-        h_off[known] = slopes.pop("h")
+        inputs, wanted = pick[:, :-1], pick[:, 1:].ravel()
+        known, f = np.flatnonzero(wanted >= 0), forward(model, inputs)
+        for total in sums.values():
+            total.fill(0)
+        slopes, x, met, share = dict(sums), f["x"], f["met"], f["share"]
+        log_probabilities(model, f["h"].reshape(-1, WIDTH).take(known, axis=0), wanted.take(known), slopes)
+        h_off = np.zeros_like(x)
+        h_off.reshape(-1, WIDTH)[known] = slopes.pop("h")
         h_off *= f["h"] > 0
-        share_off = h_off @ f["v"].transpose(0, 2, 1)
-        logit = f["share"] * (share_off - (share_off * f["share"]).sum(axis=2, keepdims=True)) / np.float32(WIDTH**0.5)
-        q_off, k_off, v_off = logit @ f["k"], logit.transpose(0, 2, 1) @ f["q"], f["share"].transpose(0, 2, 1) @ h_off
-        x_off = h_off + q_off @ model["ask"].T + k_off @ model["offer"].T + v_off @ model["give"].T
-        np.add.at(slopes["symbols"], inputs, x_off)
-        slopes["places"] = x_off.sum(axis=0)
-        rows = f["x"].reshape(-1, WIDTH).T
-        optimizer.update(slopes | {n: rows @ g.reshape(-1, WIDTH) for n, g in (("ask", q_off), ("offer", k_off), ("give", v_off))})
+        met_off = h_off @ model["give"].T
+        match_off = met_off @ f["turned"]
+        match_off -= np.einsum("wpi,wpi->wp", match_off, share)[:, :, None]  # exactly nothing where a place sees only itself
+        match_off *= share
+        asked_off = match_off @ x
+        x_off = share.transpose(0, 2, 1) @ met_off
+        x_off += match_off.transpose(0, 2, 1) @ f["asked"]
+        x_off += asked_off @ f["match"].T
+        x_off += h_off
+        add_rows(slopes["symbols"], inputs.ravel(), x_off.reshape(-1, WIDTH))
+        pairs = x.reshape(-1, WIDTH).T @ asked_off.reshape(-1, WIDTH) / np.float32(WIDTH**0.5)
+        optimizer.update(slopes | {"places": x_off.sum(axis=0), "ask": pairs @ model["offer"], "offer": pairs.T @ model["ask"],
+                                   "give": met.reshape(-1, WIDTH).T @ h_off.reshape(-1, WIDTH)})
     return model
 
 
@@ -203,31 +255,33 @@ def text_scores(model: dict[str, np.ndarray], flat: np.ndarray, sizes: np.ndarra
     flat, scores = np.append(flat, len(model["usual"])), np.zeros(len(flat))
     for i in range(0, len(source), CHUNK):
         places = target[i : i + CHUNK, WINDOW - SCORED :]
-        known = places >= 0
-        h = forward(model, flat[source[i : i + CHUNK]], WINDOW - SCORED)["h"]
-        scores[places[known]] = log_probabilities(model, h[known], flat[places[known]])
+        known = np.flatnonzero(places >= 0)
+        h = forward(model, flat[source[i : i + CHUNK]], WINDOW - SCORED)["h"].reshape(-1, WIDTH)
+        places = places.ravel()[known]
+        scores[places] = log_probabilities(model, h.take(known, axis=0), flat[places])
     return np.diff(np.append(0.0, np.cumsum(scores))[np.append(0, np.cumsum(sizes))])
 
 
-def subwords_of(tokens, documents: list[list[bytes]]) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the different words, the number of each word in turn, all texts' subwords and how many each text has.
+def subwords_of(tokens, documents: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The different words, the number of each word in turn, all texts' subwords and how many each text has.
 
     An end mark follows every text, with the number after the vocabulary's.
     """
     sizes = np.array([len(d) + 1 for d in documents])
-    numbered: dict[bytes, int] = {}
-    ids = np.fromiter((numbered.setdefault(w, len(numbered)) for w in chain.from_iterable(documents)), np.int64,
-                      sizes.sum() - len(sizes))
-    flat = np.full(sizes.sum(), len(numbered))
+    joined = list(chain.from_iterable(documents))
+    ids = pa.array(joined, pa.binary()).dictionary_encode().indices.to_numpy().astype(np.int64)
+    # Words are numbered as they come, so each new one raises the highest number so far.
+    words = [joined[i] for i in np.flatnonzero(np.diff(np.maximum.accumulate(ids), prepend=-1))]
+    flat = np.full(sizes.sum(), len(words))
     inner = np.ones(len(flat), bool)
     inner[np.cumsum(sizes) - 1] = False
     flat[inner] = ids
-    written = [*tokens.encode(list(numbered), num_threads=1), [tokens.get_piece_size()]]
+    written = [*tokens.encode(words, num_threads=1), [tokens.get_piece_size()]]
     lengths = np.array([len(w) for w in written])
     subwords = np.fromiter(chain.from_iterable(written), np.int64, lengths.sum())
     count = lengths[flat]
     shift = (np.cumsum(lengths) - lengths)[flat] - (np.cumsum(count) - count)
-    return (numbered, ids, subwords[np.arange(count.sum()) + np.repeat(shift, count)],
+    return (words, ids, subwords[np.arange(count.sum()) + np.repeat(shift, count)],
             np.add.reduceat(count, np.cumsum(sizes) - sizes))
 
 
@@ -345,14 +399,14 @@ def _pack(broadcast, vocabulary, buckets: int) -> Callable:
             name = (TaskContext.get().partitionId() << 32) + part
             documents = [blank_words(x.as_py()) for x in batch.column("text")]
             sizes = np.array([len(d) + 1 for d in documents])
-            numbered, ids, subwords, lengths = subwords_of(tokens, documents)
+            different, ids, subwords, lengths = subwords_of(tokens, documents)
             scores = text_scores(model, ranks[subwords], lengths)
             learn = batch.column("learn").to_numpy(zero_copy_only=False)
             rows = [(name, -1, sizes.astype(np.int32).tobytes(), scores.tobytes())]
             owner = np.repeat(np.arange(len(documents)), sizes - 1)
             pairs, n = np.unique(ids * len(documents) + owner, return_counts=True)
-            words = np.zeros(len(numbered), WORD)
-            words["hash"] = hashes.of(list(numbered))
+            words = np.zeros(len(different), WORD)
+            words["hash"] = hashes.of(different)
             word, doc = pairs // len(documents), pairs % len(documents)
             words["learnt"] = np.bincount(word, n * learn[doc], minlength=len(words))
             bucket = ((words["hash"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(int)

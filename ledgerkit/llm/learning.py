@@ -51,20 +51,45 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Gradient steps with momentum and a scale for each parameter."""
+    """Gradient steps with momentum and a scale for each parameter.
+
+    Parameters are updated in parts that fit a processor's cache. A part waits for its first gradient other than zero:
+    until then, its steps would be zero.
+    """
+
+    PART = 1 << 15
 
     def __init__(self, parameters: dict[str, np.ndarray], rate: float):
         self.parameters, self.rate, self.step = parameters, rate, 0
         self.mean = {k: np.zeros_like(v) for k, v in parameters.items()}
         self.square = {k: np.zeros_like(v) for k, v in parameters.items()}
+        self.moved: set[tuple[str, int]] = set()
 
     def update(self, gradients: dict[str, np.ndarray]) -> None:
         self.step += 1
-        for k, g in gradients.items():
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.001 * (g * g - self.square[k])
-            scale = np.sqrt(self.square[k] / (1 - 0.999**self.step)) + 1e-8
-            self.parameters[k] -= self.rate * self.mean[k] / (1 - 0.9**self.step) / scale
+        for k, gradient in gradients.items():
+            rows = max(1, self.PART * len(gradient) // max(1, gradient.size))
+            for i in range(0, len(gradient), rows):
+                g = gradient[i : i + rows]
+                if (k, i) not in self.moved:
+                    if not (g.max() or g.min()):
+                        continue
+                    self.moved.add((k, i))
+                mean, square = self.mean[k][i : i + rows], self.square[k][i : i + rows]
+                change = g - mean
+                change *= 0.1
+                mean += change
+                np.multiply(g, g, out=change)
+                change -= square
+                change *= 0.001
+                square += change
+                scale = np.divide(square, 1 - 0.999**self.step, out=change)
+                np.sqrt(scale, out=scale)
+                scale += 1e-8
+                move = self.rate * mean
+                move /= 1 - 0.9**self.step
+                move /= scale
+                self.parameters[k][i : i + rows] -= move
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, steps: int = 400) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import (decontamination, language_model, licenses, near_duplicates, quality, repeated_passages,
+from ledgerkit.llm import (decontamination, language_model, learning, licenses, near_duplicates, quality, repeated_passages,
                            segmentations, sharding, toxicity)
 
 SCHEMA = "doc_id long, text string, score double, words string, document string"
@@ -119,6 +119,51 @@ def test_the_model_learns_from_every_subword(spark):
     assert np.bincount(seen[:, 0]).tolist() == [150_000, 90_000, 7]
 
 
+def test_slopes_of_the_language_model_equal_small_differences():
+    """Over every output group, with many rows in some and none in others, and with outputs too large for plain powers."""
+    rng, size = np.random.default_rng(5), 2500
+    model = language_model.new_model(np.arange(size, 0, -1.0))
+    for name in ("tell", "tell_group"):
+        model[name] = rng.normal(0, 0.5, model[name].shape).astype(np.float32)
+    wanted = np.concatenate([np.zeros(700, int), rng.integers(0, 200, 900), [64, 1087, 1088, size - 1]])
+    starts = language_model.group_starts(size)
+    for large in (1, 60):
+        h = (large * rng.random((len(wanted), language_model.WIDTH))).astype(np.float32)
+
+        def direct(h, tell, wanted):
+            def log_shares(out):
+                return out - out.max() - np.log(np.exp(out - out.max()).sum())
+            g = np.searchsorted(starts, wanted, "right") - 1
+            part = slice(starts[g], starts[g + 1])
+            return (log_shares(model["tell_group"].astype(float) @ h + model["usual_group"])[g]
+                    + log_shares(tell[part] @ h + model["usual"][part])[wanted - starts[g]])
+
+        slopes = {k: np.zeros_like(v) for k, v in model.items()}
+        scores = language_model.log_probabilities(model, h, wanted, slopes)
+        tell, wide = model["tell"].astype(float), h.astype(float)
+        assert np.allclose(scores, [direct(*x) for x in zip(wide, [tell] * len(h), wanted)], rtol=1e-4, atol=1e-3)
+        for row in (0, 800, len(h) - 3, len(h) - 1):
+            step = np.eye(language_model.WIDTH)[3] * 1e-5
+            slope = (direct(wide[row] - step, tell, wanted[row]) - direct(wide[row] + step, tell, wanted[row])) / 2e-5
+            assert abs(slopes["h"][row, 3] * len(h) - slope) < 1e-3
+        moved = tell.copy()
+        moved[size - 1, 3] += 1e-4
+        rare = np.flatnonzero(wanted >= starts[-2])
+        slope = sum(direct(wide[i], tell, wanted[i]) - direct(wide[i], moved, wanted[i]) for i in rare) / 1e-4
+        assert abs(slopes["tell"][size - 1, 3] * len(h) - slope) < 1e-2 * large
+
+
+def test_steps_take_rows_that_repeat_and_leave_unused_parameters():
+    sums, places = np.zeros((70_000, 2), np.float32), np.array([69_999, 3, -1, 0, 3, 3])
+    language_model.add_rows(sums, places, np.ones((6, 2), np.float32))
+    assert np.bincount(places % 70_000).tolist() == sums[:, 0].tolist() == sums[:, 1].tolist()
+    found = {"w": np.ones((70_000, 2), np.float32)}
+    optimizer = learning.Adam(found, 0.1)
+    optimizer.update({"w": sums})
+    optimizer.update({"w": np.zeros_like(sums)})
+    assert np.flatnonzero((found["w"] != 1).any(axis=1)).tolist() == [0, 3, 69_999]
+
+
 def test_windows_of_long_texts_are_stored_in_small_rows(spark):
     """A Parquet writer holds some hundred rows before it looks at their size."""
     with open(segmentations.default_model(), "rb") as file:
